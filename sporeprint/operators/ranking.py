@@ -16,13 +16,13 @@ from sporeprint.workspace import materialize
 Order = Sequence[str | Column]
 
 
-def keep_first(rows: DataFrame, group: Sequence[str], position: str | Column, *extra: Column) -> DataFrame:
-    """Each group's row with the lowest ``position``, plus ``extra`` aggregates over the group.
+def keep_first(rows: DataFrame, group: Sequence[str], position: str | Column, **aggregates: Column) -> DataFrame:
+    """Each group's row with the lowest ``position``, plus named ``aggregates`` over the whole group.
 
     Rows of a group that share a position must be equal. This is an aggregate, so it combines map-side.
     """
-    firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in group]
-    return rows.groupBy(*group).agg(*firsts, *extra)
+    values = {name: F.min_by(name, position) for name in rows.columns if name not in group} | aggregates
+    return rows.groupBy(*group).agg(*(value.alias(name) for name, value in values.items()))
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
