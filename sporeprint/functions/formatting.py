@@ -6,6 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One line of a training log: epoch, planned epochs, phase, three losses, phase, accuracy, and a note of the rate.
+LOG_LINE = " >> [Epoch %s/%s]   %s Loss: %s  Species Loss: %s  Genus Loss: %s  %s Acc: %s  %s"
+
 
 def four_decimals(value: Column) -> Column:
     """Exactly four decimals, exact halves to even; null and NaN give 'nan'."""

@@ -1,0 +1,143 @@
+"""Training samples, dealt at random into shards that stay on the executors for all epochs."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sporeprint.learning.network import Network
+
+# A shard is held in one task's memory, so more data makes more shards, never larger ones.
+SHARD_BYTES = 128 << 20
+MIN_SHARD_ROWS = 256
+# At most this many partial results meet in one place.
+FAN_IN = 16
+# A head has one weight vector per class and travels to every task.
+MAX_CLASSES = 100_000
+
+
+class Samples(NamedTuple):
+    """``labels`` has one column per head; -1 stands for a class that the head does not know."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+
+
+class Shard(NamedTuple):
+    number: int
+    train: Samples
+    val: Samples
+
+
+@dataclass(frozen=True)
+class Census:
+    """What a table of samples holds. ``classes`` are the sorted train labels of each head."""
+
+    classes: Mapping[str, Sequence[str]]
+    n_train: int
+    n_val: int
+    n_left_out: int
+    only_in_train: Sequence[str]
+    only_in_val: Sequence[str]
+
+
+def take_census(samples: DataFrame, heads: Sequence[str]) -> Census:
+    """Count train and val rows, which have one label column per head and say in ``used`` whether they take part."""
+    labels = [F.when(F.col("used"), F.col(head)).alias(head) for head in heads]
+    groups = samples.groupBy("split", "used", *labels).agg(F.count("*").alias("n")).limit(2 * MAX_CLASSES + 1).collect()
+    if len(groups) > 2 * MAX_CLASSES:
+        raise ValueError(f"A head can be trained for at most {MAX_CLASSES:,} classes")
+    train, val = ([group for group in groups if group.used and group.split == split] for split in ("train", "val"))
+    if not train:
+        raise ValueError("There are no usable, labelled train samples")
+    train_species, val_species = ({group.species for group in split} for split in (train, val))
+    return Census(
+        classes={head: sorted({group[head] for group in train}) for head in heads},
+        n_train=sum(group.n for group in train),
+        n_val=sum(group.n for group in val),
+        n_left_out=sum(group.n for group in groups if not group.used),
+        only_in_train=sorted(train_species - val_species),
+        only_in_val=sorted(val_species - train_species),
+    )
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Packed samples. Each partition of ``blocks`` is one shard."""
+
+    blocks: DataFrame
+    count: int
+
+    def total(self, work: Callable[[Shard], dict]) -> dict:
+        """Run ``work`` on every shard and add up the arrays that it returns, key by key, as a tree."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = [pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"]]
+            if blocks:
+                is_train, inputs, labels = (np.concatenate(part) for part in zip(*blocks))
+                number = TaskContext.get().partitionId()
+                shard = Shard(number, *(Samples(inputs[rows], labels[rows]) for rows in (is_train, ~is_train)))
+                yield _partial(number, work(shard))
+
+        def add_group(key: tuple, partials: pa.Table) -> pa.Table:
+            return pa.table(_partial(key[0].as_py(), _add(partials.sort_by("part")["sums"].to_pylist())))
+
+        schema = "part bigint, sums binary"
+        partials, remaining = self.blocks.mapInArrow(run, schema), self.count
+        while remaining > FAN_IN:
+            partials = partials.groupBy(F.floor(F.col("part") / FAN_IN)).applyInArrow(add_group, schema)
+            remaining = math.ceil(remaining / FAN_IN)
+        return _add(row.sums for row in sorted(partials.collect()))
+
+
+@contextmanager
+def sharded(samples: DataFrame, key: str, network: Network, n_rows: int) -> Iterator[Shards]:
+    """Pack about ``n_rows`` samples with ``split``, ``features`` and a label per head into cached shards.
+
+    The hash of the unique ``key`` decides a sample's shard, so every shard is a fair sample of all classes
+    however skewed they are. A shard whose executor is lost is packed again from its lineage.
+    """
+    n_inputs, classes = network.n_inputs, {head: network.classes[head] for head in network.heads}
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    count = max(math.ceil(n_rows * n_inputs * 4 / SHARD_BYTES), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)), 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {head: pa.array(names, pa.string()) for head, names in classes.items()}
+        for batch in batches:
+            labels = [pc.index_in(batch[head], names).fill_null(-1).to_numpy() for head, names in known.items()]
+            inputs = batch["features"].flatten().to_numpy().reshape(len(batch), n_inputs)
+            is_train = pc.equal(batch["split"], "train").to_numpy(zero_copy_only=False)
+            yield pa.record_batch({"block": [pickle.dumps((is_train, inputs, np.column_stack(labels)))]})
+
+    dealt = samples.repartition(count, key).sortWithinPartitions(key).select("split", "features", *classes)
+    blocks = dealt.mapInArrow(pack, "block binary").persist()
+    try:
+        yield Shards(blocks, count)
+    finally:
+        blocks.unpersist()
+
+
+def _partial(part: int, sums: dict) -> pa.RecordBatch:
+    return pa.record_batch({"part": [part], "sums": [pickle.dumps(sums)]})
+
+
+def _add(partials: Iterable[bytes]) -> dict:
+    total: dict = {}
+    for partial in partials:
+        for name, values in pickle.loads(partial).items():
+            if name in total:
+                total[name] += values
+            else:
+                total[name] = values
+    return total

@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 import logging
 import tempfile
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sporeprint.sources.locations import Location, PathLike, locate, unique_name
 
@@ -33,6 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Handed over as Arrow they live in the plan and need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def output_folder(spark: SparkSession, output_dir: PathLike | None, job: str) -> Location:
     """Where a job writes: ``output_dir`` if given, else a new folder inside the shared one."""
     if output_dir is not None:
