@@ -58,6 +58,12 @@ def labelled_files(entries: DataFrame) -> DataFrame:
     return _with_segments(entries.where(F.col("file_path").rlike(_IMAGE_FILE)))
 
 
+def file_inventory(entries: DataFrame) -> DataFrame:
+    """Every image file with its path segments, length and checksum, for comparing two copies of a dataset."""
+    n_bytes, checksum = F.length("content").cast("bigint").alias("n_bytes"), F.md5("content").alias("content_md5")
+    return labelled_files(entries).select("file_path", *SEGMENTS, n_bytes, checksum)
+
+
 def class_folders(entries: DataFrame) -> DataFrame:
     """One row per class folder, empty ones included, with the ``n_files`` and ``n_bytes`` of its image files."""
     is_image = F.col("file_path").rlike(_IMAGE_FILE)

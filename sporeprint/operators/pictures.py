@@ -94,6 +94,22 @@ def stored_pictures(files: DataFrame, size: int = 256) -> DataFrame:
     return encoded.select("file_path", now.alias("modified_at"), "content")
 
 
+def contact_sheets(drawn: DataFrame, per_side: int, size: int) -> DataFrame:
+    """Per ``dataset``, the ``labels`` and a PNG ``content`` of its files, whose ``slot`` runs up to ``per_side`` squared."""
+    resizer = Resizer(size)
+
+    def tiled(files: pa.Table) -> pa.Table:
+        files, sheet = files.sort_by("slot"), np.zeros((per_side, size, per_side, size, 3), np.uint8)
+        for slot, content in enumerate(files["content"].to_pylist()):
+            if picture := decode(content):
+                sheet[slot // per_side, :, slot % per_side] = resizer.to_bytes(picture.rgb)
+        content = encode_png(sheet.reshape(per_side * size, per_side * size, 3))
+        return pa.table({"dataset": files["dataset"][:1], "labels": [files["label"].to_pylist()], "content": [content]})
+
+    tiles = drawn.select("dataset", "slot", "label", "content").groupBy("dataset")
+    return tiles.applyInArrow(tiled, "dataset string, labels array<string>, content binary")
+
+
 def with_augmentation(files: DataFrame, seed: int, epoch: int) -> DataFrame:
     """Draw ``flip_h``, ``flip_v`` and 1 to 4 quarter ``turns`` for each train file; others stay as they are."""
     is_train = F.col("split") == "train"

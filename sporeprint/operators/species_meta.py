@@ -12,6 +12,7 @@ from sporeprint.functions.numbers import plain_integer
 from sporeprint.functions.strict_json import array_elements, object_members
 from sporeprint.functions.web import common_name, page_title
 from sporeprint.operators.ranking import keep_first
+from sporeprint.sources.fetchers import Fetcher
 from sporeprint.sources.schemas import META_FIELDS, META_ID_COLUMNS
 
 _TAXONOMY = ("phylum", "taxon_class", "taxon_order", "family", "genus")
@@ -41,6 +42,20 @@ def page_url(prefix: str) -> Column:
     return F.concat(F.lit(prefix), "inat_species_id")
 
 
+def fetch_pages(records: DataFrame, fetcher: Fetcher, prefix: str) -> DataFrame:
+    """The records' taxon pages, fetched into the form of ``taxon_pages``."""
+    urls = records.select(page_url(prefix).alias("url")).dropna().distinct()
+    return fetcher.fetch(urls).select("url", "status", F.make_valid_utf8(F.col("body").cast("string")).alias("html"))
+
+
+def fetch_summaries(records: DataFrame, fetcher: Fetcher, prefix: str) -> DataFrame:
+    """The records' ``species_summaries``, from a service that answers ``<prefix><name>`` with a JSON ``extract``."""
+    url = F.concat(F.lit(prefix), F.replace(F.url_encode("species"), F.lit("+"), F.lit("%20")))
+    titles = records.select(F.col("species").alias("title"), url.alias("url")).distinct()
+    summary = F.when(F.col("status") == 200, F.get_json_object(F.col("body").cast("string"), "$.extract"))
+    return titles.join(fetcher.fetch(titles.select("url")), "url").select("title", summary.alias("summary"))
+
+
 def enrich(records: DataFrame, pages: DataFrame, summaries: DataFrame, page_prefix: str) -> DataFrame:
     """Set ``common_name`` and ``description`` on each record; a failed lookup gives the empty text."""
     base = records.drop("common_name", "description")

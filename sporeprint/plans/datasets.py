@@ -21,7 +21,8 @@ from sporeprint.operators.folders import (
     with_new_splits,
 )
 from sporeprint.operators.joins import lookup, salted_join, splittable_join
-from sporeprint.operators.pictures import with_picture_size
+from sporeprint.operators.partitioning import spread
+from sporeprint.operators.pictures import contact_sheets, with_picture_size
 from sporeprint.operators.ranking import first_rows, number_rows
 from sporeprint.operators.species_meta import genus_labels, meta_entries, species_genera
 from sporeprint.sources.catalog import Inputs, read_table
@@ -36,10 +37,12 @@ __all__ = [
     "dataset_sizes",
     "epoch_batches",
     "export_example_images",
+    "export_image_folders",
     "folder_split_stats",
     "genus_label_map",
     "index_image_dataset",
     "merge_earlier_datasets",
+    "preview_sheets",
     "sample_preview_images",
     "split_overlap_by_content",
     "split_overlap_by_name",
@@ -115,16 +118,48 @@ def export_example_images(spark: SparkSession, data: Inputs, output_dir: PathLik
     )
 
 
+def export_image_folders(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
+    """Write datasets out as loose files under ``images``, for tools that train from a folder tree.
+
+    Hidden and stray files are left behind, and empty class folders are kept. Returns what each class received.
+    """
+    folder = output_folder(spark, output_dir, "export_image_folders")
+    entries = read_table(spark, data, "image_files")
+    classes = class_folders(entries)
+    empty = classes.where("n_files = 0").select(F.format_string("%s/%s/%s/", "dataset", "split", "label").alias("file_path"))
+    with new_version(folder / "images") as version:
+        write_image_tree(labelled_files(spread(entries, "file_path")).unionByName(empty, allowMissingColumns=True), version)
+    return classes
+
+
 def sample_preview_images(
     spark: SparkSession, data: Inputs, *, split: str = "test", n_pictures: int = 16, seed: int = 1
 ) -> DataFrame:
     """Draw a few random labelled pictures from one split of each dataset, for a visual check."""
-    pool = labelled_files(read_table(spark, data, "image_files")).where(F.col("split") == split)
-    order = [draw("preview", seed, "file_path"), "file_path"]
-    drawn = first_rows(pool.select("dataset", "file_path"), ["dataset"], order, n_pictures, "slot")
-    pool_sizes = pool.groupBy("dataset").agg(F.count("*").alias("pool_size"))
-    chosen = lookup(pool, drawn.join(pool_sizes, "dataset").drop("dataset"), ["file_path"])
-    return with_picture_size(chosen, "content", keep=["dataset", "slot", "pool_size", "file_path", "label"])
+    drawn = _draw_previews(read_table(spark, data, "image_files"), split, n_pictures, seed)
+    return with_picture_size(drawn, "content", keep=["dataset", "slot", "pool_size", "file_path", "label"])
+
+
+def preview_sheets(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: PathLike | None = None,
+    *,
+    split: str = "test",
+    per_side: int = 4,
+    size: int = 128,
+    seed: int = 1,
+) -> DataFrame:
+    """Tile each dataset's random preview pictures into one square sheet, ``sheets/<dataset>.png``.
+
+    Returns the caption of every sheet: its tiles' labels, row by row. A picture that does not decode is black.
+    """
+    folder = output_folder(spark, output_dir, "preview_sheets")
+    drawn = _draw_previews(read_table(spark, data, "image_files"), split, per_side**2, seed)
+    sheets = materialize(contact_sheets(drawn, per_side, size).withColumn("file_path", F.concat("dataset", F.lit(".png"))))
+    with new_version(folder / "sheets") as version:
+        write_image_tree(sheets, version)
+    return sheets.select("dataset", "file_path", "labels")
 
 
 def index_image_dataset(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
@@ -286,3 +321,12 @@ def epoch_batches(
     return numbered.select(
         "dataset", "split", "sample_no", batch_no.alias("batch_no"), batch_rows.alias("batch_rows"), "file_path"
     )
+
+
+def _draw_previews(entries: DataFrame, split: str, n_pictures: int, seed: int) -> DataFrame:
+    """The drawn files with ``slot`` and ``pool_size``. The draw looks at paths only; content is picked up after."""
+    pool = labelled_files(entries).where(F.col("split") == split)
+    order = [draw("preview", seed, "file_path"), "file_path"]
+    drawn = first_rows(pool.select("dataset", "file_path"), ["dataset"], order, n_pictures, "slot")
+    pool_sizes = pool.groupBy("dataset").agg(F.count("*").alias("pool_size"))
+    return lookup(pool, drawn.join(pool_sizes, "dataset").drop("dataset"), ["file_path"])

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sporeprint.operators.curation import CurationRules
 from sporeprint.operators.species_meta import (
     enrich,
+    fetch_pages,
+    fetch_summaries,
     file_entries,
     json_record,
     last_entries,
@@ -18,6 +20,7 @@ from sporeprint.operators.species_meta import (
 from sporeprint.plans.curation import curated_rows
 from sporeprint.sources.catalog import Inputs, read_meta_files, read_table
 from sporeprint.sources.documents import write_json_arrays, write_json_objects
+from sporeprint.sources.fetchers import Fetcher
 from sporeprint.sources.locations import Location, PathLike, locate
 from sporeprint.sources.schemas import META_FIELDS
 from sporeprint.sources.tables import Table, new_version
@@ -55,20 +58,28 @@ def enrich_species_meta(
     *,
     meta_file: PathLike | None = None,
     page_prefix: str = PAGE_PREFIX,
+    summary_prefix: str | None = None,
+    fetcher: Fetcher | None = None,
     rules: CurationRules = CurationRules(),
 ) -> DataFrame:
     """Add each species' common name, from its taxon page, and its encyclopedia summary to a species file.
 
     ``meta_file`` is read and written back, keyed by species; without one the file is first built in the output
-    folder. A species' page is the one at ``page_prefix`` followed by its taxon id.
+    folder. A species' page is the one at ``page_prefix`` followed by its taxon id. Pages and summaries come from
+    their tables, unless there is a ``fetcher`` for the pages and, with ``summary_prefix``, for the summaries too.
     """
     folder = output_folder(spark, output_dir, "enrich_species_meta")
     if meta_file is None:
         build_species_meta(spark, data, folder, rules=rules)
     file = locate(spark, meta_file or folder / META_FILE)
     stored = read_meta_files(spark, file)
-    pages, summaries = read_table(spark, data, "taxon_pages"), read_table(spark, data, "species_summaries")
-    enriched = materialize(enrich(last_entries(meta_entries(stored)).drop("dataset"), pages, summaries, page_prefix))
+    records = last_entries(meta_entries(stored)).drop("dataset")
+    pages = fetch_pages(records, fetcher, page_prefix) if fetcher else read_table(spark, data, "taxon_pages")
+    if fetcher and summary_prefix:
+        summaries = fetch_summaries(records, fetcher, summary_prefix)
+    else:
+        summaries = read_table(spark, data, "species_summaries")
+    enriched = materialize(enrich(records, pages, summaries, page_prefix))
     n_species, not_found = enriched.agg(F.count("*"), F.count_if(~F.col("description_found"))).first()
     if n_species == 0 and stored.where(file_entries(F.col("content")).isNotNull()).isEmpty():
         raise ValueError(f"{file.uri} is not a complete JSON object or array")
