@@ -22,13 +22,16 @@ Extractor = Callable[[np.ndarray], np.ndarray]
 N_FEATURES = 32
 THUMBNAIL_SIDE = 12
 
+_SPARE_UNITS = 128
+
 
 def cosine_backbone() -> Network:
     """The built-in backbone, which needs no downloaded weights and is small enough to fine-tune on CPUs.
 
     As it starts out, its features are a thumbnail's lowest cosine frequencies in brightness and two colour
     contrasts, of the kind that a left-right flip leaves unchanged. Each is split into its positive and
-    negative part and put together again, which gives fine-tuning a non-linearity to work with.
+    negative part and put together again. Further rectified units see random mixtures of the frequencies and
+    start out silent: fine-tuning needs them for a genus, whose species may look nothing alike.
     """
     side = np.arange(THUMBNAIL_SIDE)
     waves = np.cos(np.pi * side[:, None] * (side + 0.5) / THUMBNAIL_SIDE)
@@ -37,7 +40,11 @@ def cosine_backbone() -> Network:
     filters = np.stack([np.einsum("i,j,k", waves[down], waves[across], colours[c]).ravel() for down, across, c in lowest])
     filters /= np.linalg.norm(filters, axis=1, keepdims=True)
     both_signs = np.vstack([np.eye(N_FEATURES), -np.eye(N_FEATURES)])
-    layers = {"backbone_expansion": (both_signs @ filters).T, PROJECTION: both_signs}
+    mixtures = np.random.default_rng(0).normal(scale=N_FEATURES**-0.5, size=(_SPARE_UNITS, N_FEATURES))
+    layers = {
+        "backbone_expansion": (np.vstack([both_signs, mixtures]) @ filters).T,
+        PROJECTION: np.vstack([both_signs, np.zeros_like(mixtures)]),
+    }
     return Network({name: np.pad(weights, ((0, 1), (0, 0))).astype(np.float32) for name, weights in layers.items()}, {})
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +40,17 @@ class Network:
     def untrained(
         cls, n_inputs: int, classes: Mapping[str, Sequence[str]], hidden: Sequence[int] = (), seed: int = 0
     ) -> Network:
-        """Heads of zeros on randomly initialised hidden layers. Networks with a body compute in single precision."""
-        random, layers = np.random.default_rng(seed), {}
-        for depth, n_units in enumerate(hidden, 1):
-            weights = random.normal(scale=np.sqrt(2 / (n_inputs + n_units)), size=(n_inputs, n_units))
-            layers[f"hidden_{depth:02}"], n_inputs = np.vstack([weights, np.zeros(n_units)], dtype=np.float32), n_units
-        precision = np.float32 if hidden else np.float64
-        heads = {head: np.zeros((n_inputs + 1, len(names)), precision) for head, names in classes.items()}
-        return cls(layers | heads, classes)
+        """Bare heads start at zero, in double precision. With hidden layers all start at random, in single."""
+        if not hidden:
+            return cls({head: np.zeros((n_inputs + 1, len(names))) for head, names in classes.items()}, classes)
+        random = np.random.default_rng(seed)
+
+        def layer(n_in: int, n_out: int) -> np.ndarray:
+            weights = random.normal(scale=np.sqrt(2 / (n_in + n_out)), size=(n_in, n_out))
+            return np.vstack([weights, np.zeros(n_out)], dtype=np.float32)
+
+        body = {f"hidden_{depth:02}": layer(*shape) for depth, shape in enumerate(pairwise([n_inputs, *hidden]), 1)}
+        return cls(body | {head: layer(hidden[-1], len(names)) for head, names in classes.items()}, classes)
 
     @classmethod
     def from_rows(cls, rows: pa.Table) -> Network:

@@ -49,7 +49,7 @@ class Recipe:
 
     epochs: int = 20
     batch_size: int = 32
-    lr: float = 0.02
+    lr: float = 0.05
     optimiser: Literal["adam", "rmsprop"] = "adam"
     dropout: float = 0.0
     frozen_layers: int = 0

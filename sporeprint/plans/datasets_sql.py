@@ -39,6 +39,8 @@ FROM files WHERE split = 'train'
 QUALIFY row_number() OVER (PARTITION BY dataset, label ORDER BY file_name) = 1
 """
 
+EXPORT_IMAGE_FOLDERS = f"WITH {FILES_AND_FOLDERS} SELECT * FROM folders"
+
 INDEX_IMAGE_DATASET = f"""
 WITH {FILES_AND_FOLDERS}, {META_ENTRIES}, {_GENUS_NUMBERS},
 species_numbers AS (

@@ -10,7 +10,7 @@ from sporeprint.operators.folders import labelled_files
 from sporeprint.operators.joins import name_pairs
 from sporeprint.operators.logged_outputs import EPOCH_KEY, sample_scores
 from sporeprint.sources.catalog import Inputs, read_table
-from sporeprint.workspace import materialize
+from sporeprint.workspace import local_rows, materialize
 
 __all__ = ["approx_dataset_overlap", "approx_loss_quantiles", "approx_photos_per_taxon", "approx_top_species"]
 
@@ -25,17 +25,25 @@ _QUANTILE_ACCURACY = 1000
 
 
 def approx_top_species(spark: SparkSession, data: Inputs, *, rules: CurationRules = CurationRules()) -> DataFrame:
-    """Estimate the commonest train species and their row counts, before curating a very large export."""
+    """Estimate the commonest train species and their row counts, before curating a very large export.
+
+    A sketch that has overflowed names only the species that stand out from its error. Should those be too few,
+    the species are counted exactly instead.
+    """
     train = usable_sightings(read_table(spark, data, "occurrences"), rules).where(F.col("split") == "train")
     tracked = max(_TRACKED_SPECIES, rules.n_species)
     # Merged in two levels, so that the last task meets a few hundred sketches rather than one per input split.
-    sketches = train.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
-    merged = (
-        sketches.agg(F.expr(f"approx_top_k_accumulate(species, {tracked}) AS sketch"))
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {rules.n_species}) AS top"))
+    sketches = (
+        train.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("split", "merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(species, {tracked}) AS sketch"), F.count("*").alias("n_rows"))
     )
-    return merged.select(F.posexplode("top")).selectExpr("pos + 1 AS place", "col.item AS species", "col.count AS est_rows")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {rules.n_species})")
+    commonest, n_rows = sketches.groupBy("split").agg(top, F.sum("n_rows")).drop("split").first() or ([], 0)
+    if len(commonest) < rules.n_species and sum(count for _, count in commonest) != n_rows:
+        commonest = top_species(train, rules).select("species", "train_rows").collect()
+    ranked = [(place, *entry) for place, entry in enumerate(commonest, 1)]
+    return local_rows(spark, ranked, "place int, species string, est_rows bigint")
 
 
 def approx_photos_per_taxon(spark: SparkSession, data: Inputs, *, rules: CurationRules = CurationRules()) -> DataFrame:

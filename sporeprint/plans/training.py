@@ -56,12 +56,19 @@ __all__ = [
 ]
 
 LINEAR = Recipe()
+MULTITASK = Recipe(stop_min_delta=0.002)
+FULL_BATCH = Recipe(batch_size=0, lr=0.005, monitor="none")
+RESUMED = Recipe(epochs=40, batch_size=64, lr=0.01, stop_min_delta=0.002, must_beat_start=True)
+FINE_TUNING = Recipe(epochs=40, lr=0.005, stop_min_delta=0.002)
 DENSE = Recipe(
-    batch_size=256, lr=0.002, optimiser="rmsprop", dropout=0.2, monitor="accuracy", stop_patience=10, stop_min_delta=0.005
+    batch_size=128,
+    lr=0.001,
+    optimiser="rmsprop",
+    dropout=0.2,
+    monitor="accuracy",
+    stop_patience=10,
+    stop_min_delta=0.005,
 )
-FULL_BATCH = Recipe(batch_size=0, lr=0.005, monitor="none")
-RESUMED = Recipe(epochs=40, batch_size=64, lr=0.002, must_beat_start=True)
-FINE_TUNING = Recipe(epochs=40, batch_size=64, lr=0.005)
 
 
 def train_species_head(

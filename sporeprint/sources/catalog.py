@@ -56,7 +56,7 @@ def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
 
 def read_meta_files(spark: SparkSession, path: PathLike) -> DataFrame:
     """Read one species file, or a folder of them, as ``dataset`` (the name without ``.json``) and ``content``."""
-    files = spark.read.text(current_version(locate(spark, path)).uri, wholetext=True)
+    files = spark.read.text(current_version(locate(spark, path)).pattern, wholetext=True)
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(F.regexp_replace(file_name, r"\.json$", "").alias("dataset"), F.col("value").alias("content"))
 

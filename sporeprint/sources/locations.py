@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder on a mounted file system, HDFS or an object store. Spark is handed ``uri``."""
+    """A file or folder on a mounted file system, HDFS or an object store."""
 
     uri: str
     filesystem: FileSystem = field(compare=False, repr=False)
@@ -36,6 +36,11 @@ class Location:
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    @property
+    def pattern(self) -> str:
+        """The URI for Spark's readers, which would take brackets, braces and stars in it for wildcards."""
+        return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self.uri)
+
     @property
     def parent(self) -> Location:
         return Location(self.uri.rpartition("/")[0], self.filesystem, posixpath.dirname(self.path))

@@ -56,7 +56,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(current_version(self.location).uri).drop(_LOAD)
+        return reader.parquet(current_version(self.location).pattern).drop(_LOAD)
 
     def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""

@@ -27,6 +27,7 @@ _DIALECT = {
     "sep": "\t",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -123,7 +124,7 @@ def _files_by_header(spark: SparkSession, location: Location) -> dict[tuple[str,
     layouts: dict[tuple[str, ...], list[str]] = {}
     for name, header in files.mapInArrow(read_headers, "name string, header array<string>").collect():
         if header:
-            layouts.setdefault(tuple(header), []).append((folder / name).uri)
+            layouts.setdefault(tuple(header), []).append((folder / name).pattern)
     return layouts
 
 

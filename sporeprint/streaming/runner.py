@@ -46,7 +46,7 @@ def read_stream(spark: SparkSession, data: Inputs, name: str, pace: Pace) -> Dat
     if isinstance(source, DataFrame):
         return source
     # The file source wants a folder or a pattern, so a lone file is named by a pattern that matches only it.
-    path = f"{source.parent.uri}/{{{source.name}}}" if source.is_file() else source.uri
+    path = f"{source.parent.pattern}/{{{source.name}}}" if source.is_file() else source.pattern
     reader = spark.readStream.schema(Table(spark, source).read().schema)
     return reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True).parquet(path)
 
