@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -100,11 +100,9 @@ class Network:
     def flat(self) -> np.ndarray:
         return np.concatenate([matrix.ravel() for matrix in self.layers.values()])
 
-    def viewing(self, flat: np.ndarray) -> Network:
-        """A network of this shape whose layers are views of ``flat``."""
-        pieces = np.split(flat, np.cumsum([matrix.size for matrix in self.layers.values()])[:-1])
-        views = {name: piece.reshape(matrix.shape) for (name, matrix), piece in zip(self.layers.items(), pieces)}
-        return replace(self, layers=views)
+    @property
+    def layout(self) -> Layout:
+        return Layout({name: matrix.shape for name, matrix in self.layers.items()}, self.classes)
 
     def activations(
         self, inputs: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
@@ -144,6 +142,19 @@ class Network:
                 errors = {body[depth - 1]: below}
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A network without its weights."""
+
+    shapes: Mapping[str, tuple[int, int]]
+    classes: Mapping[str, Sequence[str]]
+
+    def viewing(self, flat: np.ndarray) -> Network:
+        """The network whose layers are views of ``flat``; the reverse of :meth:`Network.flat`."""
+        pieces = np.split(flat, np.cumsum([rows * columns for rows, columns in self.shapes.values()])[:-1])
+        return Network({name: piece.reshape(self.shapes[name]) for name, piece in zip(self.shapes, pieces)}, self.classes)
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -91,14 +91,14 @@ class Shards:
                 yield _partial(number, work(shard))
 
         def add_group(key: tuple, partials: pa.Table) -> pa.Table:
-            return pa.table(_partial(key[0].as_py(), _add(partials.sort_by("part")["sums"].to_pylist())))
+            return pa.table(_partial(key[0].as_py(), _add(partials)))
 
         schema = "part bigint, sums binary"
         partials, remaining = self.blocks.mapInArrow(run, schema), self.count
         while remaining > FAN_IN:
             partials = partials.groupBy(F.floor(F.col("part") / FAN_IN)).applyInArrow(add_group, schema)
             remaining = math.ceil(remaining / FAN_IN)
-        return _add(row.sums for row in sorted(partials.collect()))
+        return _add(partials.toArrow())
 
 
 @contextmanager
@@ -132,10 +132,11 @@ def _partial(part: int, sums: dict) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "sums": [pickle.dumps(sums)]})
 
 
-def _add(partials: Iterable[bytes]) -> dict:
+def _add(partials: pa.Table) -> dict:
+    """Sum in order of the parts, so that rounding does not depend on which task finished first."""
     total: dict = {}
-    for partial in partials:
-        for name, values in pickle.loads(partial).items():
+    for row in pc.sort_indices(partials["part"]).to_pylist():
+        for name, values in pickle.loads(partials["sums"][row].as_buffer()).items():
             if name in total:
                 total[name] += values
             else:

@@ -14,7 +14,7 @@ from typing import Literal
 
 import numpy as np
 
-from sporeprint.learning.network import HEADS, Network, label_ranks, log_softmax
+from sporeprint.learning.network import HEADS, Layout, Network, label_ranks, log_softmax
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau
 from sporeprint.learning.shards import Samples, Shard, Shards
 from sporeprint.workspace import log
@@ -160,7 +160,7 @@ def fit(shards: Shards, start: Network, recipes: Sequence[Recipe], *, mirror_sid
 class _Pass:
     """What a task does for one run: validate the weights that the last epoch left, and train on from them."""
 
-    shape: Network
+    layout: Layout
     recipe: Recipe
     descent: Descent
     epoch: int
@@ -168,7 +168,7 @@ class _Pass:
     mirror_side: int | None
 
     def over(self, shard: Shard) -> dict[str, np.ndarray]:
-        network, sums = self.shape.viewing(self.descent.arrays[0]), {}
+        network, sums = self.layout.viewing(self.descent.arrays[0]), {}
         if self.epoch > 1:
             sums["val"] = _measure(network, shard.val)
         if self.recipe.must_beat_start:
@@ -182,7 +182,7 @@ class _Pass:
         random = np.random.default_rng([recipe.seed, self.epoch, shard.number])
         descent = replace(self.descent, arrays=self.descent.arrays.copy())
         gradient, gradient_sum = np.zeros_like(descent.arrays[:2])
-        network, slopes, tally = self.shape.viewing(descent.arrays[0]), self.shape.viewing(gradient), _new_tally()
+        network, slopes, tally = self.layout.viewing(descent.arrays[0]), self.layout.viewing(gradient), _new_tally()
         order, size = random.permutation(n_rows), recipe.batch_size or _ROWS_AT_ONCE
         for rows in np.array_split(order, math.ceil(n_rows / size)) if n_rows else ():
             inputs = shard.train.inputs[rows].astype(gradient.dtype, copy=False)
@@ -209,7 +209,8 @@ class _Run:
 
     def __init__(self, start: Network, recipe: Recipe, mirror_side: int | None) -> None:
         self.fit = Fit(recipe, start)
-        self.next_pass = _Pass(start, recipe, Descent.starting_at(start.flat(), recipe.optimiser), 1, recipe.lr, mirror_side)
+        descent = Descent.starting_at(start.flat(), recipe.optimiser)
+        self.next_pass = _Pass(start.layout, recipe, descent, 1, recipe.lr, mirror_side)
         rule = AccuracyPlateau if recipe.monitor == "accuracy" else LossPlateau
         self._plateau = rule(recipe.lr, recipe.patience, recipe.cooldown, recipe.min_delta, recipe.factor)
         self._stop = EarlyStop(recipe.stop_patience, recipe.stop_min_delta)
@@ -233,7 +234,7 @@ class _Run:
                 self._plateau.observe(val.loss if recipe.monitor == "loss" else val.accuracy)
                 self._stop.observe(-val.loss if recipe.monitor == "loss" else val.accuracy)
         if may_keep and np.isfinite(done.descent.arrays[0]).all():
-            fit.network, fit.descent, fit.best_epoch = done.shape.viewing(done.descent.arrays[0]), done.descent, epoch
+            fit.network, fit.descent, fit.best_epoch = done.layout.viewing(done.descent.arrays[0]), done.descent, epoch
 
     def _advance(self, done: _Pass, sums: dict[str, np.ndarray]) -> _Pass:
         lr = self._plateau.lr

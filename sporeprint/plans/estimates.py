@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeprint.operators.curation import CurationRules, usable_media, usable_sightings
+from sporeprint.operators.curation import CurationRules, top_species, usable_media, usable_sightings
 from sporeprint.operators.folders import labelled_files
 from sporeprint.operators.joins import name_pairs
 from sporeprint.operators.logged_outputs import EPOCH_KEY, sample_scores

@@ -59,7 +59,7 @@ LINEAR = Recipe()
 MULTITASK = Recipe(stop_min_delta=0.002)
 FULL_BATCH = Recipe(batch_size=0, lr=0.005, monitor="none")
 RESUMED = Recipe(epochs=40, batch_size=64, lr=0.01, stop_min_delta=0.002, must_beat_start=True)
-FINE_TUNING = Recipe(epochs=40, lr=0.005, stop_min_delta=0.002)
+FINE_TUNING = Recipe(epochs=30, lr=0.005, dropout=0.2, stop_min_delta=0.002)
 DENSE = Recipe(
     batch_size=128,
     lr=0.001,
@@ -99,7 +99,7 @@ def train_multitask_heads(
     output_dir: PathLike | None = None,
     *,
     dataset: str = MAIN_DATASET,
-    recipe: Recipe = LINEAR,
+    recipe: Recipe = MULTITASK,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train species and genus heads together on the sum of their losses, with genera from the dataset's file.
@@ -250,29 +250,35 @@ def finetune_full_network(
     *,
     dataset: str = MAIN_DATASET,
     checkpoint_file: PathLike | None = None,
+    hidden: Sequence[int] = (256,),
     head_epochs: int = 5,
+    head_lr: float = 0.01,
     recipe: Recipe = FINE_TUNING,
 ) -> DataFrame:
     """Fine-tune the built-in backbone together with the species and genus heads, on randomly flipped pictures.
 
-    The heads start from ``checkpoint_file``, or else are first trained for ``head_epochs`` on the frozen backbone.
+    The heads start from ``checkpoint_file``. Without one they are first trained on the frozen backbone, above
+    ``hidden`` layers: the species of a genus may look nothing alike, which a bare linear head cannot express.
     Besides the whole network, its two parts are saved: ``backbone`` for feature extraction and ``heads`` for the
     evaluation jobs. Returns the val predictions.
     """
     run = RunFolder(output_folder(spark, output_dir, "finetune_full_network"), "cosine_finetuned")
     rows = _picture_rows(run, spark, data, dataset, thumbnail())
     samples, census = _select(run, _with_genus(run, rows, read_table(spark, data, "meta_files"), dataset), HEADS)
-    heads = Network.untrained(N_FEATURES, census.classes) if checkpoint_file is None else read_network(spark, checkpoint_file)
-    network = heads.on_top_of(cosine_backbone())
+    backbone = cosine_backbone()
+    if checkpoint_file is None:
+        network = Network.untrained(N_FEATURES, census.classes, hidden, recipe.seed).on_top_of(backbone)
+    else:
+        network = read_network(spark, checkpoint_file).on_top_of(backbone)
     with sharded(samples, "file_path", network, census.n_train + census.n_val) as shards:
         if checkpoint_file is None:
-            frozen = replace(LINEAR, epochs=head_epochs, frozen_layers=len(network.body), seed=recipe.seed)
+            frozen = replace(recipe, epochs=head_epochs, lr=head_lr, frozen_layers=len(backbone.body))
             (pretrained,) = fit(shards, network, [frozen], mirror_side=THUMBNAIL_SIDE)
             run.save_fit(pretrained, "pretrained", dataset=dataset)
             network = pretrained.network
         (tuned,) = fit(shards, network, [recipe], mirror_side=THUMBNAIL_SIDE)
-    write_network(tuned.network.only(network.body), run.location, "backbone")
-    write_network(tuned.network.only(network.heads), run.location, "heads")
+    write_network(tuned.network.only(backbone.body), run.location, "backbone")
+    write_network(tuned.network.only(sorted(network.layers.keys() - backbone.body)), run.location, "heads")
     return _predict_both(samples, run.save_fit(tuned, "finetuned", dataset=dataset), "file_path")
 
 
