@@ -1,26 +1,23 @@
-"""Small helpers for array expressions."""
+"""Checks on float arrays, which are named by their column."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row for use in ``body``; inside a lambda it would be evaluated per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def all_finite(values: Column) -> Column:
-    """True for a non-empty float array without null, NaN or infinite elements; never null."""
+def all_finite(values: str) -> Column:
+    """True for a non-empty array without null, NaN or infinite elements; never null."""
     # array_contains gives null, not false, when it finds no match but meets a null element.
-    has_gap = F.array_contains(values, F.lit(float("nan")).cast("float"))
-    bounded = (F.array_min(values) > float("-inf")) & (F.array_max(values) < float("inf"))
-    return F.coalesce(~has_gap & bounded, F.lit(False))
+    return F.expr(
+        f"""coalesce(
+            NOT array_contains({values}, float('NaN'))
+            AND array_min({values}) > float('-Infinity') AND array_max({values}) < float('Infinity'),
+            false
+        )"""
+    )
 
 
-def is_usable(features: Column, n_features: int) -> Column:
+def is_usable(features: str, n_features: int) -> Column:
     """True for a feature vector of exactly ``n_features`` finite values; never null."""
     return all_finite(features) & (F.size(features) == n_features)

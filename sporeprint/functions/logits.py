@@ -1,7 +1,10 @@
-"""Predictions and losses from an array of logits.
+"""Predictions and losses from a column of logit arrays and a column of labels, both given by name.
 
 Classes are positions from 0 and rank by logit descending, ties to the lower position. Arithmetic is in
 double precision and relative to the highest logit, so it stays finite for logits of any size.
+
+Spark interprets lambdas but compiles the other array functions, so each measure uses at most one lambda pass.
+``transform(array(x), name -> ...)[0]`` evaluates ``x`` once per row rather than once per element.
 """
 
 from __future__ import annotations
@@ -9,55 +12,55 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sporeprint.functions.arrays import all_finite, let
+from sporeprint.functions.arrays import all_finite
+
+TOP_K = 5
 
 
-def is_scorable(logits: Column, label: Column) -> Column:
+def is_scorable(logits: str, label: str) -> Column:
     """True if all logits are finite and the label is one of their positions; never null."""
-    return label.isNotNull() & all_finite(logits) & (label >= 0) & (label < F.size(logits))
+    return all_finite(logits) & F.expr(f"get({logits}, {label}) IS NOT NULL")
 
 
-def best_class(logits: Column) -> Column:
-    return (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
+def best_class(logits: str) -> Column:
+    return F.expr(f"int(array_position({logits}, array_max({logits}))) - 1")
 
 
-def top_classes(logits: Column, k: int) -> Column:
+def top_classes(logits: str, k: int = TOP_K) -> Column:
     """The first ``k`` classes, best first; all of them if there are fewer."""
-    ranked = F.sort_array(F.transform(logits, lambda x, i: F.struct((-x).alias("negated"), i.alias("position"))))
-    return F.slice(ranked, 1, k)["position"]
+    return F.expr(f"slice(sort_array(transform({logits}, (x, i) -> struct(-x AS negated, i AS idx))), 1, {k}).idx")
 
 
-def label_rank(logits: Column, label: Column) -> Column:
+def label_rank(logits: str, label: str) -> Column:
     """The label's place in the ranking, from 1, found without sorting."""
-    return 1 + let(
-        F.get(logits, label),
-        lambda own: F.size(F.filter(logits, lambda x, i: (x > own) | ((x == own) & (i < label)))),
-    )
+    own = f"get({logits}, {label})"
+    n_ahead = F.expr(f"size(filter({logits}, (x, i) -> if(i < {label}, x >= {own}, x > {own})))")
+    return F.when(best_class(logits) == F.col(label), 1).otherwise(n_ahead + 1)
 
 
-def softmax(logits: Column) -> Column:
-    weights = let(_peak(logits), lambda peak: F.transform(logits, lambda x: F.exp(x - peak)))
-    return let(_total_weight(logits), lambda total: F.transform(weights, lambda weight: weight / total))
+def softmax(logits: str) -> Column:
+    scale = f"struct({_peak(logits)} AS peak, {_total_weight(logits)} AS total)"
+    return F.expr(f"transform(array({scale}), s -> transform({logits}, x -> exp(x - s.peak) / s.total))[0]")
 
 
-def confidence(logits: Column) -> Column:
+def confidence(logits: str) -> Column:
     """The softmax probability of the best class."""
-    return 1 / _total_weight(logits)
+    return F.expr(f"1 / {_total_weight(logits)}")
 
 
-def cross_entropy(logits: Column, label: Column) -> Column:
+def cross_entropy(logits: str, label: str) -> Column:
     """Minus the natural logarithm of the label's softmax probability."""
-    return F.log(_total_weight(logits)) + (_peak(logits) - F.get(logits, label))
+    return F.expr(f"ln({_total_weight(logits)}) + ({_peak(logits)} - get({logits}, {label}))")
 
 
-def top_k_accuracies(rank: str, ks: tuple[int, ...] = (1, 2, 3, 4, 5)) -> list[Column]:
-    """Aggregates ``top_<k>_acc``: the share of rows with a rank of at most k, a null rank being a miss."""
-    return [F.try_divide(F.count_if(F.col(rank) <= k), F.count("*")).alias(f"top_{k}_acc") for k in ks]
+def top_k_accuracies(rank: str) -> list[Column]:
+    """Aggregates ``top_1_acc`` to ``top_5_acc``: the share of rows ranked that high, a null rank being a miss."""
+    return [F.expr(f"try_divide(count_if({rank} <= {k}), count(*)) AS top_{k}_acc") for k in range(1, TOP_K + 1)]
 
 
-def _peak(logits: Column) -> Column:
-    return F.array_max(logits).cast("double")
+def _peak(logits: str) -> str:
+    return f"double(array_max({logits}))"
 
 
-def _total_weight(logits: Column) -> Column:
-    return let(_peak(logits), lambda peak: F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - peak)))
+def _total_weight(logits: str) -> str:
+    return f"transform(array({_peak(logits)}), peak -> aggregate({logits}, 0D, (sum, x) -> sum + exp(x - peak)))[0]"

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sporeprint.functions.arrays import let
-
 _STANDARD = {"allowSingleQuotes": "false"}
 
 
@@ -51,4 +49,5 @@ def class_labels(text: Column) -> Column:
         dense = entries["idx"] == F.sequence(F.lit(0), n_classes - 1)
         return F.when((n_classes > 0) & dense & (F.size(F.array_distinct(entries["name"])) == n_classes), entries["name"])
 
-    return let(F.sort_array(label_map_entries(text)), checked)
+    # As the one element of an array, the map is parsed once however often the check refers to it.
+    return F.transform(F.array(F.sort_array(label_map_entries(text))), checked)[0]

@@ -14,12 +14,12 @@ from typing import Literal
 
 import numpy as np
 
+from sporeprint.functions.logits import TOP_K
 from sporeprint.learning.network import HEADS, Layout, Network, label_ranks, log_softmax
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau
 from sporeprint.learning.shards import Samples, Shard, Shards
 from sporeprint.workspace import log
 
-TOP_K = 5
 # The weights go to every task in every epoch.
 MAX_PARAMETERS = 20_000_000
 

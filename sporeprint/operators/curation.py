@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sporeprint.functions.missing import MISSING_MARKERS, all_present
+from sporeprint.operators.joins import splittable_join
 from sporeprint.operators.ranking import keep_first
-from sporeprint.sources.schemas import CORE_COLUMNS, MEDIA_COLUMNS
+from sporeprint.sources.schemas import CORE_COLUMNS, LIST_COLUMNS, MEDIA_COLUMNS
 
 # A list of at most this many species is broadcast; a longer one is joined like any table.
 _BROADCAST_SPECIES = 200_000
@@ -79,17 +80,27 @@ def join_species(rows: DataFrame, chosen: DataFrame, rules: CurationRules, how:
     return rows.join(F.broadcast(chosen) if rules.n_species <= _BROADCAST_SPECIES else chosen, "species", how)
 
 
-def curate(
-    occurrences: DataFrame, multimedia: DataFrame, rules: CurationRules, chosen: DataFrame | None = None
-) -> DataFrame:
-    """One row per usable sighting row of a chosen species and photo that the sighting owns.
+def chosen_sightings(occurrences: DataFrame, rules: CurationRules) -> DataFrame:
+    """The usable sightings of the species that become classes.
 
     Species are chosen on train sightings before photos are attached, so a class may end up without photos.
-    Pass ``chosen`` to reuse a :func:`top_species` result.
     """
     sightings = usable_sightings(occurrences, rules)
-    chosen = top_species(sightings, rules) if chosen is None else chosen
-    kept = join_species(sightings, chosen.select("species"), rules, "left_semi")
-    return kept.join(url_owners(multimedia, rules), "gbif_id").select(
-        "line_no", "media_line_no", "split", *CORE_COLUMNS, "identifier", F.md5("identifier").alias("unique_id")
-    )
+    return join_species(sightings, top_species(sightings, rules).select("species"), rules, "left_semi")
+
+
+def with_photos(sightings: DataFrame, multimedia: DataFrame, rules: CurationRules) -> DataFrame:
+    """One row per sighting row and photo that its sighting owns; ``unique_id`` is the MD5 of the photo's URL."""
+    return sightings.join(url_owners(multimedia, rules), "gbif_id").withColumn("unique_id", F.md5("identifier"))
+
+
+def with_photo_counts(sightings: DataFrame, multimedia: DataFrame, rules: CurationRules) -> DataFrame:
+    """The sighting rows that own photos, with ``n_photos``: :func:`with_photos` for callers that only count."""
+    counts = url_owners(multimedia, rules).groupBy("gbif_id").agg(F.count("*").alias("n_photos"))
+    return splittable_join(sightings, counts, ["gbif_id"])
+
+
+def curate(occurrences: DataFrame, multimedia: DataFrame, rules: CurationRules) -> DataFrame:
+    """The curated list: every chosen sighting row with each of its photos."""
+    photos = with_photos(chosen_sightings(occurrences, rules), multimedia, rules)
+    return photos.select("line_no", "media_line_no", "split", *LIST_COLUMNS)

@@ -1,8 +1,8 @@
 """Decisions taken from a run's validation figures, epoch by epoch.
 
-Repeated log rows are folded map-side first, which leaves a run with one row per epoch. Each decision depends
-on the one before, so a run's rows are then walked in order, by a window that can spill or in constant memory.
-Runs are what grows, and they are spread over all tasks.
+Repeated log rows are folded map-side first, which leaves a run with one row per epoch. A rule that is made of
+running sums and extremes is split over tasks however long a run is. Rules whose every decision depends on the
+one before cannot be; a run's rows stream past them in order, in constant memory.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterator, Sequence
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sporeprint.operators.ranking import Series
+
 
 def val_epochs(epoch_metrics: DataFrame) -> DataFrame:
     """``loss`` and ``accuracy`` once per run and validated epoch."""
@@ -29,19 +31,16 @@ def comparable_loss() -> Column:
     return F.coalesce(F.nanvl("loss", F.lit(math.inf)), F.lit(math.inf))
 
 
-def with_loss_patience(epochs: DataFrame, patience: int) -> DataFrame:
+def with_loss_patience(epochs: DataFrame, runs: Series, patience: int) -> DataFrame:
     """Add the state of early stopping on the :func:`comparable_loss`.
 
     ``best_loss`` is the lowest loss so far and ``bad_epochs`` the number of epochs since it was set.
     ``stop_epoch`` is the first epoch at which that number reached ``patience``, and null before.
     """
-    in_order = Window.partitionBy("run_id").orderBy("epoch")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = epochs.withColumn("_step", F.row_number().over(in_order))
-    best = numbered.withColumn("_best", F.min(F.struct(comparable_loss().alias("loss"), "_step")).over(so_far))
-    counted = best.withColumns({"best_loss": F.col("_best.loss"), "bad_epochs": F.col("_step") - F.col("_best._step")})
-    stop_epoch = F.min(F.when(F.col("bad_epochs") >= patience, F.col("epoch"))).over(so_far)
-    return counted.withColumn("stop_epoch", stop_epoch).drop("_step", "_best")
+    numbered = runs.running(epochs, F.sum, _place=F.lit(1))
+    best = runs.running(numbered, F.min, _best=F.struct(comparable_loss().alias("loss"), "_place"))
+    counted = best.selectExpr(*epochs.columns, "_best.loss AS best_loss", "int(_place - _best._place) AS bad_epochs")
+    return runs.running(counted, F.min, stop_epoch=F.when(F.col("bad_epochs") >= patience, F.col("epoch")))
 
 
 def replay(epochs: DataFrame, new_rule: Callable, figure: str, state: str, settings: Sequence[str] = ()) -> DataFrame:

@@ -47,7 +47,7 @@ def lookup(
     table = materialize(table)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return facts.join(F.broadcast(table) if size <= max_bytes else table, list(on), how)
+    return facts.join(F.broadcast(table) if size <= max_bytes else table.hint("merge"), list(on), how)
 
 
 def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame:

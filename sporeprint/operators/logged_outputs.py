@@ -5,27 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sporeprint.functions.logits import cross_entropy, is_scorable, label_rank
+from sporeprint.functions.logits import best_class, confidence, cross_entropy, is_scorable, label_rank, top_classes
 
 EPOCH_KEY = ["run_id", "epoch", "phase"]
 SAMPLE_KEY = [*EPOCH_KEY, "sample_id"]
 
+_SPECIES = ("species_logits", "species_label")
+_GENUS = ("genus_logits", "genus_label")
+
 
 def row_scores(sample_logits: DataFrame) -> DataFrame:
-    """``species_loss``, ``rank`` of the true species and ``genus_loss`` per logged row. Works on streams too.
+    """Each logged row's measures; Spark computes only those that are selected. Works on streams too.
 
-    All three are null if the species logits cannot be scored, and the last also if the genus logits cannot.
+    All are null unless the species logits are ``scorable``, and ``genus_loss`` also unless the genus logits are.
     """
-    species = F.col("species_logits"), F.col("species_label")
-    genus = F.col("genus_logits"), F.col("genus_label")
+    measures = {
+        "predicted": best_class("species_logits"),
+        "is_right": best_class("species_logits") == F.col("species_label"),
+        "confidence": confidence("species_logits"),
+        "top5": top_classes("species_logits"),
+        "true_rank": label_rank(*_SPECIES),
+        "species_loss": cross_entropy(*_SPECIES),
+        "genus_loss": F.when(is_scorable(*_GENUS), cross_entropy(*_GENUS)),
+    }
     scorable = F.col("scorable")
-    return sample_logits.withColumn("scorable", is_scorable(*species)).select(
-        *SAMPLE_KEY,
-        "batch_no",
-        "scorable",
-        F.when(scorable, cross_entropy(*species)).alias("species_loss"),
-        F.when(scorable, label_rank(*species)).alias("rank"),
-        F.when(scorable & is_scorable(*genus), cross_entropy(*genus)).alias("genus_loss"),
+    return sample_logits.withColumn("scorable", is_scorable(*_SPECIES)).select(
+        *SAMPLE_KEY, "batch_no", scorable, *(F.when(scorable, value).alias(name) for name, value in measures.items())
     )
 
 

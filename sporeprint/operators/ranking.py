@@ -6,7 +6,8 @@ work on slices of a group and then combine one summary row per slice. Group colu
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,19 +76,38 @@ def number_sorted_slices(
     return sliced.join(shifts, keys).withColumn(name, F.col("_seq") + F.col("_shift")).drop("_slice", "_seq", "_shift")
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], step: str, totals: Mapping[str, str], *, steps_per_slice: int = 1 << 16
-) -> DataFrame:
-    """Add, for each ``total: column``, the column's sum over the group's rows up to this one.
+@dataclass(frozen=True)
+class Series:
+    """Groups whose rows are ordered by an int ``step`` that is unique in each, such as the epochs of runs.
 
-    ``step`` is an int that is unique within a group, so neither a slice nor a group's list of slices
-    exceeds 65,536 rows.
+    Unless ``is_long``, no group exceeds one slice of steps and a plain window serves. Otherwise groups are cut
+    into slices; as steps have 32 bits, neither a slice nor a group's list of slices exceeds 65,536 rows.
     """
-    keys = [*group, "_slice"]
-    sliced = materialize(rows.withColumn("_slice", F.floor(F.col(step) / steps_per_slice)))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = sliced.groupBy(*keys).agg(*(F.sum(column).alias(total) for total, column in totals.items()))
-    carried = slice_sums.withColumns({total: F.coalesce(F.sum(total).over(earlier), F.lit(0)) for total in totals})
-    so_far = Window.partitionBy(*keys).orderBy(step)
-    running = {total: F.col(total) + F.sum(column).over(so_far) for total, column in totals.items()}
-    return sliced.join(carried, keys).withColumns(running).drop("_slice")
+
+    group: Sequence[str]
+    step: str
+    is_long: bool
+    steps_per_slice: int = 1 << 16
+
+    @classmethod
+    def measured(cls, rows: DataFrame, group: Sequence[str], step: str) -> Series:
+        """Decide by the range of steps in ``rows``, which takes a scan of that one column."""
+        lowest, highest = rows.agg(F.min(step), F.max(step)).first()
+        return cls(group, step, lowest is not None and highest - lowest >= cls.steps_per_slice)
+
+    def running(self, rows: DataFrame, fold: Callable[[str], Column], **values: str | Column) -> DataFrame:
+        """Add each named value, folded by ``F.sum``, ``F.min`` or ``F.max`` over the group's rows up to this one."""
+        rows = rows.withColumns({name: F.col(v) if isinstance(v, str) else v for name, v in values.items()})
+
+        def folded(part: DataFrame, keys: Sequence[str], order: str, last_row: int) -> DataFrame:
+            frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
+            return part.withColumns({name: fold(name).over(frame) for name in values})
+
+        if not self.is_long:
+            return folded(rows, self.group, self.step, Window.currentRow)
+        keys = [*self.group, "_slice"]
+        sliced = materialize(rows.withColumn("_slice", F.floor(F.col(self.step) / self.steps_per_slice)))
+        summaries = sliced.groupBy(*keys).agg(*(fold(name).alias(name) for name in values))
+        # Each slice gets a leading row, without a step, that stands for all the slices before it.
+        seeded = sliced.unionByName(folded(summaries, self.group, "_slice", -1), allowMissingColumns=True)
+        return folded(seeded, keys, self.step, Window.currentRow).where(F.isnotnull(self.step)).drop("_slice")

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sporeprint.functions.logits import TOP_K
 from sporeprint.learning.checkpoints import Checkpoints
 from sporeprint.learning.network import Network, label_ranks, log_softmax
 
 PAIR_COUNTS = ("both_right", "only_a_right", "only_b_right", "both_wrong", "same_prediction")
 
-_TOP_K = 5
 _LOGITS_AT_ONCE = 4 << 20
 _MEASURES = {
     "logits": "array<double>",
@@ -160,7 +160,7 @@ class _Head:
         """Five passes of argmax are far cheaper than sorting a thousand classes, and break ties the same way."""
         if self._top is None:
             remaining, rows, places = self._logits.copy(), np.arange(len(self._logits)), []
-            for _ in range(min(_TOP_K, len(self._names))):
+            for _ in range(min(TOP_K, len(self._names))):
                 places.append(remaining.argmax(axis=1))
                 remaining[rows, places[-1]] = -np.inf
             self._top = np.column_stack(places)

@@ -18,9 +18,9 @@ from sporeprint.sources.schemas import META_FIELDS, META_ID_COLUMNS
 _TAXONOMY = ("phylum", "taxon_class", "taxon_order", "family", "genus")
 
 
-def species_records(curated: DataFrame) -> DataFrame:
+def species_records(sightings: DataFrame) -> DataFrame:
     """Ids and taxonomy per split and species, all from its first row so that rows which disagree never mix."""
-    records = curated.select(
+    records = sightings.select(
         "split",
         "species",
         F.col("gbif_id").alias("gbif_occ_id"),

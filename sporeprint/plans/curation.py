@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sporeprint.functions.missing import all_present, null_if_missing
 from sporeprint.operators.curation import (
     CurationRules,
+    chosen_sightings,
     commonest_first,
     curate,
     join_species,
@@ -15,6 +16,7 @@ from sporeprint.operators.curation import (
     url_owners,
     usable_media,
     usable_sightings,
+    with_photo_counts,
 )
 from sporeprint.operators.joins import splittable_join
 from sporeprint.operators.ranking import number_rows
@@ -145,8 +147,10 @@ def phylum_class_shares(
     spark: SparkSession, data: Inputs, *, phylum: str = "Ascomycota", rules: CurationRules = CurationRules()
 ) -> DataFrame:
     """Show how one phylum's curated train photos divide among taxonomic classes."""
-    photos = curated_rows(spark, data, rules).where((F.col("split") == "train") & (F.col("phylum") == phylum))
-    counts = photos.groupBy("phylum", "taxon_class").agg(F.count("*").alias("n_rows"))
+    sightings = chosen_sightings(read_table(spark, data, "occurrences"), rules)
+    wanted = sightings.where((F.col("split") == "train") & (F.col("phylum") == phylum))
+    photos = with_photo_counts(wanted, read_table(spark, data, "multimedia"), rules)
+    counts = photos.groupBy("phylum", "taxon_class").agg(F.sum("n_photos").alias("n_rows"))
     return _ranked_shares(counts, "phylum", "taxon_class").select("taxon_class", "n_rows", "percent", "place")
 
 
@@ -201,12 +205,17 @@ def species_coverage(
 
     A species without test photos will get no entry in the species file.
     """
-    occurrences, multimedia = read_table(spark, data, "occurrences"), read_table(spark, data, "multimedia")
-    chosen = top_species(usable_sightings(occurrences, rules), rules)
-    chosen = materialize(chosen.withColumn("place", F.row_number().over(Window.orderBy(*commonest_first()))))
-    photos = curate(occurrences, multimedia, rules, chosen).select("species", "split", "media_line_no").distinct()
-    supply = photos.groupBy("species").agg(
-        *(F.count_if(F.col("split") == split).alias(f"{split}_photos") for split in ("train", "test"))
+    sightings = usable_sightings(read_table(spark, data, "occurrences"), rules)
+    # The window sees only the `n_species` rows that the choice has left.
+    place = F.row_number().over(Window.orderBy(*commonest_first()))
+    chosen = materialize(top_species(sightings, rules).withColumn("place", place))
+    kept = join_species(sightings, chosen, rules, "left_semi").select("gbif_id", "species", "split").distinct()
+    supply = (
+        with_photo_counts(kept, read_table(spark, data, "multimedia"), rules)
+        .groupBy("species")
+        .pivot("split", ["train", "test"])
+        .sum("n_photos")
+        .toDF("species", "train_photos", "test_photos")
     )
     return (
         chosen.join(supply, "species", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.operators.curation import CurationRules, top_species, usable_media, usable_sightings
@@ -32,11 +32,8 @@ def approx_top_species(spark: SparkSession, data: Inputs, *, rules: CurationRule
     """
     train = usable_sightings(read_table(spark, data, "occurrences"), rules).where(F.col("split") == "train")
     tracked = max(_TRACKED_SPECIES, rules.n_species)
-    # Merged in two levels, so that the last task meets a few hundred sketches rather than one per input split.
-    sketches = (
-        train.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("split", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(species, {tracked}) AS sketch"), F.count("*").alias("n_rows"))
+    sketches = _by_merge_group(train, "split").agg(
+        F.expr(f"approx_top_k_accumulate(species, {tracked}) AS sketch"), F.count("*").alias("n_rows")
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {rules.n_species})")
     commonest, n_rows = sketches.groupBy("split").agg(top, F.sum("n_rows")).drop("split").first() or ([], 0)
@@ -66,7 +63,8 @@ def approx_dataset_overlap(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate how many photos each pair of datasets shares, to decide which ones a crawl must exclude."""
     photo = F.concat_ws("/", "label", "file_name")
     files = labelled_files(read_table(spark, data, "image_files"))
-    sketches = materialize(files.groupBy("dataset").agg(F.theta_sketch_agg(photo, _THETA_BITS)))
+    partial = _by_merge_group(files, "dataset").agg(F.theta_sketch_agg(photo, _THETA_BITS).alias("sketch"))
+    sketches = materialize(partial.groupBy("dataset").agg(F.theta_union_agg("sketch", _THETA_BITS)))
     est_union = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS))
     est_shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), est_union)
     return (
@@ -85,3 +83,8 @@ def approx_loss_quantiles(spark: SparkSession, data: Inputs) -> DataFrame:
         .groupBy(EPOCH_KEY)
         .agg(F.count("*").alias("n_samples"), *(quantiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))))
     )
+
+
+def _by_merge_group(rows: DataFrame, key: str) -> GroupedData:
+    """The first of two levels of merging, so that a key's last task meets a few hundred sketches, not one per split."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(key, "merge_group")

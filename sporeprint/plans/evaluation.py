@@ -177,7 +177,7 @@ def compare_checkpoints(spark: SparkSession, data: Inputs, *, n_features: int =
 
 
 def _labelled(spark: SparkSession, data: Inputs, split: str, n_features: int) -> DataFrame:
-    usable = F.col("species").isNotNull() & is_usable(F.col("features"), n_features)
+    usable = F.col("species").isNotNull() & is_usable("features", n_features)
     return read_table(spark, data, "image_features").where((F.col("split") == split) & usable)
 
 

@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeprint.functions.logits import (
-    best_class,
-    confidence,
-    cross_entropy,
-    is_scorable,
-    label_rank,
-    top_classes,
-    top_k_accuracies,
-)
+from sporeprint.functions.logits import top_k_accuracies
 from sporeprint.functions.strict_json import label_map_entries
 from sporeprint.operators.joins import salted_join, splittable_join
 from sporeprint.operators.logged_outputs import EPOCH_KEY, SAMPLE_KEY, row_scores, sample_scores
-from sporeprint.operators.ranking import running_totals
+from sporeprint.operators.ranking import Series
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
 from sporeprint.sources.tables import Table
@@ -31,17 +23,8 @@ def sample_losses(spark: SparkSession, data: Inputs) -> DataFrame:
 
     All five are null for a sample that cannot be scored.
     """
-    logits, label = F.col("species_logits"), F.col("species_label")
-    measures = {
-        "predicted": best_class(logits),
-        "confidence": confidence(logits),
-        "top5": top_classes(logits, 5),
-        "true_rank": label_rank(logits, label),
-        "loss": cross_entropy(logits, label),
-    }
-    rows = read_table(spark, data, "sample_logits").withColumn("scorable", is_scorable(logits, label))
-    measured = (F.when(F.col("scorable"), measure).alias(name) for name, measure in measures.items())
-    return rows.select(*SAMPLE_KEY, *measured).distinct()
+    scores = row_scores(read_table(spark, data, "sample_logits")).withColumnRenamed("species_loss", "loss")
+    return scores.select(*SAMPLE_KEY, "predicted", "confidence", "top5", "true_rank", "loss").distinct()
 
 
 def epoch_summary(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
@@ -60,7 +43,7 @@ def epoch_summary(spark: SparkSession, data: Inputs, output_dir: PathLike | None
             species_loss.alias("species_loss"),
             genus_loss.alias("genus_loss"),
             (species_loss + genus_loss).alias("loss"),
-            F.try_divide(F.count_if(F.col("rank") == 1), n_samples).alias("accuracy"),
+            F.try_divide(F.count_if("is_right"), n_samples).alias("accuracy"),
         )
     )
     Table(spark, folder / "metrics").upsert(summary, EPOCH_KEY)
@@ -69,13 +52,16 @@ def epoch_summary(spark: SparkSession, data: Inputs, output_dir: PathLike | None
 
 def batch_running_loss(spark: SparkSession, data: Inputs) -> DataFrame:
     """Show how loss and accuracy move from batch to batch within an epoch, weighting batches by their size."""
+    logged = read_table(spark, data, "sample_logits")
     batches = (
-        sample_scores(read_table(spark, data, "sample_logits"))
+        sample_scores(logged)
         .groupBy(*EPOCH_KEY, "batch_no")
-        .agg(F.count("*").alias("n_samples"), F.sum("species_loss").alias("loss"), F.count_if(F.col("rank") == 1).alias("hits"))
+        .agg(F.count("*").alias("n_samples"), F.sum("species_loss").alias("loss"), F.count_if("is_right").alias("hits"))
     )
-    totals = {"samples_so_far": "n_samples", "loss_so_far": "loss", "hits_so_far": "hits"}
-    return running_totals(batches, EPOCH_KEY, "batch_no", totals).selectExpr(
+    totals = Series.measured(logged, EPOCH_KEY, "batch_no").running(
+        batches, F.sum, samples_so_far="n_samples", loss_so_far="loss", hits_so_far="hits"
+    )
+    return totals.selectExpr(
         *EPOCH_KEY,
         "batch_no",
         "n_samples",
@@ -88,7 +74,7 @@ def batch_running_loss(spark: SparkSession, data: Inputs) -> DataFrame:
 def logged_topk_accuracy(spark: SparkSession, data: Inputs) -> DataFrame:
     """Compute top-1 to top-5 validation accuracy for every run and epoch."""
     val = sample_scores(read_table(spark, data, "sample_logits").where(F.col("phase") == "val"))
-    return val.groupBy("run_id", "epoch").agg(F.count("*").alias("n_samples"), *top_k_accuracies("rank"))
+    return val.groupBy("run_id", "epoch").agg(F.count("*").alias("n_samples"), *top_k_accuracies("true_rank"))
 
 
 def pair_predictions(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -98,9 +84,8 @@ def pair_predictions(spark: SparkSession, data: Inputs) -> DataFrame:
     """
     val = read_table(spark, data, "sample_logits").where(F.col("phase") == "val")
     last_epochs = val.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
-    guesses = val.where(is_scorable(F.col("species_logits"), F.col("species_label"))).select(
-        "run_id", "sample_id", "epoch", best_class(F.col("species_logits")).alias("predicted_idx")
-    )
+    scores = row_scores(val).where("scorable").withColumnRenamed("predicted", "predicted_idx")
+    guesses = scores.select("run_id", "sample_id", "epoch", "predicted_idx")
     final = salted_join(guesses, last_epochs, ["run_id", "epoch"], "left_semi", spread_by="sample_id").distinct()
     names = (
         read_table(spark, data, "training_runs")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.functions.formatting import (
@@ -22,7 +22,7 @@ from sporeprint.functions.strict_json import class_labels
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau, Plateau
 from sporeprint.operators.epochs import replay, val_epochs, with_loss_patience
 from sporeprint.operators.lineage import paths_from_root
-from sporeprint.operators.ranking import keep_first
+from sporeprint.operators.ranking import Series, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.documents import write_json_lines, write_text_files
 from sporeprint.sources.locations import PathLike
@@ -49,13 +49,14 @@ def early_stop_on_loss(spark: SparkSession, data: Inputs, *, patience: int = 5)
 
     That is the epoch with the best accuracy before the stop, the earliest on a tie.
     """
-    epochs = with_loss_patience(val_epochs(read_table(spark, data, "epoch_metrics")), patience)
-    candidate = F.when(F.isnull("stop_epoch") & _has_accuracy(), F.struct("accuracy", (-F.col("epoch")).alias("negated")))
+    metrics = read_table(spark, data, "epoch_metrics")
+    epochs = with_loss_patience(val_epochs(metrics), Series.measured(metrics, ["run_id"], "epoch"), patience)
+    best = F.max(F.when(F.isnull("stop_epoch"), _merit("accuracy")))
     return epochs.groupBy("run_id").agg(
         F.count("*").cast("int").alias("n_epochs"),
         F.min("stop_epoch").alias("stop_epoch"),
-        (-F.max(candidate)["negated"]).alias("best_epoch"),
-        F.max(candidate)["accuracy"].alias("best_accuracy"),
+        best["epoch"].alias("best_epoch"),
+        best["accuracy"].alias("best_accuracy"),
     )
 
 
@@ -89,21 +90,22 @@ def learning_curves(spark: SparkSession, data: Inputs, output_dir: PathLike | No
     Writes ``histories``: one JSON record per run with its four curves as equally long lists.
     """
     folder = output_folder(spark, output_dir, "learning_curves")
-    series = {
+    metrics = _train_and_val(spark, data)
+    figures = {
         f"{phase}_{short}": F.max(F.when(F.col("phase") == phase, F.col(figure)))
         for phase in ("train", "val")
         for short, figure in (("loss", "loss"), ("acc", "accuracy"))
     }
-    epochs = _train_and_val(spark, data).groupBy("run_id", "epoch").agg(*(v.alias(name) for name, v in series.items()))
-    earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
-    accuracy = F.coalesce(F.nanvl("val_acc", F.lit(0.0)), F.lit(0.0))
-    best_before = F.greatest(F.max(accuracy).over(earlier), F.lit(0.0))
+    epochs = metrics.groupBy("run_id", "epoch").agg(*(value.alias(name) for name, value in figures.items()))
+    with_best = Series.measured(metrics, ["run_id"], "epoch").running(epochs, F.max, best=_merit("val_acc"))
     curves = materialize(
-        epochs.withColumns({"best_val_acc": F.greatest(best_before, accuracy), "is_new_best": accuracy > best_before})
+        with_best.selectExpr(
+            *epochs.columns, "coalesce(best.accuracy, 0) AS best_val_acc", "best.epoch <=> epoch AS is_new_best"
+        )
     )
-    histories = curves.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("epoch", *series))).alias("points"))
+    histories = curves.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("epoch", *figures))).alias("points"))
     with new_version(folder / "histories") as version:
-        write_json_lines(histories.select("run_id", *(f"points.{name}" for name in series)), version)
+        write_json_lines(histories.select("run_id", *(f"points.{name}" for name in figures)), version)
     return curves
 
 
@@ -154,12 +156,12 @@ def run_manifests(spark: SparkSession, data: Inputs, output_dir: PathLike | None
 def best_runs_by_backbone(spark: SparkSession, data: Inputs) -> DataFrame:
     """Make the results table: the best run and epoch of each backbone and stage, with its and its parent's rate."""
     runs = read_table(spark, data, "training_runs")
-    scored = read_table(spark, data, "epoch_metrics").where((F.col("phase") == "val") & _has_accuracy())
-    best_first = F.struct(-F.col("accuracy"), "run_id", "epoch")
-    per_run = keep_first(scored.select("run_id", "epoch", "accuracy"), ["run_id"], best_first)
-    described = per_run.join(runs.select("run_id", "model_name", "stage", "lr", "parent_run_id"), "run_id")
-    winners = keep_first(described, ["model_name", "stage"], best_first, n_runs=F.count("*"))
-    return winners.join(runs.select("run_id", "lr").toDF("parent_run_id", "parent_lr"), "parent_run_id", "left").select(
+    val = read_table(spark, data, "epoch_metrics").where(F.col("phase") == "val")
+    per_run = val.groupBy("run_id").agg(F.max(_merit("accuracy")).alias("best")).dropna().join(runs, "run_id")
+    entrants = per_run.select("model_name", "stage", "run_id", "best.epoch", "best.accuracy", "lr", "parent_run_id")
+    winners = keep_first(entrants, ["model_name", "stage"], F.struct(-F.col("accuracy"), "run_id"), n_runs=F.count("*"))
+    parents = runs.select("run_id", "lr").toDF("parent_run_id", "parent_lr")
+    return winners.join(parents, "parent_run_id", "left").select(
         "model_name", "stage", "n_runs", "run_id", "epoch", "accuracy", "lr", "parent_lr"
     )
 
@@ -172,9 +174,10 @@ def class_label_lists(spark: SparkSession, data: Inputs) -> DataFrame:
     )
 
 
-def _has_accuracy() -> Column:
-    """Spark orders NaN above every number, so it has to be ruled out by name."""
-    return (F.col("accuracy") > 0) & ~F.isnan("accuracy")
+def _merit(accuracy: str) -> Column:
+    """Greatest for the earliest epoch with the highest accuracy; null unless that is a number above 0."""
+    merit = F.struct(F.col(accuracy).alias("accuracy"), (-F.col("epoch")).alias("earliness"), "epoch")
+    return F.when((F.col(accuracy) > 0) & ~F.isnan(accuracy), merit)
 
 
 def _train_and_val(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeprint.operators.curation import CurationRules
+from sporeprint.operators.curation import CurationRules, chosen_sightings, with_photo_counts
 from sporeprint.operators.species_meta import (
     enrich,
     fetch_pages,
@@ -17,7 +17,6 @@ from sporeprint.operators.species_meta import (
     page_names,
     species_records,
 )
-from sporeprint.plans.curation import curated_rows
 from sporeprint.sources.catalog import Inputs, read_meta_files, read_table
 from sporeprint.sources.documents import write_json_arrays, write_json_objects
 from sporeprint.sources.fetchers import Fetcher
@@ -40,7 +39,8 @@ def build_species_meta(
     A class without test rows gets no entry, so the report sets the entries beside the number of train classes.
     """
     folder = output_folder(spark, output_dir, "build_species_meta")
-    per_split = materialize(species_records(curated_rows(spark, data, rules)))
+    sightings = chosen_sightings(read_table(spark, data, "occurrences"), rules)
+    per_split = materialize(species_records(with_photo_counts(sightings, read_table(spark, data, "multimedia"), rules)))
     records = per_split.where(F.col("split") == "test").drop("split")
     _write_meta(records, folder / META_FILE, "species")
     counts = per_split.agg(

@@ -285,7 +285,7 @@ def finetune_full_network(
 def _feature_rows(spark: SparkSession, data: Inputs, n_features: int) -> DataFrame:
     """The train and val rows of ``image_features``; ``used`` says which can take part."""
     rows = read_table(spark, data, "image_features").where(F.col("split").isin("train", "val"))
-    return rows.withColumn("used", F.col("species").isNotNull() & is_usable(F.col("features"), n_features))
+    return rows.withColumn("used", F.col("species").isNotNull() & is_usable("features", n_features))
 
 
 def _picture_rows(run: RunFolder, spark: SparkSession, data: Inputs, dataset: str, extractor: Extractor) -> DataFrame:
@@ -293,7 +293,7 @@ def _picture_rows(run: RunFolder, spark: SparkSession, data: Inputs, dataset: st
     entries = read_table(spark, data, "image_files").where(under([f"{dataset}/train", f"{dataset}/val"]))
     rows = materialize(extract_features(labelled_files(spread(entries, "file_path")), extractor))
     Table(spark, run.location / "undecodable").replace(rows.where(F.isnull("features")).select("file_path"))
-    return rows.withColumn("used", all_finite(F.col("features")))
+    return rows.withColumn("used", all_finite("features"))
 
 
 def _with_genus(run: RunFolder, rows: DataFrame, meta_files: DataFrame, dataset: str) -> DataFrame:

@@ -2,57 +2,54 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sporeprint.operators.partitioning import parallelism
 from sporeprint.sources.locations import Location, PathLike, locate
-from sporeprint.sources.tables import current_version
+from sporeprint.sources.tables import Table, current_version
+from sporeprint.workspace import output_folder
 
-_LISTING = "file_path string, modified_at timestamp_ntz"
-_LISTING_SCHEMA = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us")})
-_BYTES_PER_BATCH = 32 << 20
+_LISTING = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
+_LISTING_DDL = "file_path string, modified_at timestamp_ntz, size bigint"
+_ROWS_PER_BATCH = 10_000
+_BYTES_PER_TASK = 128 << 20
 
 
 def read_image_tree(spark: SparkSession, root: PathLike) -> DataFrame:
     """Read a tree, four levels deep, as ``file_path`` (relative to ``root``), ``modified_at`` and ``content``.
 
-    A folder gives a row whose path ends in ``/``, so empty classes stay visible. Tasks list the folders
-    level by level, and the files are dealt out anew before they are read, so that a huge class is read by
-    all tasks. Spark's ``binaryFile`` source is no substitute: it keeps the whole listing in one process and
-    passes over empty files and names that start with an underscore.
+    A folder gives a row whose path ends in ``/``, so empty classes stay visible. Tasks list the class folders
+    once, into the shared folder. A file is opened only if its ``content`` is used, and the files of a huge
+    class are then dealt to all tasks. Spark's ``binaryFile`` source is no substitute: it keeps the whole listing
+    in one process, and passes over empty files and names that start with an underscore.
     """
     top = current_version(locate(spark, root))
     if not top.exists():
         raise FileNotFoundError(f"No image folder at {top.uri}")
 
-    def descend(depth: int):
-        def with_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch
-                paths = batch["file_path"].to_pylist()
-                yield from _listing(top, [path for path in paths if path.endswith("/") and path.count("/") == depth])
+    def down_to_classes(datasets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_children(top, _with_children(top, datasets, depth=1), depth=2)
 
-        return with_children
+    def down_to_files(classes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_children(top, classes, depth=3)
 
-    def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, held = [], 0
-            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
-                contents.append(None if path.endswith("/") else (top / path).read_bytes())
-                held += len(contents[-1] or b"")
-                if held >= _BYTES_PER_BATCH or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
+    def contents(paths: pa.Array) -> pa.Array:
+        files = (None if path.endswith("/") else top / path for path in paths.to_pylist())
+        return pa.array([file and file.read_bytes() for file in files], pa.binary())
 
-    tasks = parallelism(spark)
-    datasets = spark.createDataFrame(pa.Table.from_batches(_listing(top, [""]), _LISTING_SCHEMA), _LISTING)
-    classes = datasets.mapInArrow(lambda batches: descend(2)(descend(1)(batches)), _LISTING)
-    files = classes.repartition(tasks, "file_path").mapInArrow(descend(3), _LISTING)
-    return files.repartition(tasks, "file_path").mapInArrow(with_content, f"{_LISTING}, content binary")
+    datasets = spark.createDataFrame(pa.Table.from_batches(_children(top, [""]), _LISTING), _LISTING_DDL)
+    classes = datasets.mapInArrow(down_to_classes, _LISTING_DDL).repartition(parallelism(spark), "file_path")
+    listing = Table(spark, output_folder(spark, None, "listing"))
+    entries = listing.replace(classes.mapInArrow(down_to_files, _LISTING_DDL))
+    tasks = max(parallelism(spark), math.ceil((entries.agg(F.sum("size")).first()[0] or 0) / _BYTES_PER_TASK))
+    content = F.arrow_udf(contents, "binary")("file_path")
+    return entries.repartition(tasks, "file_path").select("file_path", "modified_at", content.alias("content"))
 
 
 def write_image_tree(files: DataFrame, root: Location) -> None:
@@ -71,15 +68,22 @@ def write_image_tree(files: DataFrame, root: Location) -> None:
     files.select("file_path", "content").mapInArrow(write, "file_path string").collect()
 
 
-def _listing(top: Location, folders: list[str], rows_per_batch: int = 10_000) -> Iterator[pa.RecordBatch]:
-    """What lies directly inside ``folders``, whose paths are relative to ``top`` and end in a slash."""
+def _with_children(top: Location, batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """The given entries, and what lies directly inside those that are folders at ``depth``."""
+    for batch in batches:
+        yield batch
+        paths = batch["file_path"].to_pylist()
+        yield from _children(top, [path for path in paths if path.endswith("/") and path.count("/") == depth])
+
+
+def _children(top: Location, folders: list[str]) -> Iterator[pa.RecordBatch]:
     rows = []
     for folder in folders:
         for info in top.filesystem.get_file_info(FileSelector(f"{top.path}/{folder}".rstrip("/"))):
             if info.type in (FileType.File, FileType.Directory):
                 path = folder + info.base_name + ("" if info.is_file else "/")
-                rows.append({"file_path": path, "modified_at": (info.mtime_ns or 0) // 1000})
-            if len(rows) == rows_per_batch:
-                yield pa.RecordBatch.from_pylist(rows, _LISTING_SCHEMA)
+                rows.append({"file_path": path, "modified_at": (info.mtime_ns or 0) // 1000, "size": info.size})
+            if len(rows) == _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, _LISTING)
                 rows = []
-    yield pa.RecordBatch.from_pylist(rows, _LISTING_SCHEMA)
+    yield pa.RecordBatch.from_pylist(rows, _LISTING)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sporeprint.learning.checkpoints import ship
 from sporeprint.operators.epochs import comparable_loss, with_loss_patience
 from sporeprint.operators.logged_outputs import EPOCH_KEY, SAMPLE_KEY, row_scores
+from sporeprint.operators.ranking import Series
 from sporeprint.operators.scoring import score
 from sporeprint.plans.evaluation import MAIN_CHECKPOINT
 from sporeprint.sources.catalog import Inputs, read_table
@@ -48,8 +49,8 @@ def stream_epoch_accuracy(
     """
     figures = {
         "species_loss": F.col("species_loss"),
-        "top_1_acc": (F.col("rank") <= 1).cast("double"),
-        "top_5_acc": (F.col("rank") <= 5).cast("double"),
+        "top_1_acc": (F.col("true_rank") <= 1).cast("double"),
+        "top_5_acc": (F.col("true_rank") <= 5).cast("double"),
     }
 
     def fold_in(fresh: DataFrame, before: Before) -> DataFrame:
@@ -61,7 +62,7 @@ def stream_epoch_accuracy(
         return epochs.where("changed").drop("changed")
 
     scores = row_scores(read_stream(spark, data, "sample_logits", pace)).where("scorable")
-    samples = first_arrivals(scores.select(*SAMPLE_KEY, "species_loss", "rank"), SAMPLE_KEY)
+    samples = first_arrivals(scores.select(*SAMPLE_KEY, "species_loss", "true_rank"), SAMPLE_KEY)
     folder = output_folder(spark, output_dir, "stream_epoch_accuracy")
     return update_in(samples, folder, "epoch_accuracy", EPOCH_KEY, pace, fold_in)
 
@@ -75,9 +76,10 @@ def stream_early_stop(
     """
 
     def decide(changed_runs: DataFrame, _: Before) -> DataFrame:
-        epochs = with_loss_patience(changed_runs.select("run_id", F.inline("losses")), patience)
+        epochs = changed_runs.select("run_id", F.inline("losses"))
         return (
-            epochs.where("stop_epoch IS NULL OR epoch = stop_epoch")
+            with_loss_patience(epochs, Series(["run_id"], "epoch", is_long=False), patience)
+            .where("stop_epoch IS NULL OR epoch = stop_epoch")
             .groupBy("run_id")
             .agg(
                 F.max("stop_epoch").alias("stop_epoch"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sporeprint.operators.joins import lookup, name_pairs, salted_join, splittable_join
 from sporeprint.operators.lineage import paths_from_root
-from sporeprint.operators.ranking import first_rows, keep_first, number_rows, running_totals
+from sporeprint.operators.ranking import Series, first_rows, keep_first, number_rows
 from sporeprint.workspace import local_rows
 from tests.comparison import assert_same_rows, plan_of, settings
 
@@ -42,11 +42,14 @@ def test_keep_first_keeps_the_nulls_of_the_first_row(spark):
     assert keep_first(rows, ["key"], "line", n=F.count("*")).collect() == [("k", 1, None, "z", 2)]
 
 
-def test_running_totals(skewed):
-    rows = skewed.withColumn("step", (F.col("id") - 1000).cast("int"))
-    plain = rows.withColumn("so_far", F.sum("value").over(Window.partitionBy("key").orderBy("step")))
-    sliced = running_totals(rows, ["key"], "step", {"so_far": "value"}, steps_per_slice=64)
-    assert_same_rows(sliced.select(plain.columns).collect(), plain.collect())
+@pytest.mark.parametrize("fold", [F.sum, F.min, F.max])
+@pytest.mark.parametrize("stride", [1, 1000])
+def test_running_aggregates(skewed, fold, stride):
+    rows = skewed.selectExpr("id", "key", f"int((id - 1000) * {stride}) AS step", "nullif(value, 0) * id AS value")
+    series = Series.measured(rows, ["key"], "step")
+    assert series.is_long == (stride > 1)
+    plain = rows.withColumn("so_far", fold("value").over(Window.partitionBy("key").orderBy("step")))
+    assert_same_rows(series.running(rows, fold, so_far="value").collect(), plain.collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -12,8 +12,8 @@ from tests.builders import NOON, published, save_tables, tables_of
 from tests.comparison import assert_matches_sql, settings
 
 
-@pytest.fixture(scope="module")
-def erratic_runs(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[1, 20_000], ids=["short", "sliced"])
+def erratic_runs(request, spark, tmp_path_factory):
     """Runs with gaps, ties, repeats, nulls, NaN and infinities, logged in random order."""
     rng = random.Random(5)
     figures = [None, math.nan, math.inf, 0.0, -0.5, 0.5, 0.504, 0.508, 0.6, 0.00005, 0.03125, 0.09375]
@@ -21,7 +21,7 @@ def erratic_runs(spark, tmp_path_factory):
         {"run_id": run, "epoch": epoch, "phase": phase, "loss": rng.choice(figures), "accuracy": rng.choice(figures)}
         | {"lr": rng.choice([None, 1e-4, 9.9e-5, 2.0**-44])}
         for run in range(80)
-        for epoch in rng.sample(range(1, 40), rng.randrange(30))
+        for epoch in rng.sample(range(1, 40 * request.param, request.param), rng.randrange(30))
         for phase in rng.sample(["train", "val", "test"], 2)
     ]
     options = [
