@@ -47,10 +47,7 @@ JOBS = {name: getattr(area, name) for area in _AREAS for name in area.__all__}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    arguments = parser.parse_args(argv)
-    if arguments.data is None and not arguments.table:
-        parser.error("say where the input is, with --data or --table")
+    arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))

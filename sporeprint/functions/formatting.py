@@ -41,6 +41,7 @@ def _formatted(value: Column, spec: str) -> Column:
 
     def texts(values: pa.Array) -> pa.Array:
         coded = values.fill_null(float("nan")).dictionary_encode()
-        return pa.array([format(number, spec) for number in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+        distinct = [format(number, spec) for number in coded.dictionary.to_pylist()]
+        return pa.array(distinct, pa.string()).take(coded.indices)
 
     return F.arrow_udf(texts, "string")(value.cast("double"))

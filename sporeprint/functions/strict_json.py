@@ -47,7 +47,8 @@ def class_labels(text: Column) -> Column:
     def checked(entries: Column) -> Column:
         n_classes = F.size(entries)
         dense = entries["idx"] == F.sequence(F.lit(0), n_classes - 1)
-        return F.when((n_classes > 0) & dense & (F.size(F.array_distinct(entries["name"])) == n_classes), entries["name"])
+        distinct = F.size(F.array_distinct(entries["name"])) == n_classes
+        return F.when((n_classes > 0) & dense & distinct, entries["name"])
 
     # As the one element of an array, the map is parsed once however often the check refers to it.
     return F.transform(F.array(F.sort_array(label_map_entries(text))), checked)[0]

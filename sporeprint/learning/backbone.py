@@ -34,7 +34,8 @@ def cosine_backbone() -> Network:
     waves = np.cos(np.pi * side[:, None] * (side + 0.5) / THUMBNAIL_SIDE)
     colours = np.array([[1, 1, 1], [1, -1, 0], [1, 1, -2]])
     lowest = sorted(product(side, side[::2], range(3)), key=lambda f: (f[0] + f[1], f[1]))[:N_FEATURES]
-    filters = np.stack([np.einsum("i,j,k", waves[down], waves[across], colours[c]).ravel() for down, across, c in lowest])
+    patterns = [np.einsum("i,j,k", waves[down], waves[across], colours[colour]) for down, across, colour in lowest]
+    filters = np.reshape(patterns, (N_FEATURES, -1))
     filters /= np.linalg.norm(filters, axis=1, keepdims=True)
     both_signs = np.vstack([np.eye(N_FEATURES), -np.eye(N_FEATURES)])
     layers = {"backbone_expansion": (both_signs @ filters).T, PROJECTION: both_signs}

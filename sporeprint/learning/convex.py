@@ -23,6 +23,7 @@ def fit_softmax(train: DataFrame, census: Census, n_features: int, max_iteration
         return Network.untrained(n_features, census.classes)
     vectors = train.select("species", array_to_vector("features").alias("features"))
     labelled = StringIndexerModel.from_labels(list(names), inputCol="species", outputCol="label").transform(vectors)
-    solver = LogisticRegression(family="multinomial", maxIter=max_iterations, regParam=penalty / census.n_train, tol=1e-4)
+    per_sample = penalty / census.n_train
+    solver = LogisticRegression(family="multinomial", maxIter=max_iterations, regParam=per_sample, tol=1e-4)
     model = solver.fit(labelled)
     return Network({"species": np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector])}, census.classes)

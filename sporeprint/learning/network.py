@@ -92,10 +92,12 @@ class Network:
         return sum(matrix.size for matrix in self.layers.values())
 
     def only(self, names: Sequence[str]) -> Network:
-        return Network({name: self.layers[name] for name in names}, {n: self.classes[n] for n in self.heads if n in names})
+        classes = {head: self.classes[head] for head in self.heads if head in names}
+        return Network({name: self.layers[name] for name in names}, classes)
 
-    def on_top_of(self, lower: Network) -> Network:
-        return Network({**lower.layers, **self.layers}, self.classes)
+    def completed_by(self, other: Network) -> Network:
+        """This network with those layers of ``other`` that it lacks."""
+        return Network({**other.layers, **self.layers}, {**other.classes, **self.classes})
 
     def flat(self) -> np.ndarray:
         return np.concatenate([matrix.ravel() for matrix in self.layers.values()])
@@ -152,7 +154,8 @@ class Layout:
     def viewing(self, flat: np.ndarray) -> Network:
         """The network whose layers are views of ``flat``; the reverse of :meth:`Network.flat`."""
         pieces = np.split(flat, np.cumsum([rows * columns for rows, columns in self.shapes.values()])[:-1])
-        return Network({name: piece.reshape(self.shapes[name]) for name, piece in zip(self.shapes, pieces)}, self.classes)
+        layers = {name: piece.reshape(shape) for (name, shape), piece in zip(self.shapes.items(), pieces)}
+        return Network(layers, self.classes)
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

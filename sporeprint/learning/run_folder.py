@@ -53,7 +53,8 @@ class RunFolder:
     def save_fit(self, fit: Fit, name: str, **options: object) -> Location:
         """Save the best epoch's network and optimiser state, with the run's log and history."""
         checkpoint = self.save_network(fit.network, name, **asdict(fit.recipe), **options)
-        self.log(*(_log_line(figures, fit.recipe.epochs) for figures in fit.history), f" >> Kept epoch {fit.best_epoch}")
+        epoch_lines = [_log_line(figures, fit.recipe.epochs) for figures in fit.history]
+        self.log(*epoch_lines, f" >> Kept epoch {fit.best_epoch}")
         curves = {
             f"{phase}_{short}": [_json_number(getattr(each, figure)) for each in fit.history if each.phase == phase]
             for short, figure in (("acc", "accuracy"), ("loss", "loss"))
@@ -62,7 +63,8 @@ class RunFolder:
         (self.location / f"{name}_history.json").write_json(curves)
         if fit.descent is not None:
             state = io.BytesIO()
-            np.savez(state, steps=fit.descent.steps, **dict(zip(("weights", "mean_square", "mean"), fit.descent.arrays)))
+            arrays = dict(zip(("weights", "mean_square", "mean"), fit.descent.arrays))
+            np.savez(state, steps=fit.descent.steps, **arrays)
             (self.location / f"{name}_optimiser.npz").write_bytes(state.getvalue())
         if fit.best_val is not None:
             self.log_accuracies(name, fit.best_val.top_k)

@@ -61,8 +61,8 @@ def replay(epochs: DataFrame, new_rule: Callable, figure: str, state: str, setti
                     current_run, rule = run_id, new_rule(*options)
                 rule.observe(value)
                 states.append(read_state(rule))
-            state_columns = pa.array(states, state_type).flatten()
-            yield pa.record_batch([batch["run_id"], batch["epoch"], *state_columns], ["run_id", "epoch", *state_fields.names])
+            results = [batch["run_id"], batch["epoch"], *pa.array(states, state_type).flatten()]
+            yield pa.record_batch(results, ["run_id", "epoch", *state_fields.names])
 
-    in_order = epochs.select("run_id", "epoch", figure, *settings).repartition("run_id").sortWithinPartitions("run_id", "epoch")
-    return in_order.mapInArrow(walk, f"run_id bigint, epoch int, {state}")
+    by_run = epochs.select("run_id", "epoch", figure, *settings).repartition("run_id")
+    return by_run.sortWithinPartitions("run_id", "epoch").mapInArrow(walk, f"run_id bigint, epoch int, {state}")

@@ -97,7 +97,8 @@ def with_new_splits(entries: DataFrame, sampling: Sampling) -> DataFrame:
     in_train = F.col("is_image") & (F.col("split") == "train")
     klass = ["dataset", "label"]
     train = entries.where(in_train).select(*klass, "lot")
-    surplus = train.groupBy(klass).agg((F.count("*") - sampling.train_quota).alias("class_moved")).where("class_moved > 0")
+    sizes = train.groupBy(klass).agg((F.count("*") - sampling.train_quota).alias("class_moved"))
+    surplus = sizes.where("class_moved > 0")
     staying = first_rows(train, klass, ["lot"], sampling.train_quota, "place")
     last_staying = staying.where(F.col("place") == sampling.train_quota).select(*klass, F.col("lot").alias("cut_off"))
     moves = in_train & (F.col("class_moved") > 0) & (F.col("cut_off").isNull() | (F.col("lot") > F.col("cut_off")))
@@ -130,4 +131,5 @@ def newest_copies(files: DataFrame) -> DataFrame:
 
 
 def _with_segments(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("*", *(f"split_part(file_path, '/', {i}) AS {name}" for i, name in enumerate(SEGMENTS, 1)))
+    segments = (f"split_part(file_path, '/', {place}) AS {name}" for place, name in enumerate(SEGMENTS, 1))
+    return entries.selectExpr("*", *segments)

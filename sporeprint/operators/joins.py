@@ -57,4 +57,5 @@ def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame
     """
     names = rows.agg(F.sort_array(F.collect_set(name)).alias("names"))
     later = F.slice("names", F.col("place") + 2, F.size("names"))
-    return names.select("names", F.posexplode("names").alias("place", first)).select(first, F.explode(later).alias(second))
+    firsts = names.select("names", F.posexplode("names").alias("place", first))
+    return firsts.select(first, F.explode(later).alias(second))

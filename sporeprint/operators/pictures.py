@@ -26,7 +26,9 @@ _BYTES_PER_BATCH = 8 << 20
 _TENSOR = "height int, width int, tensor array<double>"
 
 
-def flat_map_rows(rows: DataFrame, rows_of: RowsOf, added: str, *, using: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def flat_map_rows(
+    rows: DataFrame, rows_of: RowsOf, added: str, *, using: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     """For each row, emit the ``keep`` columns beside every tuple that ``rows_of(*using)`` gives.
 
     ``added`` is the schema of those tuples. Array columns arrive, and may be returned, as NumPy arrays.
@@ -95,7 +97,7 @@ def stored_pictures(files: DataFrame, size: int = 256) -> DataFrame:
 
 
 def contact_sheets(drawn: DataFrame, per_side: int, size: int) -> DataFrame:
-    """Per ``dataset``, the ``labels`` and a PNG ``content`` of its files, whose ``slot`` runs up to ``per_side`` squared."""
+    """Per ``dataset``, the ``labels`` and one PNG ``content`` of its at most ``per_side`` squared drawn files."""
     resizer = Resizer(size)
 
     def tiled(files: pa.Table) -> pa.Table:
@@ -178,17 +180,19 @@ def previews(tensors: DataFrame) -> DataFrame:
         yield intensities.clip(0, 1).ravel(), np.count_nonzero(intensities > 1)
 
     added = "preview array<double>, n_clipped bigint"
-    return flat_map_rows(tensors, viewable, added, using=["height", "width", "tensor"], keep=["file_path", "height", "width"])
+    size = ["height", "width"]
+    return flat_map_rows(tensors, viewable, added, using=[*size, "tensor"], keep=["file_path", *size])
 
 
 def preview_summaries(tensors: DataFrame) -> DataFrame:
     """Brightness, clipping and the centre pixel of each of the :func:`previews`."""
     centre = 3 * (F.floor(F.col("height") / 2) * F.col("width") + F.floor(F.col("width") / 2)).cast("int")
+    brightness = F.aggregate("preview", F.lit(0.0), lambda total, value: total + value)
     return previews(tensors).select(
         "file_path",
         "height",
         "width",
-        (F.aggregate("preview", F.lit(0.0), lambda total, value: total + value) / F.size("preview")).alias("mean_value"),
+        (brightness / F.size("preview")).alias("mean_value"),
         "n_clipped",
         *(F.get("preview", centre + i).alias(f"centre_{colour}") for i, colour in enumerate(("red", "green", "blue"))),
     )

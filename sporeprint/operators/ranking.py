@@ -52,7 +52,8 @@ def number_rows(
     keys = [*group, *order]
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range boundaries are sampled anew by every computation, so the sorted rows are pinned before reuse.
-    sliced = materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places))
     return number_sorted_slices(sliced, group, name, start=start, totals=totals)
 
 

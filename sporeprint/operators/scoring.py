@@ -47,7 +47,8 @@ def score(samples: DataFrame, checkpoints: Checkpoints, keep: Sequence[str], **c
     """
     asked = [request.split(".") for request in columns.values()]
     kinds = ", ".join(f"{name} {_MEASURES[measure]}" for name, (_, measure) in zip(columns, asked))
-    schema = StructType([*(samples.schema[name] for name in keep), *StructType.fromDDL(f"checkpoint_name string, {kinds}")])
+    added = StructType.fromDDL(f"checkpoint_name string, {kinds}")
+    schema = StructType([*(samples.schema[name] for name in keep), *added])
     names, arrow_types = schema.names, to_arrow_schema(schema).types[-len(asked) :]
     truths = [head for head, measure in asked if measure in ("rank", "loss")]
 
@@ -57,7 +58,7 @@ def score(samples: DataFrame, checkpoints: Checkpoints, keep: Sequence[str], **c
             for name, network in networks.items():
                 scored = _Scored(batch, network)
                 measured = [scored.measure(*request).cast(kind) for request, kind in zip(asked, arrow_types)]
-                yield pa.record_batch([*batch.select(keep).columns, pa.repeat(name, len(batch)), *measured], names=names)
+                yield pa.record_batch([*batch.select(keep).columns, pa.repeat(name, len(batch)), *measured], names)
 
     return samples.select(*dict.fromkeys([*keep, *truths, "features"])).mapInArrow(apply, schema)
 

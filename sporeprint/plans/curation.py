@@ -140,7 +140,8 @@ def taxon_frequencies(spark: SparkSession, data: Inputs, *, rules: CurationRules
         .groupBy("taxon_rank", "taxon")
         .agg(F.sum("n_rows").alias("n_rows"), F.min("first_seen").alias("first_seen"))
     )
-    return _ranked_shares(counts, "taxon_rank", "first_seen").select("taxon_rank", "place", "taxon", "n_rows", "percent")
+    ranked = _ranked_shares(counts, "taxon_rank", "first_seen")
+    return ranked.select("taxon_rank", "place", "taxon", "n_rows", "percent")
 
 
 def phylum_class_shares(

@@ -126,9 +126,10 @@ def export_image_folders(spark: SparkSession, data: Inputs, output_dir: PathLike
     folder = output_folder(spark, output_dir, "export_image_folders")
     entries = read_table(spark, data, "image_files")
     classes = class_folders(entries)
-    empty = classes.where("n_files = 0").select(F.format_string("%s/%s/%s/", "dataset", "split", "label").alias("file_path"))
+    empty = classes.where("n_files = 0").selectExpr("concat_ws('/', dataset, split, label, '') AS file_path")
+    files = labelled_files(spread(entries, "file_path"))
     with new_version(folder / "images") as version:
-        write_image_tree(labelled_files(spread(entries, "file_path")).unionByName(empty, allowMissingColumns=True), version)
+        write_image_tree(files.unionByName(empty, allowMissingColumns=True), version)
     return classes
 
 
@@ -156,7 +157,8 @@ def preview_sheets(
     """
     folder = output_folder(spark, output_dir, "preview_sheets")
     drawn = _draw_previews(read_table(spark, data, "image_files"), split, per_side**2, seed)
-    sheets = materialize(contact_sheets(drawn, per_side, size).withColumn("file_path", F.concat("dataset", F.lit(".png"))))
+    sheets = materialize(contact_sheets(drawn, per_side, size))
+    sheets = sheets.withColumn("file_path", F.concat("dataset", F.lit(".png")))
     with new_version(folder / "sheets") as version:
         write_image_tree(sheets, version)
     return sheets.select("dataset", "file_path", "labels")

@@ -50,8 +50,9 @@ def approx_photos_per_taxon(spark: SparkSession, data: Inputs, *, rules: Curatio
     """
     ranks = ["species", "genus", "family"]
     sightings = usable_sightings(read_table(spark, data, "occurrences"), rules).select("gbif_id", *ranks).distinct()
-    photos = usable_media(read_table(spark, data, "multimedia"), rules).select("gbif_id", F.xxhash64("identifier").alias("photo"))
-    lineages = sightings.join(photos, "gbif_id").groupBy(ranks).agg(F.hll_sketch_agg("photo", _HLL_BITS).alias("sketch"))
+    media = usable_media(read_table(spark, data, "multimedia"), rules)
+    photos = sightings.join(media.select("gbif_id", F.xxhash64("identifier").alias("photo")), "gbif_id")
+    lineages = photos.groupBy(ranks).agg(F.hll_sketch_agg("photo", _HLL_BITS).alias("sketch"))
     return (
         lineages.unpivot("sketch", ranks, "taxon_rank", "taxon")
         .groupBy("taxon_rank", "taxon")
@@ -78,11 +79,9 @@ def approx_dataset_overlap(spark: SparkSession, data: Inputs) -> DataFrame:
 def approx_loss_quantiles(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate the median and the tail of per-sample loss in each epoch, which the mean hides."""
     quantiles = F.percentile_approx("species_loss", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        sample_scores(read_table(spark, data, "sample_logits"))
-        .groupBy(EPOCH_KEY)
-        .agg(F.count("*").alias("n_samples"), *(quantiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))))
-    )
+    named = (quantiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99")))
+    samples = sample_scores(read_table(spark, data, "sample_logits"))
+    return samples.groupBy(EPOCH_KEY).agg(F.count("*").alias("n_samples"), *named)
 
 
 def _by_merge_group(rows: DataFrame, key: str) -> GroupedData:

@@ -53,7 +53,11 @@ def predict_top5(
     Writes the table ``predictions``, and lists the samples whose features cannot be scored in ``unusable``.
     """
     folder = output_folder(spark, output_dir, "predict_top5")
-    top = {"class_idx": "species.top_idx", "class_name": "species.top_names", "probability": "species.top_probabilities"}
+    top = {
+        "class_idx": "species.top_idx",
+        "class_name": "species.top_names",
+        "probability": "species.top_probabilities",
+    }
     checkpoints = ship(read_table(spark, data, "head_weights"), checkpoint)
     scored = materialize(score(read_table(spark, data, "image_features"), checkpoints, ["sample_id"], **top))
     Table(spark, folder / "unusable").replace(scored.where(F.isnull("class_idx")).select("sample_id"))
@@ -72,7 +76,8 @@ def evaluate_checkpoints(
     """
     folder = output_folder(spark, output_dir, "evaluate_checkpoints")
     weights = read_table(spark, data, "head_weights")
-    scored = score(_labelled(spark, data, "val", n_features), ship(weights), [], rank="species.rank", loss="species.loss")
+    samples = _labelled(spark, data, "val", n_features)
+    scored = score(samples, ship(weights), [], rank="species.rank", loss="species.loss")
     figures = scored.groupBy("checkpoint_name").agg(
         F.count("*").alias("n_samples"),
         F.count_if(F.isnull("rank")).alias("n_unknown"),
@@ -101,12 +106,15 @@ def per_species_accuracy(
     samples = _labelled(spark, data, "val", n_features)
     scored = score(samples, ship(weights, checkpoint), ["species"], predicted="species.name", rank="species.rank")
     # Every sample is mentioned twice in one pass: under its own species and under the predicted one.
-    mentions = scored.selectExpr("stack(2, species, 'val', rank, predicted, 'predicted', NULL) AS (species, role, rank)")
+    mentions = scored.selectExpr(
+        "stack(2, species, 'val', rank, predicted, 'predicted', NULL) AS (species, role, rank)"
+    )
     train = _labelled(spark, data, "train", n_features).select("species", F.lit("train").alias("role"))
     classes = weights.where((F.col("checkpoint_name") == checkpoint) & (F.col("head") == "species")).select(
         F.col("class_name").alias("species"), F.lit("class").alias("role")
     )
-    n_train, n_val, n_predicted, n_class = (F.count_if(F.col("role") == r) for r in ("train", "val", "predicted", "class"))
+    roles = ("train", "val", "predicted", "class")
+    n_train, n_val, n_predicted, n_class = (F.count_if(F.col("role") == role) for role in roles)
     return (
         mentions.unionByName(train.union(classes), allowMissingColumns=True)
         .groupBy("species")
@@ -150,19 +158,17 @@ def genus_accuracy(
     samples = _labelled(spark, data, "val", n_features)
     scored = score(samples, ship(weights), ["species"], predicted="species.name", predicted_genus="genus.name")
     outcomes = scored.groupBy(scored.columns).agg(F.count("*").alias("n"))
-    agreements = {
+    matches = {
         "genus_head_acc": F.col("predicted_genus") == F.col("genus"),
         "via_species_acc": F.col("genus_of_predicted") == F.col("genus"),
         "agreement": F.col("genus_of_predicted") == F.col("predicted_genus"),
     }
+    shares = ((F.sum(F.when(same, F.col("n")).otherwise(0)) / F.sum("n")).alias(name) for name, same in matches.items())
     figures = (
         _with_genera(outcomes, dataset_genera(read_table(spark, data, "meta_files"), dataset))
         .where("genus IS NOT NULL")
         .groupBy("checkpoint_name")
-        .agg(
-            F.sum("n").alias("n_samples"),
-            *((F.sum(F.when(same, F.col("n")).otherwise(0)) / F.sum("n")).alias(name) for name, same in agreements.items()),
-        )
+        .agg(F.sum("n").alias("n_samples"), *shares)
     )
     return _having(weights, "species", "genus").join(figures, "checkpoint_name", "left").fillna(0, ["n_samples"])
 
@@ -188,4 +194,5 @@ def _having(weights: DataFrame, *heads: str) -> DataFrame:
 
 
 def _with_genera(outcomes: DataFrame, genera: DataFrame) -> DataFrame:
-    return outcomes.join(genera, "species", "left").join(genera.toDF("predicted", "genus_of_predicted"), "predicted", "left")
+    of_predicted = genera.toDF("predicted", "genus_of_predicted")
+    return outcomes.join(genera, "species", "left").join(of_predicted, "predicted", "left")

@@ -95,4 +95,6 @@ def pair_predictions(spark: SparkSession, data: Inputs) -> DataFrame:
     )
     truths = read_table(spark, data, "image_features").select("sample_id", F.col("species").alias("true_species"))
     paired = splittable_join(final, names, ["run_id", "predicted_idx"], "left").join(truths, "sample_id", "left")
-    return paired.selectExpr(*guesses.columns, "predicted_species", "true_species", "predicted_species = true_species AS correct")
+    return paired.selectExpr(
+        *guesses.columns, "predicted_species", "true_species", "predicted_species = true_species AS correct"
+    )

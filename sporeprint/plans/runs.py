@@ -65,7 +65,8 @@ def early_stop_on_accuracy(
 ) -> DataFrame:
     """Find where each run should stop for lack of a clear gain in validation accuracy, and the epoch to restore."""
     epochs = val_epochs(read_table(spark, data, "epoch_metrics").where("accuracy IS NOT NULL"))
-    states = replay(epochs, partial(EarlyStop, patience, min_delta), "accuracy", "stopped boolean, improved boolean, best double")
+    rule = partial(EarlyStop, patience, min_delta)
+    states = replay(epochs, rule, "accuracy", "stopped boolean, improved boolean, best double")
     return states.groupBy("run_id").agg(
         F.min(F.when(F.col("stopped"), F.col("epoch"))).alias("stop_epoch"),
         F.max(F.when(F.col("improved"), F.col("epoch"))).alias("restore_epoch"),
@@ -75,7 +76,8 @@ def early_stop_on_accuracy(
 
 def lr_plateau_on_loss(spark: SparkSession, data: Inputs) -> DataFrame:
     """Work out each run's learning rate schedule when the rate is cut after the validation loss stalls."""
-    return _schedules(read_table(spark, data, "epoch_metrics"), read_table(spark, data, "training_runs"), LossPlateau, "loss", "plateau")
+    metrics = read_table(spark, data, "epoch_metrics")
+    return _schedules(metrics, read_table(spark, data, "training_runs"), LossPlateau, "loss", "plateau")
 
 
 def lr_plateau_on_accuracy(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -116,9 +118,11 @@ def training_log_lines(spark: SparkSession, data: Inputs, output_dir: PathLike |
     runs = read_table(spark, data, "training_runs").select("run_id", "epochs")
     phase = F.initcap("phase")
     losses = (four_decimals(F.col(name)) for name in ("loss", "species_loss", "genus_loss"))
-    rate = F.when(F.col("phase") == "train", F.concat(F.lit("Current lr: "), shortest_digits(F.col("lr")))).otherwise("")
-    line = F.format_string(LOG_LINE, "epoch", "epochs", phase, *losses, phase, four_decimals(F.col("accuracy")), rate)
-    lines = materialize(_train_and_val(spark, data).dropDuplicates(key).join(runs, "run_id").select(*key, line.alias("line")))
+    rate = F.concat(F.lit("Current lr: "), shortest_digits(F.col("lr")))
+    note = F.when(F.col("phase") == "train", rate).otherwise("")
+    line = F.format_string(LOG_LINE, "epoch", "epochs", phase, *losses, phase, four_decimals(F.col("accuracy")), note)
+    logged = _train_and_val(spark, data).dropDuplicates(key).join(runs, "run_id")
+    lines = materialize(logged.select(*key, line.alias("line")))
     with new_version(folder / "logs") as version:
         name = F.format_string("%d.txt", "run_id")
         write_text_files(lines, version, name=name, order=["epoch", "phase"], line=F.col("line"))
@@ -170,7 +174,9 @@ def class_label_lists(spark: SparkSession, data: Inputs) -> DataFrame:
     """Turn each run's label map into the ordered class list that a deployed model needs, or flag it as invalid."""
     lists = read_table(spark, data, "training_runs").withColumn("class_labels", class_labels(F.col("label_map")))
     return lists.select(
-        "run_id", F.isnotnull("class_labels").alias("is_valid"), F.array_size("class_labels").alias("n_classes"), "class_labels"
+        "run_id", F.isnotnull("class_labels").alias("is_valid"), F.array_size(
+            "class_labels"
+        ).alias("n_classes"), "class_labels"
     )
 
 

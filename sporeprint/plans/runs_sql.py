@@ -135,7 +135,8 @@ WITH RECURSIVE runs AS (
 placed AS (
     SELECT run_id, run_id AS root_run_id, model_name || '_' || stamp AS run_dir FROM runs WHERE parent_run_id IS NULL
     UNION ALL
-    SELECT r.run_id, p.root_run_id, p.run_dir || '/tag_' || r.stamp FROM placed p JOIN runs r ON r.parent_run_id = p.run_id
+    SELECT r.run_id, p.root_run_id, p.run_dir || '/tag_' || r.stamp
+    FROM placed p JOIN runs r ON r.parent_run_id = p.run_id
 )
 SELECT run_id, root_run_id, run_dir,
        model_name || CASE WHEN stage = 'pretrain' THEN '_pt' ELSE '_ft' END || '_ep' || epochs || '_bs' || batch_size
@@ -171,5 +172,6 @@ valid AS (
     FROM members GROUP BY run_id
     HAVING count(DISTINCT name) = count(*) AND count(DISTINCT idx) = count(*) AND min(idx) = 0 AND max(idx) < count(*)
 )
-SELECT run_id, n_classes IS NOT NULL AS is_valid, n_classes, class_labels FROM training_runs LEFT JOIN valid USING (run_id)
+SELECT run_id, n_classes IS NOT NULL AS is_valid, n_classes, class_labels
+FROM training_runs LEFT JOIN valid USING (run_id)
 """

@@ -166,8 +166,9 @@ def learning_rate_sweep(
     run = RunFolder(output_folder(spark, output_dir, "learning_rate_sweep"), "sweep")
     samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"])
     start = Network.untrained(n_features, census.classes)
+    fits = _fit(samples, "sample_id", census, start, [replace(recipe, lr=lr) for lr in rates])
     trials = []
-    for trial, trained in enumerate(_fit(samples, "sample_id", census, start, [replace(recipe, lr=lr) for lr in rates]), 1):
+    for trial, trained in enumerate(fits, 1):
         run.save_fit(trained, f"trial_{trial}")
         top_k = trained.best_val.top_k if trained.best_val else [None]
         trials.append((trial, trained.recipe.lr, census.n_val, trained.best_epoch, top_k[0], top_k[-1]))
@@ -218,7 +219,8 @@ def extract_backbone_features(
     """
     folder = output_folder(spark, output_dir, "extract_backbone_features")
     features = extract_features(picture_files(spark, data), load_backbone(spark, backbone))
-    return Table(spark, folder / "image_features").replace(features.select(F.xxhash64("file_path").alias("sample_id"), "*"))
+    samples = features.select(F.xxhash64("file_path").alias("sample_id"), "*")
+    return Table(spark, folder / "image_features").replace(samples)
 
 
 def train_from_image_folder(
@@ -227,6 +229,7 @@ def train_from_image_folder(
     output_dir: PathLike | None = None,
     *,
     dataset: str = MAIN_DATASET,
+    val_split: str = "val",
     backbone: PathLike | None = None,
     recipe: Recipe = LINEAR,
 ) -> DataFrame:
@@ -237,7 +240,8 @@ def train_from_image_folder(
     model = "cosine" if backbone is None else locate(spark, backbone).name.rsplit(".", 1)[0]
     run = RunFolder(output_folder(spark, output_dir, "train_from_image_folder"), model)
     extractor = load_backbone(spark, backbone)
-    samples, census = _select(run, _picture_rows(run, spark, data, dataset, extractor), ["species"])
+    rows = _picture_rows(run, read_table(spark, data, "image_files"), dataset, val_split, extractor)
+    samples, census = _select(run, rows, ["species"])
     (trained,) = _fit(samples, "file_path", census, Network.untrained(n_outputs(extractor), census.classes), [recipe])
     saved = run.save_fit(trained, "species_head", dataset=dataset, backbone=model)
     return _predict_val(samples, saved, "file_path", top5="species.top_names")
@@ -249,6 +253,7 @@ def finetune_full_network(
     output_dir: PathLike | None = None,
     *,
     dataset: str = MAIN_DATASET,
+    val_split: str = "val",
     checkpoint_file: PathLike | None = None,
     hidden: Sequence[int] = (256,),
     head_epochs: int = 5,
@@ -263,13 +268,15 @@ def finetune_full_network(
     evaluation jobs. Returns the val predictions.
     """
     run = RunFolder(output_folder(spark, output_dir, "finetune_full_network"), "cosine_finetuned")
-    rows = _picture_rows(run, spark, data, dataset, thumbnail())
+    rows = _picture_rows(run, read_table(spark, data, "image_files"), dataset, val_split, thumbnail())
     samples, census = _select(run, _with_genus(run, rows, read_table(spark, data, "meta_files"), dataset), HEADS)
     backbone = cosine_backbone()
     if checkpoint_file is None:
-        network = Network.untrained(N_FEATURES, census.classes, hidden, recipe.seed).on_top_of(backbone)
+        heads = Network.untrained(N_FEATURES, census.classes, hidden, recipe.seed)
     else:
-        network = read_network(spark, checkpoint_file).on_top_of(backbone)
+        loaded = read_network(spark, checkpoint_file)
+        heads = loaded.completed_by(Network.untrained(loaded.only(["species"]).n_inputs, census.classes))
+    network = heads.completed_by(backbone)
     with sharded(samples, "file_path", network, census.n_train + census.n_val) as shards:
         if checkpoint_file is None:
             frozen = replace(recipe, epochs=head_epochs, lr=head_lr, frozen_layers=len(backbone.body))
@@ -288,17 +295,18 @@ def _feature_rows(spark: SparkSession, data: Inputs, n_features: int) -> DataFra
     return rows.withColumn("used", F.col("species").isNotNull() & is_usable("features", n_features))
 
 
-def _picture_rows(run: RunFolder, spark: SparkSession, data: Inputs, dataset: str, extractor: Extractor) -> DataFrame:
+def _picture_rows(run: RunFolder, entries: DataFrame, dataset: str, val_split: str, extractor: Extractor) -> DataFrame:
     """Like :func:`_feature_rows`, from a dataset's pictures, each of which is decoded only once."""
-    entries = read_table(spark, data, "image_files").where(under([f"{dataset}/train", f"{dataset}/val"]))
-    rows = materialize(extract_features(labelled_files(spread(entries, "file_path")), extractor))
-    Table(spark, run.location / "undecodable").replace(rows.where(F.isnull("features")).select("file_path"))
+    files = labelled_files(spread(entries.where(under([f"{dataset}/train", f"{dataset}/{val_split}"])), "file_path"))
+    rows = materialize(extract_features(files, extractor)).replace(val_split, "val", ["split"])
+    Table(rows.sparkSession, run.location / "undecodable").replace(rows.where("features IS NULL").select("file_path"))
     return rows.withColumn("used", all_finite("features"))
 
 
 def _with_genus(run: RunFolder, rows: DataFrame, meta_files: DataFrame, dataset: str) -> DataFrame:
     labelled = lookup(rows, dataset_genera(meta_files, dataset), ["species"], "left")
-    without = labelled.where("species IS NOT NULL AND genus IS NULL").groupBy("species").agg(F.count("*").alias("n_samples"))
+    orphans = labelled.where("species IS NOT NULL AND genus IS NULL")
+    without = orphans.groupBy("species").agg(F.count("*").alias("n_samples"))
     Table(rows.sparkSession, run.location / "species_without_genus").replace(without)
     return labelled.withColumn("used", F.col("used") & F.col("genus").isNotNull())
 

@@ -7,6 +7,7 @@ replaces. Superseded subfolders are left to the storage's retention rules.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -32,6 +33,7 @@ def new_version(output: Location) -> Iterator[Location]:
     version = output / f"v{unique_name()}"
     yield version
     (output / _POINTER).write_text(version.name + "\n")
+    logging.getLogger(__name__).info("published %s", output.uri)
 
 
 def holds_parquet(location: Location) -> bool:

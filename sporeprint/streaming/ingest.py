@@ -12,10 +12,16 @@ from sporeprint.operators.joins import salted_join
 from sporeprint.operators.ranking import first_rows, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
-from sporeprint.streaming.runner import Before, Pace, append_to, first_arrivals, read_stream, update_in
+from sporeprint.streaming.runner import BatchLog, Before, Pace, append_to, first_arrivals, read_stream
 from sporeprint.workspace import materialize, output_folder
 
-__all__ = ["stream_class_cap", "stream_crawl_progress", "stream_join_media", "stream_new_media", "stream_species_counts"]
+__all__ = [
+    "stream_class_cap",
+    "stream_crawl_progress",
+    "stream_join_media",
+    "stream_new_media",
+    "stream_species_counts",
+]
 
 
 def stream_new_media(
@@ -28,8 +34,9 @@ def stream_new_media(
 ) -> DataFrame:
     """Pass each photo URL to the crawler once as media rows arrive, by appending it to the table ``new_media``."""
     media = usable_media(read_stream(spark, data, "multimedia", pace), rules).select("identifier", "gbif_id")
-    fresh = first_arrivals(media, ["identifier"]).select("identifier", F.md5("identifier").alias("unique_id"), "gbif_id")
-    return update_in(fresh, output_folder(spark, output_dir, "stream_new_media"), "new_media", ["identifier"], pace)
+    fresh = first_arrivals(media, ["identifier"]).selectExpr("identifier", "md5(identifier) AS unique_id", "gbif_id")
+    folder = output_folder(spark, output_dir, "stream_new_media")
+    return BatchLog(spark, folder / "new_media", ["identifier"], rows_change=False).feed(fresh, pace)
 
 
 def stream_join_media(
@@ -52,7 +59,7 @@ def stream_join_media(
     pairs = salted_join(media, labels, ["gbif_id"], spread_by="media_line_no", lanes=lanes).select(
         "line_no", "media_line_no", "gbif_id", "species", "split", "identifier", F.md5("identifier").alias("unique_id")
     )
-    return append_to(pairs, output_folder(spark, output_dir, "stream_join_media"), "pairs", pace)
+    return append_to(pairs, output_folder(spark, output_dir, "stream_join_media") / "pairs", pace)
 
 
 def stream_species_counts(
@@ -63,9 +70,10 @@ def stream_species_counts(
     pace: Pace = Pace(),
     rules: CurationRules = CurationRules(),
 ) -> DataFrame:
-    """Keep train and test counts per species current in ``species_counts``, so the choice of classes can be revisited."""
+    """Keep train and test counts per species current in ``species_counts``, to revisit the choice of classes."""
     counts = species_counts(usable_sightings(read_stream(spark, data, "occurrences", pace), rules))
-    return update_in(counts, output_folder(spark, output_dir, "stream_species_counts"), "species_counts", ["species"], pace)
+    folder = output_folder(spark, output_dir, "stream_species_counts")
+    return BatchLog(spark, folder / "species_counts", ["species"]).feed(counts, pace)
 
 
 def stream_class_cap(
@@ -83,22 +91,25 @@ def stream_class_cap(
     Each micro-batch is cut to the cap on the map side, so a species with a third of the photos burdens no task.
     """
     train = usable_sightings(read_table(spark, data, "occurrences"), rules).where(F.col("split") == "train")
-    species_of = materialize(keep_first(train.select("gbif_id", "species", "line_no"), ["gbif_id"], "line_no").drop("line_no"))
+    first_rows_of_sightings = keep_first(train, ["gbif_id"], "line_no")
+    species_of = materialize(first_rows_of_sightings.select("gbif_id", "species"))
     photo = ["species", "identifier"]
     order = [draw("admit", sampling.seed, *photo), "identifier"]
 
     def admit(media: DataFrame, before: Before) -> DataFrame:
         candidates = media.join(species_of, "gbif_id").select(photo).distinct()
         if (admitted := before()) is None:
-            return first_rows(candidates, ["species"], order, sampling.cap, "slot").select("species", "slot", "identifier")
-        queue = first_rows(candidates.join(admitted, photo, "left_anti"), ["species"], order, sampling.cap, "place")
-        taken = admitted.groupBy("species").agg(F.max("slot").alias("taken"))
-        slots = queue.join(taken, "species", "left").selectExpr("species", "place + coalesce(taken, 0) AS slot", "identifier")
-        return slots.where(F.col("slot") <= sampling.cap)
+            slots = first_rows(candidates, ["species"], order, sampling.cap, "slot")
+        else:
+            queue = first_rows(candidates.join(admitted, photo, "left_anti"), ["species"], order, sampling.cap, "place")
+            taken = admitted.groupBy("species").agg(F.max("slot").alias("taken"))
+            slots = queue.join(taken, "species", "left").withColumn("slot", F.expr("place + coalesce(taken, 0)"))
+        return slots.where(F.col("slot") <= sampling.cap).select("species", "slot", "identifier")
 
     arriving = usable_media(read_stream(spark, data, "multimedia", pace), rules)
     folder = output_folder(spark, output_dir, "stream_class_cap")
-    return update_in(arriving, folder, "worklist", ["species", "slot"], pace, admit)
+    worklist = BatchLog(spark, folder / "worklist", ["species", "slot"], rows_change=False)
+    return worklist.feed(arriving, pace, admit)
 
 
 def stream_crawl_progress(
@@ -118,4 +129,5 @@ def stream_crawl_progress(
             F.coalesce(F.sum(F.when(is_ok, F.length("body"))), F.lit(0)).alias("ok_bytes"),
         )
     )
-    return update_in(hours, output_folder(spark, output_dir, "stream_crawl_progress"), "progress", ["hour_start"], pace)
+    folder = output_folder(spark, output_dir, "stream_crawl_progress")
+    return BatchLog(spark, folder / "progress", ["hour_start"]).feed(hours, pace)

@@ -15,7 +15,7 @@ from sporeprint.operators.scoring import score
 from sporeprint.plans.evaluation import MAIN_CHECKPOINT
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
-from sporeprint.streaming.runner import Before, Pace, append_to, first_arrivals, read_stream, update_in
+from sporeprint.streaming.runner import BatchLog, Before, Pace, append_to, first_arrivals, read_stream
 from sporeprint.workspace import output_folder
 
 __all__ = ["stream_classify", "stream_early_stop", "stream_epoch_accuracy"]
@@ -29,7 +29,7 @@ def stream_classify(
     checkpoint: str = MAIN_CHECKPOINT,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Name the species of each photo as its features arrive, into the table ``predictions``; null if they are unusable."""
+    """Name the species of each photo as its features arrive, in ``predictions``; null for unusable features."""
     predictions = score(
         read_stream(spark, data, "image_features", pace),
         ship(read_table(spark, data, "head_weights"), checkpoint),
@@ -37,7 +37,7 @@ def stream_classify(
         predicted="species.name",
         probability="species.probability",
     ).drop("checkpoint_name")
-    return append_to(predictions, output_folder(spark, output_dir, "stream_classify"), "predictions", pace)
+    return append_to(predictions, output_folder(spark, output_dir, "stream_classify") / "predictions", pace)
 
 
 def stream_epoch_accuracy(
@@ -58,13 +58,14 @@ def stream_epoch_accuracy(
         if (stored := before()) is not None:
             parts = parts.unionByName(stored, allowMissingColumns=True)
         means = ((F.sum(F.col(name) * F.col("n_samples")) / F.sum("n_samples")).alias(name) for name in figures)
-        epochs = parts.groupBy(EPOCH_KEY).agg(F.sum("n_samples").alias("n_samples"), *means, F.bool_or("is_fresh").alias("changed"))
+        changed = F.bool_or("is_fresh").alias("changed")
+        epochs = parts.groupBy(EPOCH_KEY).agg(F.sum("n_samples").alias("n_samples"), *means, changed)
         return epochs.where("changed").drop("changed")
 
     scores = row_scores(read_stream(spark, data, "sample_logits", pace)).where("scorable")
     samples = first_arrivals(scores.select(*SAMPLE_KEY, "species_loss", "true_rank"), SAMPLE_KEY)
     folder = output_folder(spark, output_dir, "stream_epoch_accuracy")
-    return update_in(samples, folder, "epoch_accuracy", EPOCH_KEY, pace, fold_in)
+    return BatchLog(spark, folder / "epoch_accuracy", EPOCH_KEY).feed(samples, pace, fold_in)
 
 
 def stream_early_stop(
@@ -89,5 +90,7 @@ def stream_early_stop(
         )
 
     val = read_stream(spark, data, "epoch_metrics", pace).where(F.col("phase") == "val")
-    histories = val.groupBy("run_id").agg(F.collect_set(F.struct("epoch", comparable_loss().alias("loss"))).alias("losses"))
-    return update_in(histories, output_folder(spark, output_dir, "stream_early_stop"), "verdicts", ["run_id"], pace, decide)
+    losses = F.collect_set(F.struct("epoch", comparable_loss().alias("loss")))
+    histories = val.groupBy("run_id").agg(losses.alias("losses"))
+    folder = output_folder(spark, output_dir, "stream_early_stop")
+    return BatchLog(spark, folder / "verdicts", ["run_id"]).feed(histories, pace, decide)

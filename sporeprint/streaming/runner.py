@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sporeprint.operators.ranking import keep_first
 from sporeprint.sources.catalog import Inputs, find_table
-from sporeprint.sources.locations import Location
+from sporeprint.sources.locations import Location, PathLike
 from sporeprint.sources.tables import Table
 from sporeprint.workspace import local_rows
 
@@ -32,7 +32,7 @@ class Pace:
 
     files_per_batch: the most new files that one micro-batch takes from a table.
     follow: keep waiting for new files, instead of stopping once those at hand are done.
-    compact_every: after this many micro-batches, an output table's small files are rewritten together.
+    compact_every: after this many micro-batches, an updated table is rewritten without its outdated rows.
     """
 
     files_per_batch: int = 1000
@@ -63,56 +63,60 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def append_to(stream: DataFrame, folder: Location, name: str, pace: Pace) -> DataFrame:
-    """Run an append-only stream into Spark's transactional Parquet sink ``name``, and return that table."""
-    table = (folder / name).uri
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", table), folder, pace)
-    return stream.sparkSession.read.schema(stream.schema).parquet(table)
+def append_to(stream: DataFrame, table: Location, pace: Pace) -> DataFrame:
+    """Run a stream in append mode into Spark's transactional Parquet sink, and return that table."""
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", table.uri), table, pace)
+    return stream.sparkSession.read.schema(stream.schema).parquet(table.uri)
 
 
-def update_in(
-    stream: DataFrame,
-    folder: Location,
-    name: str,
-    key: Sequence[str],
-    pace: Pace,
-    changes: Callable[[DataFrame, Before], DataFrame] = lambda batch, before: batch,
-) -> DataFrame:
-    """Run a stream in update mode into the keyed table ``name``, and return that table's current rows.
+class BatchLog:
+    """A keyed table to which every micro-batch appends the rows that it adds or changes, under its ``batch_id``.
 
-    ``changes(batch, before)`` gives the rows that a micro-batch adds or replaces, where ``before()`` reads the
-    table as earlier micro-batches left it, or gives None at the start. Changes are appended under their
-    ``batch_id``, so a micro-batch costs what it changes; see :func:`current_rows` for reading the table.
+    A micro-batch thus costs what it changes, not what the table holds. If ``rows_change``, a key's row of the
+    latest micro-batch is the valid one, and the others are dropped from time to time.
     """
-    spark = stream.sparkSession
-    table = Table(spark, folder / name)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        def stored_before() -> DataFrame:
-            return table.read().where(F.col("batch_id") < batch_id)
-
-        label = f"batch{batch_id}"
-        if batch_id % pace.compact_every == 0 and table.exists() and not table.has_load(label):
-            table.replace(keep_first(stored_before(), key, -F.col("batch_id")))
-        rows = changes(batch, lambda: current_rows(stored_before(), key) if table.exists() else None)
-        if table.exists() and table.has_load(label):
-            # This micro-batch was interrupted after it had begun to write; only what is missing is added.
-            rows = rows.join(table.read().where(F.col("batch_id") == batch_id), list(key), "left_anti").select(rows.columns)
-        table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), label)
-
-    _run(spark, stream.writeStream.outputMode("update").foreachBatch(write), folder, pace)
-    if not table.exists():
-        return changes(local_rows(spark, [], stream.schema.toDDL()), lambda: None)
-    return current_rows(table.read(), key)
 
+    def __init__(self, spark: SparkSession, path: PathLike, key: Sequence[str], *, rows_change: bool = True) -> None:
+        self.table, self.key, self.rows_change = Table(spark, path), list(key), rows_change
+
+    def read(self, before_batch: int | None = None) -> DataFrame | None:
+        """The valid rows, now or as they stood before a micro-batch; None until something has been written."""
+        return self._valid(before_batch).drop("batch_id") if self.table.exists() else None
+
+    def feed(
+        self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame, Before], DataFrame] = lambda rows, _: rows
+    ) -> DataFrame:
+        """Run a stream in update mode into the table, and return the table's rows.
+
+        ``changes(batch, before)`` gives what a micro-batch adds or replaces, and must give the same if the
+        micro-batch is repeated. ``before()`` is :meth:`read` as the earlier micro-batches left the table.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            label = f"batch{batch_id}"
+            was_interrupted = self.table.exists() and self.table.has_load(label)
+            if self.rows_change and batch_id % pace.compact_every == 0 and self.table.exists() and not was_interrupted:
+                self.table.replace(self._valid(batch_id))
+            rows = changes(batch, lambda: self.read(batch_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            if was_interrupted:
+                rows = rows.join(self.table.read(), [*self.key, "batch_id"], "left_anti").select(rows.columns)
+            self.table.append(rows, label)
+
+        spark = stream.sparkSession
+        _run(spark, stream.writeStream.outputMode("update").foreachBatch(write), self.table.location, pace)
+        if self.table.exists():
+            return self.read()
+        return changes(local_rows(spark, [], stream.schema.toDDL()), lambda: None)
 
-def current_rows(stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """From a table that :func:`update_in` wrote, each key's row of the latest micro-batch."""
-    return keep_first(stored, key, -F.col("batch_id")).select(stored.drop("batch_id").columns)
+    def _valid(self, before_batch: int | None) -> DataFrame:
+        rows = self.table.read()
+        if before_batch is not None:
+            rows = rows.where(F.col("batch_id") < before_batch)
+        return keep_first(rows, self.key, -F.col("batch_id")).select(rows.columns) if self.rows_change else rows
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: Location, pace: Pace) -> None:
-    writer = writer.option("checkpointLocation", (folder / "checkpoint").uri)
+def _run(spark: SparkSession, writer: DataStreamWriter, table: Location, pace: Pace) -> None:
+    writer = writer.option("checkpointLocation", f"{table.uri}_checkpoint")
     defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     # A query takes a copy of the session's settings as it starts, so they are needed only for that moment.
     for name, value in defaults.items():

@@ -23,7 +23,9 @@ def test_defaults_are_the_jobs_own_and_help_prints(name, capsys):
 
 
 def test_options_reach_the_job():
-    options = options_of("crawl_top_up", "--cap", "5", "--ratio", "0.5", "--exclude", "a, b", "--live", "--workers", "3")
+    options = options_of(
+        "crawl_top_up", "--cap", "5", "--ratio", "0.5", "--exclude", "a, b", "--live", "--workers", "3"
+    )
     assert (options["sampling"], options["exclude"], options["fetcher"]) == (Sampling(5, 0.5), "a, b", HttpFetcher(3))
     options = options_of("train_dense_head", "--hidden", "8", "4", "--optimiser", "adam")
     assert (options["hidden"], options["recipe"].optimiser, options["recipe"].dropout) == ([8, 4], "adam", 0.2)

@@ -25,7 +25,8 @@ def read_list(spark, folder):
 def test_every_marker_drops_its_row_and_look_alikes_do_not(spark):
     codes = [*MISSING_MARKERS, None, "Nan", " NA", "none"]
     data = with_one_photo_each(spark, [{"country_code": code} for code in codes])
-    assert {row.country_code for row in curation.curated_rows(spark, data, CurationRules()).collect()} == set(codes[-3:])
+    kept = curation.curated_rows(spark, data, CurationRules()).collect()
+    assert {row.country_code for row in kept} == set(codes[-3:])
     namibia = CurationRules(missing_markers=tuple(marker for marker in MISSING_MARKERS if marker != "NA"))
     assert "NA" in {row.country_code for row in curation.curated_rows(spark, data, namibia).collect()}
 
@@ -40,7 +41,10 @@ def test_only_the_exact_year_text_is_test(spark):
 def test_species_are_chosen_on_train_rows_with_ties_to_the_first_seen(spark):
     sightings = [{"species": "Only test", "obs_year": "2024"}] * 5 + [{"species": name} for name in "ZYAAZYBBB"]
     rows = curation.species_coverage(spark, with_one_photo_each(spark, sightings), rules=CurationRules(n_species=2))
-    assert [(row.species, row.place, row.shortfall) for row in rows.sort("place").collect()] == [("B", 1, 197), ("Z", 2, 198)]
+    assert [(row.species, row.place, row.shortfall) for row in rows.sort("place").collect()] == [
+        ("B", 1, 197),
+        ("Z", 2, 198),
+    ]
 
 
 def test_a_url_belongs_to_its_first_row_even_without_a_sighting(spark):
@@ -99,7 +103,19 @@ def test_awkward_exports_equal_the_sql(spark, tmp_path, name):
         {"gbif_id": 6, "genus": None, "family": "NA"},
         {"gbif_id": 7, "species": ""},
     ]
-    media = [(1, "both"), (9, "none"), (2, "none"), (3, "none"), (2, "test"), (3, "test"), (3, "x"), (4, "y"), (None, "z")]
-    data = tables_of(spark, occurrences=sightings, multimedia=[{"gbif_id": i, "identifier": url} for i, url in media * 2])
+    media = [
+        (1, "both"),
+        (9, "none"),
+        (2, "none"),
+        (3, "none"),
+        (2, "test"),
+        (3, "test"),
+        (3, "x"),
+        (4, "y"),
+        (None, "z"),
+    ]
+    data = tables_of(
+        spark, occurrences=sightings, multimedia=[{"gbif_id": i, "identifier": url} for i, url in media * 2]
+    )
     folder = save_tables(data, tmp_path)
     assert_matches_sql(getattr(curation, name)(spark, folder), folder, getattr(curation_sql, name.upper()))

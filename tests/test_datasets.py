@@ -59,7 +59,8 @@ def test_split_moves_the_surplus_once_and_replaces_test_files(spark, tmp_path):
     rows = datasets.split_train_test(spark, data, tmp_path, sampling=sampling).collect()
     moved = {row.file_path: row.new_path for row in rows if row.new_split != row.old_split}
     assert len(rows) == 76 and {(row.label, row.class_moved) for row in rows} == {("big", 23), ("full", 0)}
-    assert len(moved) == 23 and all(new == old.replace("d/train/big", "d/test/big") != old for old, new in moved.items())
+    assert len(moved) == 23
+    assert all(new == old.replace("d/train/big", "d/test/big") != old for old, new in moved.items())
 
     expected = {path: content for path, content in contents.items() if path not in moved}
     expected |= {new: contents[old] for old, new in moved.items()}
@@ -115,9 +116,13 @@ def test_an_exported_tree_indexes_like_its_table(spark, tiny, tmp_path):
     rows = samples.collect()
     maps = {file.stem: json.loads(file.read_text()) for file in published(spark, tmp_path / "label_maps").iterdir()}
     assert all(maps[row.dataset].get(row.species) == row.species_idx for row in rows)
-    assert {row.file_path for row in stored(spark, tmp_path / "index")} == {r.file_path for r in rows if r.status == "ok"}
+    assert {row.file_path for row in stored(spark, tmp_path / "index")} == {
+        r.file_path for r in rows if r.status == "ok"
+    }
     assert_same_rows(stored(spark, tmp_path / "rejected"), [row for row in rows if row.status != "ok"])
-    assert_same_rows(stored(spark, tmp_path / "split_sizes"), [r[:4] for r in sql_rows(tiny, datasets_sql.DATASET_SIZES)])
+    assert_same_rows(
+        stored(spark, tmp_path / "split_sizes"), [r[:4] for r in sql_rows(tiny, datasets_sql.DATASET_SIZES)]
+    )
 
 
 def test_previews_are_drawn_from_the_test_split_and_tiled(spark, tmp_path):
@@ -125,10 +130,15 @@ def test_previews_are_drawn_from_the_test_split_and_tiled(spark, tmp_path):
     contents = {path: png(pixels) for path, pixels in sources.items()} | class_of("big", "train", "c", 30)
     data = tables_of(spark, image_files=files(contents | class_of("small", "test", "c", 2)))
     rows = sorted(datasets.sample_preview_images(spark, data).collect())
-    assert [tuple(row)[:3] for row in rows] == [*(("big", i, 40) for i in range(1, 17)), ("small", 1, 2), ("small", 2, 2)]
+    assert [tuple(row)[:3] for row in rows] == [
+        *(("big", i, 40) for i in range(1, 17)),
+        ("small", 1, 2),
+        ("small", 2, 2),
+    ]
     assert len({row.file_path for row in rows}) == 18 and rows[-1].width is None
     assert all((row.height, row.width) == sources[row.file_path].shape[:2] for row in rows[:16])
-    assert sorted(datasets.sample_preview_images(spark, {"image_files": data["image_files"].repartition(3)}).collect()) == rows
+    reordered = {"image_files": data["image_files"].repartition(3)}
+    assert sorted(datasets.sample_preview_images(spark, reordered).collect()) == rows
 
     captions = {row.dataset: row.labels for row in datasets.preview_sheets(spark, data, tmp_path, size=8).collect()}
     assert captions == {"big": [row.label for row in rows[:16]], "small": ["c", "c"]}
@@ -139,7 +149,9 @@ def test_previews_are_drawn_from_the_test_split_and_tiled(spark, tmp_path):
 def test_batches_cover_every_file_once(spark, tables):
     def layout(**options):
         splits = defaultdict(list)
-        for row in sorted(datasets.epoch_batches(spark, tables, batch_size=50, eval_batch_size=20, **options).collect()):
+        for row in sorted(
+            datasets.epoch_batches(spark, tables, batch_size=50, eval_batch_size=20, **options).collect()
+        ):
             splits[row.dataset, row.split].append(row)
         return splits
 

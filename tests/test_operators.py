@@ -13,7 +13,9 @@ from tests.comparison import assert_same_rows, plan_of, settings
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         yield
 
 
@@ -25,7 +27,9 @@ def skewed(spark):
 def test_numbering(skewed):
     order, whole = [F.desc("value"), "id"], Window.partitionBy("key")
     numbered = number_rows(skewed, ["key"], order, "place", start=1, totals={"total": F.col("value")})
-    plain = skewed.withColumns({"place": F.row_number().over(whole.orderBy(*order)), "total": F.sum("value").over(whole)})
+    plain = skewed.withColumns(
+        {"place": F.row_number().over(whole.orderBy(*order)), "total": F.sum("value").over(whole)}
+    )
     assert_same_rows(numbered.select(plain.columns).collect(), plain.collect())
     assert number_rows(skewed.limit(0), ["key"], order, "place").collect() == []
 
@@ -73,6 +77,8 @@ def test_name_pairs(spark, names, pairs):
 def test_long_chains_resolve_while_loops_and_orphans_do_not(spark):
     chain = {i: i - 1 if i else None for i in range(150)}
     lost = {200: 200, 201: 202, 202: 203, 203: 201, 204: 203, 300: 999, 301: 300}
-    nodes = local_rows(spark, [(i, parent, str(i)) for i, parent in (chain | lost).items()], "id long, parent long, name string")
+    nodes = local_rows(
+        spark, [(i, parent, str(i)) for i, parent in (chain | lost).items()], "id long, parent long, name string"
+    )
     rows = paths_from_root(nodes).collect()
     assert sorted(rows) == [(i, 0, "/".join(map(str, range(i + 1)))) for i in chain]

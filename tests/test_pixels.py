@@ -14,7 +14,9 @@ from tests.comparison import assert_same_rows
 MEANS, STDS = np.array([0.485, 0.456, 0.406]), np.array([0.229, 0.224, 0.225])
 SHAPES = [(1, 1, 3), (5, 7, 1), (12, 9, 4), (12, 12, 3), (300, 260, 3), (2, 3, 3), (3, 2, 3), (4, 4, 3)]
 SOURCES = {
-    f"d/{split}/é +/{i}.jpg": noise(*shape, seed=i) for split in ("train", "val", "test") for i, shape in enumerate(SHAPES)
+    f"d/{split}/é +/{i}.jpg": noise(*shape, seed=i)
+    for split in ("train", "val", "test")
+    for i, shape in enumerate(SHAPES)
 }
 RGB = {path: source[:, :, [0, 0, 0] if source.shape[2] == 1 else [0, 1, 2]] for path, source in SOURCES.items()}
 # Made-up files that are no pictures.
@@ -39,7 +41,9 @@ def augmented(tensor, row):
 
 def expected_normalised(row):
     rgb = RGB[row.file_path]
-    return rgb * 1.0 if "/test/" in row.file_path else augmented((np.divide(*bilinear(rgb, 224)) / 255 - MEANS) / STDS, row)
+    if "/test/" in row.file_path:
+        return rgb.astype(float)
+    return augmented((np.divide(*bilinear(rgb, 224)) / 255 - MEANS) / STDS, row)
 
 
 def expected_signed(row):
@@ -70,14 +74,19 @@ def test_normalised_summaries(spark, data):
         plane = expected_normalised(row)[:, :, row.channel]
         corner = plane[: -(-row.height // 2), : -(-row.width // 2)]
         assert (row.height, row.width) == plane.shape
-        assert (row.mean_value, row.mean_square, row.top_left_mean) == approx((plane.mean(), (plane**2).mean(), corner.mean()), abs=1e-10)
+        assert (row.mean_value, row.mean_square, row.top_left_mean) == approx(
+            (plane.mean(), (plane**2).mean(), corner.mean()), abs=1e-10
+        )
 
 
 def test_signed_summaries(spark, data):
     rows = pixels.signed_tensors(spark, data).collect()
     assert Counter(row.file_path for row in rows) == dict.fromkeys(RGB, 3)
     for row in rows:
-        assert row.turns in (1, 2, 3, 4) if "/train/" in row.file_path else (row.flip_h, row.flip_v, row.turns) == (0, 0, 0)
+        if "/train/" in row.file_path:
+            assert row.turns in (1, 2, 3, 4)
+        else:
+            assert (row.flip_h, row.flip_v, row.turns) == (False, False, 0)
         plane = expected_signed(row)[:, :, row.channel]
         expected = plane.mean(), (plane**2).mean(), plane[:112, :112].mean(), plane[:112, 112:].mean()
         assert (row.mean_value, row.mean_square, row.top_left_mean, row.top_right_mean) == approx(expected, abs=1e-10)
@@ -95,7 +104,9 @@ def test_augmentation_is_fair_repeatable_and_new_in_every_epoch(spark):
     paths = labelled_files(table(spark, "image_files", files(f"d/train/a/{i}.jpg" for i in range(8000))))
 
     def draws(rows, epoch):
-        return {r.file_path: (r.flip_h, r.flip_v, r.turns) for r in pictures.with_augmentation(rows, 42, epoch).collect()}
+        return {
+            r.file_path: (r.flip_h, r.flip_v, r.turns) for r in pictures.with_augmentation(rows, 42, epoch).collect()
+        }
 
     first = draws(paths, 1)
     counts = Counter(first.values())
@@ -121,6 +132,8 @@ def test_previews_undo_the_normalisation_and_clip(spark, data):
     expected = []
     for path, values in raw.items():
         (height, width, _), preview = values.shape, values.clip(0, 1)
-        expected.append((path, height, width, preview.mean(), int((values > 1).sum()), *preview[height // 2, width // 2]))
+        expected.append(
+            (path, height, width, preview.mean(), int((values > 1).sum()), *preview[height // 2, width // 2])
+        )
     assert any(row[4] for row in expected)
     assert_same_rows(pictures.preview_summaries(tensors).collect(), expected)

@@ -25,7 +25,12 @@ def erratic_runs(request, spark, tmp_path_factory):
         for phase in rng.sample(["train", "val", "test"], 2)
     ]
     options = [
-        {"run_id": run, "lr": rng.choice([0.1, 5e-8, 1.2e-8, 1e-9]), "patience": rng.randrange(4), "cooldown": rng.randrange(4)}
+        {
+            "run_id": run,
+            "lr": rng.choice([0.1, 5e-8, 1.2e-8, 1e-9]),
+            "patience": rng.randrange(4),
+            "cooldown": rng.randrange(4),
+        }
         | {"min_delta": rng.choice([0.0, 0.01]), "parent_run_id": rng.choice([None, rng.randrange(90)])}
         for run in range(5, 85)
     ]
@@ -44,7 +49,8 @@ def trace(rule, figures, attribute):
 
 
 def test_rules_on_worked_examples():
-    assert trace(LossPlateau(1.0, patience=1, cooldown=1), [5, 4.96, 5, 5, 5, 5], "lr") == [1, 1, 0.25, 0.25, 0.25, 0.0625]
+    on_loss = LossPlateau(1.0, patience=1, cooldown=1)
+    assert trace(on_loss, [5, 4.96, 5, 5, 5, 5], "lr") == [1, 1, 0.25, 0.25, 0.25, 0.0625]
     assert trace(AccuracyPlateau(1.0, patience=1, cooldown=2), [0.5, 0.505, 0.5, 0.5], "lr") == [1, 0.25, 0.25, 0.0625]
     assert trace(EarlyStop(2, 0.005), [0.5, 0.504, 0.508, 0.51, 0.512, 0.9], "stopped") == [False] * 4 + [True] * 2
 
@@ -67,14 +73,18 @@ def test_logs_are_written_in_epoch_order(spark, tmp_path):
 
 
 def json_lines(spark, folder):
-    return [json.loads(line) for part in published(spark, folder).glob("part-*") for line in part.read_text().splitlines()]
+    return [
+        json.loads(line) for part in published(spark, folder).glob("part-*") for line in part.read_text().splitlines()
+    ]
 
 
 def test_histories_hold_the_curves(spark, erratic_runs, tmp_path):
     curves = defaultdict(lambda: defaultdict(list))
     for row in sorted(runs.learning_curves(spark, erratic_runs, tmp_path).collect()):
         for name in ("train_acc", "val_acc", "train_loss", "val_loss"):
-            curves[row.run_id][name].append(row[name] if row[name] is None or math.isfinite(row[name]) else json.dumps(row[name]))
+            curves[row.run_id][name].append(
+                row[name] if row[name] is None or math.isfinite(row[name]) else json.dumps(row[name])
+            )
     assert {record.pop("run_id"): record for record in json_lines(spark, tmp_path / "histories")} == curves
 
 
@@ -96,7 +106,17 @@ def test_manifests_ignore_the_session_time_zone(spark, tmp_path):
 
 def test_only_complete_dense_label_maps_are_valid(spark):
     # Made-up maps; all but the first are broken on purpose.
-    maps = ['{"\\u00e9": 1, "b": 2, "a": 0}', None, "{}", "[]", '[{"a": 0}]', '{"a": 0', '{"a": 0} x', '{"a": 1}', '{"a": "0"}']
+    maps = [
+        '{"\\u00e9": 1, "b": 2, "a": 0}',
+        None,
+        "{}",
+        "[]",
+        '[{"a": 0}]',
+        '{"a": 0',
+        '{"a": 0} x',
+        '{"a": 1}',
+        '{"a": "0"}',
+    ]
     maps += ['{"a": 0.5}', '{"a": null}', '{"a": false}', '{"a": 0, "a": 1}', '{"a": 0, "b": 0}', '{"a": 4294967296}']
     data = tables_of(spark, training_runs=[{"run_id": i, "label_map": text} for i, text in enumerate(maps)])
     rows = sorted(runs.class_label_lists(spark, data).collect())

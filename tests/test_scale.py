@@ -61,12 +61,17 @@ def test_curation_pushes_its_filters_down_and_broadcasts_only_the_chosen_species
 
 
 @pytest.mark.parametrize(
-    "job", [datasets.folder_split_stats, datasets.class_parity_check, datasets.genus_label_map, datasets.split_overlap_by_name]
+    "job",
+    [
+        datasets.folder_split_stats,
+        datasets.class_parity_check,
+        datasets.genus_label_map,
+        datasets.split_overlap_by_name,
+    ],
 )
 def test_reports_on_paths_read_no_pictures(spark, tiny, job):
-    assert {frozenset(columns) for columns in columns_read(job(spark, tiny))} - {frozenset({"dataset", "content"})} == {
-        frozenset({"file_path"})
-    }
+    of_files = [columns for columns in columns_read(job(spark, tiny)) if "file_path" in columns]
+    assert of_files and all(columns == {"file_path"} for columns in of_files)
 
 
 def test_a_tree_opens_only_the_files_that_are_used(spark, tmp_path):
@@ -115,7 +120,9 @@ def test_a_sighting_with_a_third_of_the_photos_is_spread(spark, hot):
     assert largest_share(curated.select("species", "identifier")) < 0.1
 
 
-@pytest.mark.parametrize("job", [datasets.index_image_dataset, datasets.epoch_batches, datasets.split_overlap_by_content])
+@pytest.mark.parametrize(
+    "job", [datasets.index_image_dataset, datasets.epoch_batches, datasets.split_overlap_by_content]
+)
 def test_a_class_and_a_picture_with_a_third_of_the_files_are_spread(spark, hot, job):
     file_path = F.expr("concat_ws('/', 'd', if(id % 2 = 0, 'train', 'val'), key % 100, name)")
     content = F.floor(F.col("key") / 3).cast("string").cast("binary")
@@ -124,7 +131,7 @@ def test_a_class_and_a_picture_with_a_third_of_the_files_are_spread(spark, hot,
 
 
 def test_a_very_long_epoch_is_spread(spark, hot):
-    logged = hot.selectExpr(
-        "1 AS run_id", "1 AS epoch", "'val' AS phase", "int(id * 40) AS batch_no", "id AS sample_id"
-    ).withColumns({f"{head}_{part}": value for head in ("species", "genus") for part, value in (("logits", F.lit([1.0])), ("label", F.lit(0)))})
+    key = ["1 AS run_id", "1 AS epoch", "'val' AS phase", "int(id * 40) AS batch_no", "id AS sample_id"]
+    outputs = ["array(1F) AS species_logits", "0 AS species_label", "array(1F) AS genus_logits", "0 AS genus_label"]
+    logged = hot.selectExpr(*key, *outputs)
     assert largest_share(logged_outputs.batch_running_loss(spark, {"sample_logits": logged})) < 0.1

@@ -33,7 +33,8 @@ def test_titles_of_awkward_pages(spark):
     pages = [{"url": text, "html": text} for text in expected] + [{"url": "null"}]
     pages += [{"url": str(status), "status": status, "html": "<title>Error</title>"} for status in (404, 301, None)]
     rows = species_meta.page_common_names(spark, tables_of(spark, taxon_pages=pages)).collect()
-    assert {row.url: tuple(row)[1:] for row in rows} == expected | dict.fromkeys(["null", "404", "301", "None"], (None, ""))
+    expected |= dict.fromkeys(["null", "404", "301", "None"], (None, ""))
+    assert {row.url: tuple(row)[1:] for row in rows} == expected
 
 
 def test_titles_equal_a_plain_search(spark, tables):
@@ -68,7 +69,8 @@ def test_enrichment_equals_plain_lookups_and_a_rerun_changes_nothing(spark, tabl
     written = (tmp_path / "meta.json").read_bytes()
     texts = {name: (record["commonName"], record["desc"]) for name, record in json.loads(written).items()}
     assert texts == {row[0]: row[-3:-1] for row in expected}
-    assert json.loads((tmp_path / "report.json").read_text())["descriptions_not_found"] == sum(not r[-1] for r in expected)
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["descriptions_not_found"] == sum(not row[-1] for row in expected)
     species_meta.enrich_species_meta(spark, tables, tmp_path, meta_file=tmp_path / "meta.json")
     assert (tmp_path / "meta.json").read_bytes() == written
 
@@ -82,7 +84,9 @@ def test_enrichment_can_fetch_and_survives_failed_lookups(spark, tmp_path):
         {"url": "s/A%20b%2Bc", "body": b'{"extract": "Brown."}'},
     ]
     fetcher = RecordedFetcher(table(spark, "photo_responses", responses))
-    rows = species_meta.enrich_species_meta(spark, {}, meta_file=file, page_prefix="p/", summary_prefix="s/", fetcher=fetcher)
+    rows = species_meta.enrich_species_meta(
+        spark, {}, meta_file=file, page_prefix="p/", summary_prefix="s/", fetcher=fetcher
+    )
     assert sorted(rows.select("species", "common_name", "description").collect()) == [
         ("A b+c", "Cap \ufffd", "Brown."),
         ("Gone", "", ""),
@@ -110,7 +114,9 @@ def test_flattening_keeps_order_rejects_broken_files_and_is_idempotent(spark, tm
     contents = readable | {f"broken {i}": text for i, text in enumerate(broken)}
     data = tables_of(spark, meta_files=[{"dataset": name, "content": text} for name, text in contents.items()])
     entries = species_meta.flatten_species_meta(spark, data, tmp_path / "once")
-    assert sorted(entries.select("dataset", "entry_no", "species", "genus", "description", "gbif_occ_id").collect()) == [
+    assert sorted(
+        entries.select("dataset", "entry_no", "species", "genus", "description", "gbif_occ_id").collect()
+    ) == [
         ("flat", 0, "A", "G1", None, None),
         ("flat", 1, None, None, None, None),
         ("flat", 2, "A", "G2", None, None),
@@ -121,6 +127,9 @@ def test_flattening_keeps_order_rejects_broken_files_and_is_idempotent(spark, tm
 
     again = species_meta.flatten_species_meta(spark, tmp_path / "once", tmp_path / "twice")
     assert_same_rows(again.collect(), entries.collect())
-    once, twice = ({f.stem: f.read_text() for f in published(spark, tmp_path / d / "meta_files").iterdir()} for d in ("once", "twice"))
+    once, twice = (
+        {f.stem: f.read_text() for f in published(spark, tmp_path / d / "meta_files").iterdir()}
+        for d in ("once", "twice")
+    )
     assert once == twice
     assert {name: len(json.loads(text)) for name, text in once.items()} == {"keyed é+ %": 2, "flat": 3, "empty": 0}

@@ -31,7 +31,9 @@ def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
     numbers = Table(spark, tmp_path)
     numbers.replace(spark.range(3))
     with pytest.raises(Exception, match="half-way"):
-        numbers.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("half-way"))))
+        numbers.replace(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("half-way")))
+        )
     assert ids(Table(spark, tmp_path).read()) == [0, 1, 2]
 
 

@@ -80,8 +80,9 @@ def test_appended_tables_are_exact_after_a_replayed_batch(spark, small, tmp_path
     arrivals.deliver(0)
     job(spark, arrivals.deliver(1), out, pace=PACE)
     # Without its commit record, the second micro-batch looks as if the process had died at its very end.
+    (commits,) = out.glob("*_checkpoint/commits")
     for record in ("1", ".1.crc"):
-        (out / "checkpoint/commits" / record).unlink()
+        (commits / record).unlink()
     assert_matches_sql(job(spark, arrivals.deliver(2), out, pace=PACE), small, sql)
 
 

@@ -83,7 +83,9 @@ def test_one_class_trains_and_none_is_refused(spark):
 
 
 def test_both_heads_beat_nearest_means(spark, small, tmp_path):
-    genera = dict(sql_rows(small, f"WITH {META_ENTRIES} SELECT species, genus FROM genera WHERE dataset = 'photos_main'"))
+    genera = dict(
+        sql_rows(small, f"WITH {META_ENTRIES} SELECT species, genus FROM genera WHERE dataset = 'photos_main'")
+    )
     rows = training.train_multitask_heads(spark, small, tmp_path).collect()
     labelled = [(row["sample_id"], row["species"], genera.get(row["species"])) for row in usable(small, "val")]
     assert_same_rows([row[:3] for row in rows], [row for row in labelled if row[2]])
@@ -157,7 +159,10 @@ def test_resuming_lowers_the_loss_and_leaves_the_checkpoint_alone(spark, tables,
     known = {row["class_name"] for row in loaded if row["head"] == "species"}
     samples = [row for row in usable(tables, "train") + usable(tables, "val") if row["species"] in known]
     assert len(rows) == len(samples)
-    for file, prefix in ((tmp_path / "ckpt_main.parquet", "start_"), (run_folder(tmp_path, "tag") / "resumed_head.parquet", "")):
+    for file, prefix in (
+        (tmp_path / "ckpt_main.parquet", "start_"),
+        (run_folder(tmp_path, "tag") / "resumed_head.parquet", ""),
+    ):
         names, chances = apply_saved(file, samples)
         for sample, chance in zip(samples, chances):
             row = rows[sample["sample_id"]]
@@ -181,18 +186,27 @@ def test_a_head_trained_from_pictures_evaluates_alike_on_extracted_features(spar
     accuracy = np.mean([row.correct for row in rows])
     assert accuracy > 0.75 > 4 * Counter(row.species for row in rows).most_common(1)[0][1] / len(rows)
     assert all(len(set(row.top5)) == 5 and row.predicted == row.top5[0] for row in rows)
-    assert json_in(run, "report")["only_in_val"] == sorted({row.species for row in rows} - json_in(run, "label_map").keys())
+    unknown = {row.species for row in rows} - json_in(run, "label_map").keys()
+    assert json_in(run, "report")["only_in_val"] == sorted(unknown)
 
     features = training.extract_backbone_features(spark, tables, tmp_path)
     unread = features.where("features IS NULL AND dataset = 'photos_main' AND split <> 'test'").select("file_path")
     assert_same_rows(stored(spark, run / "undecodable"), unread.collect())
-    (result,) = evaluation.evaluate_checkpoints(spark, {"*": tmp_path, "head_weights": run / "species_head.parquet"}).collect()
+    (result,) = evaluation.evaluate_checkpoints(
+        spark, {"*": tmp_path, "head_weights": run / "species_head.parquet"}
+    ).collect()
     assert (result.n_samples, result.top_1_acc) == (len(rows), approx(accuracy))
     assert json_in(run, "species_head_accuracy")["top_5_acc"] == approx(result.top_5_acc)
 
+    still = replace(training.FINE_TUNING, epochs=1, lr=0.0)
+    tuned = training.finetune_full_network(spark, tables, checkpoint_file=run / "species_head.parquet", recipe=still)
+    assert set(tuned.select("file_path", "predicted_species").collect()) <= {(r.file_path, r.predicted) for r in rows}
+    assert tuned.where("predicted_genus IS NULL").isEmpty()
+
 
 def test_fine_tuning_moves_the_backbone_and_gains_on_the_frozen_one(spark, small, tmp_path):
-    rows, run = training.finetune_full_network(spark, small, tmp_path).collect(), run_folder(tmp_path, "cosine_finetuned")
+    rows = training.finetune_full_network(spark, small, tmp_path).collect()
+    run = run_folder(tmp_path, "cosine_finetuned")
     accuracy = np.mean([row.predicted_species == row.species for row in rows])
     assert accuracy > max(0.75, json_in(run, "pretrained_accuracy")["top_1_acc"])
     assert np.mean([row.predicted_genus == row.genus for row in rows]) > 0.75
@@ -204,7 +218,9 @@ def test_fine_tuning_moves_the_backbone_and_gains_on_the_frozen_one(spark, small
     parts = {"*": tmp_path, "head_weights": run / "heads.parquet"}
     guesses = evaluation.predict_top5(spark, parts, checkpoint="heads").where("place = 1").collect()
     path_of = {row.sample_id: row.file_path for row in stored(spark, tmp_path / "image_features")}
-    assert {(row.file_path, row.predicted_species) for row in rows} <= {(path_of[g.sample_id], g.class_name) for g in guesses}
+    assert {(row.file_path, row.predicted_species) for row in rows} <= {
+        (path_of[g.sample_id], g.class_name) for g in guesses
+    }
 
     still = replace(training.FINE_TUNING, epochs=1, lr=0.0)
     again = training.finetune_full_network(spark, small, checkpoint_file=run / "finetuned.parquet", recipe=still)
@@ -235,5 +251,7 @@ def test_an_onnx_backbone_is_run_on_normalised_pictures(spark, tmp_path):
     data = tables_of(spark, image_files=files(contents))
     for row in training.extract_backbone_features(spark, data, backbone=model).collect():
         assert row.features == approx(normalise(pixels[row.species]).mean(axis=(0, 1)), abs=1e-5)
-    rows = training.train_from_image_folder(spark, data, backbone=model, recipe=replace(training.LINEAR, epochs=1)).collect()
+    rows = training.train_from_image_folder(
+        spark, data, backbone=model, recipe=replace(training.LINEAR, epochs=1)
+    ).collect()
     assert [row.correct for row in rows] == [True, True]
