@@ -32,7 +32,7 @@ class Recipe:
 
     epochs: the most passes over the train samples.
     batch_size: samples per step on each shard; 0 takes one step per epoch on all samples.
-    lr: the starting learning rate.
+    lr: the starting learning rate; the defaults suit 32 features, and a wider backbone wants a lower one.
     optimiser: how a gradient becomes a step.
     dropout: the share of hidden units that is silenced during training.
     frozen_layers: how many layers, counted from the input, keep their weights.
@@ -49,7 +49,7 @@ class Recipe:
 
     epochs: int = 20
     batch_size: int = 32
-    lr: float = 0.05
+    lr: float = 0.02
     optimiser: Literal["adam", "rmsprop"] = "adam"
     dropout: float = 0.0
     frozen_layers: int = 0

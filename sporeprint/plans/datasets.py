@@ -25,6 +25,7 @@ from sporeprint.operators.partitioning import spread
 from sporeprint.operators.pictures import contact_sheets, with_picture_size
 from sporeprint.operators.ranking import first_rows, number_rows
 from sporeprint.operators.species_meta import genus_labels, meta_entries, species_genera
+from sporeprint.plans.names import CURRENT_CRAWL, EARLIER_CRAWLS
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.documents import write_json_objects
 from sporeprint.sources.image_tree import write_image_tree
@@ -49,9 +50,6 @@ __all__ = [
     "split_train_test",
 ]
 
-CURRENT_CRAWL = "photos_current"
-EARLIER_CRAWLS = "photos_spring, photos_summer, photos_autumn"
-
 
 def split_train_test(
     spark: SparkSession, data: Inputs, output_dir: PathLike | None = None, *, sampling: Sampling = Sampling()

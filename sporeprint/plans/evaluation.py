@@ -12,6 +12,7 @@ from sporeprint.learning.checkpoints import ship
 from sporeprint.operators.joins import name_pairs
 from sporeprint.operators.scoring import PAIR_COUNTS, pair_tallies, score
 from sporeprint.operators.species_meta import dataset_genera
+from sporeprint.plans.names import MAIN_CHECKPOINT, MAIN_DATASET
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.documents import write_text_files
 from sporeprint.sources.locations import PathLike
@@ -28,9 +29,6 @@ __all__ = [
     "score_heads",
 ]
 
-MAIN_CHECKPOINT = "ckpt_main"
-MAIN_DATASET = "photos_main"
-
 
 def score_heads(spark: SparkSession, data: Inputs, *, checkpoint: str = MAIN_CHECKPOINT) -> DataFrame:
     """Compute the raw species and genus logits of every photo, with the position of the highest of each."""

@@ -17,6 +17,7 @@ from sporeprint.operators.species_meta import (
     page_names,
     species_records,
 )
+from sporeprint.plans.names import MAIN_DATASET
 from sporeprint.sources.catalog import Inputs, read_meta_files, read_table
 from sporeprint.sources.documents import write_json_arrays, write_json_objects
 from sporeprint.sources.fetchers import Fetcher
@@ -27,22 +28,27 @@ from sporeprint.workspace import materialize, output_folder, report
 
 __all__ = ["build_species_meta", "enrich_species_meta", "flatten_species_meta", "page_common_names"]
 
-META_FILE = "meta.json"
 PAGE_PREFIX = "https://atlas.example/taxa/"
 
 
 def build_species_meta(
-    spark: SparkSession, data: Inputs, output_dir: PathLike | None = None, *, rules: CurationRules = CurationRules()
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: PathLike | None = None,
+    *,
+    dataset: str = MAIN_DATASET,
+    rules: CurationRules = CurationRules(),
 ) -> DataFrame:
-    """Write ``meta.json`` with each species' ids and taxonomy, from its first row in the curated test list.
+    """Make the species file: each species' ids and taxonomy, from its first row in the curated test list.
 
-    A class without test rows gets no entry, so the report sets the entries beside the number of train classes.
+    Writes ``meta_files/<dataset>.json``, keyed by species. A class without test rows gets no entry, so the report
+    sets the entries beside the number of train classes.
     """
     folder = output_folder(spark, output_dir, "build_species_meta")
     sightings = chosen_sightings(read_table(spark, data, "occurrences"), rules)
     per_split = materialize(species_records(with_photo_counts(sightings, read_table(spark, data, "multimedia"), rules)))
     records = per_split.where(F.col("split") == "test").drop("split")
-    _write_meta(records, folder / META_FILE, "species")
+    _write_meta(records, _meta_file(folder, dataset), "species")
     counts = per_split.agg(
         F.count_if(F.col("split") == "test").alias("species_written"),
         F.count_if(F.col("split") == "train").alias("train_classes"),
@@ -56,6 +62,7 @@ def enrich_species_meta(
     data: Inputs,
     output_dir: PathLike | None = None,
     *,
+    dataset: str = MAIN_DATASET,
     meta_file: PathLike | None = None,
     page_prefix: str = PAGE_PREFIX,
     summary_prefix: str | None = None,
@@ -64,14 +71,15 @@ def enrich_species_meta(
 ) -> DataFrame:
     """Add each species' common name, from its taxon page, and its encyclopedia summary to a species file.
 
-    ``meta_file`` is read and written back, keyed by species; without one the file is first built in the output
-    folder. A species' page is the one at ``page_prefix`` followed by its taxon id. Pages and summaries come from
-    their tables, unless there is a ``fetcher`` for the pages and, with ``summary_prefix``, for the summaries too.
+    ``meta_file`` is read and written back, keyed by species and with the known fields only; without one the file
+    is first built in the output folder. A species' page is the one at ``page_prefix`` followed by its taxon id.
+    Pages and summaries come from their tables, unless there is a ``fetcher`` for the pages and, with
+    ``summary_prefix``, for the summaries too.
     """
     folder = output_folder(spark, output_dir, "enrich_species_meta")
     if meta_file is None:
-        build_species_meta(spark, data, folder, rules=rules)
-    file = locate(spark, meta_file or folder / META_FILE)
+        build_species_meta(spark, data, folder, dataset=dataset, rules=rules)
+    file = locate(spark, meta_file or _meta_file(folder, dataset))
     stored = read_meta_files(spark, file)
     records = last_entries(meta_entries(stored)).drop("dataset")
     pages = fetch_pages(records, fetcher, page_prefix) if fetcher else read_table(spark, data, "taxon_pages")
@@ -117,6 +125,10 @@ def page_common_names(spark: SparkSession, data: Inputs) -> DataFrame:
     return page_names(read_table(spark, data, "taxon_pages"))
 
 
+def _meta_file(folder: Location, dataset: str) -> Location:
+    return folder / "meta_files" / f"{dataset}.json"
+
+
 def _write_meta(records: DataFrame, file: Location, order: str) -> None:
     write_json_objects(
         records,

@@ -36,7 +36,7 @@ from sporeprint.operators.joins import lookup
 from sporeprint.operators.partitioning import spread
 from sporeprint.operators.scoring import score
 from sporeprint.operators.species_meta import dataset_genera
-from sporeprint.plans.evaluation import MAIN_CHECKPOINT, MAIN_DATASET
+from sporeprint.plans.names import MAIN_CHECKPOINT, MAIN_DATASET
 from sporeprint.plans.pixels import picture_files
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import Location, PathLike, locate

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import csv
 import io
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sporeprint.functions.missing import MISSING_MARKERS, null_if_missing
 from sporeprint.functions.numbers import finite_number, whole_number
@@ -75,14 +77,15 @@ def read_tsv(
     stored = [name for name in columns if not (count_lines and name == "line_no")]
 
     def read_layout(header: tuple[str, ...], files: list[str]) -> DataFrame:
-        require_columns(header, stored, files[0])
-        schema = ", ".join(f"c{position} string" for position in range(len(header)))
-        records = spark.read.options(**_DIALECT, multiLine=multi_line).schema(schema).csv(files)
-        values = [null_if_missing(f"c{header.index(name)}", missing_markers).alias(name) for name in stored]
+        names = [HEADER_ALIASES.get(title, title) for title in header]
+        require_columns(names, stored, files[0])
+        records = spark.read.options(**_DIALECT, multiLine=multi_line).schema(_text_schema(header)).csv(files)
+        by_position = records.toDF(*(f"c{position}" for position in range(len(header))))
+        values = [null_if_missing(f"c{names.index(name)}", missing_markers).alias(name) for name in stored]
         if count_lines:
             values.append(F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_slice"))
             values.append(F.monotonically_increasing_id().alias("_seq"))
-        return records.select(values)
+        return by_position.select(values)
 
     rows = reduce(DataFrame.unionByName, (read_layout(*layout) for layout in layouts.items()))
     if count_lines:
@@ -130,4 +133,11 @@ def _files_by_header(spark: SparkSession, location: Location) -> dict[tuple[str,
 
 def _header_of(file: Location) -> list[str]:
     with io.TextIOWrapper(file.filesystem.open_input_stream(file.path), "utf-8-sig", "replace", newline="") as text:
-        return [HEADER_ALIASES.get(name, name) for name in next(csv.reader(text, delimiter="\t"), [])]
+        return next(csv.reader(text, delimiter="\t"), [])
+
+
+def _text_schema(header: Sequence[str]) -> StructType:
+    """Text columns under the header's own titles, except that Spark would refuse a title that comes twice."""
+    counts = Counter(title.lower() for title in header)
+    titles = (title if counts[title.lower()] == 1 else f"{title} #{position}" for position, title in enumerate(header))
+    return StructType([StructField(title, StringType()) for title in titles])

@@ -12,7 +12,7 @@ from sporeprint.operators.epochs import comparable_loss, with_loss_patience
 from sporeprint.operators.logged_outputs import EPOCH_KEY, SAMPLE_KEY, row_scores
 from sporeprint.operators.ranking import Series
 from sporeprint.operators.scoring import score
-from sporeprint.plans.evaluation import MAIN_CHECKPOINT
+from sporeprint.plans.names import MAIN_CHECKPOINT
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
 from sporeprint.streaming.runner import BatchLog, Before, Pace, append_to, first_arrivals, read_stream

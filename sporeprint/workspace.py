@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import logging
+import reprlib
 import tempfile
 from collections.abc import Sequence
 
@@ -53,5 +53,5 @@ def output_folder(spark: SparkSession, output_dir: PathLike | None, job: str) ->
 
 def report(folder: Location, **figures: object) -> None:
     """Log a job's summary figures and keep them as ``report.json`` beside its outputs."""
-    log.info("%s: %s", folder.uri, json.dumps(figures, ensure_ascii=False))
+    log.info("%s: %s", folder.uri, ", ".join(f"{name}={reprlib.repr(value)}" for name, value in figures.items()))
     (folder / "report.json").write_json(figures)

@@ -11,6 +11,8 @@ from sporeprint.sources.fetchers import RecordedFetcher
 from tests.builders import published, read_rows, stored, table, tables_of
 from tests.comparison import assert_same_rows, sql_rows
 
+WRITTEN = "meta_files/photos_main.json"
+
 
 def plain_titles(folder):
     titles = {}
@@ -53,7 +55,7 @@ def test_a_record_comes_whole_from_the_first_test_row(spark, tmp_path):
     species_meta.build_species_meta(spark, tables_of(spark, occurrences=sightings, multimedia=media), tmp_path)
     record = {"gbifOccID": 9, "gbifSpeciesID": 7, "inatSpeciesID": None, "phylum": "Ascomycota"}
     record |= {"class": "7", "order": "7", "family": "A", "genus": "Z"}
-    assert json.loads((tmp_path / "meta.json").read_text()) == {"Alpha": record}
+    assert json.loads((tmp_path / WRITTEN).read_text()) == {"Alpha": record}
     assert json.loads((tmp_path / "report.json").read_text()) == {"species_written": 1, "train_classes": 2}
 
 
@@ -66,13 +68,13 @@ def test_enrichment_equals_plain_lookups_and_a_rerun_changes_nothing(spark, tabl
         expected.append((*row, title.split(" (")[0], summary or "", summary is not None))
     assert_same_rows(species_meta.enrich_species_meta(spark, tables, tmp_path).collect(), expected)
 
-    written = (tmp_path / "meta.json").read_bytes()
+    written = (tmp_path / WRITTEN).read_bytes()
     texts = {name: (record["commonName"], record["desc"]) for name, record in json.loads(written).items()}
     assert texts == {row[0]: row[-3:-1] for row in expected}
     report = json.loads((tmp_path / "report.json").read_text())
     assert report["descriptions_not_found"] == sum(not row[-1] for row in expected)
-    species_meta.enrich_species_meta(spark, tables, tmp_path, meta_file=tmp_path / "meta.json")
-    assert (tmp_path / "meta.json").read_bytes() == written
+    species_meta.enrich_species_meta(spark, tables, tmp_path, meta_file=tmp_path / WRITTEN)
+    assert (tmp_path / WRITTEN).read_bytes() == written
 
 
 def test_enrichment_can_fetch_and_survives_failed_lookups(spark, tmp_path):
