@@ -25,7 +25,7 @@ from sporeprint.sources.locations import PathLike
 from sporeprint.sources.schemas import CORE_COLUMNS, LIST_COLUMNS, MEDIA_COLUMNS, TAXON_RANKS
 from sporeprint.sources.tables import Table
 from sporeprint.sources.tsv import write_tsv
-from sporeprint.workspace import materialize, output_folder
+from sporeprint.workspace import materialize, output_folder, side_by_side
 
 __all__ = [
     "curate_dataset",
@@ -53,8 +53,8 @@ def curate_dataset(
     """
     folder = output_folder(spark, output_dir, "curate_dataset")
     curated = Table(spark, folder / "curated").replace(curated_rows(spark, data, rules))
-    for split in ("train", "test"):
-        write_tsv(curated.where(F.col("split") == split).select(*LIST_COLUMNS), folder / split)
+    train, test = (curated.where(F.col("split") == split).select(*LIST_COLUMNS) for split in ("train", "test"))
+    side_by_side(spark, lambda: write_tsv(train, folder / "train"), lambda: write_tsv(test, folder / "test"))
     return curated
 
 

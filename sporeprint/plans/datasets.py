@@ -31,7 +31,7 @@ from sporeprint.sources.documents import write_json_objects
 from sporeprint.sources.image_tree import write_image_tree
 from sporeprint.sources.locations import PathLike
 from sporeprint.sources.tables import Table, new_version
-from sporeprint.workspace import materialize, output_folder
+from sporeprint.workspace import materialize, output_folder, side_by_side
 
 __all__ = [
     "class_parity_check",
@@ -180,22 +180,20 @@ def index_image_dataset(spark: SparkSession, data: Inputs, output_dir: PathLike
             *files.columns, "species_idx", "genus", "genus_idx", status.alias("status")
         )
     )
-    with new_version(folder / "label_maps") as version:
-        write_json_objects(
-            labels.where("species_idx IS NOT NULL"),
-            version,
-            name=F.concat("dataset", F.lit(".json")),
-            order=["species_idx"],
-            key="species",
-            value=F.col("species_idx"),
-        )
-    is_ok = F.col("status") == "ok"
-    Table(spark, folder / "index").replace(samples.where(is_ok).drop("status"))
-    Table(spark, folder / "rejected").replace(samples.where(~is_ok))
-    Table(spark, folder / "split_sizes").replace(
-        class_folders(entries)
-        .groupBy("dataset", "split")
-        .agg(F.count("*").alias("n_classes"), F.sum("n_files").alias("n_samples"))
+
+    def write_label_maps() -> None:
+        numbered, name = labels.where("species_idx IS NOT NULL"), F.concat("dataset", F.lit(".json"))
+        with new_version(folder / "label_maps") as version:
+            write_json_objects(numbered, version, name=name, order=["species_idx"], key="species", value="species_idx")
+
+    sizes = class_folders(entries).groupBy("dataset", "split")
+    sizes = sizes.agg(F.count("*").alias("n_classes"), F.sum("n_files").alias("n_samples"))
+    side_by_side(
+        spark,
+        write_label_maps,
+        lambda: Table(spark, folder / "index").replace(samples.where("status = 'ok'").drop("status")),
+        lambda: Table(spark, folder / "rejected").replace(samples.where("status <> 'ok'")),
+        lambda: Table(spark, folder / "split_sizes").replace(sizes),
     )
     return samples
 

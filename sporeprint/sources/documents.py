@@ -27,7 +27,7 @@ def write_json_objects(
     name: Column,
     order: Sequence[str],
     key: str,
-    value: Column,
+    value: str | Column,
     expected: DataFrame | None = None,
 ) -> None:
     """Write one JSON object per ``name``, from ``key`` to ``value``.
