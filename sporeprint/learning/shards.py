@@ -21,8 +21,9 @@ from sporeprint.learning.network import Network
 # A shard is held in one task's memory, so more data makes more shards, never larger ones.
 SHARD_BYTES = 128 << 20
 MIN_SHARD_ROWS = 256
-# At most this many partial results meet in one place.
-FAN_IN = 16
+# At most this many partial results, of at most this size together, meet in one place.
+FAN_IN = 64
+MERGE_BYTES = 256 << 20
 # A head has one weight vector per class and travels to every task.
 MAX_CLASSES = 100_000
 
@@ -79,8 +80,14 @@ class Shards:
     blocks: DataFrame
     count: int
 
-    def total(self, work: Callable[[Shard], dict]) -> dict:
-        """Run ``work`` on every shard and add up the arrays that it returns, key by key, as a tree."""
+    def total(self, work: Callable[[Shard], dict], result_bytes: int = 1) -> dict:
+        """Run ``work`` on every shard and add up the arrays that it returns, key by key, as a tree.
+
+        The larger one shard's result is, about ``result_bytes``, the narrower and deeper the tree.
+        """
+        fan_in = min(FAN_IN, MERGE_BYTES // result_bytes)
+        if fan_in < 2:
+            raise ValueError(f"A model of {result_bytes:,} bytes, optimiser state included, is too large to train")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = [pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"]]
@@ -95,9 +102,9 @@ class Shards:
 
         schema = "part bigint, sums binary"
         partials, remaining = self.blocks.mapInArrow(run, schema), self.count
-        while remaining > FAN_IN:
-            partials = partials.groupBy(F.floor(F.col("part") / FAN_IN)).applyInArrow(add_group, schema)
-            remaining = math.ceil(remaining / FAN_IN)
+        while remaining > fan_in:
+            partials = partials.groupBy(F.floor(F.col("part") / fan_in)).applyInArrow(add_group, schema)
+            remaining = math.ceil(remaining / fan_in)
         return _add(partials.toArrow())
 
 

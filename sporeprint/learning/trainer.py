@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -20,9 +21,6 @@ from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau
 from sporeprint.learning.shards import Samples, Shard, Shards
 from sporeprint.workspace import log
 
-# The weights go to every task in every epoch.
-MAX_PARAMETERS = 20_000_000
-
 _ROWS_AT_ONCE = 2048
 
 
@@ -141,16 +139,10 @@ def fit(shards: Shards, start: Network, recipes: Sequence[Recipe], *, mirror_sid
     If the inputs are square RGB pictures, ``mirror_side`` is their side; they are then flipped at random.
     Without val samples the last epoch is kept.
     """
-    if start.n_parameters * len(recipes) > MAX_PARAMETERS:
-        raise ValueError(f"Cannot train more than {MAX_PARAMETERS:,} parameters at once")
     runs = [_Run(start, recipe, mirror_side) for recipe in recipes]
     while active := [run for run in runs if run.next_pass]:
         passes = [run.next_pass for run in active]
-        sums = shards.total(
-            lambda shard, passes=passes: {
-                (i, name): values for i, each in enumerate(passes) for name, values in each.over(shard).items()
-            }
-        )
+        sums = shards.total(partial(_all_over, passes), sum(each.descent.arrays.nbytes for each in passes))
         for i, run in enumerate(active):
             run.absorb({name: values for (owner, name), values in sums.items() if owner == i})
     return [run.fit for run in runs]
@@ -257,6 +249,10 @@ class _Run:
         return figures
 
 
+def _all_over(passes: Sequence[_Pass], shard: Shard) -> dict[tuple[int, str], np.ndarray]:
+    return {(i, name): values for i, each in enumerate(passes) for name, values in each.over(shard).items()}
+
+
 def _new_tally() -> np.ndarray:
     """Sums that add up over shards: samples, known labels and loss of each head, and hits within the top k."""
     return np.zeros(1 + 2 * len(HEADS) + TOP_K)

@@ -36,18 +36,21 @@ def splittable_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how:
     return salted_join(facts, table, on, how, spread_by=on[0], lanes=1)
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table. Up to ``max_bytes`` a join will broadcast it; beyond that both sides are shuffled."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(stored.columns)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join heavy ``facts``, such as pictures, without moving them if ``table`` is measured to be small.
+    """Join heavy ``facts``, such as pictures, without moving them if ``table``, computed at once, is small.
 
-    The table is computed at once. Up to ``max_bytes`` it is broadcast; beyond that both sides are shuffled,
-    and adaptive execution splits hot keys.
+    Otherwise both sides come straight from a shuffle, so adaptive execution can split hot keys.
     """
-    table = materialize(table)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return facts.join(F.broadcast(table) if size <= max_bytes else table.hint("merge"), list(on), how)
+    return facts.join(broadcast_if_small(materialize(table), max_bytes), list(on), how)
 
 
 def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame:

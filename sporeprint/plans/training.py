@@ -210,15 +210,22 @@ def resume_from_checkpoint(
 
 
 def extract_backbone_features(
-    spark: SparkSession, data: Inputs, output_dir: PathLike | None = None, *, backbone: PathLike | None = None
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: PathLike | None = None,
+    *,
+    dataset: str | None = None,
+    backbone: PathLike | None = None,
 ) -> DataFrame:
     """Run a frozen backbone over every picture and store one feature vector each, null if it does not decode.
 
     ``backbone`` is a pretrained ONNX model or a fine-tuned backbone; by default the built-in one is used. The
-    table ``image_features`` that results is the input of head training, evaluation and prediction.
+    table ``image_features`` that results is the input of head training, evaluation and prediction. It covers
+    one ``dataset``, or all.
     """
     folder = output_folder(spark, output_dir, "extract_backbone_features")
-    features = extract_features(picture_files(spark, data), load_backbone(spark, backbone))
+    files = picture_files(spark, data)
+    features = extract_features(files.where(under([dataset])) if dataset else files, load_backbone(spark, backbone))
     samples = features.select(F.xxhash64("file_path").alias("sample_id"), "*")
     return Table(spark, folder / "image_features").replace(samples)
 

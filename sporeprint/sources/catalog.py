@@ -25,9 +25,6 @@ Inputs = PathLike | Mapping[str, PathLike | DataFrame]
 
 OTHER_TABLES = "*"
 
-# Session setting: "false" promises that no value of an export holds a line break, which lets Spark split its files.
-MULTI_LINE_SETTING = "spark.sporeprint.export.multiLine"
-
 _EXPORT_COLUMNS = {"occurrences": ("line_no", *CORE_COLUMNS), "multimedia": ("line_no", *MEDIA_COLUMNS)}
 
 
@@ -64,9 +61,8 @@ def read_meta_files(spark: SparkSession, path: PathLike) -> DataFrame:
 def _read(spark: SparkSession, source: Location, name: str) -> DataFrame:
     if not holds_parquet(source):
         if name in _EXPORT_COLUMNS:
-            multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() == "true"
             # Markers stay as they are, as in a table: the curation rules decide which of them mean "missing".
-            export = read_tsv(spark, source, _EXPORT_COLUMNS[name], missing_markers=(), multi_line=multi_line)
+            export = read_tsv(spark, source, _EXPORT_COLUMNS[name], missing_markers=())
             return export.withColumn("gbif_id", F.col("gbif_id").try_cast("bigint"))
         if name == "image_files":
             return read_image_tree(spark, source)

@@ -37,7 +37,7 @@ def new_version(output: Location) -> Iterator[Location]:
 
 
 def holds_parquet(location: Location) -> bool:
-    """Whether a file or folder is Parquet, judged by its name or else by its first visible entry."""
+    """Whether a file or folder is Parquet, by its name or else by the names of the files in it."""
     if location.name.endswith(".parquet"):
         return True
     visible = (name for name in location.entries() if not name.startswith(("_", ".")))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from sporeprint.operators.ranking import number_sorted_slices
 from sporeprint.sources.locations import Location, PathLike, locate
 from sporeprint.sources.schemas import HEADER_ALIASES, require_columns
 from sporeprint.sources.tables import current_version, new_version
-from sporeprint.workspace import materialize
+from sporeprint.workspace import local_rows, materialize
 
 _DIALECT = {
     "sep": "\t",
@@ -33,6 +34,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A quoted value that is still open where its line ends.
+_OPEN_QUOTE = r'(?:^|\t)"(?:[^"]++|"")*+\z'
 
 # Columns of a curated list that the export holds as text but that mean numbers.
 NUMERIC_COLUMNS = {
@@ -59,35 +62,36 @@ def read_tsv(
     columns: Sequence[str],
     *,
     missing_markers: Sequence[str] = MISSING_MARKERS,
-    multi_line: bool = True,
+    split_above: int = 256 << 20,
 ) -> DataFrame:
     """Read ``columns`` as text from a file or a folder of files, turning missing markers into null.
 
     Columns are found by name in each file's own header. ``line_no`` is the exception to text: it is a
     number, and files without such a column get their records' positions from 1, in order of file name.
 
-    Spark cannot split a file whose values may hold line breaks. Pass ``multi_line=False`` for an export
-    known to have none, so that many tasks share a single large file.
+    Spark can split a file among tasks only if no value in it holds a line break. Files of more than
+    ``split_above`` bytes are searched for one first, in parallel, and are split if they have none.
     """
     location = current_version(locate(spark, path))
-    layouts = _files_by_header(spark, location)
+    layouts = _files_by_layout(spark, location, split_above)
     if not layouts:
         raise FileNotFoundError(f"No tab-separated files at {location.uri}")
-    count_lines = "line_no" in columns and not all("line_no" in header for header in layouts)
+    count_lines = "line_no" in columns and not all("line_no" in layout.header for layout in layouts)
     stored = [name for name in columns if not (count_lines and name == "line_no")]
 
-    def read_layout(header: tuple[str, ...], files: list[str]) -> DataFrame:
-        names = [HEADER_ALIASES.get(title, title) for title in header]
+    def read_files(layout: _Layout, files: list[str]) -> DataFrame:
+        names = [HEADER_ALIASES.get(title, title) for title in layout.header]
         require_columns(names, stored, files[0])
-        records = spark.read.options(**_DIALECT, multiLine=multi_line).schema(_text_schema(header)).csv(files)
-        by_position = records.toDF(*(f"c{position}" for position in range(len(header))))
+        can_split = layout.is_large and spark.read.text(files).where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
+        reader = spark.read.options(**_DIALECT, multiLine=not can_split).schema(_text_schema(layout.header))
+        records = reader.csv(files).toDF(*(f"c{position}" for position in range(len(names))))
         values = [null_if_missing(f"c{names.index(name)}", missing_markers).alias(name) for name in stored]
         if count_lines:
             values.append(F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_slice"))
             values.append(F.monotonically_increasing_id().alias("_seq"))
-        return by_position.select(values)
+        return records.select(values)
 
-    rows = reduce(DataFrame.unionByName, (read_layout(*layout) for layout in layouts.items()))
+    rows = reduce(DataFrame.unionByName, (read_files(*group) for group in layouts.items()))
     if count_lines:
         rows = number_sorted_slices(materialize(rows), [], "line_no", start=1)
     elif "line_no" in columns:
@@ -111,23 +115,30 @@ def read_curated_list(spark: SparkSession, path: PathLike, columns: Sequence[str
     return typed.withColumn("n_unreadable", sum((F.isnull(name).cast("int") for name in numeric), F.lit(0)))
 
 
-def _files_by_header(spark: SparkSession, location: Location) -> dict[tuple[str, ...], list[str]]:
-    """Group file URIs by header, because Spark would bind every file by position to the first one's header."""
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    is_large: bool
+
+
+def _files_by_layout(spark: SparkSession, location: Location, split_above: int) -> dict[_Layout, list[str]]:
+    """Group the files that one scan can read. Spark would bind them all by position to the first one's header."""
     if location.is_file():
         folder, names = location.parent, [location.name]
     else:
         folder, names = location, [name for name in location.entries() if not name.startswith(("_", "."))]
 
-    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            headers = [_header_of(folder / name) for name in batch["name"].to_pylist()]
-            yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
-
-    files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for name, header in files.mapInArrow(read_headers, "name string, header array<string>").collect():
+            files = [folder / name for name in batch["name"].to_pylist()]
+            headers = pa.array([_header_of(file) for file in files], pa.list_(pa.string()))
+            sizes = [file.filesystem.get_file_info(file.path).size for file in files]
+            yield pa.record_batch({"name": batch["name"], "header": headers, "size": sizes})
+
+    listed = local_rows(spark, [(name,) for name in names], "name string")
+    layouts = defaultdict(list)
+    for name, header, size in listed.mapInArrow(inspect, "name string, header array<string>, size long").collect():
         if header:
-            layouts.setdefault(tuple(header), []).append((folder / name).pattern)
+            layouts[_Layout(tuple(header), size > split_above)].append((folder / name).pattern)
     return layouts
 
 

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,6 +12,7 @@ from sporeprint.operators.joins import salted_join, splittable_join
 from sporeprint.operators.partitioning import spread
 from sporeprint.plans import curation, datasets, evaluation, logged_outputs
 from sporeprint.sources.catalog import read_table
+from sporeprint.sources.fetchers import RecordedFetcher
 from sporeprint.sources.image_tree import read_image_tree, write_image_tree
 from sporeprint.sources.locations import locate
 from tests.builders import files, table
@@ -88,6 +89,12 @@ def test_splitting_and_scoring_shuffle_no_payload(spark, tiny):
     assert "Exchange" not in plan_of(evaluation.score_heads(spark, tiny))
 
 
+def test_a_small_crawl_shuffles_no_bodies_of_the_response_log(spark, tiny):
+    responses = read_table(spark, tiny, "photo_responses")
+    answers = RecordedFetcher(responses).fetch(responses.select("url").distinct())
+    assert not re.search(r"\bExchange", plan_of(answers))
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark, tiny, tmp_path):
     assert "Exchange" in plan_of(spread(read_table(spark, tiny, "image_files"), "file_path"))
     spark.range(0, 1000, 1, 2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "many"))
