@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sporeprint.operators.partitioning import together_by
 from sporeprint.operators.ranking import Series
 
 
@@ -64,5 +65,5 @@ def replay(epochs: DataFrame, new_rule: Callable, figure: str, state: str, setti
             results = [batch["run_id"], batch["epoch"], *pa.array(states, state_type).flatten()]
             yield pa.record_batch(results, ["run_id", "epoch", *state_fields.names])
 
-    by_run = epochs.select("run_id", "epoch", figure, *settings).repartition("run_id")
+    by_run = together_by(epochs.select("run_id", "epoch", figure, *settings), "run_id")
     return by_run.sortWithinPartitions("run_id", "epoch").mapInArrow(walk, f"run_id bigint, epoch int, {state}")

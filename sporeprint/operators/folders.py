@@ -1,6 +1,6 @@
 """Datasets laid out as ``dataset/split/label/file_name``, where the folder name is the label.
 
-Only paths are looked at here, so Parquet scans leave the pictures unread unless a caller asks for them.
+Decisions rest on paths alone, so Parquet scans leave the pictures unread unless a caller asks for them.
 """
 
 from __future__ import annotations
@@ -11,18 +11,21 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sporeprint.functions.randomness import draw
-from sporeprint.operators.joins import lookup
+from sporeprint.operators.joins import broadcast_if_small, lookup
 from sporeprint.operators.ranking import first_rows, keep_first, number_rows
+from sporeprint.workspace import materialize
 
 SEGMENTS = ("dataset", "split", "label", "file_name")
 FILE_COLUMNS = ("file_path", "modified_at", "content")
 
 _IN_CLASS_FOLDER = r"^[^/]+/[^/]+/[^/.][^/]*/"
 _IMAGE_FILE = _IN_CLASS_FOLDER + r"[^/.][^/]*\z"
+_MAX_NAMED_PARTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,21 @@ def class_folders(entries: DataFrame) -> DataFrame:
     )
 
 
+def pick_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Join ``files`` to the few ``chosen`` rows by ``file_path``, reading no more pictures than need be.
+
+    In a stored table, a scan of the paths finds the part files that hold the chosen ones, and only those are opened.
+    """
+    chosen = broadcast_if_small(materialize(chosen))
+    try:
+        part = files.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return files.join(chosen, "file_path")
+    holders = files.select("file_path", part.alias("part")).join(chosen, "file_path").select("part").distinct()
+    parts = [row.part for row in holders.limit(_MAX_NAMED_PARTS + 1).collect()]
+    return (files.where(part.isin(parts)) if len(parts) <= _MAX_NAMED_PARTS else files).join(chosen, "file_path")
+
+
 def species_labels(entries: DataFrame) -> DataFrame:
     """Number each dataset's train classes from 0 in sorted order. All its splits share these numbers."""
     classes = class_folders(entries).where(F.col("split") == "train").select("dataset", F.col("label").alias("species"))

@@ -1,8 +1,9 @@
-"""Choosing how many tasks share work whose cost is not proportional to its bytes."""
+"""Deciding which rows meet in a task, for work whose needs Spark cannot see."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -10,12 +11,21 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def together_by(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """Shuffle so that rows with equal ``key`` are certain to reach the same task, of ``tasks`` if given.
+
+    ``repartition(key)`` does not promise that. After a join on the key Spark drops it as redundant, and adaptive
+    execution may then split or broadcast that join. No join is partitioned by the key's hash, so this one stays.
+    """
+    return rows.repartition(tasks, F.xxhash64(key)) if tasks else rows.repartition(F.xxhash64(key))
+
+
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Deal freshly scanned rows out by a unique ``key`` if the scan has too few splits to occupy all cores.
 
     A large input has splits enough and is returned as it is, so its payload is never shuffled.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(scanned.inputFiles()) < cores or scanned.rdd.getNumPartitions() > cores:
+    if scanned.rdd.getNumPartitions() > cores or not 0 < len(scanned.inputFiles()) < cores:
         return scanned
     return scanned.repartition(cores, key)

@@ -16,11 +16,12 @@ from sporeprint.operators.folders import (
     dataset_names,
     labelled_files,
     newest_copies,
+    pick_files,
     species_labels,
     under,
     with_new_splits,
 )
-from sporeprint.operators.joins import lookup, salted_join, splittable_join
+from sporeprint.operators.joins import salted_join, splittable_join
 from sporeprint.operators.partitioning import spread
 from sporeprint.operators.pictures import contact_sheets, with_picture_size
 from sporeprint.operators.ranking import first_rows, number_rows
@@ -102,7 +103,7 @@ def export_example_images(spark: SparkSession, data: Inputs, output_dir: PathLik
     folder = output_folder(spark, output_dir, "export_example_images")
     train = labelled_files(read_table(spark, data, "image_files")).where(F.col("split") == "train")
     firsts = train.groupBy("dataset", "label").agg(F.min("file_path").alias("file_path")).select("file_path")
-    examples = materialize(lookup(train, firsts, ["file_path"], "left_semi"))
+    examples = materialize(pick_files(train, firsts))
     example_name = F.concat("label", F.lit(".jpg"))
     with new_version(folder / "examples") as version:
         write_image_tree(examples.withColumn("file_path", F.concat_ws("/", "dataset", example_name)), version)
@@ -327,4 +328,4 @@ def _draw_previews(entries: DataFrame, split: str, n_pictures: int, seed: int) -
     order = [draw("preview", seed, "file_path"), "file_path"]
     drawn = first_rows(pool.select("dataset", "file_path"), ["dataset"], order, n_pictures, "slot")
     pool_sizes = pool.groupBy("dataset").agg(F.count("*").alias("pool_size"))
-    return lookup(pool, drawn.join(pool_sizes, "dataset").drop("dataset"), ["file_path"])
+    return pick_files(pool, drawn.join(pool_sizes, "dataset").drop("dataset"))

@@ -42,6 +42,7 @@ __all__ = [
 ]
 
 _SCHEDULE_OPTIONS = ("lr", "patience", "cooldown", "min_delta", "factor")
+_EPOCHS_PER_LOG_FILE = 100_000
 
 
 def early_stop_on_loss(spark: SparkSession, data: Inputs, *, patience: int = 5) -> DataFrame:
@@ -112,7 +113,10 @@ def learning_curves(spark: SparkSession, data: Inputs, output_dir: PathLike | No
 
 
 def training_log_lines(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
-    """Render the epoch metrics as text, and write each run's lines in order to ``logs/<run_id>.txt``."""
+    """Render the epoch metrics as text, and write each run's lines in order to ``logs/<run_id>.txt``.
+
+    So that no file grows without bound, a log goes on in ``<run_id>.00001.txt`` and so forth every 100,000 epochs.
+    """
     folder = output_folder(spark, output_dir, "training_log_lines")
     key = ["run_id", "epoch", "phase"]
     runs = read_table(spark, data, "training_runs").select("run_id", "epochs")
@@ -123,8 +127,9 @@ def training_log_lines(spark: SparkSession, data: Inputs, output_dir: PathLike |
     line = F.format_string(LOG_LINE, "epoch", "epochs", phase, *losses, phase, four_decimals(F.col("accuracy")), note)
     logged = _train_and_val(spark, data).dropDuplicates(key).join(runs, "run_id")
     lines = materialize(logged.select(*key, line.alias("line")))
+    part = F.floor(F.col("epoch") / _EPOCHS_PER_LOG_FILE)
+    name = F.concat_ws(".", "run_id", F.when(part != 0, F.format_string("%05d", part)), F.lit("txt"))
     with new_version(folder / "logs") as version:
-        name = F.format_string("%d.txt", "run_id")
         write_text_files(lines, version, name=name, order=["epoch", "phase"], line=F.col("line"))
     return lines
 

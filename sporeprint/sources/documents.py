@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sporeprint.operators.partitioning import together_by
 from sporeprint.sources.locations import Location
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -81,5 +82,5 @@ def _write_documents(
     pieces = rows.select(name.alias("name"), F.struct(*order).alias("place"), piece.cast("binary").alias("piece"))
     if expected is not None:
         pieces = pieces.unionByName(expected.select(name.alias("name")), allowMissingColumns=True)
-    in_order = pieces.repartition("name").sortWithinPartitions("name", "place").drop("place")
+    in_order = together_by(pieces, "name").sortWithinPartitions("name", "place").drop("place")
     in_order.mapInArrow(write, "name string").collect()

@@ -3,10 +3,22 @@
 import importlib
 import importlib.util
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sporeprint.cli import JOBS
-from tests.comparison import assert_matches_sql
+from tests.builders import TABLE_NAMES
+from tests.comparison import assert_matches_sql, settings
+
+# No join is broadcast unasked, and adaptive execution takes nearly every partition for a hot one.
+SPLIT_EVERYTHING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+}
 
 
 def sql_of(job):
@@ -14,6 +26,27 @@ def sql_of(job):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
+WITH_SQL = [name for name, job in JOBS.items() if sql_of(job)]
+
+
+@pytest.fixture(scope="module")
+def scattered(small, tmp_path_factory):
+    """The tables with their rows shuffled over several files each."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name in TABLE_NAMES:
+        rows = pq.read_table(f"{small}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for number, part in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 5)):
+            pq.write_table(rows.take(part), folder / f"{name}.parquet/{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_job_equals_its_sql(spark, tables, name):
     assert_matches_sql(JOBS[name](spark, tables), tables, sql_of(JOBS[name]))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_equals_its_sql_when_joins_are_shuffled_and_split(spark, scattered, name):
+    with settings(spark, SPLIT_EVERYTHING):
+        assert_matches_sql(JOBS[name](spark, scattered), scattered, sql_of(JOBS[name]))

@@ -72,6 +72,12 @@ def test_logs_are_written_in_epoch_order(spark, tmp_path):
     ]
 
 
+def test_a_runs_log_files_hold_all_its_lines(spark, erratic_runs, tmp_path):
+    expected = [row.line for row in sorted(runs.training_log_lines(spark, erratic_runs, tmp_path).collect())]
+    logs = sorted(published(spark, tmp_path / "logs").iterdir(), key=lambda file: [*map(int, file.stem.split("."))])
+    assert [line for file in logs for line in file.read_text().splitlines()] == expected
+
+
 def json_lines(spark, folder):
     return [
         json.loads(line) for part in published(spark, folder).glob("part-*") for line in part.read_text().splitlines()

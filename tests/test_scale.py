@@ -2,12 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sporeprint.operators.crawl import pick_per_class
 from sporeprint.operators.curation import CurationRules
-from sporeprint.operators.folders import Sampling, apply_moves, labelled_files, under, with_new_splits
+from sporeprint.operators.folders import Sampling, apply_moves, labelled_files, pick_files, under, with_new_splits
 from sporeprint.operators.joins import salted_join, splittable_join
 from sporeprint.operators.partitioning import spread
 from sporeprint.plans import curation, datasets, evaluation, logged_outputs
@@ -81,6 +82,17 @@ def test_a_tree_opens_only_the_files_that_are_used(spark, tmp_path):
     (tmp_path / "b/s/l/2").unlink()
     assert len(entries.select("file_path").collect()) == 2
     assert entries.where(under(["a"])).select("content").collect() == [(b"1",)]
+    assert pick_files(entries, entries.where(under(["a"])).select("file_path")).first().content == b"1"
+
+
+def test_picking_a_few_pictures_opens_only_their_part_files(spark, tmp_path):
+    for name in "ab":
+        rows = table(spark, "image_files", files({f"d/s/l/{name}": name.encode()}))
+        pq.write_table(rows.toArrow(), tmp_path / f"{name} é.parquet")
+    stored = labelled_files(read_table(spark, {"image_files": tmp_path}, "image_files"))
+    picked = pick_files(stored, stored.where("file_name = 'a'").select("file_path"))
+    (tmp_path / "b é.parquet").unlink()
+    assert picked.select("content").collect() == [(b"a",)]
 
 
 def test_splitting_and_scoring_shuffle_no_payload(spark, tiny):
