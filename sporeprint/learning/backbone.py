@@ -51,7 +51,7 @@ def thumbnail() -> Extractor:
         for axis in (0, 1):
             if rgb.shape[axis] > 2 * THUMBNAIL_SIDE:
                 rgb = np.stack([block.mean(axis) for block in np.array_split(rgb, THUMBNAIL_SIDE, axis)], axis)
-        return resizer.to_doubles(normalise(rgb)).ravel()
+        return resizer.to_doubles(rgb, normalise).ravel()
 
     return shrink
 
@@ -79,7 +79,7 @@ class OnnxBackbone:
     def __call__(self, rgb: np.ndarray) -> np.ndarray:
         if self._session is None:
             self._open()
-        tensor = self._resizer.to_doubles(normalise(rgb)).transpose(2, 0, 1)[None].astype(np.float32, order="C")
+        tensor = self._resizer.to_doubles(rgb, normalise).transpose(2, 0, 1)[None].astype(np.float32, order="C")
         return self._session.run(None, {self._input: tensor})[0].ravel()
 
     def _open(self) -> None:

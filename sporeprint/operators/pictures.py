@@ -135,7 +135,7 @@ def map_normalised(files: DataFrame, rows_of: RowsOf, added: str, *, size: int,
     def prepared(picture: Picture, split: str, flip_h: bool, flip_v: bool) -> Iterable[tuple]:
         if split not in ("train", "val"):
             return rows_of(picture.rgb.astype(np.float64))
-        return rows_of(resizer.to_doubles(normalise(orient(picture.rgb, flip_h, flip_v))))
+        return rows_of(resizer.to_doubles(orient(picture.rgb, flip_h, flip_v), normalise))
 
     flips = ["flip_h", "flip_v"]
     drawn = with_augmentation(files, seed, epoch)
@@ -147,7 +147,7 @@ def map_signed(files: DataFrame, rows_of: RowsOf, added: str, *, size: int, seed
     resizer = Resizer(size)
 
     def prepared(picture: Picture, flip_h: bool, flip_v: bool, turns: int) -> Iterable[tuple]:
-        return rows_of(resizer.to_doubles(to_signed(orient(picture.rgb, flip_h, flip_v, turns))))
+        return rows_of(resizer.to_doubles(orient(picture.rgb, flip_h, flip_v, turns), to_signed))
 
     draws = ["flip_h", "flip_v", "turns"]
     return map_pictures(with_augmentation(files, seed, epoch), prepared, added, keep=["file_path", *draws], using=draws)

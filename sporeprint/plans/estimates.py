@@ -39,6 +39,7 @@ def approx_top_species(spark: SparkSession, data: Inputs, *, rules: CurationRule
     commonest, n_rows = sketches.groupBy("split").agg(top, F.sum("n_rows")).drop("split").first() or ([], 0)
     if len(commonest) < rules.n_species and sum(count for _, count in commonest) != n_rows:
         commonest = top_species(train, rules).select("species", "train_rows").collect()
+    commonest.sort(key=lambda entry: (-entry[1], entry[0]))
     ranked = [(place, *entry) for place, entry in enumerate(commonest, 1)]
     return local_rows(spark, ranked, "place int, species string, est_rows bigint")
 

@@ -90,7 +90,8 @@ def lr_plateau_on_accuracy(spark: SparkSession, data: Inputs) -> DataFrame:
 def learning_curves(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
     """Put train and validation loss and accuracy side by side per epoch, with the best accuracy so far.
 
-    Writes ``histories``: one JSON record per run with its four curves as equally long lists.
+    Writes ``histories``: one JSON record per run with its four curves as equally long lists, which its
+    planned epochs bound.
     """
     folder = output_folder(spark, output_dir, "learning_curves")
     metrics = _train_and_val(spark, data)

@@ -73,7 +73,8 @@ def stream_early_stop(
 ) -> DataFrame:
     """Watch the validation loss of many running trainings, and keep in ``verdicts`` where each should stop.
 
-    A run's state is one loss per epoch, because an epoch that arrives late may revise the verdict.
+    A run's state is one loss per epoch, because an epoch that arrives late may revise the verdict. Repeats are
+    folded on the map side, so the epochs that a run was planned for bound its state however much it logs.
     """
 
     def decide(changed_runs: DataFrame, _: Before) -> DataFrame:

@@ -1,6 +1,8 @@
 """Tables arrive shuffled, file by file; the streams are stopped, crashed and restarted in between."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from sporeprint.operators.folders import Sampling
 from sporeprint.plans.curation_sql import CURATION_STEPS
 from sporeprint.sources.tables import Table
 from sporeprint.streaming import ingest, ingest_sql, monitoring, monitoring_sql
-from sporeprint.streaming.runner import Pace
+from sporeprint.streaming.runner import BatchLog, Pace
 from tests.builders import stored, table
 from tests.comparison import assert_matches_sql, sql_rows
 
@@ -143,6 +145,33 @@ def test_a_late_epoch_revises_the_verdict_and_a_repeated_file_changes_nothing(sp
     assert verdict("c.parquet", {4: 0.5}) == [(1, None, 0.5, 3)]
 
 
+def test_a_following_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
+    inbox, progress = tmp_path / "photo_responses", BatchLog(spark, tmp_path / "out/progress", ["hour_start"])
+    inbox.mkdir()
+
+    def deliver(name):
+        pq.write_table(table(spark, "photo_responses", [{"url": name}]).toArrow(), tmp_path / name)
+        (tmp_path / name).rename(inbox / name)
+
+    def wait_for(n_requests):
+        deadline = time.monotonic() + 120
+        while progress.read() is None or progress.read().first().n_requests < n_requests:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    deliver("a.parquet")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingest.stream_crawl_progress, spark, tmp_path, tmp_path / "out", pace=Pace(follow=True))
+        try:
+            wait_for(1)
+            deliver("b.parquet")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().n_requests == 2
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, tiny):
     before = spark.conf.getAll
     ingest.stream_crawl_progress(spark, tiny)
