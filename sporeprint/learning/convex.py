@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from sporeprint.learning.network import Network
 from sporeprint.learning.shards import Census
 
+# Every iteration is a pass over the samples; converging further takes many more and gains no accuracy.
+_TOLERANCE = 1e-3
+
 
 def fit_softmax(train: DataFrame, census: Census, n_features: int, max_iterations: int, penalty: float) -> Network:
     """Fit the species head by L-BFGS on the mean cross-entropy of all ``train`` rows.
@@ -24,6 +27,6 @@ def fit_softmax(train: DataFrame, census: Census, n_features: int, max_iteration
     vectors = train.select("species", array_to_vector("features").alias("features"))
     labelled = StringIndexerModel.from_labels(list(names), inputCol="species", outputCol="label").transform(vectors)
     per_sample = penalty / census.n_train
-    solver = LogisticRegression(family="multinomial", maxIter=max_iterations, regParam=per_sample, tol=1e-4)
+    solver = LogisticRegression(family="multinomial", maxIter=max_iterations, regParam=per_sample, tol=_TOLERANCE)
     model = solver.fit(labelled)
     return Network({"species": np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector])}, census.classes)

@@ -164,6 +164,7 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def label_ranks(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each label's place from 1 by logit descending, ties to the lower index."""
-    own = logits[np.arange(len(labels)), labels][:, None]
-    return 1 + ((logits > own) | ((logits == own) & (np.arange(logits.shape[1]) < labels[:, None]))).sum(axis=1)
+    """Each label's place from 1 by logit descending, ties to the lower index. A NaN logit comes last."""
+    own, n_classes = logits[np.arange(len(labels)), labels][:, None], logits.shape[1]
+    behind = (logits < own) | ((logits == own) & (np.arange(n_classes) > labels[:, None]))
+    return n_classes - behind.sum(axis=1)

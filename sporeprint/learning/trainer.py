@@ -170,6 +170,7 @@ class _Pass:
         return sums
 
     def _train(self, shard: Shard) -> dict[str, np.ndarray]:
+        """The shard's summed gradient, or with a batch size the change that its steps made, times its samples."""
         recipe, n_rows = self.recipe, len(shard.train.labels)
         random = np.random.default_rng([recipe.seed, self.epoch, shard.number])
         descent = replace(self.descent, arrays=self.descent.arrays.copy())
@@ -214,10 +215,11 @@ class _Run:
         if done.epoch == 1:
             self._start_loss = train_loss
         else:
-            self._review(done, sums["val"], may_keep=train_loss is None or train_loss < self._start_loss)
+            self._take_stock(done, sums["val"], may_keep=train_loss is None or train_loss < self._start_loss)
         self.next_pass = None if self._stop.stopped or "train" not in sums else self._advance(done, sums)
 
-    def _review(self, done: _Pass, tally: np.ndarray, may_keep: bool) -> None:
+    def _take_stock(self, done: _Pass, tally: np.ndarray, may_keep: bool) -> None:
+        """Show the previous epoch's val figures to the rules, and keep its weights if they are the best so far."""
         fit, recipe, epoch = self.fit, done.recipe, done.epoch - 1
         if tally[0]:
             val = self._record(Figures.of(epoch, "val", done.lr, tally))
@@ -229,6 +231,7 @@ class _Run:
             fit.network, fit.descent, fit.best_epoch = done.layout.viewing(done.descent.arrays[0]), done.descent, epoch
 
     def _advance(self, done: _Pass, sums: dict[str, np.ndarray]) -> _Pass:
+        """Combine what the shards found into the weights from which the next pass starts."""
         lr = self._plateau.lr
         n_rows = self._record(Figures.of(done.epoch, "train", lr, sums["train"])).n_samples
         if "gradient" in sums:

@@ -79,10 +79,10 @@ def number_sorted_slices(
 
 @dataclass(frozen=True)
 class Series:
-    """Groups whose rows are ordered by an int ``step`` that is unique in each, such as the epochs of runs.
+    """Groups whose rows are ordered by an integer ``step`` that is unique in each, such as the epochs of runs.
 
     Unless ``is_long``, no group exceeds one slice of steps and a plain window serves. Otherwise groups are cut
-    into slices; as steps have 32 bits, neither a slice nor a group's list of slices exceeds 65,536 rows.
+    into slices; with 32-bit steps, neither a slice nor a group's list of slices exceeds 65,536 rows.
     """
 
     group: Sequence[str]

@@ -80,7 +80,7 @@ def train_species_head(
     penalty: float = 10.0,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Fit the linear species head on frozen features to its optimum, and predict the validation samples."""
+    """Fit the linear species head on frozen features with Spark ML, and predict the validation samples."""
     run = RunFolder(output_folder(spark, output_dir, "train_species_head"), "species_head")
     samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"])
     train = spread(samples.where(F.col("split") == "train"), "sample_id")
@@ -141,7 +141,7 @@ def train_head_full_batch(
 ) -> DataFrame:
     """Train the species head with all train samples as one batch, and return its history.
 
-    Nothing is random and nothing depends on the cluster, so two environments can be checked against each
+    Nothing is random, and only rounding depends on the cluster, so two environments can be checked against each
     other. 'train' is measured before an epoch's step and 'val' after it, on the species that train knows.
     """
     run = RunFolder(output_folder(spark, output_dir, "train_head_full_batch"), "full_batch_head")

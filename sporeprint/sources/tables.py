@@ -18,6 +18,8 @@ from sporeprint.sources.locations import Location, PathLike, locate, unique_name
 
 _POINTER = "_CURRENT"
 _LOAD = "load_id"
+# Pictures hardly ever repeat, so looking them up in a dictionary would only slow the writer down.
+_WRITE_OPTIONS = {"parquet.enable.dictionary#content": "false", "parquet.enable.dictionary#body": "false"}
 
 
 def current_version(output: Location) -> Location:
@@ -83,5 +85,5 @@ class Table:
         return any(name.startswith(f"{_LOAD}={label}-") for name in current_version(self.location).entries())
 
     def _write(self, rows: DataFrame, version: Location, label: str) -> None:
-        rows.write.parquet((version / f"{_LOAD}={label}-{unique_name()}").uri)
+        rows.write.options(**_WRITE_OPTIONS).parquet((version / f"{_LOAD}={label}-{unique_name()}").uri)
         self._schema = rows.schema

@@ -24,6 +24,7 @@ from sporeprint.operators.ranking import number_sorted_slices
 from sporeprint.sources.locations import Location, PathLike, locate
 from sporeprint.sources.schemas import HEADER_ALIASES, require_columns
 from sporeprint.sources.tables import current_version, new_version
+from sporeprint.sources.tsv_records import has_multi_line_values, whole_records
 from sporeprint.workspace import local_rows, materialize
 
 _DIALECT = {
@@ -34,8 +35,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A quoted value that is still open where its line ends.
-_OPEN_QUOTE = r'(?:^|\t)"(?:[^"]++|"")*+\z'
+_RECORDS_PER_SLICE = 100_000
 
 # Columns of a curated list that the export holds as text but that mean numbers.
 NUMERIC_COLUMNS = {
@@ -69,8 +69,7 @@ def read_tsv(
     Columns are found by name in each file's own header. ``line_no`` is the exception to text: it is a
     number, and files without such a column get their records' positions from 1, in order of file name.
 
-    Spark can split a file among tasks only if no value in it holds a line break. Files of more than
-    ``split_above`` bytes are searched for one first, in parallel, and are split if they have none.
+    A file of up to ``split_above`` bytes is read by one task, and a larger one by many.
     """
     location = current_version(locate(spark, path))
     layouts = _files_by_layout(spark, location, split_above)
@@ -82,14 +81,8 @@ def read_tsv(
     def read_files(layout: _Layout, files: list[str]) -> DataFrame:
         names = [HEADER_ALIASES.get(title, title) for title in layout.header]
         require_columns(names, stored, files[0])
-        can_split = layout.is_large and spark.read.text(files).where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
-        reader = spark.read.options(**_DIALECT, multiLine=not can_split).schema(_text_schema(layout.header))
-        records = reader.csv(files).toDF(*(f"c{position}" for position in range(len(names))))
         values = [null_if_missing(f"c{names.index(name)}", missing_markers).alias(name) for name in stored]
-        if count_lines:
-            values.append(F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_slice"))
-            values.append(F.monotonically_increasing_id().alias("_seq"))
-        return records.select(values)
+        return _scan(spark, layout, files).select(*values, "_slice", "_seq")
 
     rows = reduce(DataFrame.unionByName, (read_files(*group) for group in layouts.items()))
     if count_lines:
@@ -120,6 +113,21 @@ class _Layout(NamedTuple):
     is_large: bool
 
 
+def _scan(spark: SparkSession, layout: _Layout, files: list[str]) -> DataFrame:
+    """The records' values as ``c0``, ``c1`` and so on, and their order as ``_slice`` and ``_seq``."""
+    positions = [f"c{position}" for position in range(len(layout.header))]
+    if layout.is_large and has_multi_line_values(spark, files):
+        values = F.from_csv("text", ", ".join(f"{name} string" for name in positions), _DIALECT)
+        records = whole_records(spark, files).withColumn("values", values).select("values.*", "file_name", "record_no")
+        file_name, start, sequence = "file_name", f"record_no DIV {_RECORDS_PER_SLICE}", "record_no"
+    else:
+        reader = spark.read.options(**_DIALECT, multiLine=not layout.is_large).schema(_text_schema(layout.header))
+        records = reader.csv(files).toDF(*positions)
+        file_name, start = "_metadata.file_name", "_metadata.file_block_start"
+        sequence = "monotonically_increasing_id()"
+    return records.selectExpr(*positions, f"({file_name} AS file, {start} AS start) AS _slice", f"{sequence} AS _seq")
+
+
 def _files_by_layout(spark: SparkSession, location: Location, split_above: int) -> dict[_Layout, list[str]]:
     """Group the files that one scan can read. Spark would bind them all by position to the first one's header."""
     if location.is_file():
