@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sporeprint.workspace import materialize
@@ -21,11 +21,21 @@ def salted_join(
     preserve the table's unmatched rows. Adaptive execution still broadcasts a table that turns out small,
     and still splits a lane that turns out large.
     """
-    dealt = facts.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("int"))
-    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    dealt, repeated = facts.withColumn("_lane", _one_of(lanes, spread_by)), table.withColumn("_lane", _each_of(lanes))
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str], lanes: int) -> DataFrame:
+    """An inner join in which a key may be hot on either side, for streams, where adaptive execution cannot help.
+
+    Each side is dealt over ``lanes`` by its row id and repeated for each of the other side's lanes, so that every
+    pair of rows meets in exactly one cell of the grid.
+    """
+    left = left.withColumn("_row", _one_of(lanes, row_ids[0])).withColumn("_column", _each_of(lanes))
+    right = right.withColumn("_column", _one_of(lanes, row_ids[1])).withColumn("_row", _each_of(lanes))
+    return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
+
+
 def splittable_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a per-key aggregate that is too large to repeat.
 
@@ -62,3 +72,11 @@ def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame
     later = F.slice("names", F.col("place") + 2, F.size("names"))
     firsts = names.select("names", F.posexplode("names").alias("place", first))
     return firsts.select(first, F.explode(later).alias(second))
+
+
+def _one_of(lanes: int, spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("int")
+
+
+def _each_of(lanes: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))

@@ -89,11 +89,9 @@ def resized_pixels(files: DataFrame, size: int = 256) -> DataFrame:
 
 
 def stored_pictures(files: DataFrame, size: int = 256) -> DataFrame:
-    """Rows for an ``image_files`` table: each picture as a ``size`` x ``size`` RGB PNG under its ``file_path``."""
+    """``content``: each picture as a dataset stores it, a ``size`` x ``size`` RGB PNG."""
     resizer = Resizer(size)
-    encoded = map_pictures(files, lambda picture: [(encode_png(resizer.to_bytes(picture.rgb)),)], "content binary")
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return encoded.select("file_path", now.alias("modified_at"), "content")
+    return map_pictures(files, lambda picture: [(encode_png(resizer.to_bytes(picture.rgb)),)], "content binary")
 
 
 def contact_sheets(drawn: DataFrame, per_side: int, size: int) -> DataFrame:

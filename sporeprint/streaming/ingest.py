@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sporeprint.functions.randomness import draw
 from sporeprint.operators.curation import CurationRules, species_counts, usable_media, usable_sightings
 from sporeprint.operators.folders import Sampling
-from sporeprint.operators.joins import salted_join
+from sporeprint.operators.joins import grid_join
 from sporeprint.operators.ranking import first_rows, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
@@ -44,19 +44,19 @@ def stream_join_media(
     data: Inputs,
     output_dir: PathLike | None = None,
     *,
-    lanes: int = 4,
+    lanes: int = 2,
     pace: Pace = Pace(),
     rules: CurationRules = CurationRules(),
 ) -> DataFrame:
     """Attach photo URLs to sightings while both exports arrive, whichever comes first, into the table ``pairs``.
 
-    A sighting waits in each of ``lanes`` state partitions, over which its media rows are dealt. More lanes cope
-    with a hotter sighting at the cost of more state; the number must stay the same across restarts.
+    The rows of one sighting are dealt over ``lanes`` state partitions on either side. More lanes cope with a
+    hotter sighting at the cost of that many times the state; the number must stay the same across restarts.
     """
     sightings = usable_sightings(read_stream(spark, data, "occurrences", pace), rules)
     media = usable_media(read_stream(spark, data, "multimedia", pace), rules)
     labels = sightings.select("line_no", "gbif_id", "species", "split")
-    pairs = salted_join(media, labels, ["gbif_id"], spread_by="media_line_no", lanes=lanes).select(
+    pairs = grid_join(labels, media, ["gbif_id"], ("line_no", "media_line_no"), lanes).select(
         "line_no", "media_line_no", "gbif_id", "species", "split", "identifier", F.md5("identifier").alias("unique_id")
     )
     return append_to(pairs, output_folder(spark, output_dir, "stream_join_media") / "pairs", pace)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sporeprint.operators.joins import lookup, name_pairs, salted_join, splittable_join
+from sporeprint.operators.joins import grid_join, lookup, name_pairs, salted_join, splittable_join
 from sporeprint.operators.lineage import paths_from_root
 from sporeprint.operators.ranking import Series, first_rows, keep_first, number_rows
 from sporeprint.workspace import local_rows
@@ -68,6 +68,12 @@ def test_joins(spark, skewed, how):
         assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
+def test_grid_join_pairs_rows_once_where_both_sides_repeat_a_key(spark, skewed):
+    other = spark.range(40).selectExpr("id AS other_id", "id % 8 AS key")
+    joined = grid_join(skewed, other, ["key"], ("id", "other_id"), lanes=3)
+    assert_same_rows(joined.collect(), skewed.join(other, "key").collect())
+
+
 @pytest.mark.parametrize(("names", "pairs"), [("", []), ("a", []), ("cabb", ["ab", "ac", "bc"])])
 def test_name_pairs(spark, names, pairs):
     rows = local_rows(spark, [(name,) for name in names], "name string")
