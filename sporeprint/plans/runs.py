@@ -20,7 +20,7 @@ from sporeprint.functions.formatting import (
 )
 from sporeprint.functions.strict_json import class_labels
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau, Plateau
-from sporeprint.operators.epochs import replay, val_epochs, with_loss_patience
+from sporeprint.operators.epochs import epoch_part, replay, val_epochs, with_loss_patience
 from sporeprint.operators.lineage import paths_from_root
 from sporeprint.operators.ranking import Series, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
@@ -42,7 +42,6 @@ __all__ = [
 ]
 
 _SCHEDULE_OPTIONS = ("lr", "patience", "cooldown", "min_delta", "factor")
-_EPOCHS_PER_LOG_FILE = 100_000
 
 
 def early_stop_on_loss(spark: SparkSession, data: Inputs, *, patience: int = 5) -> DataFrame:
@@ -90,8 +89,8 @@ def lr_plateau_on_accuracy(spark: SparkSession, data: Inputs) -> DataFrame:
 def learning_curves(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
     """Put train and validation loss and accuracy side by side per epoch, with the best accuracy so far.
 
-    Writes ``histories``: one JSON record per run with its four curves as equally long lists, which its
-    planned epochs bound.
+    Writes ``histories``: one JSON record per run with its four curves as equally long lists. Only past
+    100,000 epochs does a run go on in further records, which ``part`` numbers.
     """
     folder = output_folder(spark, output_dir, "learning_curves")
     metrics = _train_and_val(spark, data)
@@ -107,9 +106,10 @@ def learning_curves(spark: SparkSession, data: Inputs, output_dir: PathLike | No
             *epochs.columns, "coalesce(best.accuracy, 0) AS best_val_acc", "best.epoch <=> epoch AS is_new_best"
         )
     )
-    histories = curves.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("epoch", *figures))).alias("points"))
+    points = F.sort_array(F.collect_list(F.struct("epoch", *figures)))
+    histories = curves.groupBy("run_id", epoch_part().alias("part")).agg(points.alias("points"))
     with new_version(folder / "histories") as version:
-        write_json_lines(histories.select("run_id", *(f"points.{name}" for name in figures)), version)
+        write_json_lines(histories.select("run_id", "part", *(f"points.{name}" for name in figures)), version)
     return curves
 
 
@@ -128,7 +128,7 @@ def training_log_lines(spark: SparkSession, data: Inputs, output_dir: PathLike |
     line = F.format_string(LOG_LINE, "epoch", "epochs", phase, *losses, phase, four_decimals(F.col("accuracy")), note)
     logged = _train_and_val(spark, data).dropDuplicates(key).join(runs, "run_id")
     lines = materialize(logged.select(*key, line.alias("line")))
-    part = F.floor(F.col("epoch") / _EPOCHS_PER_LOG_FILE)
+    part = epoch_part()
     name = F.concat_ws(".", "run_id", F.when(part != 0, F.format_string("%05d", part)), F.lit("txt"))
     with new_version(folder / "logs") as version:
         write_text_files(lines, version, name=name, order=["epoch", "phase"], line=F.col("line"))

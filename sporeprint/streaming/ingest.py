@@ -12,7 +12,7 @@ from sporeprint.operators.joins import grid_join
 from sporeprint.operators.ranking import first_rows, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
-from sporeprint.streaming.runner import BatchLog, Before, Pace, append_to, first_arrivals, read_stream
+from sporeprint.streaming.runner import BatchLog, Pace, append_to, first_arrivals, read_stream
 from sporeprint.workspace import materialize, output_folder
 
 __all__ = [
@@ -90,15 +90,16 @@ def stream_class_cap(
     The worklist is its own state: it never holds more than the cap per species, however much has streamed by.
     Each micro-batch is cut to the cap on the map side, so a species with a third of the photos burdens no task.
     """
+    folder = output_folder(spark, output_dir, "stream_class_cap")
+    worklist = BatchLog(spark, folder / "worklist", ["species", "slot"], rows_change=False)
     train = usable_sightings(read_table(spark, data, "occurrences"), rules).where(F.col("split") == "train")
-    first_rows_of_sightings = keep_first(train, ["gbif_id"], "line_no")
-    species_of = materialize(first_rows_of_sightings.select("gbif_id", "species"))
+    species_of = materialize(keep_first(train, ["gbif_id"], "line_no").select("gbif_id", "species"))
     photo = ["species", "identifier"]
     order = [draw("admit", sampling.seed, *photo), "identifier"]
 
-    def admit(media: DataFrame, before: Before) -> DataFrame:
+    def admit(media: DataFrame, batch_id: int) -> DataFrame:
         candidates = media.join(species_of, "gbif_id").select(photo).distinct()
-        if (admitted := before()) is None:
+        if (admitted := worklist.read(batch_id)) is None:
             slots = first_rows(candidates, ["species"], order, sampling.cap, "slot")
         else:
             queue = first_rows(candidates.join(admitted, photo, "left_anti"), ["species"], order, sampling.cap, "place")
@@ -107,8 +108,6 @@ def stream_class_cap(
         return slots.where(F.col("slot") <= sampling.cap).select("species", "slot", "identifier")
 
     arriving = usable_media(read_stream(spark, data, "multimedia", pace), rules)
-    folder = output_folder(spark, output_dir, "stream_class_cap")
-    worklist = BatchLog(spark, folder / "worklist", ["species", "slot"], rows_change=False)
     return worklist.feed(arriving, pace, admit)
 
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.learning.checkpoints import ship
-from sporeprint.operators.epochs import comparable_loss, with_loss_patience
+from sporeprint.operators.epochs import comparable_loss, epoch_part, with_loss_patience
 from sporeprint.operators.logged_outputs import EPOCH_KEY, SAMPLE_KEY, row_scores
 from sporeprint.operators.ranking import Series
 from sporeprint.operators.scoring import score
 from sporeprint.plans.names import MAIN_CHECKPOINT
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
-from sporeprint.streaming.runner import BatchLog, Before, Pace, append_to, first_arrivals, read_stream
-from sporeprint.workspace import output_folder
+from sporeprint.streaming.runner import BatchLog, Pace, append_to, first_arrivals, read_stream
+from sporeprint.workspace import materialize, output_folder
 
 __all__ = ["stream_classify", "stream_early_stop", "stream_epoch_accuracy"]
 
@@ -47,25 +47,25 @@ def stream_epoch_accuracy(
 
     Samples seen for the first time are folded into their epoch's stored means, weighted by its sample count.
     """
+    table = BatchLog(spark, output_folder(spark, output_dir, "stream_epoch_accuracy") / "epoch_accuracy", EPOCH_KEY)
     figures = {
         "species_loss": F.col("species_loss"),
         "top_1_acc": (F.col("true_rank") <= 1).cast("double"),
         "top_5_acc": (F.col("true_rank") <= 5).cast("double"),
     }
 
-    def fold_in(fresh: DataFrame, before: Before) -> DataFrame:
-        parts = fresh.withColumns({**figures, "n_samples": F.lit(1), "is_fresh": F.lit(True)})
-        if (stored := before()) is not None:
-            parts = parts.unionByName(stored, allowMissingColumns=True)
+    def combined(parts: DataFrame) -> DataFrame:
         means = ((F.sum(F.col(name) * F.col("n_samples")) / F.sum("n_samples")).alias(name) for name in figures)
-        changed = F.bool_or("is_fresh").alias("changed")
-        epochs = parts.groupBy(EPOCH_KEY).agg(F.sum("n_samples").alias("n_samples"), *means, changed)
-        return epochs.where("changed").drop("changed")
+        return parts.groupBy(EPOCH_KEY).agg(F.sum("n_samples").alias("n_samples"), *means)
+
+    def fold_in(fresh: DataFrame, batch_id: int) -> DataFrame:
+        epochs = materialize(combined(fresh.withColumns({**figures, "n_samples": F.lit(1)})))
+        stored = table.read(batch_id, like=epochs.select(EPOCH_KEY))
+        return epochs if stored is None else combined(epochs.unionByName(stored))
 
     scores = row_scores(read_stream(spark, data, "sample_logits", pace)).where("scorable")
     samples = first_arrivals(scores.select(*SAMPLE_KEY, "species_loss", "true_rank"), SAMPLE_KEY)
-    folder = output_folder(spark, output_dir, "stream_epoch_accuracy")
-    return BatchLog(spark, folder / "epoch_accuracy", EPOCH_KEY).feed(samples, pace, fold_in)
+    return table.feed(samples, pace, fold_in)
 
 
 def stream_early_stop(
@@ -73,14 +73,22 @@ def stream_early_stop(
 ) -> DataFrame:
     """Watch the validation loss of many running trainings, and keep in ``verdicts`` where each should stop.
 
-    A run's state is one loss per epoch, because an epoch that arrives late may revise the verdict. Repeats are
-    folded on the map side, so the epochs that a run was planned for bound its state however much it logs.
+    An epoch that arrives late may revise a verdict, so the state holds one loss per epoch, in parts of bounded
+    size. A run normally has only its first part. Any others are also kept in ``later_parts``, where they can be
+    looked up when the first one changes.
     """
-
-    def decide(changed_runs: DataFrame, _: Before) -> DataFrame:
-        epochs = changed_runs.select("run_id", F.inline("losses"))
+    folder = output_folder(spark, output_dir, "stream_early_stop")
+    later_parts = BatchLog(spark, folder / "later_parts", ["run_id", "part"])
+
+    def decide(changed: DataFrame, batch_id: int) -> DataFrame:
+        changed = materialize(changed)
+        first, later = changed.where("part = 0"), changed.where("part <> 0")
+        if not later.isEmpty():
+            later_parts.write(later, batch_id, pace)
+        others = later_parts.read(like=first.select("run_id"))
+        epochs = (first if others is None else first.unionByName(others)).select("run_id", F.inline("losses"))
         return (
-            with_loss_patience(epochs, Series(["run_id"], "epoch", is_long=False), patience)
+            with_loss_patience(epochs, Series(["run_id"], "epoch", is_long=others is not None), patience)
             .where("stop_epoch IS NULL OR epoch = stop_epoch")
             .groupBy("run_id")
             .agg(
@@ -91,7 +99,8 @@ def stream_early_stop(
         )
 
     val = read_stream(spark, data, "epoch_metrics", pace).where(F.col("phase") == "val")
-    losses = F.collect_set(F.struct("epoch", comparable_loss().alias("loss")))
-    histories = val.groupBy("run_id").agg(losses.alias("losses"))
-    folder = output_folder(spark, output_dir, "stream_early_stop")
-    return BatchLog(spark, folder / "verdicts", ["run_id"]).feed(histories, pace, decide)
+    # Every row also touches its run's first part, so that the state hands that part out whenever the run changes.
+    touching = val.withColumn("part", F.explode(F.array_distinct(F.array(F.lit(0), epoch_part()))))
+    loss = F.when(F.col("part") == epoch_part(), F.struct("epoch", comparable_loss().alias("loss")))
+    parts = touching.groupBy("run_id", "part").agg(F.collect_set(loss).alias("losses"))
+    return BatchLog(spark, folder / "verdicts", ["run_id"]).feed(parts, pace, decide)

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sporeprint.operators.joins import lookup
 from sporeprint.operators.ranking import keep_first
 from sporeprint.sources.catalog import Inputs, find_table
 from sporeprint.sources.locations import Location, PathLike
 from sporeprint.sources.tables import Table
 from sporeprint.workspace import local_rows
 
-Before = Callable[[], DataFrame | None]
-
 # State with an entry per URL or sample outgrows any heap, so it goes to RocksDB unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -81,40 +80,45 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: PathLike, key: Sequence[str], *, rows_change: bool = True) -> None:
         self.table, self.key, self.rows_change = Table(spark, path), list(key), rows_change
 
-    def read(self, before_batch: int | None = None) -> DataFrame | None:
-        """The valid rows, now or as they stood before a micro-batch; None until something has been written."""
-        return self._valid(before_batch).drop("batch_id") if self.table.exists() else None
+    def read(self, before_batch: int | None = None, like: DataFrame | None = None) -> DataFrame | None:
+        """The valid rows, now or as they stood before a micro-batch; None until something has been written.
+
+        ``like`` has some of the key columns. Only rows that match one of its rows are read any further.
+        """
+        return self._valid(before_batch, like).drop("batch_id") if self.table.exists() else None
+
+    def write(self, rows: DataFrame, batch_id: int, pace: Pace) -> None:
+        """Store a micro-batch's changes. If it is repeated after a crash, only what is still missing is added."""
+        label = f"batch{batch_id}"
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if self.table.exists() and self.table.has_load(label):
+            rows = rows.join(self.table.read(), [*self.key, "batch_id"], "left_anti").select(rows.columns)
+        elif self.table.exists() and self.rows_change and batch_id % pace.compact_every == 0:
+            self.table.replace(self._valid())
+        self.table.append(rows, label)
 
     def feed(
-        self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame, Before], DataFrame] = lambda rows, _: rows
+        self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
     ) -> DataFrame:
         """Run a stream in update mode into the table, and return the table's rows.
 
-        ``changes(batch, before)`` gives what a micro-batch adds or replaces, and must give the same if the
-        micro-batch is repeated. ``before()`` is :meth:`read` as the earlier micro-batches left the table.
+        ``changes(batch, batch_id)`` gives what a micro-batch adds or replaces, the same each time it is repeated.
         """
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            label = f"batch{batch_id}"
-            was_interrupted = self.table.exists() and self.table.has_load(label)
-            if self.rows_change and batch_id % pace.compact_every == 0 and self.table.exists() and not was_interrupted:
-                self.table.replace(self._valid(batch_id))
-            rows = changes(batch, lambda: self.read(batch_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            if was_interrupted:
-                rows = rows.join(self.table.read(), [*self.key, "batch_id"], "left_anti").select(rows.columns)
-            self.table.append(rows, label)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.write(changes(batch, batch_id), batch_id, pace)
 
         spark = stream.sparkSession
-        _run(spark, stream.writeStream.outputMode("update").foreachBatch(write), self.table.location, pace)
-        if self.table.exists():
-            return self.read()
-        return changes(local_rows(spark, [], stream.schema.toDDL()), lambda: None)
+        _run(spark, stream.writeStream.outputMode("update").foreachBatch(handle), self.table.location, pace)
+        return self.read() if self.table.exists() else changes(local_rows(spark, [], stream.schema.toDDL()), 0)
 
-    def _valid(self, before_batch: int | None) -> DataFrame:
-        rows = self.table.read()
+    def _valid(self, before_batch: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        stored = rows = self.table.read()
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
-        return keep_first(rows, self.key, -F.col("batch_id")).select(rows.columns) if self.rows_change else rows
+        if like is not None:
+            rows = lookup(rows, like, like.columns, "left_semi")
+        return (keep_first(rows, self.key, -F.col("batch_id")) if self.rows_change else rows).select(stored.columns)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, table: Location, pace: Pace) -> None:

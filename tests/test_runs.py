@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau
+from sporeprint.operators.epochs import EPOCHS_PER_PART
 from sporeprint.plans import runs, runs_sql
 from tests.builders import NOON, published, save_tables, tables_of
 from tests.comparison import assert_matches_sql, settings
@@ -88,10 +89,12 @@ def test_histories_hold_the_curves(spark, erratic_runs, tmp_path):
     curves = defaultdict(lambda: defaultdict(list))
     for row in sorted(runs.learning_curves(spark, erratic_runs, tmp_path).collect()):
         for name in ("train_acc", "val_acc", "train_loss", "val_loss"):
-            curves[row.run_id][name].append(
+            curves[row.run_id, row.epoch // EPOCHS_PER_PART][name].append(
                 row[name] if row[name] is None or math.isfinite(row[name]) else json.dumps(row[name])
             )
-    assert {record.pop("run_id"): record for record in json_lines(spark, tmp_path / "histories")} == curves
+    records = json_lines(spark, tmp_path / "histories")
+    assert len(records) == len(curves)
+    assert {(record.pop("run_id"), record.pop("part")): record for record in records} == curves
 
 
 def test_manifests_ignore_the_session_time_zone(spark, tmp_path):

@@ -1,9 +1,11 @@
+import hashlib
 import json
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from sporeprint.operators.folders import file_inventory
 from sporeprint.sources.catalog import read_table
 from sporeprint.sources.documents import write_json_objects
 from sporeprint.sources.image_tree import read_image_tree, write_image_tree
@@ -68,6 +70,11 @@ def test_a_folder_tree_keeps_awkward_names_and_empty_things(spark, tmp_path):
     back = {row.file_path: row.content for row in read_image_tree(spark, tmp_path / "root dir").collect()}
     assert contents.items() <= back.items()
     assert all(path.endswith("/") for path in back.keys() - contents.keys())
+    inventory = file_inventory(read_image_tree(spark, tmp_path / "root dir")).collect()
+    assert sorted(inventory) == sorted(
+        (path, *path.split("/"), len(content), hashlib.md5(content).hexdigest())
+        for path, content in list(contents.items())[:3]
+    )
 
 
 def test_default_outputs_are_distinct_and_in_the_shared_folder(spark):

@@ -131,17 +131,18 @@ def test_classes_fill_in_order_of_arrival_up_to_the_cap(spark, small, tmp_path,
         earlier = set(rows)
 
 
-def test_a_late_epoch_revises_the_verdict_and_a_repeated_file_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("stride", [1, 22_000, 60_000], ids=["one_part", "late_in_first_part", "late_in_later_part"])
+def test_a_late_epoch_revises_the_verdict_and_a_repeated_file_changes_nothing(spark, tmp_path, stride):
     inbox = tmp_path / "epoch_metrics"
     inbox.mkdir()
 
     def verdict(name, losses):
-        rows = [{"epoch": epoch, "loss": loss} for epoch, loss in losses.items()]
+        rows = [{"epoch": epoch * stride, "loss": loss} for epoch, loss in losses.items()]
         pq.write_table(table(spark, "epoch_metrics", rows).toArrow(), inbox / name)
         return monitoring.stream_early_stop(spark, tmp_path, tmp_path / "out").collect()
 
     stalled = {1: 1.0, 2: float("nan"), 3: None, 5: 1.0, 6: 2.0, 7: 3.0}
-    assert verdict("a.parquet", stalled) == verdict("b.parquet", stalled) == [(1, 7, 1.0, 5)]
+    assert verdict("a.parquet", stalled) == verdict("b.parquet", stalled) == [(1, 7 * stride, 1.0, 5)]
     assert verdict("c.parquet", {4: 0.5}) == [(1, None, 0.5, 3)]
 
 
