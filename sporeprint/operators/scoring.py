@@ -70,13 +70,13 @@ def pair_tallies(samples: DataFrame, checkpoints: Checkpoints) -> DataFrame:
         networks = checkpoints()
         for batch in _bounded(batches, networks):
             guesses = {name: _Scored(batch, network).measure("species", "name") for name, network in networks.items()}
-            right = {name: pc.equal(guess, batch["species"]).fill_null(False) for name, guess in guesses.items()}
+            right = {name: pc.equal(guess, batch["species"]) for name, guess in guesses.items()}
+            wrong = {name: pc.invert(hits) for name, hits in right.items()}
             rows = []
             for a, b in combinations(networks, 2):
-                both = pc.and_(right[a], right[b]).true_count
-                only_a, only_b = right[a].true_count - both, right[b].true_count - both
-                same = pc.equal(guesses[a], guesses[b]).true_count
-                counts = both, only_a, only_b, len(batch) - both - only_a - only_b, same
+                # A sample that either checkpoint cannot score is null throughout, and so counts nowhere.
+                cells = (right[a], right[b]), (right[a], wrong[b]), (wrong[a], right[b]), (wrong[a], wrong[b])
+                counts = [*(pc.and_(*cell).true_count for cell in cells), pc.equal(guesses[a], guesses[b]).true_count]
                 rows.append({"checkpoint_a": a, "checkpoint_b": b, **dict(zip(PAIR_COUNTS, counts))})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from sporeprint.functions.arrays import is_usable
 from sporeprint.functions.logits import top_k_accuracies
-from sporeprint.learning.backbone import N_FEATURES
-from sporeprint.learning.checkpoints import ship
+from sporeprint.learning.checkpoints import Checkpoints, ship
 from sporeprint.operators.joins import name_pairs
 from sporeprint.operators.scoring import PAIR_COUNTS, pair_tallies, score
 from sporeprint.operators.species_meta import dataset_genera
@@ -64,9 +63,7 @@ def predict_top5(
     return Table(spark, folder / "predictions").replace(predictions)
 
 
-def evaluate_checkpoints(
-    spark: SparkSession, data: Inputs, output_dir: PathLike | None = None, *, n_features: int = N_FEATURES
-) -> DataFrame:
+def evaluate_checkpoints(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
     """Evaluate every checkpoint on the validation samples: mean loss and top-1 to top-5 accuracy.
 
     A species that a head does not know is a miss and has no loss. Writes ``accuracies/<checkpoint>.json`` and
@@ -74,8 +71,7 @@ def evaluate_checkpoints(
     """
     folder = output_folder(spark, output_dir, "evaluate_checkpoints")
     weights = read_table(spark, data, "head_weights")
-    samples = _labelled(spark, data, "val", n_features)
-    scored = score(samples, ship(weights), [], rank="species.rank", loss="species.loss")
+    scored = _score_val(spark, data, ship(weights), rank="species.rank", loss="species.loss")
     figures = scored.groupBy("checkpoint_name").agg(
         F.count("*").alias("n_samples"),
         F.count_if(F.isnull("rank")).alias("n_unknown"),
@@ -96,18 +92,17 @@ def evaluate_checkpoints(
     return results
 
 
-def per_species_accuracy(
-    spark: SparkSession, data: Inputs, *, checkpoint: str = MAIN_CHECKPOINT, n_features: int = N_FEATURES
-) -> DataFrame:
+def per_species_accuracy(spark: SparkSession, data: Inputs, *, checkpoint: str = MAIN_CHECKPOINT) -> DataFrame:
     """Break validation accuracy down by species, beside the number of train samples, to see which need more photos."""
     weights = read_table(spark, data, "head_weights")
-    samples = _labelled(spark, data, "val", n_features)
-    scored = score(samples, ship(weights, checkpoint), ["species"], predicted="species.name", rank="species.rank")
+    checkpoints = ship(weights, checkpoint)
+    scored = _score_val(spark, data, checkpoints, rank="species.rank")
     # Every sample is mentioned twice in one pass: under its own species and under the predicted one.
     mentions = scored.selectExpr(
         "stack(2, species, 'val', rank, predicted, 'predicted', NULL) AS (species, role, rank)"
     )
-    train = _labelled(spark, data, "train", n_features).select("species", F.lit("train").alias("role"))
+    usable = is_usable("features", checkpoints()[checkpoint].n_inputs)
+    train = _labelled(spark, data, "train").where(usable).select("species", F.lit("train").alias("role"))
     classes = weights.where((F.col("checkpoint_name") == checkpoint) & (F.col("head") == "species")).select(
         F.col("class_name").alias("species"), F.lit("class").alias("role")
     )
@@ -129,16 +124,10 @@ def per_species_accuracy(
 
 
 def confusion_pairs(
-    spark: SparkSession,
-    data: Inputs,
-    *,
-    checkpoint: str = MAIN_CHECKPOINT,
-    dataset: str = MAIN_DATASET,
-    n_features: int = N_FEATURES,
+    spark: SparkSession, data: Inputs, *, checkpoint: str = MAIN_CHECKPOINT, dataset: str = MAIN_DATASET
 ) -> DataFrame:
     """Count which species a checkpoint mistakes for which, and whether the dataset's file gives both one genus."""
-    checkpoints = ship(read_table(spark, data, "head_weights"), checkpoint)
-    scored = score(_labelled(spark, data, "val", n_features), checkpoints, ["species"], predicted="species.name")
+    scored = _score_val(spark, data, ship(read_table(spark, data, "head_weights"), checkpoint))
     pairs = scored.groupBy("species", "predicted").agg(F.count("*").alias("n_samples"))
     # A species has at most one row per class of the head by now.
     share = F.col("n_samples") / F.sum("n_samples").over(Window.partitionBy("species"))
@@ -148,13 +137,10 @@ def confusion_pairs(
     )
 
 
-def genus_accuracy(
-    spark: SparkSession, data: Inputs, *, dataset: str = MAIN_DATASET, n_features: int = N_FEATURES
-) -> DataFrame:
+def genus_accuracy(spark: SparkSession, data: Inputs, *, dataset: str = MAIN_DATASET) -> DataFrame:
     """Score each genus head, and compare it with simply taking the genus of the predicted species."""
     weights = read_table(spark, data, "head_weights")
-    samples = _labelled(spark, data, "val", n_features)
-    scored = score(samples, ship(weights), ["species"], predicted="species.name", predicted_genus="genus.name")
+    scored = _score_val(spark, data, ship(weights), predicted_genus="genus.name")
     outcomes = scored.groupBy(scored.columns).agg(F.count("*").alias("n"))
     matches = {
         "genus_head_acc": F.col("predicted_genus") == F.col("genus"),
@@ -171,18 +157,23 @@ def genus_accuracy(
     return _having(weights, "species", "genus").join(figures, "checkpoint_name", "left").fillna(0, ["n_samples"])
 
 
-def compare_checkpoints(spark: SparkSession, data: Inputs, *, n_features: int = N_FEATURES) -> DataFrame:
+def compare_checkpoints(spark: SparkSession, data: Inputs) -> DataFrame:
     """Compare checkpoints in pairs on the same validation samples: where both, one or neither is right."""
     weights = read_table(spark, data, "head_weights")
     pair = ["checkpoint_a", "checkpoint_b"]
-    tallies = pair_tallies(_labelled(spark, data, "val", n_features), ship(weights))
+    tallies = pair_tallies(_labelled(spark, data, "val"), ship(weights))
     counts = tallies.groupBy(pair).agg(*(F.sum(name).alias(name) for name in PAIR_COUNTS))
     return name_pairs(_having(weights, "species"), "checkpoint_name", *pair).join(counts, pair, "left").fillna(0)
 
 
-def _labelled(spark: SparkSession, data: Inputs, split: str, n_features: int) -> DataFrame:
-    usable = F.col("species").isNotNull() & is_usable("features", n_features)
-    return read_table(spark, data, "image_features").where((F.col("split") == split) & usable)
+def _labelled(spark: SparkSession, data: Inputs, split: str) -> DataFrame:
+    return read_table(spark, data, "image_features").where((F.col("split") == split) & F.col("species").isNotNull())
+
+
+def _score_val(spark: SparkSession, data: Inputs, checkpoints: Checkpoints, **measures: str) -> DataFrame:
+    """``species``, ``predicted`` and the measures, per checkpoint and labelled val sample whose features it can use."""
+    scored = score(_labelled(spark, data, "val"), checkpoints, ["species"], predicted="species.name", **measures)
+    return scored.where("predicted IS NOT NULL")
 
 
 def _having(weights: DataFrame, *heads: str) -> DataFrame:
