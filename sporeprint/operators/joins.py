@@ -75,7 +75,8 @@ def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame
 
 
 def _one_of(lanes: int, spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("int")
+    # Declared never null, the lane needs no null check, so an inner and an outer join can share one shuffle.
+    return F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("int"), F.lit(0))
 
 
 def _each_of(lanes: int) -> Column:
