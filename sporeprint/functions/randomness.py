@@ -5,9 +5,13 @@ Unlike ``rand()``, they come out the same for any partitioning, any row order an
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The two multipliers of the SplitMix64 finaliser.
+_FIRST, _SECOND = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
 
 def draw(purpose: str, seed: int, *identity: str) -> Column:
     """A uniform 64-bit number per identity. Draws for different purposes are independent."""
@@ -22,3 +26,10 @@ def draw_below(bound: int, purpose: str, seed: int, *identity: str) -> Column:
 def coin(purpose: str, seed: int, *identity: str) -> Column:
     """True with chance one half."""
     return draw(purpose, seed, *identity) < 0
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """For draws inside tasks: a one-to-one map of unsigned 64-bit values in which every bit depends on all others."""
+    values = (values ^ (values >> 30)) * np.uint64(_FIRST)
+    values = (values ^ (values >> 27)) * np.uint64(_SECOND)
+    return values ^ (values >> 31)
