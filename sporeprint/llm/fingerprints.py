@@ -20,7 +20,10 @@ WIDTH = 16
 
 _HASHES = 3
 _PEELING_ROUNDS = 32
-_GROWTH, _RETRIES = 4, 14
+_GROWTH, _ATTEMPTS = 4, 16
+_CELL = "struct<cell: long, count: long, digests: long, checksums: long>"
+_STATE = f"struct<cells: array<{_CELL}>, first: array<long>, second: array<long>, stuck: boolean>"
+_OUTCOME = "struct<only_first: array<long>, only_second: array<long>, likeness: double, width: long, complete: boolean>"
 
 
 def paragraph_digests(text: str | Column) -> Column:
@@ -55,20 +58,15 @@ def reconcile(
 ) -> Column:
     """Like ``difference``, but where peeling fails, the texts are sketched again, four times wider each time."""
 
-    def retried(failed: Column, digests: Column) -> Column:
-        def attempt(wider: Column) -> Column:
-            return _peeled(F.concat(_entries(digests[0], 1, wider), _entries(digests[1], -1, wider)), wider)
-
-        def unless_complete(last: Column, _: Column) -> Column:
-            return F.when(last["complete"], last).otherwise(let(last["width"] * _GROWTH, attempt))
-
-        return F.aggregate(_times(_RETRIES), failed, unless_complete)
+    def attempt(tried: Column) -> Column:
+        stored = F.concat(_parsed(first, 1), _parsed(second, -1))
+        anew = (_entries(paragraph_digests(text), sign, tried) for text, sign in ((first_text, 1), (second_text, -1)))
+        return _peeled(F.when(tried == width, stored).otherwise(F.concat(*anew)), tried)
 
-    def completed(found: Column) -> Column:
-        digests = F.array(paragraph_digests(first_text), paragraph_digests(second_text))
-        return F.when(found["complete"], found).otherwise(let(digests, lambda both: retried(found, both)))
+    def unless_complete(last: Column, _: Column) -> Column:
+        return F.when(last["complete"], last).otherwise(let(F.coalesce(last["width"] * _GROWTH, F.lit(width)), attempt))
 
-    return let(difference(first, second, width), completed)
+    return F.aggregate(_times(_ATTEMPTS), F.lit(None).cast(_OUTCOME), unless_complete)
 
 
 def _times(count: int) -> Column:
@@ -158,8 +156,3 @@ def _peeled(entries: Column, width: Column) -> Column:
         return F.aggregate(_times(_PEELING_ROUNDS), start.cast(_STATE), peel, outcome)
 
     return let(entries, decode)
-
-
-_CELL = "struct<cell: long, count: long, digests: long, checksums: long>"
-_STATE = f"struct<cells: array<{_CELL}>, first: array<long>, second: array<long>, stuck: boolean>"
-_OUTCOME = "struct<only_first: array<long>, only_second: array<long>, likeness: double, width: long, complete: boolean>"
