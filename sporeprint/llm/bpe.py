@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sporeprint.functions.randomness import scramble
 from sporeprint.llm.batches import list_array, map_texts, offsets_of, packed, unpacked_portions
 from sporeprint.llm.columns import or_empty
-from sporeprint.llm.hashing import rolling_hash, scramble
+from sporeprint.llm.hashing import rolling_hash
 from sporeprint.llm.vocabulary import Vocabulary, read_definition
 from sporeprint.operators.joins import splittable_join
 from sporeprint.workspace import materialize

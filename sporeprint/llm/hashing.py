@@ -6,17 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from sporeprint.functions.randomness import scramble
 from sporeprint.llm.batches import offsets_of, ranges
 
-# 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
-_GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of unsigned 64-bit values in which every bit depends on all others."""
-    values = (values ^ (values >> 30)) * np.uint64(_FIRST)
-    values = (values ^ (values >> 27)) * np.uint64(_SECOND)
-    return values ^ (values >> 31)
+# 2^64 divided by the golden ratio.
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 def rolling_hash(values: np.ndarray, width: int) -> np.ndarray:

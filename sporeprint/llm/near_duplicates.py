@@ -24,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sporeprint.functions.randomness import scramble
 from sporeprint.llm.batches import list_array, map_texts, packed, unpacked, unpacked_portions
 from sporeprint.llm.columns import BROADCAST_BYTES, attach_by_text, let, record, text_digest
 from sporeprint.llm.components import connected_components
-from sporeprint.llm.hashing import Words, rolling_hash, scramble
+from sporeprint.llm.hashing import Words, rolling_hash
 from sporeprint.operators.joins import lookup, splittable_join
 from sporeprint.workspace import materialize
 

@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sporeprint.functions.randomness import draw
+from sporeprint.functions.randomness import draw, scramble
 from sporeprint.llm.additive_model import AdditiveModel, fit_additive_model
 from sporeprint.llm.batches import list_array, map_texts
-from sporeprint.llm.hashing import Words, rolling_hash, scramble
+from sporeprint.llm.hashing import Words, rolling_hash
 from sporeprint.llm.stop_words import ALL_STOP_WORDS
 
 _BYTE_CLASSES = {

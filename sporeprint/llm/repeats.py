@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sporeprint.functions.randomness import scramble
 from sporeprint.llm.batches import packed, unpacked_portions
 from sporeprint.llm.columns import text_digest
-from sporeprint.llm.hashing import Words, rolling_hash, scramble
+from sporeprint.llm.hashing import Words, rolling_hash
 from sporeprint.operators.joins import splittable_join
 
 Batches = Iterator[pa.RecordBatch]
