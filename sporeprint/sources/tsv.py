@@ -1,31 +1,29 @@
 """Headered tab-separated files.
 
 A value with a tab, line break or double quote stands in double quotes, with inner quotes doubled. A
-backslash is an ordinary character and null is the empty field.
+backslash is an ordinary character and null is the empty field. A record ends at LF or CRLF outside quotes; a CR
+anywhere else is data.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from sporeprint.functions.missing import MISSING_MARKERS, null_if_missing
 from sporeprint.functions.numbers import finite_number, whole_number
-from sporeprint.operators.ranking import number_sorted_slices
 from sporeprint.sources.locations import Location, PathLike, locate
 from sporeprint.sources.schemas import HEADER_ALIASES, require_columns
 from sporeprint.sources.tables import current_version, new_version
-from sporeprint.sources.tsv_records import has_multi_line_values, whole_records
-from sporeprint.workspace import local_rows, materialize
+from sporeprint.sources.tsv_records import Records
+from sporeprint.workspace import local_rows
 
 _DIALECT = {
     "sep": "\t",
@@ -35,7 +33,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_RECORDS_PER_SLICE = 100_000
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 
 # Columns of a curated list that the export holds as text but that mean numbers.
 NUMERIC_COLUMNS = {
@@ -62,33 +60,41 @@ def read_tsv(
     columns: Sequence[str],
     *,
     missing_markers: Sequence[str] = MISSING_MARKERS,
-    split_above: int = 256 << 20,
+    split_bytes: int = 32 << 20,
+    max_record_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Read ``columns`` as text from a file or a folder of files, turning missing markers into null.
 
     Columns are found by name in each file's own header. ``line_no`` is the exception to text: it is a
     number, and files without such a column get their records' positions from 1, in order of file name.
 
-    A file of up to ``split_above`` bytes is read by one task, and a larger one by many.
+    A task reads about ``split_bytes``, or one compressed file; the rows do not depend on that. A quote that is never
+    closed is an error, and so is one that stays open over more than ``max_record_bytes``.
     """
     location = current_version(locate(spark, path))
-    layouts = _files_by_layout(spark, location, split_above)
+    if location.is_file():
+        folder, names = location.parent, [location.name]
+    else:
+        folder, names = location, [name for name in location.entries() if not name.startswith(("_", "."))]
+    layouts = _sizes_by_header(spark, folder, names)
     if not layouts:
         raise FileNotFoundError(f"No tab-separated files at {location.uri}")
-    count_lines = "line_no" in columns and not all("line_no" in layout.header for layout in layouts)
+    count_lines = not all("line_no" in header for header in layouts)
     stored = [name for name in columns if not (count_lines and name == "line_no")]
+    for header, files in layouts.items():
+        require_columns(header, stored, (folder / min(files)).uri)
+    sizes = {name: size for files in layouts.values() for name, size in files.items()}
+    records = Records(spark, folder, sizes, split_bytes, max_record_bytes)
 
-    def read_files(layout: _Layout, files: list[str]) -> DataFrame:
-        names = [HEADER_ALIASES.get(title, title) for title in layout.header]
-        require_columns(names, stored, files[0])
-        values = [null_if_missing(f"c{names.index(name)}", missing_markers).alias(name) for name in stored]
-        return _scan(spark, layout, files).select(*values, "_slice", "_seq")
+    def read_files(header: tuple[str, ...], files: dict[str, int]) -> DataFrame:
+        # As a generator's output the values are split once, wherever later filters and projections are moved.
+        split = records.of_files(set(files)).select("record_no", F.explode(F.array(_values("text"))).alias("values"))
+        named = split.select("record_no", *(F.get("values", header.index(name)).alias(name) for name in stored))
+        return named.withColumns({name: null_if_missing(name, missing_markers) for name in stored})
 
     rows = reduce(DataFrame.unionByName, (read_files(*group) for group in layouts.items()))
-    if count_lines:
-        rows = number_sorted_slices(materialize(rows), [], "line_no", start=1)
-    elif "line_no" in columns:
-        rows = rows.withColumn("line_no", F.col("line_no").cast("bigint"))
+    if "line_no" in columns:
+        rows = rows.withColumn("line_no", F.col("record_no" if count_lines else "line_no").cast("bigint"))
     return rows.select(*columns)
 
 
@@ -108,55 +114,38 @@ def read_curated_list(spark: SparkSession, path: PathLike, columns: Sequence[str
     return typed.withColumn("n_unreadable", sum((F.isnull(name).cast("int") for name in numeric), F.lit(0)))
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    is_large: bool
+def _values(record: str) -> Column:
+    """A record's values without their quotes. One that holds no quote needs only to be split at its tabs."""
 
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
 
-def _scan(spark: SparkSession, layout: _Layout, files: list[str]) -> DataFrame:
-    """The records' values as ``c0``, ``c1`` and so on, and their order as ``_slice`` and ``_seq``."""
-    positions = [f"c{position}" for position in range(len(layout.header))]
-    if layout.is_large and has_multi_line_values(spark, files):
-        values = F.from_csv("text", ", ".join(f"{name} string" for name in positions), _DIALECT)
-        records = whole_records(spark, files).withColumn("values", values).select("values.*", "file_name", "record_no")
-        file_name, start, sequence = "file_name", f"record_no DIV {_RECORDS_PER_SLICE}", "record_no"
-    else:
-        reader = spark.read.options(**_DIALECT, multiLine=not layout.is_large).schema(_text_schema(layout.header))
-        records = reader.csv(files).toDF(*positions)
-        file_name, start = "_metadata.file_name", "_metadata.file_block_start"
-        sequence = "monotonically_increasing_id()"
-    return records.selectExpr(*positions, f"({file_name} AS file, {start} AS start) AS _slice", f"{sequence} AS _seq")
+    fields = F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"((?:{_QUOTED})?+[^\t]*+)\t"), 1)
+    return F.when(F.col(record).contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, "\t"))
 
 
-def _files_by_layout(spark: SparkSession, location: Location, split_above: int) -> dict[_Layout, list[str]]:
-    """Group the files that one scan can read. Spark would bind them all by position to the first one's header."""
-    if location.is_file():
-        folder, names = location.parent, [location.name]
-    else:
-        folder, names = location, [name for name in location.entries() if not name.startswith(("_", "."))]
+def _sizes_by_header(spark: SparkSession, folder: Location, names: Sequence[str]) -> dict[tuple, dict[str, int]]:
+    """The sizes of the files, grouped by their column names. Each task reports every header that it meets once."""
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = [folder / name for name in batch["name"].to_pylist()]
-            headers = pa.array([_header_of(file) for file in files], pa.list_(pa.string()))
-            sizes = [file.filesystem.get_file_info(file.path).size for file in files]
-            yield pa.record_batch({"name": batch["name"], "header": headers, "size": sizes})
-
-    listed = local_rows(spark, [(name,) for name in names], "name string")
-    layouts = defaultdict(list)
-    for name, header, size in listed.mapInArrow(inspect, "name string, header array<string>, size long").collect():
-        if header:
-            layouts[_Layout(tuple(header), size > split_above)].append((folder / name).pattern)
+        found = defaultdict(list)
+        for file in (folder / name for batch in batches for name in batch["name"].to_pylist()):
+            if header := tuple(HEADER_ALIASES.get(title, title) for title in _header_of(file)):
+                found[header].append({"name": file.name, "size": file.filesystem.get_file_info(file.path).size})
+        return (pa.record_batch({"header": [list(header)], "files": [files]}) for header, files in found.items())
+
+    listed, layouts = local_rows(spark, [(name,) for name in names], "name string"), defaultdict(dict)
+    schema = "header array<string>, files array<struct<name: string, size: long>>"
+    for header, files in listed.mapInArrow(inspect, schema).collect():
+        layouts[tuple(header)].update(map(tuple, files))
     return layouts
 
 
 def _header_of(file: Location) -> list[str]:
     with io.TextIOWrapper(file.filesystem.open_input_stream(file.path), "utf-8-sig", "replace", newline="") as text:
-        return next(csv.reader(text, delimiter="\t"), [])
-
-
-def _text_schema(header: Sequence[str]) -> StructType:
-    """Text columns under the header's own titles, except that Spark would refuse a title that comes twice."""
-    counts = Counter(title.lower() for title in header)
-    titles = (title if counts[title.lower()] == 1 else f"{title} #{position}" for position, title in enumerate(header))
-    return StructType([StructField(title, StringType()) for title in titles])
+        header = next(csv.reader(text, delimiter="\t"), [])
+        if not header and any(line.strip("\r\n") for line in text):
+            raise ValueError(f"{file.uri} starts with an empty line instead of its header")
+        return header

@@ -1,46 +1,152 @@
-"""Sharing one large tab-separated file among tasks although some of its values run over several lines."""
+"""Cutting tab-separated files into whole records, in parallel, although quoted values may run over several lines.
+
+Spark's own reader must either give a whole file to one task or take every line break for the end of a record. Here a
+first pass notes for each byte range how it ends, both if it starts inside a quoted value and if it does not. Chaining
+these notes tells each range of the second pass where its first record starts and what its number is. Nothing is
+shuffled, and the records are the same however the files are cut.
+"""
 
 from __future__ import annotations
 
+import codecs
+import io
+import math
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sporeprint.operators.ranking import Series, number_sorted_slices
-from sporeprint.workspace import materialize
+from sporeprint.sources.locations import Location
+from sporeprint.workspace import local_rows
 
+_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
+_BATCH_BYTES = 4 << 20
+_QUOTED = rb'(?:[^"]++|"")*+'
 # Any number of whole values, and then a quoted one that is still open where the line ends.
-_LEAVES_QUOTE_OPEN = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^\t]*+\t)*+"(?:[^"]++|"")*+\z'
-
-
-def has_multi_line_values(spark: SparkSession, files: list[str]) -> bool:
-    return not spark.read.text(files).where(F.col("value").rlike(_LEAVES_QUOTE_OPEN)).isEmpty()
-
-
-def whole_records(spark: SparkSession, files: list[str]) -> DataFrame:
-    """``file_name``, ``record_no`` from 1 and ``text`` of every record after a file's header.
-
-    Tasks read plain lines, and cannot know whether theirs begin inside a quoted value. So each line says how it
-    would end in either case. Most lines keep the state, some turn it over, and some end the same way regardless;
-    the true state follows from the last of those and the turns since, which are running aggregates.
-    """
-    scanned = spark.read.text(files, lineSep="\n").selectExpr(
-        "value", "_metadata.file_name", "_metadata.file_block_start AS _slice", "monotonically_increasing_id() AS _seq"
-    )
-    lines = number_sorted_slices(materialize(scanned), ["file_name"], "line")
-    effects = lines.select(
-        "file_name",
-        "line",
-        F.col("value").rlike(_LEAVES_QUOTE_OPEN).alias("opens"),
-        F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN).alias("stays_open"),
-        F.col("value").isin("", "\r").alias("is_blank"),
-    )
-    in_file = Series(["file_name"], "line", is_long=True, steps_per_slice=1 << 20)
-    turned = in_file.running(effects, F.sum, turns=F.expr("int(opens AND NOT stays_open)"))
-    certain = F.expr("CASE WHEN opens = stays_open THEN struct(line, turns + int(opens) AS shift) END")
-    ends_record = F.expr("int((turns + coalesce(last_certain.shift, 0)) % 2 = 0 AND NOT is_blank)")
-    marked = in_file.running(turned, F.max, last_certain=certain).withColumn("ends_record", ends_record)
-    owners = in_file.running(marked, F.sum, ends="ends_record").withColumn("record_no", F.expr("ends - ends_record"))
-
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
-    records = lines.join(owners.where("record_no > 0"), ["file_name", "line"]).groupBy("file_name", "record_no")
-    return records.agg(F.btrim(joined, F.lit("\r\n")).alias("text")).where("text <> ''")
+_LEAVES_QUOTE_OPEN = re.compile(rb'(?:(?:"%b"|(?!"))[^\t]*+\t)*+"%b\Z' % (_QUOTED, _QUOTED))
+_CONTINUES_QUOTE = re.compile(rb'%b(?:\Z|"(?:\t|\r?\n|\Z))' % _QUOTED)
+
+
+class UnclosedQuoteError(ValueError):
+    """A value starts with a double quote that nothing closes, and would swallow the rows after it."""
+
+
+class _Range(NamedTuple):
+    """The lines that start from byte ``start`` up to ``end``; records are numbered through all files from 1."""
+
+    name: str
+    start: int
+    end: int
+    starts_in_quote: bool = False
+    records_before: int = 0
+
+
+_RANGE = "name string, start long, end long, starts_in_quote boolean, records_before long"
+
+
+class Records:
+    """The records of the files in a folder, given with their sizes. Empty lines are no records."""
+
+    def __init__(
+        self, spark: SparkSession, folder: Location, sizes: dict[str, int], split_bytes: int, max_record_bytes: int
+    ) -> None:
+        self._spark, self._sizes, self._split_bytes = spark, sizes, split_bytes
+        self._read = partial(_read_range, folder, max_record_bytes)
+        ranges = [
+            _Range(name, start, start + step)
+            for name, size in sorted(sizes.items())
+            for step in [1 << 62 if name.endswith(_COMPRESSED) else split_bytes]
+            for start in range(0, size, step)
+        ]
+        schema = "name string, start long, ends_in_quote array<boolean>, n_records array<long>"
+        notes = {row[:2]: row[2:] for row in self._map(ranges, partial(_scout_range, folder), schema).collect()}
+        self._ranges, in_quote, n_records = [], False, 0
+        for each in ranges:
+            self._ranges.append(each._replace(starts_in_quote=in_quote, records_before=n_records))
+            in_quote, more = (outcomes[in_quote] for outcomes in notes[each.name, each.start])
+            n_records += more - (each.start == 0)
+            if in_quote and each.end >= sizes[each.name]:
+                raise UnclosedQuoteError(f"{(folder / each.name).uri} ends inside a quoted value")
+
+    def of_files(self, names: set[str]) -> DataFrame:
+        """``record_no`` and ``text`` of every record after the headers of some of the files."""
+        ranges = [each for each in self._ranges if each.name in names]
+        rows = self._map(ranges, self._read, "record_no long, text binary")
+        return rows.selectExpr("record_no", "make_valid_utf8(string(text)) AS text")
+
+    def _map(self, ranges: Sequence[_Range], function: Callable, schema: str) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (made for batch in batches for row in batch.to_pylist() for made in function(_Range(**row)))
+
+        n_bytes = sum(min(each.end, self._sizes[each.name]) - each.start for each in ranges)
+        tasks, listed = math.ceil(n_bytes / self._split_bytes), local_rows(self._spark, ranges, _RANGE)
+        if tasks > self._spark.sparkContext.defaultParallelism:
+            listed = listed.repartition(tasks)
+        return listed.mapInArrow(apply, schema)
+
+
+def _scout_range(folder: Location, part: _Range) -> Iterator[pa.RecordBatch]:
+    """How the range ends and how many records start in it, if it starts outside a quoted value and if inside."""
+    in_quote, n_records = [False, True], [0, 0]
+    for position, line in _lines(folder / part.name, part.start):
+        if position >= part.end:
+            break
+        for case in (0, 1):
+            n_records[case] += not in_quote[case] and line not in (b"\n", b"\r\n")
+            in_quote[case] = _ends_in_quote(line, in_quote[case])
+    note = {"name": part.name, "start": part.start, "ends_in_quote": in_quote, "n_records": n_records}
+    yield pa.RecordBatch.from_pylist([note])
+
+
+def _read_range(folder: Location, max_record_bytes: int, part: _Range) -> Iterator[pa.RecordBatch]:
+    records, done = _records(folder / part.name, part, max_record_bytes), part.records_before
+    if part.start == 0:
+        next(records)
+    while True:
+        texts, n_bytes = [], 0
+        while n_bytes < _BATCH_BYTES and (text := next(records, None)) is not None:
+            texts.append(text)
+            n_bytes += len(text)
+        if not texts:
+            return
+        yield pa.record_batch({"record_no": range(done + 1, done + len(texts) + 1), "text": texts})
+        done += len(texts)
+
+
+def _records(file: Location, part: _Range, max_record_bytes: int) -> Iterator[bytes]:
+    """The records that start in a range, without their line ends. The last one is read on beyond the range."""
+    lines, in_quote = _lines(file, part.start), part.starts_in_quote
+    for position, line in lines:
+        if position >= part.end:
+            return
+        if in_quote:
+            in_quote = _ends_in_quote(line, in_quote)
+        elif line not in (b"\n", b"\r\n"):
+            record = bytearray(line)
+            while in_quote := _ends_in_quote(line, in_quote):
+                _, line = next(lines)
+                record += line
+                if len(record) > max_record_bytes or not _CONTINUES_QUOTE.match(line):
+                    raise UnclosedQuoteError(f"The record at byte {position} of {file.uri} has an unclosed quote")
+            yield bytes(record[:-2] if record.endswith(b"\r\n") else record.removesuffix(b"\n"))
+
+
+def _ends_in_quote(line: bytes, starts_in_quote: bool) -> bool:
+    return _LEAVES_QUOTE_OPEN.match(b'"' * starts_in_quote + line) is not None if b'"' in line else starts_in_quote
+
+
+def _lines(file: Location, start: int) -> Iterator[tuple[int, bytes]]:
+    """Each line that starts at byte ``start`` or later, with its position."""
+    opened = file.filesystem.open_input_file if start else file.filesystem.open_input_stream
+    with io.BufferedReader(opened(file.path), 1 << 20) as stream:
+        if start:
+            position = stream.seek(start - 1) + len(stream.readline())
+        else:
+            position = len(first := stream.readline())
+            yield 0, first.removeprefix(codecs.BOM_UTF8)
+        for line in stream:
+            yield position, line
+            position += len(line)
