@@ -6,6 +6,7 @@ are read only where Pillow is installed. Bytes that cannot be read give None, ne
 
 from __future__ import annotations
 
+import importlib.util
 import io
 import struct
 import zlib
@@ -36,6 +37,31 @@ class Picture(NamedTuple):
 
 
 def decode(content: bytes | None) -> Picture | None:
+    found = _unpack(content)
+    if not isinstance(found, _Filtered):
+        return found
+    pixels, channels = _unfilter(*found), found.residuals.shape[2]
+    return Picture(pixels.repeat(3, axis=2) if channels == 1 else pixels[:, :, :3], channels)
+
+
+def picture_size(content: bytes | None) -> tuple[int, int] | None:
+    """Width and height of bytes that would decode. Undoing the row filters cannot fail, so it is left out."""
+    found = _unpack(content)
+    return found and found[0].shape[1::-1]
+
+
+def reads_jpeg() -> bool:
+    return importlib.util.find_spec("PIL") is not None
+
+
+class _Filtered(NamedTuple):
+    """A PNG's pixels as differences from a prediction, and each row's kind of prediction."""
+
+    residuals: np.ndarray
+    filters: bytes
+
+
+def _unpack(content: bytes | None) -> Picture | _Filtered | None:
     if content and content.startswith(_JPEG_START):
         return _decode_with_pillow(content)
     chunks = _png_chunks(content or b"")
@@ -54,10 +80,8 @@ def decode(content: bytes | None) -> Picture | None:
     filters = lines[::stride]
     if not (width and height and inflater.eof and len(lines) == height * stride and max(filters) <= _PAETH):
         return None
-    pixels = np.frombuffer(lines, np.uint8).reshape(height, stride)[:, 1:].reshape(height, width, channels)
-    if any(filters):
-        pixels = _unfilter(pixels, filters)
-    return Picture(pixels.repeat(3, axis=2) if channels == 1 else pixels[:, :, :3], channels)
+    rows = np.frombuffer(lines, np.uint8).reshape(height, stride)
+    return _Filtered(rows[:, 1:].reshape(height, width, channels), filters)
 
 
 def encode_png(rgb: np.ndarray) -> bytes:
@@ -89,33 +113,44 @@ def _png_chunks(content: bytes) -> list[tuple[bytes, bytes]] | None:
     return chunks
 
 
-def _unfilter(stored: np.ndarray, filters: bytes) -> np.ndarray:
-    pixels = stored.copy()
-    above = np.zeros_like(pixels[0])
-    for row, kind in zip(pixels, filters):
+def _unfilter(residuals: np.ndarray, filters: bytes) -> np.ndarray:
+    if not any(filters):
+        return residuals
+    pixels = residuals.copy()
+    if max(filters) >= _AVERAGE:
+        _unfilter_by_diagonals(pixels, np.frombuffer(filters, np.uint8))
+        return pixels
+    for y, kind in enumerate(filters):
         if kind == _SUB:
-            np.cumsum(row, axis=0, dtype=np.uint8, out=row)
-        elif kind == _UP:
-            row += above
-        elif kind != _NONE:
-            for channel in range(row.shape[1]):
-                row[:, channel] = _undo_prediction(row[:, channel].tolist(), above[:, channel].tolist(), kind)
-        above = row
+            np.cumsum(pixels[y], axis=0, dtype=np.uint8, out=pixels[y])
+        elif kind == _UP and y:
+            pixels[y] += pixels[y - 1]
     return pixels
 
 
-def _undo_prediction(residuals: list[int], above: list[int], kind: int) -> list[int]:
-    """The average and Paeth filters, in which every value depends on the one to its left."""
-    values, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if kind == _AVERAGE:
-            predicted = (left + up) >> 1
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            predicted = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
-        left, corner = (residual + predicted) & 255, up
-        values.append(left)
-    return values
+def _unfilter_by_diagonals(pixels: np.ndarray, filters: np.ndarray) -> None:
+    """A pixel depends on those to its left and above, so all pixels of an anti-diagonal can be undone at once."""
+    height, width, channels = pixels.shape
+    whole_pixels = pixels.reshape(-1).view(f"V{channels}")
+    kinds = filters.repeat(channels)
+    # All filters but Paeth predict (left * a + up * b) / 2, with these a and b for none, sub, up and average.
+    of_left, of_up = np.array([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0]], np.int16)[:, kinds]
+    is_paeth = (kinds == _PAETH).astype(np.int16)
+    # The last two diagonals, by row, after one row of zeros that stands for what lies above the picture.
+    last, older = np.zeros((2, (height + 1) * channels), np.int16)
+    for diagonal in range(height + width - 1):
+        top, bottom = max(diagonal - width + 1, 0), min(diagonal, height - 1)
+        rows, below = (slice((top + shift) * channels, (bottom + 1 + shift) * channels) for shift in (0, 1))
+        left, up, corner = last[below], last[rows], older[rows]
+        across, down = left - corner, up - corner
+        to_left, to_up, to_corner = np.abs(down), np.abs(across), np.abs(across + down)
+        from_corner = down * (to_up <= to_corner)
+        from_corner += (across - from_corner) * (to_left <= np.minimum(to_up, to_corner))
+        predicted = (corner + from_corner) * is_paeth[rows] + ((left * of_left[rows] + up * of_up[rows]) >> 1)
+        places = slice(diagonal + top * (width - 1), diagonal + bottom * (width - 1) + 1, max(width - 1, 1))
+        values = whole_pixels[places].copy().view(np.uint8) + predicted.astype(np.uint8)
+        whole_pixels[places], older[below] = values.view(whole_pixels.dtype), values
+        last, older = older, last
 
 
 def _decode_with_pillow(content: bytes) -> Picture | None:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sporeprint.functions.randomness import coin, draw_below
-from sporeprint.imaging.codec import Picture, decode, encode_png
+from sporeprint.imaging.codec import Picture, decode, encode_png, picture_size
 from sporeprint.imaging.geometry import Resizer, orient
 from sporeprint.imaging.scaling import denormalise, normalise, to_device, to_signed
 
@@ -76,8 +76,7 @@ def with_picture_size(rows: DataFrame, content: str, keep: Sequence[str]) -> Dat
     """The ``keep`` columns with ``width`` and ``height``, both null where the bytes do not decode."""
 
     def size_of(body: bytes | None) -> Iterator[tuple]:
-        picture = decode(body)
-        yield (None, None) if picture is None else (picture.width, picture.height)
+        yield picture_size(body) or (None, None)
 
     return flat_map_rows(rows, size_of, "width int, height int", using=[content], keep=keep)
 
@@ -88,10 +87,10 @@ def resized_pixels(files: DataFrame, size: int = 256) -> DataFrame:
     return map_pictures(files, lambda picture: [(resizer.to_bytes(picture.rgb).tobytes(),)], "rgb binary")
 
 
-def stored_pictures(files: DataFrame, size: int = 256) -> DataFrame:
+def stored_pictures(files: DataFrame, size: int = 256, key: str = "file_path") -> DataFrame:
     """``content``: each picture as a dataset stores it, a ``size`` x ``size`` RGB PNG."""
     resizer = Resizer(size)
-    return map_pictures(files, lambda picture: [(encode_png(resizer.to_bytes(picture.rgb)),)], "content binary")
+    return map_pictures(files, lambda picture: [(encode_png(resizer.to_bytes(picture.rgb)),)], "content binary", keep=[key])
 
 
 def contact_sheets(drawn: DataFrame, per_side: int, size: int) -> DataFrame:

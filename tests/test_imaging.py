@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sporeprint.imaging.codec import decode, encode_png
+from sporeprint.imaging import codec
+from sporeprint.imaging.codec import decode, encode_png, picture_size
 from sporeprint.imaging.geometry import Resizer
 from sporeprint.imaging.scaling import denormalise, normalise
 from tests.builders import bilinear, noise, png, png_of, resized_bytes
@@ -31,6 +32,12 @@ def test_encoding_is_lossless(height, width, seed):
     np.testing.assert_array_equal(decode(encode_png(pixels)).rgb, pixels)
 
 
+def test_a_size_check_does_not_undo_the_filters(monkeypatch):
+    monkeypatch.delattr(codec, "_unfilter")
+    whole = png(noise(3, 4), [4])
+    assert (picture_size(whole), picture_size(whole[:-1])) == ((4, 3), None)
+
+
 def test_no_cut_off_or_altered_file_decodes():
     # A made-up picture, damaged on purpose in every possible place.
     whole = png(noise(3, 4), [4])
