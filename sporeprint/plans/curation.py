@@ -24,7 +24,7 @@ from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import PathLike
 from sporeprint.sources.schemas import CORE_COLUMNS, LIST_COLUMNS, MEDIA_COLUMNS, TAXON_RANKS
 from sporeprint.sources.tables import Table
-from sporeprint.sources.tsv import write_tsv
+from sporeprint.sources.tsv import read_tsv, write_tsv
 from sporeprint.workspace import materialize, output_folder, side_by_side
 
 __all__ = [
@@ -145,12 +145,21 @@ def taxon_frequencies(spark: SparkSession, data: Inputs, *, rules: CurationRules
 
 
 def phylum_class_shares(
-    spark: SparkSession, data: Inputs, *, phylum: str = "Ascomycota", rules: CurationRules = CurationRules()
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    phylum: str = "Ascomycota",
+    list_file: PathLike | None = None,
+    rules: CurationRules = CurationRules(),
 ) -> DataFrame:
-    """Show how one phylum's curated train photos divide among taxonomic classes."""
-    sightings = chosen_sightings(read_table(spark, data, "occurrences"), rules)
-    wanted = sightings.where((F.col("split") == "train") & (F.col("phylum") == phylum))
-    photos = with_photo_counts(wanted, read_table(spark, data, "multimedia"), rules)
+    """Show how one phylum's train photos, curated now or listed in ``list_file``, divide among taxonomic classes."""
+    if list_file is None:
+        sightings = chosen_sightings(read_table(spark, data, "occurrences"), rules)
+        wanted = sightings.where((F.col("split") == "train") & (F.col("phylum") == phylum))
+        photos = with_photo_counts(wanted, read_table(spark, data, "multimedia"), rules)
+    else:
+        listed = read_tsv(spark, list_file, ["phylum", "taxon_class"], missing_markers=rules.missing_markers)
+        photos = listed.where(F.col("phylum") == phylum).withColumn("n_photos", F.lit(1))
     counts = photos.groupBy("phylum", "taxon_class").agg(F.sum("n_photos").alias("n_rows"))
     return _ranked_shares(counts, "phylum", "taxon_class").select("taxon_class", "n_rows", "percent", "place")
 

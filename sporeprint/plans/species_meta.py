@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from sporeprint.sources.catalog import Inputs, read_meta_files, read_table
 from sporeprint.sources.documents import write_json_arrays, write_json_objects
 from sporeprint.sources.fetchers import Fetcher
 from sporeprint.sources.locations import Location, PathLike, locate
-from sporeprint.sources.schemas import META_FIELDS
+from sporeprint.sources.schemas import CORE_COLUMNS, META_FIELDS
 from sporeprint.sources.tables import Table, new_version
+from sporeprint.sources.tsv import read_tsv
 from sporeprint.workspace import materialize, output_folder, report
 
 __all__ = ["build_species_meta", "enrich_species_meta", "flatten_species_meta", "page_common_names"]
@@ -37,16 +40,24 @@ def build_species_meta(
     output_dir: PathLike | None = None,
     *,
     dataset: str = MAIN_DATASET,
+    lists: PathLike | None = None,
     rules: CurationRules = CurationRules(),
 ) -> DataFrame:
     """Make the species file: each species' ids and taxonomy, from its first row in the curated test list.
 
     Writes ``meta_files/<dataset>.json``, keyed by species. A class without test rows gets no entry, so the report
-    sets the entries beside the number of train classes.
+    sets the entries beside the number of train classes. ``lists`` names the output folder of an earlier curation,
+    whose ``train`` and ``test`` lists are then read instead of the exports.
     """
     folder = output_folder(spark, output_dir, "build_species_meta")
-    sightings = chosen_sightings(read_table(spark, data, "occurrences"), rules)
-    per_split = materialize(species_records(with_photo_counts(sightings, read_table(spark, data, "multimedia"), rules)))
+    if lists is None:
+        sightings = chosen_sightings(read_table(spark, data, "occurrences"), rules)
+        curated = with_photo_counts(sightings, read_table(spark, data, "multimedia"), rules)
+    else:
+        read = partial(read_tsv, spark, columns=["line_no", *CORE_COLUMNS], missing_markers=rules.missing_markers)
+        train, test = (read(locate(spark, lists) / name).withColumn("split", F.lit(name)) for name in ("train", "test"))
+        curated = train.union(test).withColumn("gbif_id", F.col("gbif_id").try_cast("bigint"))
+    per_split = materialize(species_records(curated))
     records = per_split.where(F.col("split") == "test").drop("split")
     _write_meta(records, _meta_file(folder, dataset), "species")
     counts = per_split.agg(
