@@ -43,6 +43,7 @@ _AREAS = (
     ingest,
     monitoring,
 )
+_FETCHING = ("workers", "pause", "timeout", "expects_jpeg")
 JOBS = {name: getattr(area, name) for area in _AREAS for name in area.__all__}
 
 
@@ -84,9 +85,9 @@ def job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, objec
     options = {"output_dir": arguments.output_dir} if "output_dir" in given else {}
     for name, default in (job.__kwdefaults__ or {}).items():
         if name == "fetcher":
-            options[name] = HttpFetcher(given["workers"], given["pause"], given["timeout"]) if given["live"] else None
+            options[name] = HttpFetcher(**{field: given[field] for field in _FETCHING}) if given["live"] else None
         elif dataclasses.is_dataclass(default):
-            options[name] = type(default)(**{field: given[field] for field in vars(default)})
+            options[name] = type(default)(**{field: given[_prefix(job, name) + field] for field in vars(default)})
         else:
             options[name] = given[name]
     return options
@@ -98,18 +99,25 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "fetcher":
             group = command.add_argument_group("fetching")
             group.add_argument("--live", action="store_true", help="use the network instead of recorded responses")
-            _add_fields(group, HttpFetcher(), ("workers", "pause", "timeout"))
+            _add_fields(group, HttpFetcher(), _FETCHING)
         elif dataclasses.is_dataclass(default):
-            _add_fields(command.add_argument_group(name), default, list(vars(default)))
+            _add_fields(command.add_argument_group(name), default, list(vars(default)), _prefix(job, name))
         else:
             _add_option(own, name, get_type_hints(job)[name], default)
 
 
-def _add_fields(group, settings: object, names: Sequence[str]) -> None:
+def _prefix(job: Callable, name: str) -> str:
+    """Where a job takes two settings objects of one kind, their options are told apart by the argument's name."""
+    kinds = [type(default) for default in job.__kwdefaults__.values()]
+    return f"{name}_" if kinds.count(type(job.__kwdefaults__[name])) > 1 else ""
+
+
+def _add_fields(group, settings: object, names: Sequence[str], prefix: str = "") -> None:
     """Options for a settings object, explained by the 'name: text' lines of its docstring."""
     explained = dict(re.findall(r"^(\w+): (.*)$", inspect.getdoc(settings), re.MULTILINE))
+    hints = get_type_hints(type(settings))
     for name in names:
-        _add_option(group, name, get_type_hints(type(settings))[name], getattr(settings, name), explained.get(name, ""))
+        _add_option(group, prefix + name, hints[name], getattr(settings, name), explained.get(name, ""))
 
 
 def _add_option(group, name: str, hint: object, default: object, about: str = "") -> None:

@@ -3,65 +3,111 @@
 from __future__ import annotations
 
 import copy
+import hashlib
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from itertools import product
+from typing import Literal, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sporeprint.imaging.codec import decode
-from sporeprint.imaging.geometry import Resizer
+from sporeprint.imaging.geometry import Resizer, orient
 from sporeprint.imaging.scaling import normalise
 from sporeprint.learning.checkpoints import read_network
-from sporeprint.learning.network import PROJECTION, Network
+from sporeprint.learning.network import BACKBONE_LAYERS, Network
 from sporeprint.operators.pictures import flat_map_rows
+from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import Location, PathLike, locate
 
 Extractor = Callable[[np.ndarray], np.ndarray]
+Augmentation = Literal["none", "mirror", "mirror_and_turn"]
 
 N_FEATURES = 32
-THUMBNAIL_SIDE = 12
+COSINE = "cosine"
+# The equally likely ways to show a train picture: mirrored left-right, mirrored top-bottom, and its quarter turns.
+VIEWS = {
+    "none": [(False, False, 0)],
+    "mirror": list(product((False, True), (False, True), (0,))),
+    "mirror_and_turn": list(product((False, True), (False, True), (0, 1))),
+}
 
+_INPUT_SIDE = 224
+_COSINE_GRID = 12
 
-def cosine_backbone() -> Network:
-    """The built-in backbone, which needs no downloaded weights and is small enough to fine-tune on CPUs.
 
-    As it starts out, its features are a thumbnail's lowest cosine frequencies in brightness and two colour
-    contrasts, of the kind that a left-right flip leaves unchanged. Each is split into its positive and
-    negative part and put together again, which gives fine-tuning a non-linearity to work with.
-    """
-    side = np.arange(THUMBNAIL_SIDE)
-    waves = np.cos(np.pi * side[:, None] * (side + 0.5) / THUMBNAIL_SIDE)
-    colours = np.array([[1, 1, 1], [1, -1, 0], [1, 1, -2]])
-    lowest = sorted(product(side, side[::2], range(3)), key=lambda f: (f[0] + f[1], f[1]))[:N_FEATURES]
-    patterns = [np.einsum("i,j,k", waves[down], waves[across], colours[colour]) for down, across, colour in lowest]
-    filters = np.reshape(patterns, (N_FEATURES, -1))
-    filters /= np.linalg.norm(filters, axis=1, keepdims=True)
-    both_signs = np.vstack([np.eye(N_FEATURES), -np.eye(N_FEATURES)])
-    layers = {"backbone_expansion": (both_signs @ filters).T, PROJECTION: both_signs}
-    return Network({name: np.pad(weights, ((0, 1), (0, 0))).astype(np.float32) for name, weights in layers.items()}, {})
+class Backbone(NamedTuple):
+    """Heads record the ``name`` of the backbone whose features they were trained on."""
+
+    name: str
+    extract: Extractor
+
+
+def load_backbone(spark: SparkSession, data: Inputs, backbone: PathLike) -> Backbone:
+    """A row of ``backbones`` by name, an ONNX model (``*.onnx``), a fine-tuned checkpoint's file, or ``cosine``."""
+    name = backbone.uri if isinstance(backbone, Location) else str(backbone)
+    if name == COSINE:
+        return Backbone(COSINE, _cosine_features())
+    if name.endswith(".onnx"):
+        model = OnnxBackbone(locate(spark, backbone))
+        return Backbone(_named_by_content(model.model.name.removesuffix(".onnx"), model.model.read_bytes()), model)
+    return frozen(read_network(spark, backbone) if name.endswith(".parquet") else pretrained(spark, data, name))
+
+
+def pretrained(spark: SparkSession, data: Inputs, name: str) -> Network:
+    """The layers of the row of ``backbones`` with this name."""
+    row = read_table(spark, data, "backbones").where(F.col("backbone_name") == name).drop("onnx_model").first()
+    if row is None:
+        raise LookupError(f"There is no backbone named {name!r}")
+    parts = (row.weights_1, row.bias_1), (row.weights_2, row.bias_2)
+    layers = (np.vstack([np.reshape(weights, (len(bias), -1)).T, bias]) for weights, bias in parts)
+    return Network(dict(zip(BACKBONE_LAYERS, layers)), {}, name)
+
+
+def frozen(network: Network) -> Backbone:
+    """The backbone layers of a network as a feature extractor."""
+    if not has_backbone(network):
+        raise ValueError("This checkpoint holds only heads, and no backbone")
+    layers, inputs = network.only(BACKBONE_LAYERS), backbone_input(network)
+    return Backbone(network.backbone, lambda rgb: layers.activations(inputs(rgb))[-1])
 
 
-def thumbnail() -> Extractor:
-    """The input of the built-in backbone: the normalised picture, shrunk, by row, column and channel."""
-    resizer = Resizer(THUMBNAIL_SIDE)
+def has_backbone(network: Network) -> bool:
+    return BACKBONE_LAYERS[0] in network.layers
 
-    def shrink(rgb: np.ndarray) -> np.ndarray:
-        # Bilinear sampling alone would ignore most pixels of a large photo, so those are averaged in blocks.
-        for axis in (0, 1):
-            if rgb.shape[axis] > 2 * THUMBNAIL_SIDE:
-                rgb = np.stack([block.mean(axis) for block in np.array_split(rgb, THUMBNAIL_SIDE, axis)], axis)
-        return resizer.to_doubles(rgb, normalise).ravel()
 
-    return shrink
+def backbone_input(network: Network) -> Extractor:
+    return _grid_means(math.isqrt(network.n_inputs // 3))
 
 
-def load_backbone(spark: SparkSession, path: PathLike | None) -> Extractor:
-    """An ONNX model (``*.onnx``), a backbone saved by fine-tuning, or for None the built-in one."""
-    if path is not None and locate(spark, path).name.endswith(".onnx"):
-        return OnnxBackbone(locate(spark, path))
-    network, shrink = cosine_backbone() if path is None else read_network(spark, path), thumbnail()
-    return lambda rgb: network.activations(shrink(rgb).astype(np.float32))[-1]
+def renamed_after_tuning(network: Network) -> Network:
+    """A tuned backbone gives other features, so it gets a name of its own and old heads no longer fit it."""
+    return replace(network, backbone=_named_by_content(network.backbone, network.only(BACKBONE_LAYERS).flat().data))
+
+
+def _named_by_content(stem: str, content: bytes | memoryview) -> str:
+    return f"{stem}_{hashlib.sha256(content).hexdigest()[:8]}"
+
+
+def _grid_means(grid_size: int) -> Extractor:
+    """The means of equal squares of the resized, normalised picture, by channel, row and column."""
+    resizer = Resizer(_INPUT_SIDE // grid_size * grid_size)
+    return lambda rgb: normalise(resizer.to_grid(rgb, grid_size)).transpose(2, 0, 1).ravel()
+
+
+def _cosine_features() -> Extractor:
+    """A backbone that needs no weights: the lowest cosine frequencies in brightness and two colour contrasts."""
+    side = np.arange(_COSINE_GRID)
+    waves = np.cos(np.pi * side[:, None] * (side + 0.5) / _COSINE_GRID)
+    colours = np.array([[1, 1, 1], [1, -1, 0], [1, 1, -2]])
+    lowest = sorted(product(side, side[::2], range(3)), key=lambda f: (f[0] + f[1], f[1]))[:N_FEATURES]
+    patterns = [np.einsum("i,j,k", colours[colour], waves[down], waves[across]) for down, across, colour in lowest]
+    filters, means = np.reshape(patterns, (N_FEATURES, -1)), _grid_means(_COSINE_GRID)
+    filters /= np.linalg.norm(filters, axis=1, keepdims=True)
+    return lambda rgb: filters @ means(rgb)
 
 
 class OnnxBackbone:
@@ -70,7 +116,7 @@ class OnnxBackbone:
     Each task reads the model from shared storage and runs it on its one core.
     """
 
-    def __init__(self, model: Location, default_side: int = 224) -> None:
+    def __init__(self, model: Location, default_side: int = _INPUT_SIDE) -> None:
         if not model.is_file():
             raise FileNotFoundError(f"No ONNX model at {model.uri}")
         self.model, self.default_side = model, default_side
@@ -98,12 +144,16 @@ def n_outputs(extractor: Extractor) -> int:
     return copy.copy(extractor)(np.zeros((1, 1, 3), np.uint8)).size
 
 
-def extract_features(files: DataFrame, extractor: Extractor) -> DataFrame:
-    """``features`` for each labelled file, null if it does not decode; the label becomes ``species``."""
+def extract_features(files: DataFrame, extractor: Extractor, augmentation: Augmentation = "none") -> DataFrame:
+    """``features`` for each labelled file, null if it does not decode; the label becomes ``species``.
+
+    A train picture gets the features of all its ``VIEWS`` under the ``augmentation``, end to end.
+    """
 
-    def features_of(content: bytes | None) -> Iterator[tuple]:
-        picture = decode(content)
-        yield (None if picture is None else extractor(picture.rgb).astype(np.float32, copy=False),)
+    def features_of(content: bytes | None, split: str) -> Iterator[tuple]:
+        picture, views = decode(content), VIEWS[augmentation if split == "train" else "none"]
+        vectors = picture and [extractor(orient(picture.rgb, *view)) for view in views]
+        yield (vectors and np.concatenate(vectors, dtype=np.float32),)
 
     labelled, keep = files.withColumnRenamed("label", "species"), ["file_path", "dataset", "split", "species"]
-    return flat_map_rows(labelled, features_of, "features array<float>", using=["content"], keep=keep)
+    return flat_map_rows(labelled, features_of, "features array<float>", using=["content", "split"], keep=keep)

@@ -29,11 +29,11 @@ def ship(head_weights: DataFrame, name: str | None = None, *, max_rows: int = BR
     """
     spark = head_weights.sparkSession
     wanted = head_weights if name is None else head_weights.where(F.col("checkpoint_name") == name)
-    rows = wanted.limit(max_rows + 1).toArrow()
-    if name is not None and not rows:
+    n_rows, n_bytes = wanted.agg(F.count("*"), F.sum(4 * F.size("weights") + F.octet_length("class_name"))).first()
+    if name is not None and not n_rows:
         raise LookupError(f"There is no checkpoint named {name!r}")
-    if len(rows) <= max_rows and rows.nbytes <= BROADCAST_BYTES:
-        shared = spark.sparkContext.broadcast(rows)
+    if n_rows <= max_rows and (n_bytes or 0) <= BROADCAST_BYTES:
+        shared = spark.sparkContext.broadcast(wanted.toArrow())
         return lambda: _networks(shared.value)
     copy = output_folder(spark, None, "checkpoints")
     wanted.write.parquet(copy.uri)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sporeprint.functions.randomness import scramble
+
 HEADS = ("species", "genus")
-# The only layer below the heads whose output is not rectified.
-PROJECTION = "backbone_projection"
+# The layers of a pretrained backbone. The second ends in softplus; all other layers below the heads are rectified.
+BACKBONE_LAYERS = ("backbone_hidden", "backbone_output")
 
 _CHECKPOINT_SCHEMA = pa.schema(
     {
@@ -22,6 +24,7 @@ _CHECKPOINT_SCHEMA = pa.schema(
         "class_name": pa.string(),
         "weights": pa.list_(pa.float32()),
         "bias": pa.float32(),
+        "backbone_name": pa.string(),
     }
 )
 
@@ -31,10 +34,12 @@ class Network:
     """``layers`` holds one (inputs + 1) x outputs matrix per layer, whose last row is the bias.
 
     The layers named in ``classes`` are the heads. The others form the body and apply in order of their names.
+    ``backbone`` names the backbone whose features the network was trained on, where that is known.
     """
 
     layers: Mapping[str, np.ndarray]
     classes: Mapping[str, Sequence[str]]
+    backbone: str | None = None
 
     @classmethod
     def untrained(
@@ -62,18 +67,19 @@ class Network:
             layers[name] = np.vstack([weights.T, units["bias"].to_numpy()], dtype=np.float64)
             if name in HEADS:
                 classes[name] = units["class_name"].to_pylist()
-        return cls(layers, classes)
+        return cls(layers, classes, rows["backbone_name"][0].as_py() if "backbone_name" in rows.column_names else None)
 
     def to_rows(self, checkpoint_name: str) -> pa.Table:
         """Rows in the form of ``head_weights``; a body layer is stored like a head whose classes are its units."""
         rows = [
-            dict(zip(_CHECKPOINT_SCHEMA.names, (checkpoint_name, name, idx, str(label), unit[:-1], unit[-1])))
+            (checkpoint_name, name, idx, str(label), unit[:-1], unit[-1], self.backbone)
             for name, matrix in self.layers.items()
             for idx, (label, unit) in enumerate(
                 zip(self.classes.get(name, range(matrix.shape[1])), np.ascontiguousarray(matrix.T, np.float32))
             )
         ]
-        return pa.Table.from_pylist(rows, _CHECKPOINT_SCHEMA)
+        table = pa.Table.from_pylist([dict(zip(_CHECKPOINT_SCHEMA.names, row)) for row in rows], _CHECKPOINT_SCHEMA)
+        return table if self.backbone else table.drop_columns("backbone_name")
 
     @property
     def heads(self) -> list[str]:
@@ -91,33 +97,51 @@ class Network:
     def n_parameters(self) -> int:
         return sum(matrix.size for matrix in self.layers.values())
 
+    @property
+    def precision(self) -> np.dtype:
+        return np.result_type(*self.layers.values())
+
     def only(self, names: Sequence[str]) -> Network:
         classes = {head: self.classes[head] for head in self.heads if head in names}
-        return Network({name: self.layers[name] for name in names}, classes)
+        return Network({name: self.layers[name] for name in names}, classes, self.backbone)
+
+    def above_backbone(self) -> Network:
+        return self.only([name for name in self.layers if name not in BACKBONE_LAYERS])
 
-    def completed_by(self, other: Network) -> Network:
-        """This network with those layers of ``other`` that it lacks."""
-        return Network({**other.layers, **self.layers}, {**other.classes, **self.classes})
+    def on_top_of(self, backbone: Network) -> Network:
+        return Network({**backbone.layers, **self.layers}, self.classes, backbone.backbone)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([matrix.ravel() for matrix in self.layers.values()])
 
-    @property
-    def layout(self) -> Layout:
-        return Layout({name: matrix.shape for name, matrix in self.layers.items()}, self.classes)
+    def viewing(self, flat: np.ndarray) -> Network:
+        """A network of this shape whose layers are views of ``flat``; the reverse of :meth:`flat`."""
+        pieces = iter(np.split(flat, np.cumsum([matrix.size for matrix in self.layers.values()])[:-1]))
+        return replace(self, layers={name: next(pieces).reshape(matrix.shape) for name, matrix in self.layers.items()})
 
-    def activations(
-        self, inputs: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
-    ) -> list[np.ndarray]:
+    def dropout_masks(self, dropout: float, draws: np.ndarray) -> dict[int, np.ndarray]:
+        """Factors for some of the :meth:`activations`, by their place: for hidden layers, and for what the heads see.
+
+        A sample's factors follow from its one 64-bit draw, whichever samples it is grouped with.
+        """
+        masks, body = {}, self.body
+        for depth, (source, reader) in enumerate(pairwise(["inputs", *body, self.heads[0]])):
+            if dropout and (source.startswith("hidden") or depth == len(body)):
+                width = len(self.layers[reader]) - 1
+                units = np.arange(-(-width // 4), dtype=np.uint64) + (depth << 32)
+                kept = scramble(draws[:, None] + units).view(np.uint16)[:, :width] >= round(dropout * 0xFFFF)
+                masks[depth] = kept * self.precision.type(1 / (1 - dropout))
+        return masks
+
+    def activations(self, inputs: np.ndarray, masks: Mapping[int, np.ndarray] | None = None) -> list[np.ndarray]:
         """The inputs followed by each body layer's output; the last entry is what the heads see."""
-        outputs = [inputs]
-        for name in self.body:
+        masks = masks or {}
+        outputs = [inputs * masks[0] if 0 in masks else inputs]
+        for depth, name in enumerate(self.body, 1):
             output = self.apply(name, outputs[-1])
-            if name != PROJECTION:
-                np.maximum(output, 0, out=output)
-                if dropout:
-                    output *= random.random(output.shape, np.float32) >= dropout
-                    output /= 1 - dropout
+            (np.logaddexp if name == BACKBONE_LAYERS[-1] else np.maximum)(output, 0, out=output)
+            if depth in masks:
+                output *= masks[depth]
             outputs.append(output)
         return outputs
 
@@ -125,39 +149,32 @@ class Network:
         return inputs @ self.layers[name][:-1] + self.layers[name][-1]
 
     def backpropagate(
-        self, outputs: list[np.ndarray], errors: Mapping[str, np.ndarray], into: Network, dropout: float, n_frozen: int
+        self,
+        outputs: list[np.ndarray],
+        masks: Mapping[int, np.ndarray],
+        errors: Mapping[str, np.ndarray],
+        into: Network,
+        n_frozen: int,
     ) -> None:
         """Fill ``into`` with the gradient, given the :meth:`activations` and the loss's slope at each head's logits.
 
         The first ``n_frozen`` body layers are left alone.
         """
         body = self.body
-        for depth in range(len(body), n_frozen - 1, -1):
+        for depth in range(len(body), min(n_frozen, len(body)) - 1, -1):
             for name, error in errors.items():
                 np.matmul(outputs[depth].T, error, out=into.layers[name][:-1])
                 error.sum(axis=0, out=into.layers[name][-1])
             if depth > n_frozen:
-                below = sum(error @ self.layers[name][:-1].T for name, error in errors.items())
-                if body[depth - 1] != PROJECTION:
+                mask = masks.get(depth, 1)
+                below = sum(error @ self.layers[name][:-1].T for name, error in errors.items()) * mask
+                if body[depth - 1] == BACKBONE_LAYERS[-1]:
+                    below *= -np.expm1(-outputs[depth] / np.maximum(mask, 1))
+                else:
                     below *= outputs[depth] > 0
-                    below /= 1 - dropout
                 errors = {body[depth - 1]: below}
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A network without its weights."""
-
-    shapes: Mapping[str, tuple[int, int]]
-    classes: Mapping[str, Sequence[str]]
-
-    def viewing(self, flat: np.ndarray) -> Network:
-        """The network whose layers are views of ``flat``; the reverse of :meth:`Network.flat`."""
-        pieces = np.split(flat, np.cumsum([rows * columns for rows, columns in self.shapes.values()])[:-1])
-        layers = {name: piece.reshape(shape) for (name, shape), piece in zip(self.shapes.items(), pieces)}
-        return Network(layers, self.classes)
-
-
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

@@ -14,7 +14,7 @@ from sporeprint.functions.formatting import LOG_LINE
 from sporeprint.learning.checkpoints import write_network
 from sporeprint.learning.network import Network
 from sporeprint.learning.shards import Census
-from sporeprint.learning.trainer import Figures, Fit
+from sporeprint.learning.trainer import Figures, Fit, Recipe
 from sporeprint.sources.locations import Location
 from sporeprint.workspace import log, report
 
@@ -35,6 +35,10 @@ class RunFolder:
         self._lines += lines
         (self.location / "log.txt").write_text("".join(f"{line}\n" for line in self._lines))
 
+    def log_figures(self, recipe: Recipe, figures: Figures) -> None:
+        """Log a phase as it ends, so that a run that dies leaves its progress behind."""
+        self.log(_log_line(figures, recipe.epochs))
+
     def report_samples(self, census: Census) -> None:
         """Report how many samples take part, how many do not, and the classes that train and val do not share."""
         n_classes = {f"n_{head}_classes": len(names) for head, names in census.classes.items()}
@@ -51,10 +55,10 @@ class RunFolder:
         return write_network(network, self.location, name)
 
     def save_fit(self, fit: Fit, name: str, **options: object) -> Location:
-        """Save the best epoch's network and optimiser state, with the run's log and history."""
+        """Save the best epoch's network and optimiser state, with the run's history."""
         checkpoint = self.save_network(fit.network, name, **asdict(fit.recipe), **options)
-        epoch_lines = [_log_line(figures, fit.recipe.epochs) for figures in fit.history]
-        self.log(*epoch_lines, f" >> Kept epoch {fit.best_epoch}")
+        minutes, seconds = divmod(round(fit.seconds), 60)
+        self.log(f" >> Kept epoch {fit.best_epoch}; training took {minutes}m {seconds}s")
         curves = {
             f"{phase}_{short}": [_json_number(getattr(each, figure)) for each in fit.history if each.phase == phase]
             for short, figure in (("acc", "accuracy"), ("loss", "loss"))

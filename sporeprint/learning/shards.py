@@ -1,4 +1,4 @@
-"""Training samples, dealt at random into shards that stay on the executors for all epochs."""
+"""Training samples, packed into arrays that stay on the executors for all epochs."""
 
 from __future__ import annotations
 
@@ -12,35 +12,41 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sporeprint.learning.network import Network
 
-# A shard is held in one task's memory, so more data makes more shards, never larger ones.
-SHARD_BYTES = 128 << 20
-MIN_SHARD_ROWS = 256
-# At most this many partial results, of at most this size together, meet in one place.
-FAN_IN = 64
-MERGE_BYTES = 256 << 20
-# A head has one weight vector per class and travels to every task.
 MAX_CLASSES = 100_000
 
+_SHARD_BYTES = 128 << 20
+_MIN_SHARD_ROWS = 256
+# About this many partial sums meet at each node of the aggregation tree.
+_FAN_IN = 16
+
 
 class Samples(NamedTuple):
-    """``labels`` has one column per head; -1 stands for a class that the head does not know."""
+    """Some samples as arrays.
+
+    keys: the hash of each one's identity, from which all its random draws follow.
+    inputs: samples x views x values; the views are the orientations in which a picture may be shown.
+    labels: one column per head; -1 stands for a class that the head does not know.
+    """
 
+    keys: np.ndarray
     inputs: np.ndarray
     labels: np.ndarray
 
 
-class Shard(NamedTuple):
-    number: int
+class Block(NamedTuple):
     train: Samples
     val: Samples
 
 
+Work = Callable[[Block], tuple[np.ndarray, ...]]
+
+
 @dataclass(frozen=True)
 class Census:
     """What a table of samples holds. ``classes`` are the sorted train labels of each head."""
@@ -53,21 +59,25 @@ class Census:
     only_in_val: Sequence[str]
 
 
-def take_census(samples: DataFrame, heads: Sequence[str]) -> Census:
-    """Count train and val rows, which have one label column per head and say in ``used`` whether they take part."""
+def take_census(samples: DataFrame, heads: Sequence[str], max_classes: int = MAX_CLASSES) -> Census:
+    """Count train and val rows, which have one label column per head and say in ``used`` whether they take part.
+
+    A head has one weight vector per class and travels to every task, so more than ``max_classes`` are refused.
+    """
     labels = [F.when(F.col("used"), F.col(head)).alias(head) for head in heads]
-    groups = samples.groupBy("split", "used", *labels).agg(F.count("*").alias("n")).limit(2 * MAX_CLASSES + 1).collect()
-    if len(groups) > 2 * MAX_CLASSES:
-        raise ValueError(f"A head can be trained for at most {MAX_CLASSES:,} classes")
-    train, val = ([group for group in groups if group.used and group.split == split] for split in ("train", "val"))
-    if not train:
+    sizes = (F.count_if(F.col("split") == split).alias(split) for split in ("train", "val"))
+    groups = samples.groupBy("used", *labels).agg(*sizes).limit(max_classes + 2).collect()
+    used = [group for group in groups if group.used]
+    if len(used) > max_classes:
+        raise ValueError(f"The samples have more than max_classes={max_classes} classes")
+    train_species, val_species = ({group.species for group in used if group[split]} for split in ("train", "val"))
+    if not train_species:
         raise ValueError("There are no usable, labelled train samples")
-    train_species, val_species = ({group.species for group in split} for split in (train, val))
     return Census(
-        classes={head: sorted({group[head] for group in train}) for head in heads},
-        n_train=sum(group.n for group in train),
-        n_val=sum(group.n for group in val),
-        n_left_out=sum(group.n for group in groups if not group.used),
+        classes={head: sorted({group[head] for group in used if group.train} - {None}) for head in heads},
+        n_train=sum(group.train for group in used),
+        n_val=sum(group.val for group in used),
+        n_left_out=sum(group.train + group.val for group in groups if not group.used),
         only_in_train=sorted(train_species - val_species),
         only_in_val=sorted(val_species - train_species),
     )
@@ -75,77 +85,54 @@ def take_census(samples: DataFrame, heads: Sequence[str]) -> Census:
 
 @dataclass(frozen=True)
 class Shards:
-    """Packed samples. Each partition of ``blocks`` is one shard."""
+    """Cached blocks of samples. They are an RDD, as in Spark ML, because a DataFrame cannot be summed as a tree."""
 
-    blocks: DataFrame
-    count: int
-
-    def total(self, work: Callable[[Shard], dict], result_bytes: int = 1) -> dict:
-        """Run ``work`` on every shard and add up the arrays that it returns, key by key, as a tree.
+    blocks: RDD
+    n_train: int
 
-        The larger one shard's result is, about ``result_bytes``, the narrower and deeper the tree.
-        """
-        fan_in = min(FAN_IN, MERGE_BYTES // result_bytes)
-        if fan_in < 2:
-            raise ValueError(f"A model of {result_bytes:,} bytes, optimiser state included, is too large to train")
+    def total(self, works: Sequence[Work]) -> list[tuple[np.ndarray, ...]]:
+        """For each piece of work, the sums over all blocks of the arrays that it returns, in one Spark job."""
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = [pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"]]
-            if blocks:
-                is_train, inputs, labels = (np.concatenate(part) for part in zip(*blocks))
-                number = TaskContext.get().partitionId()
-                shard = Shard(number, *(Samples(inputs[rows], labels[rows]) for rows in (is_train, ~is_train)))
-                yield _partial(number, work(shard))
+        def run(parts: tuple) -> list[tuple]:
+            block = Block(*map(Samples._make, parts))
+            return [work(block) for work in works]
 
-        def add_group(key: tuple, partials: pa.Table) -> pa.Table:
-            return pa.table(_partial(key[0].as_py(), _add(partials)))
+        def add(first: list[tuple], second: list[tuple]) -> list[tuple]:
+            return [tuple(map(np.add, *both)) for both in zip(first, second)]
 
-        schema = "part bigint, sums binary"
-        partials, remaining = self.blocks.mapInArrow(run, schema), self.count
-        while remaining > fan_in:
-            partials = partials.groupBy(F.floor(F.col("part") / fan_in)).applyInArrow(add_group, schema)
-            remaining = math.ceil(remaining / fan_in)
-        return _add(partials.toArrow())
+        depth = max(math.ceil(math.log(self.blocks.getNumPartitions(), _FAN_IN)), 1)
+        return self.blocks.map(run).treeReduce(add, depth)
 
 
 @contextmanager
-def sharded(samples: DataFrame, key: str, network: Network, n_rows: int) -> Iterator[Shards]:
-    """Pack about ``n_rows`` samples with ``split``, ``features`` and a label per head into cached shards.
+def sharded(
+    samples: DataFrame, key: str, network: Network, census: Census, *, n_views: int = 1, tasks: int | None = None
+) -> Iterator[Shards]:
+    """Pack samples with ``split``, ``features`` and a label per head into cached blocks, spread by the unique ``key``.
 
-    The hash of the unique ``key`` decides a sample's shard, so every shard is a fair sample of all classes
-    however skewed they are. A shard whose executor is lost is packed again from its lineage.
+    The features of a train sample hold ``n_views`` vectors end to end. The number of ``tasks`` follows the data and
+    the cores unless it is given, and affects results only by rounding. A lost block is packed again from its lineage.
     """
     n_inputs, classes = network.n_inputs, {head: network.classes[head] for head in network.heads}
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(n_rows * n_inputs * 4 / SHARD_BYTES), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)), 1)
+    n_rows, cores = census.n_train + census.n_val, samples.sparkSession.sparkContext.defaultParallelism
+    n_bytes = 4 * n_inputs * (n_views * census.n_train + census.n_val)
+    tasks = tasks or max(math.ceil(n_bytes / _SHARD_BYTES), min(cores, math.ceil(n_rows / _MIN_SHARD_ROWS)))
+
+    def as_arrays(batch: pa.RecordBatch, split: str, views: int) -> tuple:
+        rows = batch.filter(pc.equal(batch["split"], split))
+        labels = [pc.index_in(rows[head], pa.array(names, pa.string())) for head, names in classes.items()]
+        inputs = rows["features"].flatten().to_numpy().reshape(len(rows), views, n_inputs)
+        return rows["key"].to_numpy().view(np.uint64), inputs, np.column_stack([x.fill_null(-1) for x in labels])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {head: pa.array(names, pa.string()) for head, names in classes.items()}
         for batch in batches:
-            labels = [pc.index_in(batch[head], names).fill_null(-1).to_numpy() for head, names in known.items()]
-            inputs = batch["features"].flatten().to_numpy().reshape(len(batch), n_inputs)
-            is_train = pc.equal(batch["split"], "train").to_numpy(zero_copy_only=False)
-            yield pa.record_batch({"block": [pickle.dumps((is_train, inputs, np.column_stack(labels)))]})
+            parts = as_arrays(batch, "train", n_views), as_arrays(batch, "val", 1)
+            yield pa.record_batch({"block": [pickle.dumps(parts)]})
 
-    dealt = samples.repartition(count, key).sortWithinPartitions(key).select("split", "features", *classes)
-    blocks = dealt.mapInArrow(pack, "block binary").persist()
+    dealt = samples.select(F.xxhash64(key).alias("key"), "split", "features", *classes).repartition(tasks, "key")
+    packed = dealt.sortWithinPartitions("key").mapInArrow(pack, "block binary")
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield Shards(blocks, count)
+        yield Shards(blocks, census.n_train)
     finally:
         blocks.unpersist()
-
-
-def _partial(part: int, sums: dict) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "sums": [pickle.dumps(sums)]})
-
-
-def _add(partials: pa.Table) -> dict:
-    """Sum in order of the parts, so that rounding does not depend on which task finished first."""
-    total: dict = {}
-    for row in pc.sort_indices(partials["part"]).to_pylist():
-        for name, values in pickle.loads(partials["sums"][row].as_buffer()).items():
-            if name in total:
-                total[name] += values
-            else:
-                total[name] = values
-    return total

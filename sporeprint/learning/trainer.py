@@ -1,24 +1,27 @@
-"""The epoch loop: one Spark job per epoch, however many recipes are tried side by side.
+"""The epoch loop: one Spark job per step, however many recipes are tried side by side.
 
-With a batch size, each shard takes mini-batch steps from the same weights and the shards' changes are
-averaged (local SGD). Without one, the shards' gradients are summed into one exact step. Only weights travel;
-the samples never leave the executors.
+Tasks sum the gradients of their share of a batch, and Spark adds those sums up; the samples never leave the executors.
+A sample's batch, view and dropout follow from the seed, the epoch and its identity. The model therefore does not
+depend on the number of cores or partitions, except by rounding.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+import sys
+import time
+from collections.abc import Callable, Generator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal
 
 import numpy as np
 
 from sporeprint.functions.logits import TOP_K
-from sporeprint.learning.network import HEADS, Layout, Network, label_ranks, log_softmax
+from sporeprint.functions.randomness import scramble
+from sporeprint.learning.network import HEADS, Network, label_ranks, log_softmax
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau
-from sporeprint.learning.shards import Samples, Shard, Shards
+from sporeprint.learning.shards import MAX_CLASSES, Block, Shards, Work
 from sporeprint.workspace import log
 
 _ROWS_AT_ONCE = 2048
@@ -29,10 +32,11 @@ class Recipe:
     """How to train.
 
     epochs: the most passes over the train samples.
-    batch_size: samples per step on each shard; 0 takes one step per epoch on all samples.
+    batches: the steps of an epoch, each on a random share of the train samples; every step is a Spark job.
+    batch_size: if above 0, as many batches are made instead as it takes to average at most this many samples.
     lr: the starting learning rate; the defaults suit 32 features, and a wider backbone wants a lower one.
     optimiser: how a gradient becomes a step.
-    dropout: the share of hidden units that is silenced during training.
+    dropout: the share of hidden units, or else of the heads' features, that is silenced during training.
     frozen_layers: how many layers, counted from the input, keep their weights.
     monitor: the val figure that cuts the learning rate and stops the run, if any.
     stop_patience: stop after this many epochs without a gain in the monitored figure.
@@ -42,12 +46,15 @@ class Recipe:
     min_delta: progress below this is stalling; a fraction of the loss, or an amount of accuracy.
     factor: what a cut multiplies the learning rate by.
     must_beat_start: keep only an epoch whose loss on the train samples is below that of the starting weights.
+    keep_before_stop: never keep the epoch that stops the run, nor one without a single right val sample.
+    max_classes: refuse samples with more classes, since the weights of all classes travel to every task.
     seed: decides initial weights, shuffles, dropout and flips.
     """
 
     epochs: int = 20
-    batch_size: int = 32
-    lr: float = 0.02
+    batches: int = 2
+    batch_size: int = 0
+    lr: float = 0.1
     optimiser: Literal["adam", "rmsprop"] = "adam"
     dropout: float = 0.0
     frozen_layers: int = 0
@@ -59,6 +66,8 @@ class Recipe:
     min_delta: float = 0.01
     factor: float = 0.25
     must_beat_start: bool = False
+    keep_before_stop: bool = False
+    max_classes: int = MAX_CLASSES
     seed: int = 42
 
 
@@ -94,7 +103,7 @@ class Descent:
     """The optimiser's state. The rows of ``arrays`` are the weights and their gradient's running moments."""
 
     arrays: np.ndarray
-    steps: float = 0.0
+    steps: int = 0
 
     @classmethod
     def starting_at(cls, weights: np.ndarray, optimiser: str) -> Descent:
@@ -120,140 +129,113 @@ class Descent:
 
 @dataclass
 class Fit:
-    """A run's history and its best epoch so far, with that epoch's weights. Epoch 0 is the start."""
+    """A run's history and its best epoch so far, with that epoch's weights and val figures. Epoch 0 is the start."""
 
     recipe: Recipe
     network: Network
     descent: Descent | None = None
     best_epoch: int = 0
+    best_val: Figures | None = None
     history: list[Figures] = field(default_factory=list)
-
-    @property
-    def best_val(self) -> Figures | None:
-        return next((each for each in self.history if (each.epoch, each.phase) == (self.best_epoch, "val")), None)
+    seconds: float = 0.0
 
 
-def fit(shards: Shards, start: Network, recipes: Sequence[Recipe], *, mirror_side: int | None = None) -> list[Fit]:
+def fit(
+    shards: Shards,
+    start: Network,
+    recipes: Sequence[Recipe],
+    on_figures: Callable[[Recipe, Figures], None] = lambda recipe, figures: None,
+) -> list[Fit]:
     """Train ``start`` once per recipe, and keep for each the epoch with the best val accuracy.
 
-    If the inputs are square RGB pictures, ``mirror_side`` is their side; they are then flipped at random.
-    Without val samples the last epoch is kept.
+    ``on_figures`` hears of each phase as soon as it ends. Without val samples the last epoch is kept.
     """
-    runs = [_Run(start, recipe, mirror_side) for recipe in recipes]
-    while active := [run for run in runs if run.next_pass]:
-        passes = [run.next_pass for run in active]
-        sums = shards.total(partial(_all_over, passes), sum(each.descent.arrays.nbytes for each in passes))
-        for i, run in enumerate(active):
-            run.absorb({name: values for (owner, name), values in sums.items() if owner == i})
-    return [run.fit for run in runs]
+    fits = [Fit(recipe, start) for recipe in recipes]
+    runs = (_epochs(each, shards.n_train, on_figures) for each in fits)
+    asked = {run: next(run) for run in runs}
+    while asked:
+        sums = iter(shards.total([work for works in asked.values() for work in works]))
+        for run, works in list(asked.items()):
+            try:
+                asked[run] = run.send([next(sums) for _ in works])
+            except StopIteration:
+                del asked[run]
+    return fits
+
+
+def _epochs(fit: Fit, n_train: int, on_figures: Callable[[Recipe, Figures], None]) -> Generator[list[Work], list, None]:
+    """Carry out one recipe. Yields the work of each Spark job that it needs, and is sent the sums."""
+    recipe, began = fit.recipe, time.monotonic()
+    n_batches = math.ceil(n_train / recipe.batch_size) if recipe.batch_size else recipe.batches
+    descent = Descent.starting_at(fit.network.flat(), recipe.optimiser)
+    network = fit.network.viewing(descent.arrays[0])
+    rule = AccuracyPlateau if recipe.monitor == "accuracy" else LossPlateau
+    plateau = rule(recipe.lr, recipe.patience, recipe.cooldown, recipe.min_delta, recipe.factor)
+    stop = EarlyStop(recipe.stop_patience, recipe.stop_min_delta)
+    checks = [partial(_measure, network, phase) for phase in ("val", "train")[: 1 + recipe.must_beat_start]]
+
+    def gradient(epoch: int, batch: int) -> Work:
+        return partial(_gradient, network, recipe, epoch, batch, n_batches)
+
+    def step(tally: np.ndarray, summed: np.ndarray) -> np.ndarray:
+        if n_samples := int(tally[0]):
+            descent.step(summed / n_samples, plateau.lr)
+        return tally
+
+    def record(epoch: int, phase: str, tally: np.ndarray) -> Figures:
+        figures = Figures.of(epoch, phase, plateau.lr, tally)
+        log.info("epoch %d %s: loss %.4f, accuracy %.4f", epoch, phase, figures.loss, figures.accuracy)
+        fit.history.append(figures)
+        on_figures(recipe, figures)
+        return figures
 
+    first, (val_tally,), *at_start = yield [gradient(1, 0), *checks]
+    fit.best_val = Figures.of(0, "val", recipe.lr, val_tally) if val_tally[0] else None
+    for epoch in range(1, recipe.epochs + 1):
+        tally = step(*first)
+        for batch in range(1, n_batches):
+            (sums,) = yield [gradient(epoch, batch)]
+            tally = tally + step(*sums)
+        record(epoch, "train", tally)
+        # A gradient does not depend on the rate that validation decides, so the next epoch's first shares its job.
+        first, (val_tally,), *now = yield [gradient(epoch + 1, 0), *checks]
+        may_keep = np.isfinite(descent.arrays[0]).all() and (not now or _loss(*now[0]) < _loss(*at_start[0]))
+        val = record(epoch, "val", val_tally) if val_tally[0] else None
+        if val:
+            if recipe.monitor != "none":
+                plateau.observe(val.loss if recipe.monitor == "loss" else val.accuracy)
+                stop.observe(-min(sys.float_info.max, val.loss) if recipe.monitor == "loss" else val.accuracy)
+            may_keep &= not fit.best_epoch or val.accuracy - recipe.stop_min_delta > fit.best_val.accuracy
+            may_keep &= not recipe.keep_before_stop or (val.accuracy > 0 and not stop.stopped)
+        if may_keep:
+            fit.descent, fit.best_epoch, fit.best_val = Descent(descent.arrays.copy(), descent.steps), epoch, val
+            fit.network = network.viewing(fit.descent.arrays[0])
+        if stop.stopped:
+            break
+    fit.seconds = time.monotonic() - began
 
-@dataclass(frozen=True)
-class _Pass:
-    """What a task does for one run: validate the weights that the last epoch left, and train on from them."""
 
-    layout: Layout
-    recipe: Recipe
-    descent: Descent
-    epoch: int
-    lr: float
-    mirror_side: int | None
-
-    def over(self, shard: Shard) -> dict[str, np.ndarray]:
-        network, sums = self.layout.viewing(self.descent.arrays[0]), {}
-        if self.epoch > 1:
-            sums["val"] = _measure(network, shard.val)
-        if self.recipe.must_beat_start:
-            sums["train_before"] = _measure(network, shard.train)
-        if self.epoch <= self.recipe.epochs:
-            sums |= self._train(shard)
-        return sums
-
-    def _train(self, shard: Shard) -> dict[str, np.ndarray]:
-        """The shard's summed gradient, or with a batch size the change that its steps made, times its samples."""
-        recipe, n_rows = self.recipe, len(shard.train.labels)
-        random = np.random.default_rng([recipe.seed, self.epoch, shard.number])
-        descent = replace(self.descent, arrays=self.descent.arrays.copy())
-        gradient, gradient_sum = np.zeros_like(descent.arrays[:2])
-        network, slopes, tally = self.layout.viewing(descent.arrays[0]), self.layout.viewing(gradient), _new_tally()
-        order, size = random.permutation(n_rows), recipe.batch_size or _ROWS_AT_ONCE
-        for rows in np.array_split(order, math.ceil(n_rows / size)) if n_rows else ():
-            inputs = shard.train.inputs[rows].astype(gradient.dtype, copy=False)
-            if self.mirror_side:
-                _mirror_some(inputs.reshape(len(rows), self.mirror_side, self.mirror_side, 3), random)
-            outputs = network.activations(inputs, recipe.dropout, random)
-            errors = _score(network, outputs[-1], shard.train.labels[rows], tally)
-            if recipe.batch_size:
-                errors = {head: error / len(rows) for head, error in errors.items()}
-            network.backpropagate(outputs, errors, slopes, recipe.dropout, min(recipe.frozen_layers, len(outputs) - 1))
-            if recipe.batch_size:
-                descent.step(gradient, self.lr)
-            else:
-                gradient_sum += gradient
-        if not recipe.batch_size:
-            return {"train": tally, "gradient": gradient_sum}
-        descent.arrays -= self.descent.arrays
-        descent.arrays *= n_rows
-        return {"train": tally, "change": descent.arrays, "steps": descent.steps * n_rows}
-
-
-class _Run:
-    """The decisions that are taken for one recipe between two passes."""
-
-    def __init__(self, start: Network, recipe: Recipe, mirror_side: int | None) -> None:
-        self.fit = Fit(recipe, start)
-        descent = Descent.starting_at(start.flat(), recipe.optimiser)
-        self.next_pass = _Pass(start.layout, recipe, descent, 1, recipe.lr, mirror_side)
-        rule = AccuracyPlateau if recipe.monitor == "accuracy" else LossPlateau
-        self._plateau = rule(recipe.lr, recipe.patience, recipe.cooldown, recipe.min_delta, recipe.factor)
-        self._stop = EarlyStop(recipe.stop_patience, recipe.stop_min_delta)
-        self._start_loss = math.inf
-
-    def absorb(self, sums: dict[str, np.ndarray]) -> None:
-        done = self.next_pass
-        train_loss = Figures.of(0, "train", done.lr, sums["train_before"]).loss if "train_before" in sums else None
-        if done.epoch == 1:
-            self._start_loss = train_loss
-        else:
-            self._take_stock(done, sums["val"], may_keep=train_loss is None or train_loss < self._start_loss)
-        self.next_pass = None if self._stop.stopped or "train" not in sums else self._advance(done, sums)
-
-    def _take_stock(self, done: _Pass, tally: np.ndarray, may_keep: bool) -> None:
-        """Show the previous epoch's val figures to the rules, and keep its weights if they are the best so far."""
-        fit, recipe, epoch = self.fit, done.recipe, done.epoch - 1
-        if tally[0]:
-            val = self._record(Figures.of(epoch, "val", done.lr, tally))
-            may_keep &= fit.best_val is None or val.accuracy - recipe.stop_min_delta > fit.best_val.accuracy
-            if recipe.monitor != "none":
-                self._plateau.observe(val.loss if recipe.monitor == "loss" else val.accuracy)
-                self._stop.observe(-val.loss if recipe.monitor == "loss" else val.accuracy)
-        if may_keep and np.isfinite(done.descent.arrays[0]).all():
-            fit.network, fit.descent, fit.best_epoch = done.layout.viewing(done.descent.arrays[0]), done.descent, epoch
-
-    def _advance(self, done: _Pass, sums: dict[str, np.ndarray]) -> _Pass:
-        """Combine what the shards found into the weights from which the next pass starts."""
-        lr = self._plateau.lr
-        n_rows = self._record(Figures.of(done.epoch, "train", lr, sums["train"])).n_samples
-        if "gradient" in sums:
-            descent = replace(done.descent, arrays=done.descent.arrays.copy())
-            descent.step(sums["gradient"] / n_rows, lr)
-        else:
-            change = sums["change"] / n_rows
-            # The shards set out before the last epoch's validation could cut the rate, so the cut is applied here.
-            change[0] *= lr / done.lr if done.lr else 0.0
-            descent = Descent(done.descent.arrays + change, sums["steps"] / n_rows)
-            # Checkpoints hold single precision; what is validated is thus exactly what is saved.
-            descent.arrays[0] = descent.arrays[0].astype(np.float32)
-        return replace(done, descent=descent, epoch=done.epoch + 1, lr=lr)
-
-    def _record(self, figures: Figures) -> Figures:
-        log.info("epoch %d %s: loss %.4f, accuracy %.4f", figures.epoch, figures.phase, figures.loss, figures.accuracy)
-        self.fit.history.append(figures)
-        return figures
+def _gradient(network: Network, recipe: Recipe, epoch: int, batch: int, n_batches: int, block: Block) -> tuple:
+    """The tally and the summed gradient of those samples of a block that belong to the batch."""
+    keys, inputs, labels = block.train
+    draws = scramble(keys ^ np.random.SeedSequence([recipe.seed, epoch]).generate_state(1, np.uint64))
+    tally, (total, gradient) = _new_tally(), np.zeros((2, network.n_parameters), network.precision)
+    for rows in _portions(np.flatnonzero(draws % n_batches == batch)):
+        shown = inputs[rows, (draws[rows] >> 56) % inputs.shape[1]].astype(network.precision, copy=False)
+        masks = network.dropout_masks(recipe.dropout, draws[rows])
+        outputs = network.activations(shown, masks)
+        errors = _score(network, outputs[-1], labels[rows], tally)
+        network.backpropagate(outputs, masks, errors, network.viewing(gradient), recipe.frozen_layers)
+        total += gradient
+    return tally, total
 
 
-def _all_over(passes: Sequence[_Pass], shard: Shard) -> dict[tuple[int, str], np.ndarray]:
-    return {(i, name): values for i, each in enumerate(passes) for name, values in each.over(shard).items()}
+def _portions(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+
+
+def _loss(tally: np.ndarray) -> float:
+    return Figures.of(0, "train", 0.0, tally).loss
 
 
 def _new_tally() -> np.ndarray:
@@ -261,12 +243,11 @@ def _new_tally() -> np.ndarray:
     return np.zeros(1 + 2 * len(HEADS) + TOP_K)
 
 
-def _measure(network: Network, samples: Samples) -> np.ndarray:
-    tally, precision = _new_tally(), network.layers["species"].dtype
-    for start in range(0, len(samples.labels), _ROWS_AT_ONCE):
-        inputs, labels = (part[start : start + _ROWS_AT_ONCE] for part in samples)
-        _score(network, network.activations(inputs.astype(precision, copy=False))[-1], labels, tally)
-    return tally
+def _measure(network: Network, phase: str, block: Block) -> tuple[np.ndarray]:
+    (_, inputs, labels), tally = getattr(block, phase), _new_tally()
+    for rows in _portions(np.arange(len(labels))):
+        _score(network, network.activations(inputs[rows, 0].astype(network.precision))[-1], labels[rows], tally)
+    return (tally,)
 
 
 def _score(network: Network, features: np.ndarray, labels: np.ndarray, tally: np.ndarray) -> dict[str, np.ndarray]:
@@ -285,12 +266,6 @@ def _score(network: Network, features: np.ndarray, labels: np.ndarray, tally: np
     return errors
 
 
-def _mirror_some(pictures: np.ndarray, random: np.random.Generator) -> None:
-    for axis in (1, 2):
-        chosen = random.random(len(pictures)) < 0.5
-        pictures[chosen] = np.flip(pictures[chosen], axis)
-
-
 def _decay_towards(average: np.ndarray, latest: np.ndarray, decay: float) -> None:
     average -= latest
     average *= decay

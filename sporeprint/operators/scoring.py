@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -53,7 +54,7 @@ def score(samples: DataFrame, checkpoints: Checkpoints, keep: Sequence[str], **c
     truths = [head for head, measure in asked if measure in ("rank", "loss")]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        networks = checkpoints()
+        networks = _prepared(checkpoints)
         for batch in _bounded(batches, networks):
             for name, network in networks.items():
                 scored = _Scored(batch, network)
@@ -67,7 +68,7 @@ def pair_tallies(samples: DataFrame, checkpoints: Checkpoints) -> DataFrame:
     """Partial ``PAIR_COUNTS`` for every two checkpoints. Tasks count, so no row per sample and pair exists."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        networks = checkpoints()
+        networks = _prepared(checkpoints)
         for batch in _bounded(batches, networks):
             guesses = {name: _Scored(batch, network).measure("species", "name") for name, network in networks.items()}
             right = {name: pc.equal(guess, batch["species"]) for name, guess in guesses.items()}
@@ -85,9 +86,29 @@ def pair_tallies(samples: DataFrame, checkpoints: Checkpoints) -> DataFrame:
     return samples.select("species", "features").mapInArrow(tally, schema)
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], networks: dict[str, Network]) -> Iterator[pa.RecordBatch]:
+class _Prepared:
+    """A network with what a task works out only once for it."""
+
+    def __init__(self, network: Network) -> None:
+        self.network = network
+        self.widest = max(matrix.shape[1] for matrix in network.layers.values())
+        self.names = {head: pa.array(network.classes[head], pa.string()) for head in network.heads}
+        self.twins = {head: self._first_equal(network.layers[head]) for head in network.heads}
+
+    @staticmethod
+    def _first_equal(matrix: np.ndarray) -> np.ndarray:
+        """A matrix product may sum equal columns in different orders. Classes with equal weights must tie exactly."""
+        first: dict[bytes, int] = {}
+        return np.array([first.setdefault(unit.tobytes(), idx) for idx, unit in enumerate(matrix.T)])
+
+
+def _prepared(checkpoints: Checkpoints) -> dict[str, _Prepared]:
+    return {name: _Prepared(network) for name, network in checkpoints().items()}
+
+
+def _bounded(batches: Iterator[pa.RecordBatch], networks: dict[str, _Prepared]) -> Iterator[pa.RecordBatch]:
     """Slice batches so that even the widest layer's output stays small."""
-    widest = max((matrix.shape[1] for network in networks.values() for matrix in network.layers.values()), default=1)
+    widest = max((network.widest for network in networks.values()), default=1)
     step = max(_LOGITS_AT_ONCE // widest, 1)
     return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
 
@@ -95,7 +116,8 @@ def _bounded(batches: Iterator[pa.RecordBatch], networks: dict[str, Network]) ->
 class _Scored:
     """One network's view of one batch. Work is done on the usable rows and spread back over all of them."""
 
-    def __init__(self, batch: pa.RecordBatch, network: Network) -> None:
+    def __init__(self, batch: pa.RecordBatch, prepared: _Prepared) -> None:
+        network = prepared.network
         sized = np.flatnonzero(pc.list_value_length(batch["features"]).fill_null(-1).to_numpy() == network.n_inputs)
         values = batch["features"].take(sized).flatten().to_numpy(zero_copy_only=False)
         inputs = values.reshape(len(sized), network.n_inputs).astype(np.float64)
@@ -103,7 +125,7 @@ class _Scored:
         usable, features = sized[finite], network.activations(inputs[finite])[-1]
         self._places = pc.index_in(np.arange(len(batch)), pa.array(usable))
         self._heads = {
-            head: _Head(network, head, features, batch[head].take(usable) if head in batch.schema.names else None)
+            head: _Head(prepared, head, features, batch[head].take(usable) if head in batch.schema.names else None)
             for head in network.heads
         }
 
@@ -116,14 +138,15 @@ class _Scored:
 class _Head:
     """The measures of :func:`score` for one head, as methods."""
 
-    def __init__(self, network: Network, head: str, features: np.ndarray, truth: pa.Array | None) -> None:
-        self._names, self._truth = pa.array(network.classes[head], pa.string()), truth
-        # A matrix product may sum equal columns in different orders. Classes with equal weights must tie exactly.
-        first_equal: dict[bytes, int] = {}
-        twins = [first_equal.setdefault(unit.tobytes(), idx) for idx, unit in enumerate(network.layers[head].T)]
-        self._logits = network.apply(head, features).take(twins, axis=1)
+    def __init__(self, prepared: _Prepared, head: str, features: np.ndarray, truth: pa.Array | None) -> None:
+        self._prepared, self._head, self._features = prepared, head, features
+        self._names, self._truth = prepared.names[head], truth
         self._top: np.ndarray | None = None
 
+    @cached_property
+    def _logits(self) -> np.ndarray:
+        return self._prepared.network.apply(self._head, self._features).take(self._prepared.twins[self._head], axis=1)
+
     def logits(self) -> pa.Array:
         return _lists(pa.array(self._logits.ravel()), len(self._names))
 

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sporeprint.functions.arrays import is_usable
 from sporeprint.functions.logits import top_k_accuracies
-from sporeprint.learning.checkpoints import Checkpoints, ship
+from sporeprint.learning.backbone import extract_features, frozen, has_backbone, load_backbone
+from sporeprint.learning.checkpoints import Checkpoints, read_network, ship
 from sporeprint.operators.joins import name_pairs
 from sporeprint.operators.scoring import PAIR_COUNTS, pair_tallies, score
 from sporeprint.operators.species_meta import dataset_genera
-from sporeprint.plans.names import MAIN_CHECKPOINT, MAIN_DATASET
+from sporeprint.plans.names import MAIN_CHECKPOINT, MAIN_DATASET, PHOTO_CHECKPOINT
+from sporeprint.plans.pixels import picture_files
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.documents import write_text_files
-from sporeprint.sources.locations import PathLike
+from sporeprint.sources.locations import PathLike, locate
 from sporeprint.sources.tables import Table
-from sporeprint.workspace import materialize, output_folder
+from sporeprint.workspace import materialize, output_folder, side_by_side
 
 __all__ = [
+    "classify_image_folder",
     "compare_checkpoints",
     "confusion_pairs",
     "evaluate_checkpoints",
@@ -63,6 +68,61 @@ def predict_top5(
     return Table(spark, folder / "predictions").replace(predictions)
 
 
+def classify_image_folder(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: PathLike | None = None,
+    *,
+    checkpoint: str = PHOTO_CHECKPOINT,
+    checkpoint_file: PathLike | None = None,
+    backbone: PathLike | None = None,
+) -> DataFrame:
+    """Classify and evaluate picture folders: each file's five likeliest species, and the accuracy of each split.
+
+    The head comes from ``checkpoint_file``, or else from ``checkpoint`` in the table ``backbone_heads``. It names its
+    backbone, so ``backbone`` is needed only to point to an ONNX file; any other backbone than the head's is refused.
+
+    Writes the tables ``predictions``, ``evaluation`` (of the files that decode; an unknown label is a miss without a
+    loss), ``undecodable`` and ``unknown_labels``. The evaluation is also appended to ``<checkpoint>_evaluation_log``,
+    beside the checkpoint's file if it has one.
+    """
+    folder = log_folder = output_folder(spark, output_dir, "classify_image_folder")
+    if checkpoint_file is None:
+        network = ship(read_table(spark, data, "backbone_heads"), checkpoint)()[checkpoint]
+    else:
+        file = locate(spark, checkpoint_file)
+        network, checkpoint, log_folder = read_network(spark, file), file.name.removesuffix(".parquet"), file.parent
+    if network.backbone is None:
+        raise ValueError(f"The checkpoint {checkpoint} does not say on which backbone it was trained")
+    if backbone is None and has_backbone(network):
+        name, extractor = frozen(network)
+    else:
+        name, extractor = load_backbone(spark, data, backbone or network.backbone)
+    if name != network.backbone:
+        raise ValueError(f"The checkpoint {checkpoint} was trained on the backbone {network.backbone}, not on {name}")
+
+    heads = {checkpoint: network.above_backbone()}
+    measures = {"predicted": "name", "probability": "probability", "top5": "top_names", "true_rank": "rank"}
+    scored = score(
+        extract_features(picture_files(spark, data), extractor),
+        lambda: heads,
+        ["file_path", "dataset", "split", "species"],
+        **{column: f"species.{measure}" for column, measure in (measures | {"loss": "loss"}).items()},
+    )
+    predictions = Table(spark, folder / "predictions").replace(scored.drop("checkpoint_name"))
+    decoded, n_samples = predictions.where("predicted IS NOT NULL"), F.count("*").alias("n_samples")
+    figures = n_samples, F.avg("loss").alias("loss"), *top_k_accuracies("true_rank")
+    reports = {
+        "evaluation": decoded.groupBy("dataset", "split").agg(*figures),
+        "undecodable": predictions.where("predicted IS NULL").select("file_path"),
+        "unknown_labels": decoded.where("true_rank IS NULL").groupBy("species").agg(n_samples),
+    }
+    writes = (partial(Table(spark, folder / table).replace, rows) for table, rows in reports.items())
+    entries = side_by_side(spark, *writes)[0].withColumn("evaluated_at", F.current_timestamp())
+    Table(spark, log_folder / f"{checkpoint}_evaluation_log").append(entries)
+    return predictions
+
+
 def evaluate_checkpoints(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
     """Evaluate every checkpoint on the validation samples: mean loss and top-1 to top-5 accuracy.
 

@@ -1,6 +1,8 @@
-"""The datasets and the checkpoint that jobs work on unless they are told otherwise."""
+"""The datasets, checkpoints and backbone that jobs work on unless they are told otherwise."""
 
 CURRENT_CRAWL = "photos_current"
 EARLIER_CRAWLS = "photos_spring, photos_summer, photos_autumn"
 MAIN_DATASET = "photos_main"
 MAIN_CHECKPOINT = "ckpt_main"
+MAIN_BACKBONE = "bb_main"
+PHOTO_CHECKPOINT = "ckpt_photos"

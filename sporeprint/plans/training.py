@@ -16,27 +16,31 @@ from pyspark.sql import functions as F
 from sporeprint.functions.arrays import all_finite, is_usable
 from sporeprint.functions.logits import top_k_accuracies
 from sporeprint.learning.backbone import (
+    COSINE,
     N_FEATURES,
-    THUMBNAIL_SIDE,
+    VIEWS,
+    Augmentation,
     Extractor,
-    cosine_backbone,
+    backbone_input,
     extract_features,
+    has_backbone,
     load_backbone,
     n_outputs,
-    thumbnail,
+    pretrained,
+    renamed_after_tuning,
 )
 from sporeprint.learning.checkpoints import read_network, ship, stored_at, write_network
 from sporeprint.learning.convex import fit_softmax
-from sporeprint.learning.network import HEADS, Network
+from sporeprint.learning.network import BACKBONE_LAYERS, HEADS, Network
 from sporeprint.learning.run_folder import RunFolder
-from sporeprint.learning.shards import Census, sharded, take_census
+from sporeprint.learning.shards import MAX_CLASSES, Census, sharded, take_census
 from sporeprint.learning.trainer import Fit, Recipe, fit
-from sporeprint.operators.folders import labelled_files, under
+from sporeprint.operators.folders import class_folders, labelled_files, under
 from sporeprint.operators.joins import lookup
 from sporeprint.operators.partitioning import spread
 from sporeprint.operators.scoring import score
-from sporeprint.operators.species_meta import dataset_genera
-from sporeprint.plans.names import MAIN_CHECKPOINT, MAIN_DATASET
+from sporeprint.operators.species_meta import dataset_genera, genus_labels, meta_entries
+from sporeprint.plans.names import MAIN_BACKBONE, MAIN_CHECKPOINT, MAIN_DATASET, PHOTO_CHECKPOINT
 from sporeprint.plans.pixels import picture_files
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import Location, PathLike, locate
@@ -53,15 +57,17 @@ __all__ = [
     "train_head_full_batch",
     "train_multitask_heads",
     "train_species_head",
+    "train_two_stages",
 ]
 
 LINEAR = Recipe()
-MULTITASK = Recipe(stop_min_delta=0.002)
-FULL_BATCH = Recipe(batch_size=0, lr=0.005, monitor="none")
-RESUMED = Recipe(epochs=40, batch_size=64, lr=0.01, stop_min_delta=0.002, must_beat_start=True)
-FINE_TUNING = Recipe(epochs=30, lr=0.005, dropout=0.2, stop_min_delta=0.002)
+MULTITASK = Recipe(lr=0.05, stop_min_delta=0.002)
+FULL_BATCH = Recipe(batches=1, lr=0.005, monitor="none")
+SWEEP = Recipe(batches=4)
+RESUMED = Recipe(epochs=40, lr=0.05, stop_min_delta=0.002, must_beat_start=True)
+PRETRAINING = Recipe(lr=0.03, dropout=0.2, frozen_layers=len(BACKBONE_LAYERS), keep_before_stop=True)
+FINE_TUNING = Recipe(epochs=40, lr=0.02, dropout=0.2, keep_before_stop=True)
 DENSE = Recipe(
-    batch_size=128,
     lr=0.001,
     optimiser="rmsprop",
     dropout=0.2,
@@ -78,11 +84,12 @@ def train_species_head(
     *,
     max_iterations: int = 50,
     penalty: float = 10.0,
+    max_classes: int = MAX_CLASSES,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Fit the linear species head on frozen features with Spark ML, and predict the validation samples."""
     run = RunFolder(output_folder(spark, output_dir, "train_species_head"), "species_head")
-    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"])
+    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], max_classes)
     train = spread(samples.where(F.col("split") == "train"), "sample_id")
     head = fit_softmax(train, census, n_features, max_iterations, penalty)
     saved = run.save_network(head, "species_head", solver="l-bfgs", max_iterations=max_iterations, penalty=penalty)
@@ -108,8 +115,9 @@ def train_multitask_heads(
     """
     run = RunFolder(output_folder(spark, output_dir, "train_multitask_heads"), "multitask_heads")
     rows = _with_genus(run, _feature_rows(spark, data, n_features), read_table(spark, data, "meta_files"), dataset)
-    samples, census = _select(run, rows, HEADS)
-    (trained,) = _fit(samples, "sample_id", census, Network.untrained(n_features, census.classes), [recipe])
+    rows = rows.withColumn("used", F.col("used") & F.col("genus").isNotNull())
+    samples, census = _select(run, rows, HEADS, recipe.max_classes)
+    (trained,) = _fit(run, samples, census, Network.untrained(n_features, census.classes), [recipe])
     return _predict_both(samples, run.save_fit(trained, "multitask_heads", dataset=dataset), "sample_id")
 
 
@@ -124,9 +132,9 @@ def train_dense_head(
 ) -> DataFrame:
     """Train the deeper head, with hidden layers and dropout, on frozen features and predict the validation samples."""
     run = RunFolder(output_folder(spark, output_dir, "train_dense_head"), "dense_head")
-    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"])
+    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], recipe.max_classes)
     start = Network.untrained(n_features, census.classes, hidden, recipe.seed)
-    (trained,) = _fit(samples, "sample_id", census, start, [recipe])
+    (trained,) = _fit(run, samples, census, start, [recipe])
     saved = run.save_fit(trained, "dense_head", hidden=list(hidden))
     return _predict_val(samples, saved, "sample_id", probability="species.probability")
 
@@ -145,9 +153,9 @@ def train_head_full_batch(
     other. 'train' is measured before an epoch's step and 'val' after it, on the species that train knows.
     """
     run = RunFolder(output_folder(spark, output_dir, "train_head_full_batch"), "full_batch_head")
-    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"])
+    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], recipe.max_classes)
     start = Network.untrained(n_features, census.classes)
-    (trained,) = _fit(_known_to(start, samples), "sample_id", census, start, [recipe])
+    (trained,) = _fit(run, _known_to(start, samples), census, start, [recipe])
     run.save_fit(trained, "full_batch_head")
     history = [(each.epoch, each.phase, each.n_samples, each.loss, each.accuracy) for each in trained.history]
     return local_rows(spark, history, "epoch int, phase string, n_samples bigint, loss double, accuracy double")
@@ -159,14 +167,14 @@ def learning_rate_sweep(
     output_dir: PathLike | None = None,
     *,
     rates: Sequence[float] = (0.0005, 0.001, 0.005),
-    recipe: Recipe = LINEAR,
+    recipe: Recipe = SWEEP,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train the species head at several learning rates, in the same passes, and choose the best by val accuracy."""
     run = RunFolder(output_folder(spark, output_dir, "learning_rate_sweep"), "sweep")
-    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"])
+    samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], recipe.max_classes)
     start = Network.untrained(n_features, census.classes)
-    fits = _fit(samples, "sample_id", census, start, [replace(recipe, lr=lr) for lr in rates])
+    fits = _fit(run, samples, census, start, [replace(recipe, lr=lr) for lr in rates])
     trials = []
     for trial, trained in enumerate(fits, 1):
         run.save_fit(trained, f"trial_{trial}")
@@ -189,7 +197,8 @@ def resume_from_checkpoint(
     """Continue training a saved species head, and set each sample's new prediction and loss beside the old.
 
     The result goes to a folder ``tag_<start time>`` beside ``checkpoint_file``, which stays as it is. Without a
-    file, ``checkpoint`` is first copied from ``head_weights`` into the output folder.
+    file, ``checkpoint`` is first copied from ``head_weights`` into the output folder. If no epoch lowers the loss
+    on the train samples, the run is repeated at a tenth and at a hundredth of the rate, and then fails.
     """
     if checkpoint_file is None:
         stored = ship(read_table(spark, data, "head_weights"), checkpoint)()[checkpoint]
@@ -198,8 +207,12 @@ def resume_from_checkpoint(
     loaded = read_network(spark, loaded_from)
     start = loaded.only([*loaded.body, "species"])
     run = RunFolder(loaded_from.parent, "tag")
-    samples, census = _select(run, _known_to(start, _feature_rows(spark, data, start.n_inputs)), ["species"])
-    (trained,) = _fit(samples, "sample_id", census, start, [recipe])
+    rows = _known_to(start, _feature_rows(spark, data, start.n_inputs))
+    samples, census = _select(run, rows, ["species"], recipe.max_classes)
+    attempts = (_fit(run, samples, census, start, [replace(recipe, lr=recipe.lr / cut)])[0] for cut in (1, 10, 100))
+    trained = next((attempt for attempt in attempts if attempt.best_epoch), None)
+    if trained is None:
+        raise RuntimeError(f"No epoch lowered the train loss of {loaded_from.uri}, so nothing was saved")
     saved = run.save_fit(trained, "resumed_head", resumed_from=loaded_from.uri)
 
     keep = ["sample_id", "split", "species"]
@@ -215,17 +228,17 @@ def extract_backbone_features(
     output_dir: PathLike | None = None,
     *,
     dataset: str | None = None,
-    backbone: PathLike | None = None,
+    backbone: PathLike = MAIN_BACKBONE,
 ) -> DataFrame:
     """Run a frozen backbone over every picture and store one feature vector each, null if it does not decode.
 
-    ``backbone`` is a pretrained ONNX model or a fine-tuned backbone; by default the built-in one is used. The
-    table ``image_features`` that results is the input of head training, evaluation and prediction. It covers
-    one ``dataset``, or all.
+    ``backbone`` is a name in the table ``backbones``, an ONNX file, a fine-tuned checkpoint or ``cosine``. The table
+    ``image_features`` that results is the input of head training, evaluation and prediction. It covers one
+    ``dataset``, or all.
     """
     folder = output_folder(spark, output_dir, "extract_backbone_features")
-    files = picture_files(spark, data)
-    features = extract_features(files.where(under([dataset])) if dataset else files, load_backbone(spark, backbone))
+    files, extractor = picture_files(spark, data), load_backbone(spark, data, backbone).extract
+    features = extract_features(files.where(under([dataset])) if dataset else files, extractor)
     samples = features.select(F.xxhash64("file_path").alias("sample_id"), "*")
     return Table(spark, folder / "image_features").replace(samples)
 
@@ -237,20 +250,21 @@ def train_from_image_folder(
     *,
     dataset: str = MAIN_DATASET,
     val_split: str = "val",
-    backbone: PathLike | None = None,
+    backbone: PathLike = COSINE,
+    augmentation: Augmentation = "mirror",
     recipe: Recipe = LINEAR,
 ) -> DataFrame:
     """The whole training run: from a labelled image folder to a saved species head on a frozen backbone.
 
     Files that do not decode are listed in the run's table ``undecodable``. Returns the val predictions.
     """
-    model = "cosine" if backbone is None else locate(spark, backbone).name.rsplit(".", 1)[0]
+    model, extractor = load_backbone(spark, data, backbone)
     run = RunFolder(output_folder(spark, output_dir, "train_from_image_folder"), model)
-    extractor = load_backbone(spark, backbone)
-    rows = _picture_rows(run, read_table(spark, data, "image_files"), dataset, val_split, extractor)
-    samples, census = _select(run, rows, ["species"])
-    (trained,) = _fit(samples, "file_path", census, Network.untrained(n_outputs(extractor), census.classes), [recipe])
-    saved = run.save_fit(trained, "species_head", dataset=dataset, backbone=model)
+    rows = _picture_rows(run, read_table(spark, data, "image_files"), dataset, val_split, extractor, augmentation)
+    samples, census = _select(run, rows, ["species"], recipe.max_classes)
+    start = replace(Network.untrained(n_outputs(extractor), census.classes), backbone=model)
+    (trained,) = _fit(run, samples, census, start, [recipe], "file_path", augmentation)
+    saved = run.save_fit(trained, "species_head", dataset=dataset, backbone=model, augmentation=augmentation)
     return _predict_val(samples, saved, "file_path", top5="species.top_names")
 
 
@@ -261,39 +275,78 @@ def finetune_full_network(
     *,
     dataset: str = MAIN_DATASET,
     val_split: str = "val",
+    checkpoint: str = PHOTO_CHECKPOINT,
     checkpoint_file: PathLike | None = None,
-    hidden: Sequence[int] = (256,),
-    head_epochs: int = 5,
-    head_lr: float = 0.01,
+    augmentation: Augmentation = "mirror",
     recipe: Recipe = FINE_TUNING,
 ) -> DataFrame:
-    """Fine-tune the built-in backbone together with the species and genus heads, on randomly flipped pictures.
+    """Fine-tune a pretrained backbone together with the heads that were trained on it, on augmented pictures.
 
-    The heads start from ``checkpoint_file``. Without one they are first trained on the frozen backbone, above
-    ``hidden`` layers: the species of a genus may look nothing alike, which a bare linear head cannot express.
-    Besides the whole network, its two parts are saved: ``backbone`` for feature extraction and ``heads`` for the
-    evaluation jobs. Returns the val predictions.
+    The heads, whose classes stay as they are, come from ``checkpoint_file`` or else from ``checkpoint`` in the table
+    ``backbone_heads``. A picture adds no loss to a head that lacks its class. Returns every val picture's predictions.
     """
-    run = RunFolder(output_folder(spark, output_dir, "finetune_full_network"), "cosine_finetuned")
-    rows = _picture_rows(run, read_table(spark, data, "image_files"), dataset, val_split, thumbnail())
-    samples, census = _select(run, _with_genus(run, rows, read_table(spark, data, "meta_files"), dataset), HEADS)
-    backbone = cosine_backbone()
     if checkpoint_file is None:
-        heads = Network.untrained(N_FEATURES, census.classes, hidden, recipe.seed)
+        start = ship(read_table(spark, data, "backbone_heads"), checkpoint)()[checkpoint]
     else:
-        loaded = read_network(spark, checkpoint_file)
-        heads = loaded.completed_by(Network.untrained(loaded.only(["species"]).n_inputs, census.classes))
-    network = heads.completed_by(backbone)
-    with sharded(samples, "file_path", network, census.n_train + census.n_val) as shards:
-        if checkpoint_file is None:
-            frozen = replace(recipe, epochs=head_epochs, lr=head_lr, frozen_layers=len(backbone.body))
-            (pretrained,) = fit(shards, network, [frozen], mirror_side=THUMBNAIL_SIDE)
-            run.save_fit(pretrained, "pretrained", dataset=dataset)
-            network = pretrained.network
-        (tuned,) = fit(shards, network, [recipe], mirror_side=THUMBNAIL_SIDE)
-    write_network(tuned.network.only(backbone.body), run.location, "backbone")
-    write_network(tuned.network.only(sorted(network.layers.keys() - backbone.body)), run.location, "heads")
-    return _predict_both(samples, run.save_fit(tuned, "finetuned", dataset=dataset), "file_path")
+        start = read_network(spark, checkpoint_file)
+    if not has_backbone(start):
+        start = start.on_top_of(pretrained(spark, data, start.backbone))
+    run = RunFolder(output_folder(spark, output_dir, "finetune_full_network"), start.backbone)
+    entries = read_table(spark, data, "image_files")
+    rows = _picture_rows(run, entries, dataset, val_split, backbone_input(start), augmentation)
+    samples, census = _select(run, _with_genus(run, rows, _meta_files(spark, data), dataset), HEADS, recipe.max_classes)
+    (tuned,) = _fit(run, samples, census, start, [recipe], "file_path", augmentation)
+    tuned.network = renamed_after_tuning(tuned.network)
+    saved = run.save_fit(tuned, "finetune", dataset=dataset, augmentation=augmentation)
+    return _predict_both(samples, saved, "file_path")
+
+
+def train_two_stages(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: PathLike | None = None,
+    *,
+    dataset: str = MAIN_DATASET,
+    val_split: str = "val",
+    backbone: str = MAIN_BACKBONE,
+    augmentation: Augmentation = "mirror",
+    pretrain: Recipe = PRETRAINING,
+    finetune: Recipe = FINE_TUNING,
+) -> DataFrame:
+    """Build a model in one run: train new heads on a frozen pretrained backbone, then fine-tune all weights.
+
+    The species are the dataset's train class folders, and the genera those of its species file; without that file
+    there is no genus head. Each stage leaves a checkpoint for ``classify_image_folder`` and gives one row, with the
+    rate and the val figures of every epoch and the accuracies of the weights that it kept.
+    """
+    body = pretrained(spark, data, backbone)
+    run = RunFolder(output_folder(spark, output_dir, "train_two_stages"), backbone)
+    entries, meta_files = read_table(spark, data, "image_files"), _meta_files(spark, data)
+    rows = _picture_rows(run, entries, dataset, val_split, backbone_input(body), augmentation)
+    samples, census = _select(run, _with_genus(run, rows, meta_files, dataset), HEADS, pretrain.max_classes)
+    classes = _folder_classes(entries, meta_files, dataset, pretrain.max_classes)
+    start = Network.untrained(body.layers[BACKBONE_LAYERS[-1]].shape[1], classes).on_top_of(body)
+    options = {"dataset": dataset, "backbone": backbone, "augmentation": augmentation}
+    with sharded(samples, "file_path", start, census, n_views=len(VIEWS[augmentation])) as shards:
+        (heads,) = fit(shards, start, [pretrain], run.log_figures)
+        run.save_fit(heads, "pretrain", **options)
+        (tuned,) = fit(shards, heads.network, [finetune], run.log_figures)
+    tuned.network = renamed_after_tuning(tuned.network)
+    run.save_fit(tuned, "finetune", **options)
+
+    def summary(trained: Fit) -> tuple:
+        train, val = ([each for each in trained.history if each.phase == phase] for phase in ("train", "val"))
+        curves = ([getattr(each, name) for each in val] or [None] * len(train) for name in ("loss", "accuracy"))
+        top_k = trained.best_val.top_k if trained.best_val else [None]
+        return [each.lr for each in train], *curves, trained.best_epoch or None, top_k[0], top_k[-1]
+
+    stages = {"pretrain": heads, "finetune": tuned}
+    return local_rows(
+        spark,
+        [(stage, census.n_train, census.n_val, *summary(trained)) for stage, trained in stages.items()],
+        "stage string, n_train bigint, n_val bigint, lr array<double>, val_loss array<double>, val_acc array<double>,"
+        " best_epoch int, top_1_acc double, top_5_acc double",
+    )
 
 
 def _feature_rows(spark: SparkSession, data: Inputs, n_features: int) -> DataFrame:
@@ -302,20 +355,40 @@ def _feature_rows(spark: SparkSession, data: Inputs, n_features: int) -> DataFra
     return rows.withColumn("used", F.col("species").isNotNull() & is_usable("features", n_features))
 
 
-def _picture_rows(run: RunFolder, entries: DataFrame, dataset: str, val_split: str, extractor: Extractor) -> DataFrame:
+def _picture_rows(
+    run: RunFolder, entries: DataFrame, dataset: str, val_split: str, extractor: Extractor, augmentation: Augmentation
+) -> DataFrame:
     """Like :func:`_feature_rows`, from a dataset's pictures, each of which is decoded only once."""
     files = labelled_files(spread(entries.where(under([f"{dataset}/train", f"{dataset}/{val_split}"])), "file_path"))
-    rows = materialize(extract_features(files, extractor)).replace(val_split, "val", ["split"])
+    rows = materialize(extract_features(files, extractor, augmentation)).replace(val_split, "val", ["split"])
     Table(rows.sparkSession, run.location / "undecodable").replace(rows.where("features IS NULL").select("file_path"))
     return rows.withColumn("used", all_finite("features"))
 
 
+def _meta_files(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The species files, for the jobs that can do without any."""
+    try:
+        return read_table(spark, data, "meta_files")
+    except FileNotFoundError:
+        return local_rows(spark, [], "dataset string, content string")
+
+
+def _folder_classes(entries: DataFrame, meta_files: DataFrame, dataset: str, max_classes: int) -> dict[str, list[str]]:
+    """The classes of each head as ``index_image_dataset`` numbers them, so empty class folders count."""
+    species = class_folders(entries.where(under([f"{dataset}/train"]))).select("label")
+    genera = genus_labels(meta_entries(meta_files.where(F.col("dataset") == dataset))).select("genus")
+    names = [sorted(row[0] for row in table.limit(max_classes + 1).collect()) for table in (species, genera)]
+    if max(map(len, names)) > max_classes:
+        raise ValueError(f"{dataset} has more than max_classes={max_classes} classes")
+    return {head: listed for head, listed in zip(HEADS, names) if listed}
+
+
 def _with_genus(run: RunFolder, rows: DataFrame, meta_files: DataFrame, dataset: str) -> DataFrame:
     labelled = lookup(rows, dataset_genera(meta_files, dataset), ["species"], "left")
     orphans = labelled.where("species IS NOT NULL AND genus IS NULL")
     without = orphans.groupBy("species").agg(F.count("*").alias("n_samples"))
     Table(rows.sparkSession, run.location / "species_without_genus").replace(without)
-    return labelled.withColumn("used", F.col("used") & F.col("genus").isNotNull())
+    return labelled
 
 
 def _known_to(network: Network, rows: DataFrame) -> DataFrame:
@@ -324,15 +397,23 @@ def _known_to(network: Network, rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(names), "species", "left_semi")
 
 
-def _select(run: RunFolder, rows: DataFrame, heads: Sequence[str]) -> tuple[DataFrame, Census]:
-    census = take_census(rows, heads)
+def _select(run: RunFolder, rows: DataFrame, heads: Sequence[str], max_classes: int) -> tuple[DataFrame, Census]:
+    census = take_census(rows, heads, max_classes)
     run.report_samples(census)
     return rows.where("used"), census
 
 
-def _fit(samples: DataFrame, key: str, census: Census, start: Network, recipes: Sequence[Recipe]) -> list[Fit]:
-    with sharded(samples, key, start, census.n_train + census.n_val) as shards:
-        return fit(shards, start, recipes)
+def _fit(
+    run: RunFolder,
+    samples: DataFrame,
+    census: Census,
+    start: Network,
+    recipes: Sequence[Recipe],
+    key: str = "sample_id",
+    augmentation: Augmentation = "none",
+) -> list[Fit]:
+    with sharded(samples, key, start, census, n_views=len(VIEWS[augmentation])) as shards:
+        return fit(shards, start, recipes, run.log_figures)
 
 
 def _predict_val(samples: DataFrame, checkpoint: Location, key: str, **measures: str) -> DataFrame:

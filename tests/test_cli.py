@@ -29,6 +29,8 @@ def test_options_reach_the_job():
     assert (options["sampling"], options["exclude"], options["fetcher"]) == (Sampling(5, 0.5), "a, b", HttpFetcher(3))
     options = options_of("train_dense_head", "--hidden", "8", "4", "--optimiser", "adam")
     assert (options["hidden"], options["recipe"].optimiser, options["recipe"].dropout) == ([8, 4], "adam", 0.2)
+    options = options_of("train_two_stages", "--pretrain-epochs", "3", "--finetune-batch-size", "64")
+    assert (options["pretrain"].epochs, options["finetune"].epochs, options["finetune"].batch_size) == (3, 40, 64)
 
 
 def test_jobs_chain_through_their_output_folders(spark, tiny, tmp_path):

@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from sporeprint.imaging.codec import decode
 from sporeprint.imaging.scaling import normalise
-from sporeprint.learning.backbone import cosine_backbone
+from sporeprint.learning.backbone import VIEWS, extract_features, pretrained
 from sporeprint.learning.checkpoints import read_network
-from sporeprint.plans import evaluation, training
+from sporeprint.operators.folders import labelled_files
+from sporeprint.plans import evaluation, runs, training
 from sporeprint.plans.species_meta_sql import META_ENTRIES
-from tests.builders import files, noise, png, read_rows, stored, tables_of, vector
+from tests.builders import bilinear, files, noise, png, read_rows, stored, table, tables_of, vector
 from tests.comparison import assert_same_rows, sql_rows
 
 
@@ -181,6 +183,19 @@ def test_resuming_needs_a_checkpoint(spark, tiny, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_resuming_fails_if_no_epoch_lowers_the_loss(spark, tiny, tmp_path):
+    with pytest.raises(RuntimeError, match="No epoch lowered"):
+        training.resume_from_checkpoint(spark, tiny, tmp_path, recipe=replace(training.RESUMED, epochs=1, lr=1e6))
+    run = run_folder(tmp_path, "tag")
+    assert (run / "log.txt").read_text().count("Train Loss") == 3 and not list(run.glob("*.parquet"))
+
+
+def val_accuracies(spark, data, folder, checkpoint_file):
+    evaluation.classify_image_folder(spark, data, folder, checkpoint_file=checkpoint_file)
+    (row,) = (row for row in stored(spark, folder / "evaluation") if row[:2] == ("photos_main", "val"))
+    return row.n_samples, row.top_1_acc, row.top_5_acc
+
+
 def test_a_head_trained_from_pictures_evaluates_alike_on_extracted_features(spark, tables, tmp_path):
     rows, run = training.train_from_image_folder(spark, tables, tmp_path).collect(), run_folder(tmp_path, "cosine")
     accuracy = np.mean([row.correct for row in rows])
@@ -189,7 +204,7 @@ def test_a_head_trained_from_pictures_evaluates_alike_on_extracted_features(spar
     unknown = {row.species for row in rows} - json_in(run, "label_map").keys()
     assert json_in(run, "report")["only_in_val"] == sorted(unknown)
 
-    features = training.extract_backbone_features(spark, tables, tmp_path)
+    features = training.extract_backbone_features(spark, tables, tmp_path, backbone="cosine")
     unread = features.where("features IS NULL AND dataset = 'photos_main' AND split <> 'test'").select("file_path")
     assert_same_rows(stored(spark, run / "undecodable"), unread.collect())
     (result,) = evaluation.evaluate_checkpoints(
@@ -198,35 +213,94 @@ def test_a_head_trained_from_pictures_evaluates_alike_on_extracted_features(spar
     assert (result.n_samples, result.top_1_acc) == (len(rows), approx(accuracy))
     assert json_in(run, "species_head_accuracy")["top_5_acc"] == approx(result.top_5_acc)
 
-    still = replace(training.FINE_TUNING, epochs=1, lr=0.0)
-    tuned = training.finetune_full_network(spark, tables, checkpoint_file=run / "species_head.parquet", recipe=still)
-    assert set(tuned.select("file_path", "predicted_species").collect()) <= {(r.file_path, r.predicted) for r in rows}
-    assert tuned.where("predicted_genus IS NULL").isEmpty()
+    again = val_accuracies(spark, tables, tmp_path, run / "species_head.parquet")
+    assert again == approx((len(rows), accuracy, result.top_5_acc))
+
+
+def test_classifying_a_folder_equals_the_backbones_onnx_form_under_the_head(spark, tiny, tmp_path):
+    onnxruntime = pytest.importorskip("onnxruntime")
+    evaluation.classify_image_folder(spark, tiny, tmp_path)
+    rows = sorted(evaluation.classify_image_folder(spark, tiny, tmp_path).collect())
+    (model,) = (row["onnx_model"] for row in read_rows(tiny, "backbones") if row["backbone_name"] == "bb_main")
+    session, contents = onnxruntime.InferenceSession(model), read_rows(tiny, "image_files")
+    pictures = {row["file_path"]: decode(row["content"]) for row in contents}
+    heads = pq.read_table(f"{tiny}/backbone_heads.parquet", filters=[("checkpoint_name", "=", "ckpt_photos")])
+    pq.write_table(heads, tmp_path / "head.parquet")
+    some = [row for row in rows if pictures[row.file_path]][::5]
+    tensors = [normalise(np.divide(*bilinear(pictures[row.file_path].rgb, 224))).transpose(2, 0, 1) for row in some]
+    features = session.run(None, {"pixels": np.array(tensors, np.float32)})[0]
+    names, chances = apply_saved(tmp_path / "head.parquet", [{"features": values} for values in features])
+    for row, chance in zip(some, chances):
+        ranked = [names[i] for i in np.argsort(-chance)]
+        assert row[4:7] == (ranked[0], approx(chance.max(), abs=1e-4), ranked[:5])
+        if row.species in names:
+            loss = -np.log(chance[names.index(row.species)])
+            assert row[7:] == (ranked.index(row.species) + 1, approx(loss, abs=1e-3))
+
+    unread = [row for row in rows if not pictures[row.file_path]]
+    assert unread and all(row[4:] == (None,) * 5 for row in unread)
+    assert_same_rows(stored(spark, tmp_path / "undecodable"), [row[:1] for row in unread])
+    unknown = Counter(row.species for row in rows if row.predicted and row.species not in names)
+    assert dict(stored(spark, tmp_path / "unknown_labels")) == unknown
+    logged, latest = (stored(spark, tmp_path / name) for name in ("ckpt_photos_evaluation_log", "evaluation"))
+    assert len(logged) == 2 * len(latest)
+
+
+def test_a_head_from_another_backbone_is_refused(spark, tiny):
+    with pytest.raises(ValueError, match="bb_small, not on bb_main"):
+        evaluation.classify_image_folder(spark, tiny, checkpoint="ckpt_small", backbone="bb_main")
 
 
 def test_fine_tuning_moves_the_backbone_and_gains_on_the_frozen_one(spark, small, tmp_path):
-    rows = training.finetune_full_network(spark, small, tmp_path).collect()
-    run = run_folder(tmp_path, "cosine_finetuned")
-    accuracy = np.mean([row.predicted_species == row.species for row in rows])
-    assert accuracy > max(0.75, json_in(run, "pretrained_accuracy")["top_1_acc"])
-    assert np.mean([row.predicted_genus == row.genus for row in rows]) > 0.75
-    for name, start in cosine_backbone().layers.items():
-        np.testing.assert_array_equal(read_network(spark, run / "pretrained.parquet").layers[name], start)
-        assert not np.allclose(read_network(spark, run / "backbone.parquet").layers[name], start)
-
-    training.extract_backbone_features(spark, small, tmp_path, backbone=run / "backbone.parquet")
-    parts = {"*": tmp_path, "head_weights": run / "heads.parquet"}
-    guesses = evaluation.predict_top5(spark, parts, checkpoint="heads").where("place = 1").collect()
-    path_of = {row.sample_id: row.file_path for row in stored(spark, tmp_path / "image_features")}
-    assert {(row.file_path, row.predicted_species) for row in rows} <= {
-        (path_of[g.sample_id], g.class_name) for g in guesses
-    }
+    rows, run = training.finetune_full_network(spark, small, tmp_path).collect(), run_folder(tmp_path, "bb_main")
+    before = evaluation.classify_image_folder(spark, small).where("dataset = 'photos_main' AND split = 'val'")
+    before = before.where("predicted IS NOT NULL").collect()
+    assert sorted(row.file_path for row in rows) == sorted(row.file_path for row in before)
+    assert sum(row.predicted_species == row.species for row in rows) > sum(row.true_rank == 1 for row in before)
+    tuned = read_network(spark, run / "finetune.parquet")
+    for name, start in pretrained(spark, small, "bb_main").layers.items():
+        assert not np.allclose(tuned.layers[name], start)
+    with pytest.raises(ValueError, match=f"not on {tuned.backbone}"):
+        evaluation.classify_image_folder(spark, small, backbone=run / "finetune.parquet")
 
     still = replace(training.FINE_TUNING, epochs=1, lr=0.0)
-    again = training.finetune_full_network(spark, small, checkpoint_file=run / "finetuned.parquet", recipe=still)
+    again = training.finetune_full_network(spark, small, checkpoint_file=run / "finetune.parquet", recipe=still)
     assert_same_rows(again.collect(), rows)
 
 
+def test_two_stages_follow_the_rules_and_their_checkpoints_reproduce_them(spark, small, tmp_path):
+    stages, run = training.train_two_stages(spark, small, tmp_path).collect(), run_folder(tmp_path, "bb_main")
+    assert 0.5 < stages[0].top_1_acc < stages[1].top_1_acc
+    for stage in stages:
+        again = val_accuracies(spark, small, tmp_path, run / f"{stage.stage}.parquet")
+        assert again == approx((stage.n_val, stage.top_1_acc, stage.top_5_acc))
+        figures = enumerate(zip(stage.val_loss, stage.val_acc), 1)
+        metrics = [{"epoch": epoch, "loss": loss, "accuracy": accuracy} for epoch, (loss, accuracy) in figures]
+        logs = tables_of(spark, epoch_metrics=metrics, training_runs=[{"run_id": 1, "lr": stage.lr[0], "patience": 3}])
+        assert [row.next_lr for row in sorted(runs.lr_plateau_on_loss(spark, logs).collect())][:-1] == stage.lr[1:]
+        verdict = runs.early_stop_on_loss(spark, logs).first()
+        assert verdict.best_epoch == stage.best_epoch and len(stage.lr) in (verdict.stop_epoch, 20, 40)
+    for name, start in pretrained(spark, small, "bb_main").layers.items():
+        np.testing.assert_array_equal(read_network(spark, run / "pretrain.parquet").layers[name], start)
+    assert (run / "log.txt").read_text().count("training took") == 2
+
+
+def test_without_metadata_there_is_no_genus_head_and_empty_folders_are_classes(spark, tiny, tmp_path):
+    contents = {f"photos_main/{split}/b/1": png(noise(4, 6)) for split in ("train", "val")}
+    contents["photos_main/train/a/"] = None
+    data = tables_of(spark, image_files=files(contents)) | {"backbones": f"{tiny}/backbones.parquet"}
+    short = {"pretrain": replace(training.PRETRAINING, epochs=1), "finetune": replace(training.FINE_TUNING, epochs=1)}
+    training.train_two_stages(spark, data, tmp_path, augmentation="mirror_and_turn", **short)
+    assert read_network(spark, run_folder(tmp_path, "bb_main") / "finetune.parquet").classes == {"species": ["a", "b"]}
+
+
+def test_only_train_pictures_are_seen_in_all_eight_orientations(spark):
+    pictures = table(spark, "image_files", files({f"d/{split}/a/1": png(noise(2, 2)) for split in ("train", "val")}))
+    train, val = sorted(extract_features(labelled_files(pictures), np.ravel, "mirror_and_turn").collect())
+    assert len({tuple(view) for view in np.reshape(train.features, (-1, 12))}) == len(VIEWS["mirror_and_turn"]) == 8
+    assert val.features == train.features[:12] == noise(2, 2).ravel().tolist()
+
+
 def pooling_model(side):
     """An ONNX file, assembled by hand, whose features are the means of its input's three channels."""
 
