@@ -25,14 +25,16 @@ def salted_join(
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
-def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str], lanes: int) -> DataFrame:
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str], lanes: tuple[Column, Column]
+) -> DataFrame:
     """An inner join in which a key may be hot on either side, for streams, where adaptive execution cannot help.
 
-    Each side is dealt over ``lanes`` by its row id and repeated for each of the other side's lanes, so that every
-    pair of rows meets in exactly one cell of the grid.
+    ``lanes`` gives each side's number of lanes as an expression of the key. A side is dealt over its lanes by its row
+    id and repeated for each of the other side's, so that every pair of rows meets in exactly one cell of the grid.
     """
-    left = left.withColumn("_row", _one_of(lanes, row_ids[0])).withColumn("_column", _each_of(lanes))
-    right = right.withColumn("_column", _one_of(lanes, row_ids[1])).withColumn("_row", _each_of(lanes))
+    left = left.withColumn("_row", _one_of(lanes[0], row_ids[0])).withColumn("_column", _each_of(lanes[1]))
+    right = right.withColumn("_column", _one_of(lanes[1], row_ids[1])).withColumn("_row", _each_of(lanes[0]))
     return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
@@ -46,11 +48,14 @@ def splittable_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how:
     return salted_join(facts, table, on, how, spread_by=on[0], lanes=1)
 
 
+def is_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(stored.columns)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a stored table. Up to ``max_bytes`` a join will broadcast it; beyond that both sides are shuffled."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(stored.columns)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+    return F.broadcast(stored) if is_small(stored, max_bytes) else stored.hint("merge")
 
 
 def lookup(
@@ -74,10 +79,10 @@ def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame
     return firsts.select(first, F.explode(later).alias(second))
 
 
-def _one_of(lanes: int, spread_by: str) -> Column:
+def _one_of(lanes: int | Column, spread_by: str) -> Column:
     # Declared never null, the lane needs no null check, so an inner and an outer join can share one shuffle.
     return F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("int"), F.lit(0))
 
 
-def _each_of(lanes: int) -> Column:
+def _each_of(lanes: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))

@@ -11,8 +11,8 @@ from sporeprint.operators.joins import salted_join, splittable_join
 from sporeprint.operators.logged_outputs import EPOCH_KEY, SAMPLE_KEY, row_scores, sample_scores
 from sporeprint.operators.ranking import Series
 from sporeprint.sources.catalog import Inputs, read_table
+from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.locations import PathLike
-from sporeprint.sources.tables import Table
 from sporeprint.workspace import materialize, output_folder
 
 __all__ = ["batch_running_loss", "epoch_summary", "logged_topk_accuracy", "pair_predictions", "sample_losses"]
@@ -30,7 +30,8 @@ def sample_losses(spark: SparkSession, data: Inputs) -> DataFrame:
 def epoch_summary(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
     """Compute each epoch's species, genus and total loss and its accuracy, as plain means over its samples.
 
-    The rows are merged into the table ``metrics`` by run, epoch and phase, so a rerun adds none twice.
+    New and changed rows are added to the ``ChangeLog`` ``metrics``, keyed by run, epoch and phase. A rerun thus adds
+    none twice, and a new run leaves the files of the others alone.
     """
     folder = output_folder(spark, output_dir, "epoch_summary")
     n_samples, species_loss = F.count_if("scorable"), F.avg("species_loss")
@@ -46,7 +47,14 @@ def epoch_summary(spark: SparkSession, data: Inputs, output_dir: PathLike | None
             F.try_divide(F.count_if("is_right"), n_samples).alias("accuracy"),
         )
     )
-    Table(spark, folder / "metrics").upsert(summary, EPOCH_KEY)
+    metrics = ChangeLog(spark, folder / "metrics", EPOCH_KEY)
+    changed = summary
+    if (stored := metrics.read(like=summary.select("run_id").distinct())) is not None:
+        # The last digits of a mean depend on the order of summing, and are no change.
+        row = F.struct(*(F.col(name).cast("float" if kind == "double" else kind) for name, kind in summary.dtypes))
+        changed = summary.withColumn("row", row).join(stored.select(row.alias("row")), "row", "left_anti").drop("row")
+    if stored is None or not changed.isEmpty():
+        metrics.write(changed, metrics.next_batch)
     return summary
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.functions.randomness import draw
 from sporeprint.operators.curation import CurationRules, species_counts, usable_media, usable_sightings
 from sporeprint.operators.folders import Sampling
-from sporeprint.operators.joins import grid_join
+from sporeprint.operators.joins import broadcast_if_small, grid_join
 from sporeprint.operators.ranking import first_rows, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
+from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.locations import PathLike
-from sporeprint.streaming.runner import BatchLog, Pace, append_to, first_arrivals, read_stream
+from sporeprint.sources.tables import Table
+from sporeprint.streaming.runner import Pace, append_to, feed, first_arrivals, read_stream
 from sporeprint.workspace import materialize, output_folder
 
 __all__ = [
@@ -23,6 +28,9 @@ __all__ = [
     "stream_species_counts",
 ]
 
+_HOT_ROWS, _MAX_HOT_SIGHTINGS = 1000, 1000
+_ID_RANGES = 4096
+
 
 def stream_new_media(
     spark: SparkSession,
@@ -36,7 +44,7 @@ def stream_new_media(
     media = usable_media(read_stream(spark, data, "multimedia", pace), rules).select("identifier", "gbif_id")
     fresh = first_arrivals(media, ["identifier"]).selectExpr("identifier", "md5(identifier) AS unique_id", "gbif_id")
     folder = output_folder(spark, output_dir, "stream_new_media")
-    return BatchLog(spark, folder / "new_media", ["identifier"], rows_change=False).feed(fresh, pace)
+    return feed(fresh, ChangeLog(spark, folder / "new_media", ["identifier"], rows_change=False), pace)
 
 
 def stream_join_media(
@@ -44,22 +52,34 @@ def stream_join_media(
     data: Inputs,
     output_dir: PathLike | None = None,
     *,
-    lanes: int = 2,
+    lanes: int = 64,
+    hot_sightings: Sequence[int] = (),
     pace: Pace = Pace(),
     rules: CurationRules = CurationRules(),
 ) -> DataFrame:
     """Attach photo URLs to sightings while both exports arrive, whichever comes first, into the table ``pairs``.
 
-    The rows of one sighting are dealt over ``lanes`` state partitions on either side. More lanes cope with a
-    hotter sighting at the cost of that many times the state; the number must stay the same across restarts.
+    The rows of a hot sighting are dealt over ``lanes`` state partitions; all others are held once. Hot are those
+    with very many rows in the files at hand at the first start, and the ``hot_sightings`` that are expected later.
+    The state depends on that choice, so it is kept in ``lanes.json`` and restarts follow it.
     """
+    folder = output_folder(spark, output_dir, "stream_join_media")
+    sides = ("occurrences", "multimedia")
+    if not (folder / "lanes.json").exists():
+        hot = {side: sorted({*hot_sightings, *_crowded_sightings(read_table(spark, data, side))}) for side in sides}
+        (folder / "lanes.json").write_json({"lanes": lanes, **hot})
+    layout = json.loads((folder / "lanes.json").read_text())
+
+    def lanes_of(side: str) -> Column:
+        return F.when(F.col("gbif_id").isin(layout[side]), layout["lanes"]).otherwise(1)
+
     sightings = usable_sightings(read_stream(spark, data, "occurrences", pace), rules)
     media = usable_media(read_stream(spark, data, "multimedia", pace), rules)
     labels = sightings.select("line_no", "gbif_id", "species", "split")
-    pairs = grid_join(labels, media, ["gbif_id"], ("line_no", "media_line_no"), lanes).select(
+    pairs = grid_join(labels, media, ["gbif_id"], ("line_no", "media_line_no"), tuple(map(lanes_of, sides))).select(
         "line_no", "media_line_no", "gbif_id", "species", "split", "identifier", F.md5("identifier").alias("unique_id")
     )
-    return append_to(pairs, output_folder(spark, output_dir, "stream_join_media") / "pairs", pace)
+    return append_to(pairs, folder / "pairs", pace)
 
 
 def stream_species_counts(
@@ -73,7 +93,7 @@ def stream_species_counts(
     """Keep train and test counts per species current in ``species_counts``, to revisit the choice of classes."""
     counts = species_counts(usable_sightings(read_stream(spark, data, "occurrences", pace), rules))
     folder = output_folder(spark, output_dir, "stream_species_counts")
-    return BatchLog(spark, folder / "species_counts", ["species"]).feed(counts, pace)
+    return feed(counts, ChangeLog(spark, folder / "species_counts", ["species"]), pace)
 
 
 def stream_class_cap(
@@ -89,17 +109,25 @@ def stream_class_cap(
 
     The worklist is its own state: it never holds more than the cap per species, however much has streamed by.
     Each micro-batch is cut to the cap on the map side, so a species with a third of the photos burdens no task.
+    The sightings are stored in order of their ids, and a micro-batch reads only the ranges of ids that it mentions.
     """
     folder = output_folder(spark, output_dir, "stream_class_cap")
-    worklist = BatchLog(spark, folder / "worklist", ["species", "slot"], rows_change=False)
+    worklist = ChangeLog(spark, folder / "worklist", ["species", "slot"], rows_change=False)
     train = usable_sightings(read_table(spark, data, "occurrences"), rules).where(F.col("split") == "train")
-    species_of = materialize(keep_first(train, ["gbif_id"], "line_no").select("gbif_id", "species"))
+    labels = materialize(keep_first(train, ["gbif_id"], "line_no").select("gbif_id", "species"))
+    lowest, highest = labels.agg(F.min("gbif_id"), F.max("gbif_id")).first()
+    id_range = F.expr(f"gbif_id DIV {((highest or 0) - (lowest or 0)) // _ID_RANGES + 1}")
+    by_id = labels.withColumn("id_range", id_range).sort("gbif_id")
+    species_of = Table(spark, output_folder(spark, None, "species_by_sighting")).replace(by_id)
     photo = ["species", "identifier"]
     order = [draw("admit", sampling.seed, *photo), "identifier"]
 
     def admit(media: DataFrame, batch_id: int) -> DataFrame:
-        candidates = media.join(species_of, "gbif_id").select(photo).distinct()
-        if (admitted := worklist.read(batch_id)) is None:
+        media = materialize(media.where(F.col("gbif_id").between(lowest, highest)).select("gbif_id", "identifier"))
+        mentioned = ", ".join(str(row[0]) for row in media.select(id_range).distinct().collect()) or "NULL"
+        sightings = species_of.where(f"id_range IN ({mentioned})")
+        candidates = sightings.join(broadcast_if_small(media), "gbif_id").select(photo).distinct()
+        if (admitted := worklist.read()) is None:
             slots = first_rows(candidates, ["species"], order, sampling.cap, "slot")
         else:
             queue = first_rows(candidates.join(admitted, photo, "left_anti"), ["species"], order, sampling.cap, "place")
@@ -108,7 +136,7 @@ def stream_class_cap(
         return slots.where(F.col("slot") <= sampling.cap).select("species", "slot", "identifier")
 
     arriving = usable_media(read_stream(spark, data, "multimedia", pace), rules)
-    return worklist.feed(arriving, pace, admit)
+    return feed(arriving, worklist, pace, admit)
 
 
 def stream_crawl_progress(
@@ -129,4 +157,11 @@ def stream_crawl_progress(
         )
     )
     folder = output_folder(spark, output_dir, "stream_crawl_progress")
-    return BatchLog(spark, folder / "progress", ["hour_start"]).feed(hours, pace)
+    return feed(hours, ChangeLog(spark, folder / "progress", ["hour_start"]), pace)
+
+
+def _crowded_sightings(rows: DataFrame) -> list[int]:
+    if rows.isStreaming:
+        return []
+    crowded = rows.where("gbif_id IS NOT NULL").groupBy("gbif_id").count().where(F.col("count") >= _HOT_ROWS)
+    return [row.gbif_id for row in crowded.orderBy(F.desc("count"), "gbif_id").limit(_MAX_HOT_SIGHTINGS).collect()]

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.learning.checkpoints import ship
-from sporeprint.operators.epochs import comparable_loss, epoch_part, with_loss_patience
+from sporeprint.operators.epochs import comparable_loss, with_loss_patience
 from sporeprint.operators.logged_outputs import EPOCH_KEY, SAMPLE_KEY, row_scores
 from sporeprint.operators.ranking import Series
 from sporeprint.operators.scoring import score
 from sporeprint.plans.names import MAIN_CHECKPOINT
 from sporeprint.sources.catalog import Inputs, read_table
+from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.locations import PathLike
-from sporeprint.streaming.runner import BatchLog, Pace, append_to, first_arrivals, read_stream
+from sporeprint.streaming.runner import Pace, append_to, feed, first_arrivals, read_stream
 from sporeprint.workspace import materialize, output_folder
 
 __all__ = ["stream_classify", "stream_early_stop", "stream_epoch_accuracy"]
 
+# A row of state holds the losses of at most this many epochs. An ordinary run lies wholly in part 0.
+_EPOCHS_PER_PART = 1000
+
 
 def stream_classify(
     spark: SparkSession,
@@ -45,27 +49,17 @@ def stream_epoch_accuracy(
 ) -> DataFrame:
     """Keep each epoch's running loss and accuracy current in ``epoch_accuracy`` while trainers log their outputs.
 
-    Samples seen for the first time are folded into their epoch's stored means, weighted by its sample count.
+    The state holds the samples seen and each epoch's sums, so a micro-batch touches only its own epochs.
     """
-    table = BatchLog(spark, output_folder(spark, output_dir, "stream_epoch_accuracy") / "epoch_accuracy", EPOCH_KEY)
-    figures = {
-        "species_loss": F.col("species_loss"),
-        "top_1_acc": (F.col("true_rank") <= 1).cast("double"),
-        "top_5_acc": (F.col("true_rank") <= 5).cast("double"),
-    }
-
-    def combined(parts: DataFrame) -> DataFrame:
-        means = ((F.sum(F.col(name) * F.col("n_samples")) / F.sum("n_samples")).alias(name) for name in figures)
-        return parts.groupBy(EPOCH_KEY).agg(F.sum("n_samples").alias("n_samples"), *means)
-
-    def fold_in(fresh: DataFrame, batch_id: int) -> DataFrame:
-        epochs = materialize(combined(fresh.withColumns({**figures, "n_samples": F.lit(1)})))
-        stored = table.read(batch_id, like=epochs.select(EPOCH_KEY))
-        return epochs if stored is None else combined(epochs.unionByName(stored))
-
     scores = row_scores(read_stream(spark, data, "sample_logits", pace)).where("scorable")
     samples = first_arrivals(scores.select(*SAMPLE_KEY, "species_loss", "true_rank"), SAMPLE_KEY)
-    return table.feed(samples, pace, fold_in)
+    epochs = samples.groupBy(EPOCH_KEY).agg(
+        F.count("*").alias("n_samples"),
+        F.avg("species_loss").alias("species_loss"),
+        *(F.avg((F.col("true_rank") <= k).cast("double")).alias(f"top_{k}_acc") for k in (1, 5)),
+    )
+    folder = output_folder(spark, output_dir, "stream_epoch_accuracy")
+    return feed(epochs, ChangeLog(spark, folder / "epoch_accuracy", EPOCH_KEY), pace)
 
 
 def stream_early_stop(
@@ -78,13 +72,13 @@ def stream_early_stop(
     looked up when the first one changes.
     """
     folder = output_folder(spark, output_dir, "stream_early_stop")
-    later_parts = BatchLog(spark, folder / "later_parts", ["run_id", "part"])
+    later_parts = ChangeLog(spark, folder / "later_parts", ["run_id", "part"])
 
     def decide(changed: DataFrame, batch_id: int) -> DataFrame:
         changed = materialize(changed)
         first, later = changed.where("part = 0"), changed.where("part <> 0")
         if not later.isEmpty():
-            later_parts.write(later, batch_id, pace)
+            later_parts.write(later, batch_id, pace.compact_every)
         others = later_parts.read(like=first.select("run_id"))
         epochs = (first if others is None else first.unionByName(others)).select("run_id", F.inline("losses"))
         return (
@@ -99,8 +93,9 @@ def stream_early_stop(
         )
 
     val = read_stream(spark, data, "epoch_metrics", pace).where(F.col("phase") == "val")
+    part = F.floor(F.col("epoch") / _EPOCHS_PER_PART)
     # Every row also touches its run's first part, so that the state hands that part out whenever the run changes.
-    touching = val.withColumn("part", F.explode(F.array_distinct(F.array(F.lit(0), epoch_part()))))
-    loss = F.when(F.col("part") == epoch_part(), F.struct("epoch", comparable_loss().alias("loss")))
+    touching = val.withColumn("part", F.explode(F.array_distinct(F.array(F.lit(0), part))))
+    loss = F.when(F.col("part") == part, F.struct("epoch", comparable_loss().alias("loss")))
     parts = touching.groupBy("run_id", "part").agg(F.collect_set(loss).alias("losses"))
-    return BatchLog(spark, folder / "verdicts", ["run_id"]).feed(parts, pace, decide)
+    return feed(parts, ChangeLog(spark, folder / "verdicts", ["run_id"]), pace, decide)

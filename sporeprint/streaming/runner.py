@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sporeprint.operators.joins import lookup
-from sporeprint.operators.ranking import keep_first
 from sporeprint.sources.catalog import Inputs, find_table
+from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.locations import Location, PathLike
 from sporeprint.sources.tables import Table
 from sporeprint.workspace import local_rows
@@ -33,12 +32,12 @@ class Pace:
 
     files_per_batch: the most new files that one micro-batch takes from a table.
     follow: keep waiting for new files, instead of stopping once those at hand are done.
-    compact_every: after this many micro-batches, an updated table is rewritten without its outdated rows.
+    compact_every: whenever an output has this many folders of one size, they are merged into one.
     """
 
     files_per_batch: int = 1000
     follow: bool = False
-    compact_every: int = 100
+    compact_every: int = 16
 
 
 def read_stream(spark: SparkSession, data: Inputs, name: str, pace: Pace) -> DataFrame:
@@ -53,15 +52,20 @@ def read_stream(spark: SparkSession, data: Inputs, name: str, pace: Pace) -> Dat
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """In update mode, one row per key in the micro-batch that first brings it, with its least values there.
+    """One row per key, from the micro-batch that first brings it.
 
-    Unlike ``dropDuplicates`` this combines map-side, so a key with a third of all rows costs its state
-    partition one row per task. A key is new if its earliest and its latest micro-batch are the same one.
+    Spark's deduplication of streams shuffles every row, so each Arrow batch is rid of its own repeats first. A key
+    with a third of all rows then costs its state partition one row per batch.
     """
-    values = [F.min(name).alias(name) for name in stream.columns if name not in key]
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key).agg(*values, is_new.alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    keys = list(key)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(len(batch)), pa.int32()))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
 
 
 def append_to(stream: DataFrame, table: Location, pace: Pace) -> DataFrame:
@@ -70,55 +74,24 @@ def append_to(stream: DataFrame, table: Location, pace: Pace) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(table.uri)
 
 
-class BatchLog:
-    """A keyed table to which every micro-batch appends the rows that it adds or changes, under its ``batch_id``.
+def feed(
+    stream: DataFrame, log: ChangeLog, pace: Pace, changes: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
+) -> DataFrame:
+    """Run a stream in update mode into a change log, and return the log's rows.
 
-    A micro-batch thus costs what it changes, not what the table holds. If ``rows_change``, a key's row of the
-    latest micro-batch is the valid one, and the others are dropped from time to time.
+    ``changes(batch, batch_id)`` gives the rows that a micro-batch adds or replaces.
     """
 
-    def __init__(self, spark: SparkSession, path: PathLike, key: Sequence[str], *, rows_change: bool = True) -> None:
-        self.table, self.key, self.rows_change = Table(spark, path), list(key), rows_change
-
-    def read(self, before_batch: int | None = None, like: DataFrame | None = None) -> DataFrame | None:
-        """The valid rows, now or as they stood before a micro-batch; None until something has been written.
-
-        ``like`` has some of the key columns. Only rows that match one of its rows are read any further.
-        """
-        return self._valid(before_batch, like).drop("batch_id") if self.table.exists() else None
-
-    def write(self, rows: DataFrame, batch_id: int, pace: Pace) -> None:
-        """Store a micro-batch's changes. If it is repeated after a crash, only what is still missing is added."""
-        label = f"batch{batch_id}"
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if self.table.exists() and self.table.has_load(label):
-            rows = rows.join(self.table.read(), [*self.key, "batch_id"], "left_anti").select(rows.columns)
-        elif self.table.exists() and self.rows_change and batch_id % pace.compact_every == 0:
-            self.table.replace(self._valid())
-        self.table.append(rows, label)
-
-    def feed(
-        self, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
-    ) -> DataFrame:
-        """Run a stream in update mode into the table, and return the table's rows.
-
-        ``changes(batch, batch_id)`` gives what a micro-batch adds or replaces, the same each time it is repeated.
-        """
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.write(changes(batch, batch_id), batch_id, pace)
-
-        spark = stream.sparkSession
-        _run(spark, stream.writeStream.outputMode("update").foreachBatch(handle), self.table.location, pace)
-        return self.read() if self.table.exists() else changes(local_rows(spark, [], stream.schema.toDDL()), 0)
-
-    def _valid(self, before_batch: int | None = None, like: DataFrame | None = None) -> DataFrame:
-        stored = rows = self.table.read()
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        if like is not None:
-            rows = lookup(rows, like, like.columns, "left_semi")
-        return (keep_first(rows, self.key, -F.col("batch_id")) if self.rows_change else rows).select(stored.columns)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id >= log.next_batch:
+            log.write(changes(batch, batch_id), batch_id, pace.compact_every)
+        else:
+            # The rows were stored before a crash, but Spark must still compute them to bring its state up to date.
+            batch.write.format("noop").mode("append").save()
+
+    spark = stream.sparkSession
+    _run(spark, stream.writeStream.outputMode("update").foreachBatch(handle), log.location, pace)
+    return log.read() if log.folders else changes(local_rows(spark, [], stream.schema.toDDL()), 0)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, table: Location, pace: Pace) -> None:

@@ -70,7 +70,7 @@ def test_joins(spark, skewed, how):
 
 def test_grid_join_pairs_rows_once_where_both_sides_repeat_a_key(spark, skewed):
     other = spark.range(40).selectExpr("id AS other_id", "id % 8 AS key")
-    joined = grid_join(skewed, other, ["key"], ("id", "other_id"), lanes=3)
+    joined = grid_join(skewed, other, ["key"], ("id", "other_id"), lanes=(F.lit(3), 1 + F.abs(F.hash("key") % 3)))
     assert_same_rows(joined.collect(), skewed.join(other, "key").collect())
 
 

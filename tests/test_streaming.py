@@ -8,14 +8,16 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sporeprint.functions.missing import MISSING_MARKERS
 from sporeprint.operators.folders import Sampling
 from sporeprint.plans.curation_sql import CURATION_STEPS
-from sporeprint.sources.tables import Table
+from sporeprint.sources.change_log import ChangeLog
+from sporeprint.sources.locations import Location
 from sporeprint.streaming import ingest, ingest_sql, monitoring, monitoring_sql
-from sporeprint.streaming.runner import BatchLog, Pace
-from tests.builders import stored, table
+from sporeprint.streaming.runner import Pace
+from tests.builders import save_tables, table, tables_of
 from tests.comparison import assert_matches_sql, sql_rows
 
 PACE = Pace(files_per_batch=1, compact_every=2)
@@ -40,16 +42,18 @@ class Arrivals:
 
 
 def crash_after_writing(monkeypatch, run):
-    """Let the next micro-batch write some of its rows and die before Spark records it as done."""
-    append = Table.append
+    """Let the next micro-batch die twice: before its written rows are listed, and before Spark records it as done."""
+    write_json = Location.write_json
+    for lists_rows in (False, True):
 
-    def append_and_die(self, rows, label):
-        append(self, rows.where("hash(*) % 2 = 0"), label)
-        raise InterruptedError("crash made up for the test")
+        def die(self, value, lists_rows=lists_rows):
+            if lists_rows:
+                write_json(self, value)
+            raise InterruptedError("crash made up for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash made up"):
-        patch.setattr(Table, "append", append_and_die)
-        run()
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash made up"):
+            patch.setattr(Location, "write_json", die)
+            run()
 
 
 @pytest.mark.parametrize(
@@ -88,6 +92,15 @@ def test_appended_tables_are_exact_after_a_replayed_batch(spark, small, tmp_path
     assert_matches_sql(job(spark, arrivals.deliver(2), out, pace=PACE), small, sql)
 
 
+def test_a_hot_sighting_is_joined_in_many_tasks_and_others_are_held_once(spark, tmp_path):
+    media = [{"gbif_id": 1 if i < 3000 else 2, "identifier": f"u{i}"} for i in range(3010)]
+    data = tables_of(spark, occurrences=[{"gbif_id": 1}, {"gbif_id": 2}], multimedia=media)
+    pairs = ingest.stream_join_media(spark, save_tables(data, tmp_path / "in"), tmp_path / "out")
+    spread = pairs.groupBy("gbif_id", "_metadata.file_name").count().groupBy("gbif_id")
+    hot, cold = sorted(spread.agg(F.sum("count"), F.max("count")).collect())
+    assert hot[1] == 3000 and hot[2] < 800 and cold == (2, 10, 10)
+
+
 def test_each_url_is_emitted_once_from_its_first_batch(spark, small, tmp_path, monkeypatch):
     arrivals, out = Arrivals(small, tmp_path, ["multimedia"]), tmp_path / "out"
     arrivals.deliver(0)
@@ -103,7 +116,7 @@ def test_each_url_is_emitted_once_from_its_first_batch(spark, small, tmp_path, m
                 in_batch[row["identifier"]].add(row["gbif_id"])
         owners = in_batch | owners
     assert set(early) < set(final)
-    assert sorted(row.identifier for row in stored(spark, out / "new_media")) == sorted(owners)
+    assert sorted(row.identifier for row in final) == sorted(owners)
     assert len(final) == len(owners) and all(row.gbif_id in owners[row.identifier] for row in final)
 
 
@@ -126,12 +139,12 @@ def test_classes_fill_in_order_of_arrival_up_to_the_cap(spark, small, tmp_path,
         slots = [(name, slot + 1) for name, urls in sorted(candidates.items()) for slot in range(min(len(urls), 12))]
         assert [row[:2] for row in rows] == slots
         assert all(row.identifier in candidates[row.species] for row in rows)
-        assert len({(row.species, row.identifier) for row in rows}) == len(stored(spark, out / "worklist")) == len(rows)
+        assert len({(row.species, row.identifier) for row in rows}) == len(rows)
         assert earlier < set(rows)
         earlier = set(rows)
 
 
-@pytest.mark.parametrize("stride", [1, 22_000, 60_000], ids=["one_part", "late_in_first_part", "late_in_later_part"])
+@pytest.mark.parametrize("stride", [1, 220, 60_000], ids=["one_part", "late_in_first_part", "late_in_later_part"])
 def test_a_late_epoch_revises_the_verdict_and_a_repeated_file_changes_nothing(spark, tmp_path, stride):
     inbox = tmp_path / "epoch_metrics"
     inbox.mkdir()
@@ -147,7 +160,7 @@ def test_a_late_epoch_revises_the_verdict_and_a_repeated_file_changes_nothing(sp
 
 
 def test_a_following_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
-    inbox, progress = tmp_path / "photo_responses", BatchLog(spark, tmp_path / "out/progress", ["hour_start"])
+    inbox, progress = tmp_path / "photo_responses", ChangeLog(spark, tmp_path / "out/progress", ["hour_start"])
     inbox.mkdir()
 
     def deliver(name):
