@@ -20,13 +20,6 @@ from pyspark.sql.types import StructType
 from sporeprint.operators.partitioning import together_by
 from sporeprint.operators.ranking import Series
 
-EPOCHS_PER_PART = 100_000
-
-
-def epoch_part() -> Column:
-    """Whatever gathers a run's epochs does so per part, to stay bounded. An ordinary run lies wholly in part 0."""
-    return F.floor(F.col("epoch") / EPOCHS_PER_PART)
-
 
 def val_epochs(epoch_metrics: DataFrame) -> DataFrame:
     """``loss`` and ``accuracy`` once per run and validated epoch."""

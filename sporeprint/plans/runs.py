@@ -20,11 +20,11 @@ from sporeprint.functions.formatting import (
 )
 from sporeprint.functions.strict_json import class_labels
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau, Plateau
-from sporeprint.operators.epochs import epoch_part, replay, val_epochs, with_loss_patience
+from sporeprint.operators.epochs import replay, val_epochs, with_loss_patience
 from sporeprint.operators.lineage import paths_from_root
 from sporeprint.operators.ranking import Series, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
-from sporeprint.sources.documents import write_json_lines, write_text_files
+from sporeprint.sources.documents import write_json_lines, write_json_series, write_text_files
 from sporeprint.sources.locations import PathLike
 from sporeprint.sources.tables import new_version
 from sporeprint.workspace import materialize, output_folder
@@ -89,8 +89,7 @@ def lr_plateau_on_accuracy(spark: SparkSession, data: Inputs) -> DataFrame:
 def learning_curves(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
     """Put train and validation loss and accuracy side by side per epoch, with the best accuracy so far.
 
-    Writes ``histories``: one JSON record per run with its four curves as equally long lists. Only past
-    100,000 epochs does a run go on in further records, which ``part`` numbers.
+    Writes ``histories``: one JSON record per run with its four curves as equally long lists.
     """
     folder = output_folder(spark, output_dir, "learning_curves")
     metrics = _train_and_val(spark, data)
@@ -106,18 +105,13 @@ def learning_curves(spark: SparkSession, data: Inputs, output_dir: PathLike | No
             *epochs.columns, "coalesce(best.accuracy, 0) AS best_val_acc", "best.epoch <=> epoch AS is_new_best"
         )
     )
-    points = F.sort_array(F.collect_list(F.struct("epoch", *figures)))
-    histories = curves.groupBy("run_id", epoch_part().alias("part")).agg(points.alias("points"))
     with new_version(folder / "histories") as version:
-        write_json_lines(histories.select("run_id", "part", *(f"points.{name}" for name in figures)), version)
+        write_json_series(curves, version, key="run_id", order="epoch", series=list(figures))
     return curves
 
 
 def training_log_lines(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
-    """Render the epoch metrics as text, and write each run's lines in order to ``logs/<run_id>.txt``.
-
-    So that no file grows without bound, a log goes on in ``<run_id>.00001.txt`` and so forth every 100,000 epochs.
-    """
+    """Render the epoch metrics as text, and write each run's lines in order to ``logs/<run_id>.txt``."""
     folder = output_folder(spark, output_dir, "training_log_lines")
     key = ["run_id", "epoch", "phase"]
     runs = read_table(spark, data, "training_runs").select("run_id", "epochs")
@@ -128,8 +122,7 @@ def training_log_lines(spark: SparkSession, data: Inputs, output_dir: PathLike |
     line = F.format_string(LOG_LINE, "epoch", "epochs", phase, *losses, phase, four_decimals(F.col("accuracy")), note)
     logged = _train_and_val(spark, data).dropDuplicates(key).join(runs, "run_id")
     lines = materialize(logged.select(*key, line.alias("line")))
-    part = epoch_part()
-    name = F.concat_ws(".", "run_id", F.when(part != 0, F.format_string("%05d", part)), F.lit("txt"))
+    name = F.concat("run_id", F.lit(".txt"))
     with new_version(folder / "logs") as version:
         write_text_files(lines, version, name=name, order=["epoch", "phase"], line=F.col("line"))
     return lines

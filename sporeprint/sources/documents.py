@@ -7,6 +7,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,30 @@ def write_json_lines(rows: DataFrame, folder: Location) -> None:
     rows.write.options(**_KEEP_NULLS).json(folder.uri)
 
 
+def write_json_series(rows: DataFrame, folder: Location, *, key: str, order: str, series: Sequence[str]) -> None:
+    """Write one JSON record per whole-number ``key``, with each of the ``series`` columns as a list in ``order``.
+
+    The values are streamed into part files, so a record may be of any length.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (cell for batch in batches for cell in zip(*(column.to_pylist() for column in batch.columns)))
+        with (folder / f"part-{TaskContext.get().partitionId():05}.json").writer() as stream:
+            for number, record in groupby(cells, key=itemgetter(0)):
+                stream.write(f'{{"{key}":{number}'.encode())
+                for name, values in groupby(record, key=itemgetter(1)):
+                    for position, (_, _, value) in enumerate(values):
+                        stream.write((f",{value}" if position else f',"{name}":[{value}').encode())
+                    stream.write(b"]")
+                stream.write(b"}\n")
+        yield from ()
+
+    values = together_by(rows, key).unpivot([key, order], list(series), "series", "value")
+    as_json = F.btrim(F.to_json(F.array("value")), F.lit("[]")).alias("value")
+    in_order = values.sortWithinPartitions(key, "series", order).select(key, "series", as_json)
+    in_order.mapInArrow(write, "name string").collect()
+
+
 def _write_documents(
     rows: DataFrame,
     folder: Location,

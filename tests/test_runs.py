@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 import pytest
 
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau
-from sporeprint.operators.epochs import EPOCHS_PER_PART
 from sporeprint.plans import runs, runs_sql
 from tests.builders import NOON, published, save_tables, tables_of
 from tests.comparison import assert_matches_sql, settings
@@ -73,9 +72,9 @@ def test_logs_are_written_in_epoch_order(spark, tmp_path):
     ]
 
 
-def test_a_runs_log_files_hold_all_its_lines(spark, erratic_runs, tmp_path):
+def test_each_run_has_one_log_with_all_its_lines(spark, erratic_runs, tmp_path):
     expected = [row.line for row in sorted(runs.training_log_lines(spark, erratic_runs, tmp_path).collect())]
-    logs = sorted(published(spark, tmp_path / "logs").iterdir(), key=lambda file: [*map(int, file.stem.split("."))])
+    logs = sorted(published(spark, tmp_path / "logs").iterdir(), key=lambda file: int(file.stem))
     assert [line for file in logs for line in file.read_text().splitlines()] == expected
 
 
@@ -85,16 +84,16 @@ def json_lines(spark, folder):
     ]
 
 
-def test_histories_hold_the_curves(spark, erratic_runs, tmp_path):
+def test_each_run_has_one_history_with_its_curves(spark, erratic_runs, tmp_path):
     curves = defaultdict(lambda: defaultdict(list))
     for row in sorted(runs.learning_curves(spark, erratic_runs, tmp_path).collect()):
         for name in ("train_acc", "val_acc", "train_loss", "val_loss"):
-            curves[row.run_id, row.epoch // EPOCHS_PER_PART][name].append(
+            curves[row.run_id][name].append(
                 row[name] if row[name] is None or math.isfinite(row[name]) else json.dumps(row[name])
             )
     records = json_lines(spark, tmp_path / "histories")
     assert len(records) == len(curves)
-    assert {(record.pop("run_id"), record.pop("part")): record for record in records} == curves
+    assert {record.pop("run_id"): record for record in records} == curves
 
 
 def test_manifests_ignore_the_session_time_zone(spark, tmp_path):
