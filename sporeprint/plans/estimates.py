@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from sporeprint.operators.curation import CurationRules, top_species, usable_media, usable_sightings
+from sporeprint.operators.curation import CurationRules, usable_media, usable_sightings
 from sporeprint.operators.folders import labelled_files
 from sporeprint.operators.joins import name_pairs
 from sporeprint.operators.logged_outputs import EPOCH_KEY, sample_scores
@@ -14,8 +18,8 @@ from sporeprint.workspace import local_rows, materialize
 
 __all__ = ["approx_dataset_overlap", "approx_loss_quantiles", "approx_photos_per_taxon", "approx_top_species"]
 
-# Tracking this many species takes 65,536 counters, which bounds a count's error by 0.006% of all rows.
-_TRACKED_SPECIES = 40_000
+# A count falls short by at most one row in this many.
+_TRACKED_SPECIES = 20_000
 _MERGE_GROUPS = 256
 # Binary logarithms of sketch sizes, for standard errors of 1.1% (distinct photos) and 0.4% (overlap).
 _HLL_BITS = 13
@@ -27,19 +31,25 @@ _QUANTILE_ACCURACY = 1000
 def approx_top_species(spark: SparkSession, data: Inputs, *, rules: CurationRules = CurationRules()) -> DataFrame:
     """Estimate the commonest train species and their row counts, before curating a very large export.
 
-    A sketch that has overflowed names only the species that stand out from its error. Should those be too few,
-    the species are counted exactly instead.
+    Each task keeps a bounded summary of counters (Misra and Gries, 1982), and the summaries are added up.
     """
     train = usable_sightings(read_table(spark, data, "occurrences"), rules).where(F.col("split") == "train")
     tracked = max(_TRACKED_SPECIES, rules.n_species)
-    sketches = _by_merge_group(train, "split").agg(
-        F.expr(f"approx_top_k_accumulate(species, {tracked}) AS sketch"), F.count("*").alias("n_rows")
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {rules.n_species})")
-    commonest, n_rows = sketches.groupBy("split").agg(top, F.sum("n_rows")).drop("split").first() or ([], 0)
-    if len(commonest) < rules.n_species and sum(count for _, count in commonest) != n_rows:
-        commonest = top_species(train, rules).select("species", "train_rows").collect()
-    commonest.sort(key=lambda entry: (-entry[1], entry[0]))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = pa.schema({"species": pa.string(), "n": pa.int64()}).empty_table()
+        for batch in batches:
+            fresh = pa.table(pc.value_counts(batch["species"]).flatten(), ["species", "n"])
+            added = pa.concat_tables([counters, fresh]).group_by("species", use_threads=False)
+            counters = added.aggregate([("n", "sum")]).rename_columns(["species", "n"])
+            if len(counters) > tracked:
+                species, counts = counters.sort_by([("n", "descending")]).columns
+                counters = pa.table({"species": species[:tracked], "n": pc.subtract(counts[:tracked], counts[tracked])})
+        yield from counters.to_batches()
+
+    summaries = train.select("species").mapInArrow(summarise, "species string, n bigint")
+    estimates = summaries.groupBy("species").agg(F.greatest(F.sum("n"), F.lit(1)).alias("n"))
+    commonest = estimates.orderBy(F.desc("n"), "species").limit(rules.n_species).collect()
     ranked = [(place, *entry) for place, entry in enumerate(commonest, 1)]
     return local_rows(spark, ranked, "place int, species string, est_rows bigint")
 
