@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,12 +18,13 @@ from sporeprint.workspace import output_folder
 
 _LISTING = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
 _LISTING_DDL = "file_path string, modified_at timestamp_ntz, size bigint"
+_CLASS_DEPTH = 3
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_TASK = 128 << 20
 
 
 def read_image_tree(spark: SparkSession, root: PathLike) -> DataFrame:
-    """Read a tree, four levels deep, as ``file_path`` (relative to ``root``), ``modified_at`` and ``content``.
+    """Read a whole tree as ``file_path`` (relative to ``root``), ``modified_at`` and ``content``.
 
     A folder gives a row whose path ends in ``/``, so empty classes stay visible. Tasks list the class folders
     once, into the shared folder. A file is opened only if its ``content`` is used, and the files of a huge
@@ -34,10 +36,10 @@ def read_image_tree(spark: SparkSession, root: PathLike) -> DataFrame:
         raise FileNotFoundError(f"No image folder at {top.uri}")
 
     def down_to_classes(datasets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _with_children(top, _with_children(top, datasets, depth=1), depth=2)
+        return _with_descendants(top, datasets, range(1, _CLASS_DEPTH))
 
     def down_to_files(classes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _with_children(top, classes, depth=3)
+        return _with_descendants(top, classes, range(_CLASS_DEPTH, sys.maxsize))
 
     def contents(paths: pa.Array) -> pa.Array:
         files = (None if path.endswith("/") else top / path for path in paths.to_pylist())
@@ -68,12 +70,13 @@ def write_image_tree(files: DataFrame, root: Location) -> None:
     files.select("file_path", "content").mapInArrow(write, "file_path string").collect()
 
 
-def _with_children(top: Location, batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """The given entries, and what lies directly inside those that are folders at ``depth``."""
+def _with_descendants(top: Location, batches: Iterator[pa.RecordBatch], depths: range) -> Iterator[pa.RecordBatch]:
+    """The given entries, and all that is found by opening the folders at these ``depths``."""
     for batch in batches:
         yield batch
         paths = batch["file_path"].to_pylist()
-        yield from _children(top, [path for path in paths if path.endswith("/") and path.count("/") == depth])
+        if folders := [path for path in paths if path.endswith("/") and path.count("/") in depths]:
+            yield from _with_descendants(top, _children(top, folders), depths)
 
 
 def _children(top: Location, folders: list[str]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sporeprint.operators.folders import file_inventory
+from sporeprint.sources import locations
 from sporeprint.sources.catalog import read_table
+from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.documents import write_json_objects
 from sporeprint.sources.image_tree import read_image_tree, write_image_tree
 from sporeprint.sources.locations import locate
@@ -39,6 +41,15 @@ def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
     assert ids(Table(spark, tmp_path).read()) == [0, 1, 2]
 
 
+def test_a_change_log_keeps_few_folders_and_the_latest_row_of_each_key(spark, tmp_path):
+    log, n_folders = ChangeLog(spark, tmp_path, ["id"]), []
+    for batch in [*range(10), 9, 3]:
+        log.write(spark.range(batch, batch + 2, 1, 1).withColumn("seen", F.lit(len(n_folders))), batch, merge_every=3)
+        n_folders.append(len(log.folders))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 2, 2]
+    assert sorted(log.read().collect()) == [(key, min(key, 9)) for key in range(11)]
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="head_weights"):
         read_table(spark, tmp_path, "head_weights")
@@ -65,6 +76,7 @@ def test_a_folder_tree_keeps_awkward_names_and_empty_things(spark, tmp_path):
         "d/train/k=v/empty.jpg": b"",
         "d/train/no files/": None,
         "d/stray.txt": b"3",
+        "d/train/a/deeper/still/4.jpg": b"4",
     }
     write_image_tree(table(spark, "image_files", files(contents)), locate(spark, tmp_path / "root dir"))
     back = {row.file_path: row.content for row in read_image_tree(spark, tmp_path / "root dir").collect()}
@@ -96,3 +108,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_like("yarn", {})[0])
     session, chosen = session_like("local[2]", {})
     assert [shared_folder(session)] == chosen
+
+
+def test_a_cluster_on_local_disks_needs_explicit_uris(monkeypatch):
+    monkeypatch.setattr(locations, "_default_filesystem", lambda spark: "file:///")
+    session, _ = session_like("yarn", {})
+    assert locate(session, "file:///mnt/shared").path == "/mnt/shared"
+    with pytest.raises(ValueError, match="shared mount"):
+        locate(session, "/mnt/shared")
