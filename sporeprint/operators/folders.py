@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sporeprint.functions.randomness import draw
 from sporeprint.operators.joins import broadcast_if_small, lookup
-from sporeprint.operators.ranking import first_rows, keep_first, number_rows
+from sporeprint.operators.ranking import first_rows, number_rows
 from sporeprint.workspace import materialize
 
 SEGMENTS = ("dataset", "split", "label", "file_name")
@@ -143,9 +143,24 @@ def apply_moves(decided: DataFrame) -> DataFrame:
 
 
 def newest_copies(files: DataFrame) -> DataFrame:
-    """One row per label and file name: the newest copy, ties to the first ``source_path``; ``n_copies`` is summed."""
-    newest_first = F.struct(F.expr("TIMESTAMP_NTZ '1970-01-01' - modified_at"), "source_path")
-    return keep_first(files, ["label", "file_name"], newest_first, n_copies=F.sum("n_copies"))
+    """One row per label and file name: the newest copy, ties to the first ``source_path``; ``n_copies`` is summed.
+
+    Winners are chosen on paths and times, among the photos with several copies. The others are dropped from the scan.
+    """
+    photo = ["label", "file_name"]
+    rank = F.expr("(TIMESTAMP_NTZ '1970-01-01' - modified_at AS age, source_path, -n_copies AS is_stored)")
+    rivals = files.groupBy(photo).agg(
+        F.min(rank).alias("winner"), F.sum("n_copies").alias("total"), F.count("*").alias("n_rows")
+    )
+    judged = lookup(files, rivals.where("n_rows > 1").drop("n_rows"), photo, "left")
+    kept = judged.where(F.isnull("winner") | (F.col("winner") == rank))
+    return kept.withColumn("n_copies", F.coalesce("total", "n_copies")).select(files.columns)
+
+
+def listing_digest(entries: DataFrame) -> str:
+    """A short text that changes when an entry is added, removed or modified. No picture is read."""
+    count, mixed = entries.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("file_path", "modified_at")))).first()
+    return f"{count}x{mixed}"
 
 
 def _with_segments(entries: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sporeprint.functions.numbers import plain_integer
 from sporeprint.functions.strict_json import array_elements, object_members
 from sporeprint.functions.web import common_name, page_title
+from sporeprint.operators.joins import lookup
 from sporeprint.operators.ranking import keep_first
 from sporeprint.sources.fetchers import Fetcher
 from sporeprint.sources.schemas import META_FIELDS, META_ID_COLUMNS
@@ -59,9 +60,11 @@ def fetch_summaries(records: DataFrame, fetcher: Fetcher, prefix: str) -> DataFr
 def enrich(records: DataFrame, pages: DataFrame, summaries: DataFrame, page_prefix: str) -> DataFrame:
     """Set ``common_name`` and ``description`` on each record; a failed lookup gives the empty text."""
     base = records.drop("common_name", "description")
+    # Parsing a page costs far more than finding it, so only the wanted ones of a large store are parsed.
+    wanted = lookup(pages, base.select(page_url(page_prefix).alias("url")), ["url"], "left_semi")
     return (
         base.withColumn("url", page_url(page_prefix))
-        .join(page_names(pages).select("url", "common_name"), "url", "left")
+        .join(page_names(wanted).select("url", "common_name"), "url", "left")
         .join(summaries.select(F.col("title").alias("species"), "summary"), "species", "left")
         .select(
             *base.columns,

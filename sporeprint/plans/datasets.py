@@ -15,6 +15,7 @@ from sporeprint.operators.folders import (
     class_folders,
     dataset_names,
     labelled_files,
+    listing_digest,
     newest_copies,
     pick_files,
     species_labels,
@@ -58,13 +59,14 @@ def split_train_test(
     """Move each class's surplus over the train quota from train to test, and list every file's old and new place.
 
     The quota is a fixed number, not a proportion, so a small class gets no test files. The moves are applied to
-    the working copy ``image_files``, from which a second run starts; ``class_sizes`` reports the outcome.
+    the working copy ``image_files``, and ``class_sizes`` reports the outcome. A second run on the same input starts
+    from that copy and moves nothing. Changed input is split anew; a class that has only grown keeps its test files.
     """
     folder = output_folder(spark, output_dir, "split_train_test")
-    working_copy = Table(spark, folder / "image_files")
-    entries = working_copy.read() if working_copy.exists() else read_table(spark, data, "image_files")
-    decided = with_new_splits(entries, sampling)
-    moved = working_copy.replace(apply_moves(decided))
+    source, working_copy = read_table(spark, data, "image_files"), Table(spark, folder / "image_files")
+    origin = listing_digest(source)
+    decided = with_new_splits(working_copy.read() if working_copy.has_load(origin) else source, sampling)
+    moved = working_copy.replace(apply_moves(decided), origin)
     Table(spark, folder / "class_sizes").replace(class_folders(moved).drop("n_bytes"))
     return decided.where("is_image").select(
         "file_path", "dataset", "label", F.col("split").alias("old_split"), "class_moved", "new_split", "new_path"

@@ -73,6 +73,17 @@ def test_split_moves_the_surplus_once_and_replaces_test_files(spark, tmp_path):
     assert contents_of(spark, tmp_path / "image_files") == expected
 
 
+def test_a_rerun_on_grown_input_covers_all_of_it(spark, tmp_path):
+    def run(size):
+        data = tables_of(spark, image_files=files(class_of("d", "train", "a", size)))
+        rows = datasets.split_train_test(spark, data, tmp_path, sampling=Sampling(cap=3, ratio=1)).collect()
+        assert len(rows) == len(stored(spark, tmp_path / "image_files")) == size
+        return {row.file_path for row in rows if row.new_split == "test"}
+
+    before, after = run(5), run(300)
+    assert (len(before), len(after)) == (2, 297) and before < after
+
+
 def test_split_depends_on_the_seed_but_not_on_row_order(spark):
     source = tables_of(spark, image_files=files(class_of("d", "train", "a", 400)))["image_files"]
 

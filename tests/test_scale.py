@@ -6,17 +6,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sporeprint.operators.crawl import pick_per_class
+from sporeprint.operators.crawl import pick_per_class, render
 from sporeprint.operators.curation import CurationRules
-from sporeprint.operators.folders import Sampling, apply_moves, labelled_files, pick_files, under, with_new_splits
+from sporeprint.operators.folders import (
+    Sampling,
+    apply_moves,
+    labelled_files,
+    newest_copies,
+    pick_files,
+    under,
+    with_new_splits,
+)
 from sporeprint.operators.joins import salted_join, splittable_join
 from sporeprint.operators.partitioning import spread
+from sporeprint.operators.species_meta import enrich
 from sporeprint.plans import curation, datasets, evaluation, logged_outputs
 from sporeprint.sources.catalog import read_table
 from sporeprint.sources.fetchers import RecordedFetcher
 from sporeprint.sources.image_tree import read_image_tree, write_image_tree
 from sporeprint.sources.locations import locate
-from tests.builders import files, table
+from tests.builders import files, noise, png, table
 from tests.comparison import plan_of, settings
 
 # Thresholds scaled down, so that a few megabytes are planned as a cluster would plan terabytes.
@@ -101,12 +110,36 @@ def test_splitting_and_scoring_shuffle_no_payload(spark, tiny):
     assert "Exchange" not in plan_of(evaluation.score_heads(spark, tiny))
 
 
-def test_a_small_crawl_shuffles_no_bodies_of_the_response_log(spark, tiny):
-    responses = read_table(spark, tiny, "photo_responses")
+def test_a_small_crawl_shuffles_no_bodies_of_the_response_log(spark, tiny, tmp_path):
+    split = read_table(spark, tiny, "photo_responses").repartition(spark.sparkContext.defaultParallelism)
+    split.write.parquet(str(tmp_path / "photo_responses"))
+    responses = read_table(spark, tmp_path, "photo_responses")
     answers = RecordedFetcher(responses).fetch(responses.select("url").distinct())
     assert not re.search(r"\bExchange", plan_of(answers))
 
 
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0], ids=["few_paths", "many_paths"])
+def test_originals_are_resized_before_any_shuffle(spark, max_bytes):
+    names = spark.range(0, 4, 1, 1).selectExpr("string(id) AS identifier")
+    downloads = names.withColumns({"outcome": F.lit("ok"), "body": F.lit(png(noise(3, 2)))})
+    saved = names.where("identifier > 0").withColumn("file_path", F.md5("identifier"))
+    rendered = render(saved, downloads, 4, max_bytes)
+    assert not re.search(r"\bExchange", plan_of(rendered).split("MapInArrow")[1])
+    assert rendered.count() == 3
+
+
+def test_merging_shuffles_no_pictures(spark, tiny):
+    copies = read_table(spark, tiny, "image_files").selectExpr("*", "file_path AS source_path", "1 AS n_copies")
+    assert not re.search(r"\bExchange|Aggregate", plan_of(newest_copies(labelled_files(copies))))
+
+
+def test_only_wanted_pages_are_parsed(spark, tiny):
+    records = spark.range(1).selectExpr("'A' AS species", "id AS inat_species_id")
+    pages, summaries = (read_table(spark, tiny, name) for name in ("taxon_pages", "species_summaries"))
+    above, below = plan_of(enrich(records, pages, summaries, "")).split("LeftSemi")
+    assert "</title" in above and "</title" not in below
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark, tiny, tmp_path):
     assert "Exchange" in plan_of(spread(read_table(spark, tiny, "image_files"), "file_path"))
     spark.range(0, 1000, 1, 2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "many"))
