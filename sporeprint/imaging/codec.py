@@ -18,7 +18,7 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _JPEG_START = b"\xff\xd8\xff"
 _HEADER = ">IIBBBBB"
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_SUB, _UP, _AVERAGE, _PAETH = range(1, 5)
 
 
 class Picture(NamedTuple):

@@ -90,7 +90,11 @@ def resized_pixels(files: DataFrame, size: int = 256) -> DataFrame:
 def stored_pictures(files: DataFrame, size: int = 256, key: str = "file_path") -> DataFrame:
     """``content``: each picture as a dataset stores it, a ``size`` x ``size`` RGB PNG."""
     resizer = Resizer(size)
-    return map_pictures(files, lambda picture: [(encode_png(resizer.to_bytes(picture.rgb)),)], "content binary", keep=[key])
+
+    def encoded(picture: Picture) -> Iterator[tuple]:
+        yield (encode_png(resizer.to_bytes(picture.rgb)),)
+
+    return map_pictures(files, encoded, "content binary", keep=[key])
 
 
 def contact_sheets(drawn: DataFrame, per_side: int, size: int) -> DataFrame:
