@@ -5,16 +5,18 @@ digests and the XOR of their checksums. Subtracting two tables cancels all share
 with a single digest gives it away, and taking that digest out of its other cells frees more (Goodrich and
 Mitzenmacher, 2011; Eppstein and others, 2011). So the table's size depends on the difference, not on the documents.
 
-A paragraph is a line with a word in it; the order and repeats of paragraphs do not count. Everything here is a column
-expression of Spark's array functions, so it shuffles nothing, runs no Python and looks at no other row or column.
+A paragraph is a line with a word in it; the order and repeats of paragraphs do not count. Sketching and peeling are
+expressions of Spark's array functions, so they shuffle nothing, run no Python and look at no other row or column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sporeprint.llm.columns import filled_lines, let, record
+from sporeprint.llm.columns import BROADCAST_BYTES, filled_lines, let, record
+from sporeprint.operators.joins import lookup
+from sporeprint.workspace import materialize
 
 WIDTH = 16
 
@@ -69,6 +71,30 @@ def reconcile(
     return F.aggregate(_times(_ATTEMPTS), F.lit(None).cast(_OUTCOME), unless_complete)
 
 
+def compare_snapshots(
+    old: DataFrame, new: DataFrame, *, width: int = WIDTH, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The id and the fields of ``difference``, always complete, for each document that is in both snapshots.
+
+    Only fingerprints are shuffled, and the texts of those documents that changed too much for them. Null ids match
+    nothing. Of several texts under one id, the same one is used on every run. Other columns are not read.
+    """
+    snapshots = [rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) for rows in (old, new)]
+
+    def side_by_side(sides: list[DataFrame], value: Column) -> DataFrame:
+        first, second = (side.groupBy("id").agg(F.min_by(value, F.xxhash64("text"))) for side in sides)
+        return first.toDF("id", "first").join(second.toDF("id", "second"), "id")
+
+    prints = side_by_side([side.withColumn("print", fingerprint("text", width)) for side in snapshots], F.col("print"))
+    compared = materialize(prints.select("id", difference("first", "second", width).alias("found")))
+    failed = compared.where("NOT found.complete").select("id")
+    texts = [lookup(side, failed, ["id"], "left_semi", max_bytes=BROADCAST_BYTES) for side in snapshots]
+    wider = (fingerprint(name, width * _GROWTH) for name in ("first", "second"))
+    found = reconcile(*wider, "first", "second", width * _GROWTH).alias("found")
+    retried = side_by_side(texts, F.col("text")).select("id", found)
+    return compared.where("found.complete").union(retried).select(F.col("id").alias(id_column), "found.*")
+
+
 def _times(count: int) -> Column:
     return F.array_repeat(F.lit(0), count)
 

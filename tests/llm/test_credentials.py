@@ -84,6 +84,6 @@ def test_redaction_masks_overlapping_parts_once(spark):
 
 def test_awkward_rows(spark):
     docs = awkward(spark)
-    assert [(row.findings, row.digest) for row in find_credentials(docs).collect()] == [([], "mine")] * len(AWKWARD_ROWS)
+    assert find_credentials(docs).select("findings", "digest").collect() == [([], "mine")] * len(AWKWARD_ROWS)
     assert sorted(redact_credentials(docs).collect(), key=str) == sorted(docs.collect(), key=str)
     assert found_in(spark, []) == []

@@ -30,7 +30,8 @@ def test_pairs_learn_what_no_single_feature_shows():
 def test_a_table_takes_any_shape():
     values = np.linspace(0, 1, 500)[:, None]
     model = fit_additive_model(values, (np.abs(values[:, 0] - 0.5) < 0.2).astype(float))
-    assert (model.probabilities(np.array([[-9], [0.25], [0.35], [0.65], [0.75], [9]])) > 0.5).tolist() == [0, 0, 1, 1, 0, 0]
+    chances = model.probabilities(np.array([[-9], [0.25], [0.35], [0.65], [0.75], [9]]))
+    assert chances.round().tolist() == [0, 0, 1, 1, 0, 0]
 
 
 def test_features_by_hand_whatever_the_neighbours():

@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from sporeprint.llm.__main__ import main
 from sporeprint.llm.queries import SITE_RULES, filter_urls
 from sporeprint.llm.queries_sql import SITE_RULE_OF_EACH_PAGE
 from sporeprint.llm.url_filter import UNWANTED_PATTERNS, compile_rules, index_rules, judge_urls, rule_table
@@ -22,6 +23,11 @@ def test_site_rules_match_the_sql(spark, tables):
     assert_matches_sql(filter_urls(spark, tables).drop("pattern", "verdict"), tables, SITE_RULE_OF_EACH_PAGE)
 
 
+def test_the_command_line_saves_the_report(spark, tiny, tmp_path):
+    main(["filter_urls", "--data", tiny, "--save", f"{tmp_path}/verdicts"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/verdicts").collect()) == sorted(filter_urls(spark, tiny).collect())
+
+
 def test_hosts_paths_and_precedence(spark):
     expected = {
         "http://WWW.Example.NET/en/a?x=/de/": ("www.example.net", "/en/a", "example.net/en/", "allow"),
