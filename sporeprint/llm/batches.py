@@ -33,11 +33,13 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() for text in texts.cast(pa.large_binary()))
 
 
-def map_texts(text: str | Column, result_type: str, function: Callable[[list[bytes]], pa.Array]) -> Column:
+def map_texts(
+    text: str | Column, result_type: str, function: Callable[[list[bytes]], pa.Array], limit: int = PORTION_BYTES
+) -> Column:
     """A column with one value per text, which ``function`` computes from a portion of UTF-8 texts."""
 
     def by_portion(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(portion) for _, portion in portions(as_bytes(texts))])
+        return pa.concat_arrays([function(portion) for _, portion in portions(as_bytes(texts), limit)])
 
     return F.arrow_udf(by_portion, result_type)(or_empty(text))
 

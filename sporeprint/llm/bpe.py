@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,10 @@ from sporeprint.llm.vocabulary import Vocabulary, read_definition
 from sporeprint.operators.joins import splittable_join
 from sporeprint.workspace import materialize
 
+# The start and the packed ids of some chunks of one text, in order.
+EncodedChunks = Sequence[tuple[int, bytes]]
+
+_BULK_BYTES = 8 << 20
 _HASHED_BYTES = 16
 _SHORTEST_CHUNK = 64
 _BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -62,17 +66,17 @@ def encode_texts(
     shared = splittable_join(bodies, suppliers, ["key"]).mapInArrow(_cut_out, "digest long, chunk string")
 
     def encode_chunks(portion: list[bytes]) -> pa.Array:
-        return pa.array([ids.tobytes() for ids in vocabulary.value.encode(portion)], pa.binary())
+        return pa.array([ids.tobytes() for ids in vocabulary.value.encode_in_bulk(portion)], pa.binary())
 
-    chunk_ids = map_texts("chunk", "binary", encode_chunks).alias("ids")
+    chunk_ids = map_texts("chunk", "binary", encode_chunks, _BULK_BYTES).alias("ids")
     encoded = shared.dropDuplicates(["digest"]).select("digest", chunk_ids)
     placed = splittable_join(chunks, encoded, ["digest"])
     ready = placed.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "ids"))).alias("ready"))
 
     def encode_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, portion in unpacked_portions(batches):
+        for rows, portion in unpacked_portions(batches, _BULK_BYTES):
             known = [[(chunk["start"], chunk["ids"]) for chunk in listed or ()] for listed in rows["ready"].to_pylist()]
-            ids, reused = zip(*(splice(vocabulary.value, *text_and_chunks) for text_and_chunks in zip(portion, known)))
+            ids, reused = zip(*splice(vocabulary.value, portion, known))
             token_ids = list_array(np.concatenate(ids).astype(np.int32), map(len, ids))
             yield pa.record_batch({"id": rows["id"], "token_ids": token_ids, "reused_bytes": pa.array(reused)})
 
@@ -111,8 +115,22 @@ def cut_points(text: bytes, chunk_bytes: int) -> list[int]:
     return [0, *apart, len(text)]
 
 
-def splice(vocabulary: Vocabulary, text: bytes, chunks: Sequence[tuple[int, bytes]]) -> tuple[np.ndarray, int]:
-    """The ids of a text, given the start and packed ids of some chunks in order, and the bytes that these cover.
+def splice(
+    vocabulary: Vocabulary, texts: Sequence[bytes], chunks: Sequence[EncodedChunks]
+) -> Iterator[tuple[np.ndarray, int]]:
+    """The ids of each text, given some of its chunks, and the number of bytes that these cover."""
+    parts = [_reusable(vocabulary, *text_and_chunks) for text_and_chunks in zip(texts, chunks)]
+    rest = [text[start:end] for text, (_, gaps) in zip(texts, parts) for start, end in gaps]
+    encoded = iter(vocabulary.encode_in_bulk(rest))
+    for text, (reused, gaps) in zip(texts, parts):
+        *fresh, last = islice(encoded, len(gaps))
+        draft = np.concatenate([*(ids for pair in zip(fresh, reused) for ids in pair), last])
+        joins = sorted({place for gap in gaps for place in gap} - {0, len(text)})
+        yield _repair(vocabulary, text, draft, joins) if joins else draft, len(text) - sum(b - a for a, b in gaps)
+
+
+def _reusable(vocabulary: Vocabulary, text: bytes, chunks: EncodedChunks) -> tuple[list, list[tuple[int, int]]]:
+    """The ids of the chunks, and the gaps before, between and after them.
 
     Ids that do not spell the text at their place are ignored, so a collision of hashes cannot change a result.
     """
@@ -124,16 +142,12 @@ def splice(vocabulary: Vocabulary, text: bytes, chunks: Sequence[tuple[int, byte
             reused.append(ids)
             gaps.append((done, start))
             done = start + len(spelled)
-    gaps.append((done, len(text)))
-    *fresh, last = vocabulary.encode([text[start:end] for start, end in gaps])
-    draft = np.concatenate([*(ids for pair in zip(fresh, reused) for ids in pair), last])
-    joins = sorted({place for gap in gaps for place in gap} - {0, len(text)})
-    return _repair(vocabulary, text, draft, joins) if joins else draft, len(text) - sum(b - a for a, b in gaps)
+    return reused, [*gaps, (done, len(text))]
 
 
 def _repair(vocabulary: Vocabulary, text: bytes, draft: np.ndarray, joins: Sequence[int]) -> np.ndarray:
     """Encode windows around the joins anew, from seam to seam, doubling their reach until all agree at the ends."""
-    seams = np.array([0, *(match.start() for match in vocabulary.seam.finditer(text, 1)), len(text)])
+    seams = np.concatenate([[0], vocabulary.seams(text), [len(text)]])
     offsets = offsets_of(vocabulary.token_lengths[draft])
     reach = 2
     while True:

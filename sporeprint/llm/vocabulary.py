@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from sporeprint.llm.batches import offsets_of, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 
 
@@ -49,7 +48,6 @@ class Vocabulary:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._word_ids: dict[bytes, bytes] = {}
 
     @cached_property
     def id_type(self) -> np.dtype:
@@ -59,27 +57,30 @@ class Vocabulary:
     def token_lengths(self) -> np.ndarray:
         return np.diff(self._spellings[1])
 
-    @cached_property
-    def seam(self) -> re.Pattern[bytes]:
-        """A space at which a token starts, whatever came before, and across which nothing affects the encoding.
-
-        The byte-level splitter attaches a space to what follows, unless that is more white space (outside ASCII, it
-        starts with one of the four bytes below) or an added token.
-        """
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        openers = re.escape(bytes(sorted({token.content.encode()[0] for token in added})))
-        return re.compile(rb" (?=[^\x00-\x20\xc2\xe1\xe2\xe3" + openers + rb"])")
+    def seams(self, text: bytes | pa.Buffer) -> np.ndarray:
+        """The spaces at which a token starts, whatever came before, and across which nothing affects the encoding."""
+        data = np.frombuffer(text, np.uint8)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[self._takes_a_space[data[spaces + 1]]]
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each text. The ids of common words are remembered, which saves about two thirds of the time."""
-        split = [self.seam.split(text) for text in texts]
-        heads = self._merge([pieces.pop(0) for pieces in split])
-        if len(self._word_ids) > _REMEMBERED_WORDS:
-            self._word_ids = dict(islice(self._word_ids.items(), _REMEMBERED_WORDS * 3 // 4))
-        self._learn(list(set().union(*split).difference(self._word_ids)))
-        known = self._word_ids.__getitem__
-        joined = (b"".join([head.tobytes(), *map(known, words)]) for head, words in zip(heads, split))
-        return [np.frombuffer(ids, self.id_type) for ids in joined]
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+
+    def encode_in_bulk(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """Like ``encode``, but each distinct word between two seams is merged once, which pays for megabytes."""
+        joined, text_starts = b"".join(texts), offsets_of(map(len, texts))
+        if not joined:
+            return self.encode(texts)
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[self.seams(joined)] = True
+        is_cut[text_starts - 1], is_cut[text_starts] = False, True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids, firsts = self._encode_words(words.dictionary)
+        n_ids, by_text = np.diff(firsts), np.split(words.indices.to_numpy(), cuts.searchsorted(text_starts[1:-1]))
+        return [ids[ranges(firsts[numbers], n_ids[numbers])] for numbers in by_text]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the tokens stand for. Ids outside the vocabulary stand for nothing."""
@@ -87,18 +88,24 @@ class Vocabulary:
         ids = ids[(ids >= 0) & (ids < len(self.token_lengths))]
         return spellings[ranges(offsets[ids], self.token_lengths[ids])].tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Each of these words follows a seam, so many can be encoded as one text and be told apart by length."""
-        if words:
-            runs = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-            ids = np.concatenate(self._merge([b" " + b" ".join(run) for run in runs]))
-            firsts = np.searchsorted(offsets_of(self.token_lengths[ids]), offsets_of(len(word) + 1 for word in words))
-            cuts, packed = (firsts * ids.itemsize).tolist(), ids.tobytes()
-            self._word_ids.update(zip(words, (packed[start:end] for start, end in zip(cuts, cuts[1:]))))
+    def _encode_words(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each one's begin. Those that start with a seam can share one call."""
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
+        follows_on = np.isin(offsets[:-1], self.seams(data)) & (np.diff(offsets) > 1)
+        follows_on[::_WORDS_PER_CALL] = False
+        calls = pairwise(offsets[np.append(~follows_on, True)].tolist())
+        ids = np.concatenate([self.encode([data[start:end].to_pybytes()])[0] for start, end in calls])
+        return ids, offsets_of(self.token_lengths[ids]).searchsorted(offsets)
 
-    def _merge(self, texts: list[bytes]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+    @cached_property
+    def _takes_a_space(self) -> np.ndarray:
+        """By its first byte, whether the splitter surely attaches a space to a character.
+
+        It does not for white space, which outside ASCII starts with one of the four bytes below, or for added tokens.
+        """
+        added = (token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values())
+        return ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *added])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
