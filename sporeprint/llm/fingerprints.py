@@ -35,30 +35,30 @@ def paragraph_digests(text: str | Column) -> Column:
 def fingerprint(text: str | Column, width: int = WIDTH) -> Column:
     """The whole text's table of 3 x ``width`` cells as a string; enough for some 1.5 x ``width`` differences.
 
-    It lists the cells in use as ``cell:count:digests:checksums`` in hex. A text that is null, empty or blank has
-    the empty fingerprint.
+    It gives the width, a slash, and the cells in use as ``cell:count:digests:checksums`` in hex. A text that is
+    null, empty or blank uses no cell.
     """
 
     def spelled(cell: Column) -> Column:
         return F.concat_ws(":", *(F.hex(cell[field]) for field in ("cell", "count", "digests", "checksums")))
 
-    return F.array_join(F.transform(_summed(_entries(paragraph_digests(text), 1, F.lit(width))), spelled), ",")
+    cells = _summed(_entries(paragraph_digests(text), 1, F.lit(width)))
+    return F.concat(F.lit(f"{width}/"), F.array_join(F.transform(cells, spelled), ","))
 
 
-def difference(first: str | Column, second: str | Column, width: int = WIDTH) -> Column:
-    """Compare two fingerprints of the given ``width`` without their texts.
+def difference(first: str | Column, second: str | Column) -> Column:
+    """Compare two fingerprints of the same width without their texts.
 
     A struct of ``only_first`` and ``only_second`` (sorted paragraph digests), ``likeness`` (shared paragraphs over
     all paragraphs; 1 for two blank texts), ``width`` and ``complete``. If too much differs for the table,
     ``complete`` is false, the lists hold what could be recovered and ``likeness`` is null.
     """
-    return _peeled(F.concat(_parsed(first, 1), _parsed(second, -1)), F.lit(width).cast("long"))
+    return _peeled(F.concat(_parsed(first, 1), _parsed(second, -1)), _width_of(first))
 
 
-def reconcile(
-    first: str | Column, second: str | Column, first_text: str | Column, second_text: str | Column, width: int = WIDTH
-) -> Column:
+def reconcile(first: str | Column, second: str | Column, first_text: str | Column, second_text: str | Column) -> Column:
     """Like ``difference``, but where peeling fails, the texts are sketched again, four times wider each time."""
+    width = _width_of(first)
 
     def attempt(tried: Column) -> Column:
         stored = F.concat(_parsed(first, 1), _parsed(second, -1))
@@ -66,7 +66,7 @@ def reconcile(
         return _peeled(F.when(tried == width, stored).otherwise(F.concat(*anew)), tried)
 
     def unless_complete(last: Column, _: Column) -> Column:
-        return F.when(last["complete"], last).otherwise(let(F.coalesce(last["width"] * _GROWTH, F.lit(width)), attempt))
+        return F.when(last["complete"], last).otherwise(let(F.coalesce(last["width"] * _GROWTH, width), attempt))
 
     return F.aggregate(_times(_ATTEMPTS), F.lit(None).cast(_OUTCOME), unless_complete)
 
@@ -90,7 +90,7 @@ def compare_snapshots(
     failed = compared.where("NOT found.complete").select("id")
     texts = [lookup(side, failed, ["id"], "left_semi", max_bytes=BROADCAST_BYTES) for side in snapshots]
     wider = (fingerprint(name, width * _GROWTH) for name in ("first", "second"))
-    found = reconcile(*wider, "first", "second", width * _GROWTH).alias("found")
+    found = reconcile(*wider, "first", "second").alias("found")
     retried = side_by_side(texts, F.col("text")).select("id", found)
     return compared.where("found.complete").union(retried).select(F.col("id").alias(id_column), "found.*")
 
@@ -114,12 +114,16 @@ def _entries(digests: Column, count: int, width: Column) -> Column:
     return F.flatten(F.transform(digests, of_digest))
 
 
+def _width_of(spelled: str | Column) -> Column:
+    return F.substring_index(spelled, "/", 1).cast("long")
+
+
 def _parsed(spelled: str | Column, sign: int) -> Column:
     def of_fields(fields: Column) -> Column:
         cell, count, digests, checksums = (F.conv(fields[place], 16, -10).cast("long") for place in range(4))
         return record(cell=cell, count=count * sign, digests=digests, checksums=checksums)
 
-    cells = F.regexp_extract_all(spelled, F.lit("[^,]+"), 0)
+    cells = F.regexp_extract_all(spelled, F.lit("(?<=[/,])[^,]+"), 0)
     return F.transform(F.transform(cells, lambda cell: F.split(cell, ":")), of_fields)
 
 
