@@ -22,7 +22,7 @@ from sporeprint.functions.randomness import scramble
 from sporeprint.llm.batches import list_array, map_texts, offsets_of, packed, unpacked_portions
 from sporeprint.llm.columns import or_empty
 from sporeprint.llm.hashing import rolling_hash
-from sporeprint.llm.vocabulary import Vocabulary, read_definition
+from sporeprint.llm.vocabulary import Vocabulary, ship_vocabulary
 from sporeprint.operators.joins import splittable_join
 from sporeprint.workspace import materialize
 
@@ -53,7 +53,7 @@ def encode_texts(
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row gives one row,
     whether its id is null or repeated. Other columns are not read.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(read_definition(tokenizer_file)))
+    vocabulary = ship_vocabulary(docs.sparkSession, tokenizer_file)
     texts = docs.select(F.col(id_column).alias("id"), or_empty(F.make_valid_utf8(text_column)).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("text"))
     bodies = texts.select("id", "key", packed("text").alias("body"))
@@ -66,7 +66,7 @@ def encode_texts(
     shared = splittable_join(bodies, suppliers, ["key"]).mapInArrow(_cut_out, "digest long, chunk string")
 
     def encode_chunks(portion: list[bytes]) -> pa.Array:
-        return pa.array([ids.tobytes() for ids in vocabulary.value.encode_in_bulk(portion)], pa.binary())
+        return pa.array([ids.tobytes() for ids in vocabulary().encode_in_bulk(portion)], pa.binary())
 
     chunk_ids = map_texts("chunk", "binary", encode_chunks, _BULK_BYTES).alias("ids")
     encoded = shared.dropDuplicates(["digest"]).select("digest", chunk_ids)
@@ -76,7 +76,7 @@ def encode_texts(
     def encode_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, portion in unpacked_portions(batches, _BULK_BYTES):
             known = [[(chunk["start"], chunk["ids"]) for chunk in listed or ()] for listed in rows["ready"].to_pylist()]
-            ids, reused = zip(*splice(vocabulary.value, portion, known))
+            ids, reused = zip(*splice(vocabulary(), portion, known))
             token_ids = list_array(np.concatenate(ids).astype(np.int32), map(len, ids))
             yield pa.record_batch({"id": rows["id"], "token_ids": token_ids, "reused_bytes": pa.array(reused)})
 
@@ -96,10 +96,10 @@ def decode_tokens(
 
     A null array gives the empty text, null and unknown ids are skipped, and a cut-off character becomes U+FFFD.
     """
-    vocabulary = rows.sparkSession.sparkContext.broadcast(Vocabulary(read_definition(tokenizer_file)))
+    vocabulary = ship_vocabulary(rows.sparkSession, tokenizer_file)
 
     def spell(arrays: pa.Array) -> pa.Array:
-        spelled = (vocabulary.value.decode(ids.values.drop_null().to_numpy()) for ids in arrays)
+        spelled = (vocabulary().decode(ids.values.drop_null().to_numpy()) for ids in arrays)
         return pa.array((text.decode(errors="replace") for text in spelled), pa.string(), size=len(arrays))
 
     return rows.withColumn(text_column, F.arrow_udf(spell, "string")(F.coalesce(ids_column, F.array())))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from sporeprint.llm.batches import offsets_of, ranges
@@ -43,8 +44,14 @@ def read_definition(tokenizer_file: str | os.PathLike | None = None) -> str:
     return definition
 
 
+def ship_vocabulary(spark: SparkSession, tokenizer_file: str | os.PathLike | None) -> Callable[[], Vocabulary]:
+    """A function that gives a task the vocabulary. Only the definition travels; each worker builds the rest once."""
+    shared = spark.sparkContext.broadcast({"definition": read_definition(tokenizer_file)})
+    return lambda: shared.value.setdefault("built", Vocabulary(shared.value["definition"]))
+
+
 class Vocabulary:
-    """Encodes and decodes UTF-8 bytes. Only the definition travels to the tasks; the rest is built on first use."""
+    """Encodes and decodes UTF-8 bytes. Its tables are built on first use."""
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
