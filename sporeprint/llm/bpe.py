@@ -9,7 +9,7 @@ and widened until both of its ends agree with the ids beside it. The result equa
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sporeprint.functions.randomness import scramble
 from sporeprint.llm.batches import list_array, map_texts, offsets_of, packed, unpacked_portions
@@ -40,6 +41,7 @@ def encode_texts(
     docs: DataFrame,
     tokenizer_file: str | os.PathLike | None = None,
     *,
+    round_trip: bool = False,
     chunk_bytes: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -48,7 +50,8 @@ def encode_texts(
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding. The file
     (see ``read_definition``) is needed only where the job is submitted. ``chunk_bytes``, the mean distance of cuts,
-    changes the work but never the result. The texts are shuffled once, compressed.
+    changes the work but never the result. The texts are shuffled once, compressed. ``round_trip`` adds ``decoded``,
+    what ``decode_tokens`` would give, without sending the ids to a second Python worker.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row gives one row,
     whether its id is null or repeated. Other columns are not read.
@@ -78,9 +81,11 @@ def encode_texts(
             known = [[(chunk["start"], chunk["ids"]) for chunk in listed or ()] for listed in rows["ready"].to_pylist()]
             ids, reused = zip(*splice(vocabulary(), portion, known))
             token_ids = list_array(np.concatenate(ids).astype(np.int32), map(len, ids))
-            yield pa.record_batch({"id": rows["id"], "token_ids": token_ids, "reused_bytes": pa.array(reused)})
+            columns = {"id": rows["id"], "token_ids": token_ids, "reused_bytes": pa.array(reused)}
+            yield pa.record_batch(columns | ({"decoded": _spelled(vocabulary(), ids)} if round_trip else {}))
 
-    schema = texts.select("id", F.lit(None).cast("array<int>").alias("token_ids")).schema.add("reused_bytes", "long")
+    added = "token_ids array<int>, reused_bytes long" + ", decoded string" * round_trip
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(added)])
     result = splittable_join(bodies, ready, ["key"], "left").mapInArrow(encode_rest, schema)
     return result.withColumnRenamed("id", id_column)
 
@@ -99,8 +104,7 @@ def decode_tokens(
     vocabulary = ship_vocabulary(rows.sparkSession, tokenizer_file)
 
     def spell(arrays: pa.Array) -> pa.Array:
-        spelled = (vocabulary().decode(ids.values.drop_null().to_numpy()) for ids in arrays)
-        return pa.array((text.decode(errors="replace") for text in spelled), pa.string(), size=len(arrays))
+        return _spelled(vocabulary(), (ids.values.drop_null().to_numpy() for ids in arrays))
 
     return rows.withColumn(text_column, F.arrow_udf(spell, "string")(F.coalesce(ids_column, F.array())))
 
@@ -169,6 +173,10 @@ def _repair(vocabulary: Vocabulary, text: bytes, draft: np.ndarray, joins: Seque
         reach *= 2
 
 
+def _spelled(vocabulary: Vocabulary, arrays: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([vocabulary.decode(ids).decode(errors="replace").encode() for ids in arrays], pa.string())
+
+
 def _describe_chunks(texts: list[bytes], chunk_bytes: int) -> pa.Array:
     def of_text(text: bytes) -> list[tuple[int, int, int]]:
         spans = (span for span in pairwise(cut_points(text, chunk_bytes)) if span[1] - span[0] >= _SHORTEST_CHUNK)

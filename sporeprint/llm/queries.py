@@ -17,7 +17,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeprint.llm.bpe import decode_tokens, encode_texts
+from sporeprint.llm.bpe import encode_texts
 from sporeprint.llm.credentials import KINDS, find_credentials
 from sporeprint.llm.flow import Source
 from sporeprint.llm.language_id import train_language_model
@@ -80,11 +80,11 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize(docs: DataFrame) -> DataFrame:
     """Each row's ``token_ids``, with their number and the digests of the ids and of the text that they decode to."""
-    return decode_tokens(encode_texts(docs)).select(
+    return encode_texts(docs, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
         "token_ids",
     )
