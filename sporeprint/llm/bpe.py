@@ -30,7 +30,7 @@ from sporeprint.workspace import materialize
 # The start and the packed ids of some chunks of one text, in order.
 EncodedChunks = Sequence[tuple[int, bytes]]
 
-_BULK_BYTES = 8 << 20
+_BULK_BYTES = 4 << 20
 _HASHED_BYTES = 16
 _SHORTEST_CHUNK = 64
 _BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)

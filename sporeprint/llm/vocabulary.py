@@ -6,19 +6,24 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from sporeprint.llm.batches import offsets_of, ranges
+from sporeprint.llm.merging import Merges, Splitter
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_WORDS_PER_CALL = 256
+# Merging in bulk takes as many passes as the longest piece has merges.
+_LONGEST_BULK_WORD = 128
+_WORDS_AT_ONCE = 8192
+# A vocabulary writes visible Latin-1 bytes as themselves, and these others as the code points from 256 on.
+_HIDDEN_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 256))
 
 
 def read_definition(tokenizer_file: str | os.PathLike | None = None) -> str:
@@ -64,13 +69,14 @@ class Vocabulary:
     def token_lengths(self) -> np.ndarray:
         return np.diff(self._spellings[1])
 
-    def seams(self, text: bytes | pa.Buffer) -> np.ndarray:
+    def seams(self, text: bytes) -> np.ndarray:
         """The spaces at which a token starts, whatever came before, and across which nothing affects the encoding."""
         data = np.frombuffer(text, np.uint8)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         return spaces[self._takes_a_space[data[spaces + 1]]]
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of a few texts, from the ``tokenizers`` library."""
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [np.array(encoding.ids, self.id_type) for encoding in encodings]
 
@@ -85,8 +91,8 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, firsts = self._encode_words(words.dictionary)
-        n_ids, by_text = np.diff(firsts), np.split(words.indices.to_numpy(), cuts.searchsorted(text_starts[1:-1]))
+        ids, firsts, n_ids = self._encode_words(words.dictionary)
+        by_text = np.split(words.indices.to_numpy(), cuts.searchsorted(text_starts[1:-1]))
         return [ids[ranges(firsts[numbers], n_ids[numbers])] for numbers in by_text]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -95,15 +101,46 @@ class Vocabulary:
         ids = ids[(ids >= 0) & (ids < len(self.token_lengths))]
         return spellings[ranges(offsets[ids], self.token_lengths[ids])].tobytes()
 
-    def _encode_words(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and where each one's begin. Those that start with a seam can share one call."""
+    def _encode_words(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and each one's first place and number of places among them."""
+        lengths = pc.binary_length(words).to_numpy()
+        is_unusual = lengths > _LONGEST_BULK_WORD
+        for token in self._added_tokens:
+            is_unusual |= pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+        usual = words.filter(~is_unusual)
+        merged = (self._merge_words(usual.slice(at, _WORDS_AT_ONCE)) for at in range(0, len(usual), _WORDS_AT_ONCE))
+        ids = np.concatenate([*merged, *self.encode(words.filter(is_unusual).to_pylist())])
+        order = np.argsort(is_unusual, kind="stable")
+        firsts, back = offsets_of(self.token_lengths[ids]).searchsorted(offsets_of(lengths[order])), np.argsort(order)
+        return ids, firsts[back], np.diff(firsts)[back]
+
+    def _merge_words(self, words: pa.LargeBinaryArray) -> np.ndarray:
         _, offsets, data = words.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
-        follows_on = np.isin(offsets[:-1], self.seams(data)) & (np.diff(offsets) > 1)
-        follows_on[::_WORDS_PER_CALL] = False
-        calls = pairwise(offsets[np.append(~follows_on, True)].tolist())
-        ids = np.concatenate([self.encode([data[start:end].to_pybytes()])[0] for start, end in calls])
-        return ids, offsets_of(self.token_lengths[ids]).searchsorted(offsets)
+        offsets = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+        text, offsets = data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+        # A word that starts with a seam can be split in one go with the word before it.
+        follows_on = np.isin(offsets[1:-1], self.seams(text)) & (np.diff(offsets[1:]) > 1)
+        starts = self._splitter.piece_starts(text, offsets[np.concatenate([[True], ~follows_on, [True]])])
+        return self._merges.apply(self._byte_ids[np.frombuffer(text, np.uint8)], starts).astype(self.id_type)
+
+    @cached_property
+    def _splitter(self) -> Splitter:
+        return Splitter(self._tokenizer.pre_tokenizer.pre_tokenize_str)
+
+    @cached_property
+    def _merges(self) -> Merges:
+        model = json.loads(self._definition)["model"]
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        return Merges(np.fromiter((model["vocab"][token] for a, b in pairs for token in (a, b, a + b)), np.int64))
+
+    @cached_property
+    def _byte_ids(self) -> np.ndarray:
+        written_as = {byte: point for point, byte in _HIDDEN_BYTES.items()}
+        return np.array([self._tokenizer.token_to_id(chr(written_as.get(byte, byte))) for byte in range(256)], np.int64)
+
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     @cached_property
     def _takes_a_space(self) -> np.ndarray:
@@ -111,7 +148,7 @@ class Vocabulary:
 
         It does not for white space, which outside ASCII starts with one of the four bytes below, or for added tokens.
         """
-        added = (token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values())
+        added = (token.encode()[0] for token in self._added_tokens)
         return ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *added])
 
     @cached_property
@@ -126,13 +163,10 @@ class Vocabulary:
     @cached_property
     def _spellings(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all tokens in the order of their ids, and where each token starts."""
-        # A vocabulary writes visible Latin-1 bytes as themselves, and the others as the code points from 256 on.
-        hidden = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
-        to_latin = dict(enumerate(hidden, 256))
         parsed = json.loads(self._definition)
         by_id = {token["id"]: token["content"].encode() for token in parsed.get("added_tokens", ())}
         for token, number in parsed["model"]["vocab"].items():
             if number not in by_id:
-                by_id[number] = token.translate(to_latin).encode("latin-1")
+                by_id[number] = token.translate(_HIDDEN_BYTES).encode("latin-1")
         tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
         return np.frombuffer(b"".join(tokens), np.uint8), offsets_of(map(len, tokens))
