@@ -7,8 +7,11 @@ scope of a text, and a weak part is reported only if it has a complementary part
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,18 +25,26 @@ REACH = 200
 
 @dataclass(frozen=True)
 class Kind:
-    """The leftmost, non-overlapping matches of ``pattern``, less those in which ``confirm`` finds nothing."""
+    """The leftmost, non-overlapping matches of ``pattern``, less those in which ``confirm`` finds nothing.
+
+    ``clue`` is a much cheaper pattern that occurs in every text with such a match, and spares most texts the search.
+    """
 
     name: str
     role: str | None
     strong: bool
     pattern: str
+    clue: str = ""
     confirm: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 _SECRET_IS = rf"(?i:password|passwd|secret|token|api_?key){_IS}"
+_PASSWORD_NAMES = "passphrase|password|passwd|pass|pwd|secret|(?:access|secret)_?key"
+_MIXED = r"\A(?=.*[a-z])(?=.*[A-Z]).*\d"
+# A search is fastest if its first character rarely fits, so these clues start late in a match and look back.
+_SECRET_WORD, _DIGIT_IN_LONG_RUN = "(?i)[wcsky](?<=pass|pw|sec|tok|key)", r"\d[+-z]*+(?<=[+-z]{40})"
 _SERVICE = r"\b(?:amqps?|ldaps?|mongodb|mysql|postgres|postgresql|rediss?|s3|s?ftp|smtp|ssh)://"
 
 
@@ -42,12 +53,12 @@ def _setting(names: str) -> str:
 
 
 KINDS = (
-    Kind("assign", SECRET, True, rf"{_SECRET_IS}{_VALUE}+", confirm=rf"\A{_SECRET_IS}{_VALUE}{{6}}"),
+    Kind("assign", SECRET, True, rf"{_SECRET_IS}{_VALUE}+", _SECRET_WORD, confirm=rf"\A{_SECRET_IS}{_VALUE}{{6}}"),
     Kind("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", SECRET, True, r"[0-9a-f]{24,}"),
-    Kind("password", SECRET, False, _setting("passphrase|password|passwd|pass|pwd|secret|(?:access|secret)_?key")),
-    Kind("base64", SECRET, False, r"(?<![\w+/])[A-Za-z0-9+/]{40}(?![\w+/])", r"\A(?=.*[a-z])(?=.*[A-Z]).*\d"),
-    Kind("url_password", SECRET, False, r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{1,128}(?=@)"),
+    Kind("password", SECRET, False, _setting(_PASSWORD_NAMES), _SECRET_WORD),
+    Kind("base64", SECRET, False, r"(?<![\w+/])[A-Za-z0-9+/]{40}(?![\w+/])", _DIGIT_IN_LONG_RUN, confirm=_MIXED),
+    Kind("url_password", SECRET, False, r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{1,128}(?=@)", "://"),
     Kind("user", IDENTIFIER, False, _setting("user_?name|user|uid|login|account|client_?id")),
     Kind("url_user", IDENTIFIER, False, r"(?<=://)[^\s:/@]{1,64}(?=:[^\s/@]{1,128}@)"),
     Kind("host", ENDPOINT, False, _setting("host_?name|host|server|endpoint")),
@@ -129,10 +140,9 @@ def _findings(docs: DataFrame, text_column: str, kinds: Sequence[Kind], reach: i
 
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Every candidate part with its place and ``scope``. Only the lengths of matches and gaps are shuffled."""
-    # Nothing is ever reported in a text that has neither a strong part nor a secret.
-    suspicious = "|".join(f"(?:{kind.pattern})" for kind in kinds if kind.strong or kind.role == SECRET)
     matches = F.concat(*(_matches(kind, rank) for rank, kind in enumerate([*kinds, _SCOPE_END])))
-    found = texts.where(F.col("text").rlike(suspicious)).select(text_digest("text").alias("digest"), matches.alias("m"))
+    suspicious = texts.where(_is_suspicious(F.col("text"), kinds))
+    found = suspicious.select(text_digest("text").alias("digest"), matches.alias("m"))
     rows = found.dropDuplicates(["digest"]).select("digest", F.posexplode("m")).select("digest", "pos", "col.*")
 
     so_far = Window.partitionBy("digest", "rank").orderBy("pos")
@@ -144,6 +154,15 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     return placed.where(F.col("confirmed") & F.isnotnull("role")).select(*kept)
 
 
+def _is_suspicious(text: Column, kinds: Sequence[Kind]) -> Column:
+    """Nothing is ever reported in a text that has neither a strong part nor a secret."""
+    by_clue = defaultdict(list)
+    for kind in kinds:
+        if kind.strong or kind.role == SECRET:
+            by_clue[kind.clue].append(text.rlike(kind.pattern))
+    return reduce(or_, (text.rlike(clue) & reduce(or_, found) for clue, found in by_clue.items()), F.lit(False))
+
+
 def _matches(kind: Kind, rank: int) -> Column:
     """Spark gives no offsets of matches, so each notes its ``step``: the way from the last match's end to its own."""
 
