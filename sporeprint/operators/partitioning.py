@@ -26,6 +26,7 @@ def spread(scanned: DataFrame, key: str) -> DataFrame:
     A large input has splits enough and is returned as it is, so its payload is never shuffled.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.rdd.getNumPartitions() > cores or not 0 < len(scanned.inputFiles()) < cores:
+    splits = scanned.rdd.getNumPartitions()
+    if splits > cores or not 0 < min(splits, len(scanned.inputFiles())) < cores:
         return scanned
     return scanned.repartition(cores, key)
