@@ -86,7 +86,7 @@ def compare_snapshots(
         return first.toDF("id", "first").join(second.toDF("id", "second"), "id")
 
     prints = side_by_side([side.withColumn("print", fingerprint("text", width)) for side in snapshots], F.col("print"))
-    compared = materialize(prints.select("id", difference("first", "second", width).alias("found")))
+    compared = materialize(prints.select("id", difference("first", "second").alias("found")))
     failed = compared.where("NOT found.complete").select("id")
     texts = [lookup(side, failed, ["id"], "left_semi", max_bytes=BROADCAST_BYTES) for side in snapshots]
     wider = (fingerprint(name, width * _GROWTH) for name in ("first", "second"))
