@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate, count, pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ from sporeprint.llm.columns import BROADCAST_BYTES, attach_by_text, let, record,
 from sporeprint.llm.components import connected_components
 from sporeprint.llm.hashing import Words, rolling_hash
 from sporeprint.operators.joins import lookup, splittable_join
+from sporeprint.operators.partitioning import parallelism
 from sporeprint.workspace import materialize
 
 
@@ -224,26 +225,41 @@ def _with_pivots(lists: DataFrame, similarity: Similarity, turn: int) -> DataFra
 
 
 def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of a member ``a`` and a pivot ``b``, each once, however often and whichever way round they meet."""
     pairs = members.alias("member").join(members.where("is_pivot").alias("pivot"), "value")
     overlap = F.least("member.rest", "pivot.rest")
     possible = similarity.reached(overlap, F.col("member.n") + F.col("pivot.n") - overlap)
-    ends = F.least("member.node", "pivot.node").alias("a"), F.greatest("member.node", "pivot.node").alias("b")
-    return pairs.where((F.col("member.label") != F.col("pivot.label")) & possible).select(*ends).distinct()
+    ends = F.least("member.node", "pivot.node").alias("low"), F.greatest("member.node", "pivot.node").alias("high")
+    apart = pairs.where((F.col("member.label") != F.col("pivot.label")) & possible)
+    member = F.when(F.col("low") == F.col("b"), F.col("high")).otherwise(F.col("low"))
+    return apart.groupBy(*ends).agg(F.min("pivot.node").alias("b")).select(member.alias("a"), "b")
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    def with_both(rows: DataFrame, name: str) -> DataFrame:
-        for end in "ab":
-            rows = rows.join(suspects.select(F.col("node").alias(end), F.col(name).alias(f"{name}_{end}")), end)
-        return rows
-
     def estimate_suffices(union: Column) -> Column:
         shared = F.size(F.array_intersect(F.array_intersect(union, "values_a"), "values_b"))
         return let(shared, lambda found: (found >= similarity.least_shared) | similarity.reached(found, F.size(union)))
 
     union_sketch = F.slice(F.sort_array(F.array_union("values_a", "values_b")), 1, similarity.sketch_size)
-    likely = with_both(pairs, "values").where(let(union_sketch, estimate_suffices)).select("a", "b")
-    return with_both(likely, "body").mapInArrow(partial(_keep_similar, similarity=similarity), "a long, b long")
+    likely = _with_both(pairs, suspects, "values").where(let(union_sketch, estimate_suffices))
+    keep_similar = partial(_keep_similar, similarity=similarity)
+    return _with_both(likely, suspects, "body").mapInArrow(keep_similar, "a long, b long")
+
+
+def _with_both(pairs: DataFrame, suspects: DataFrame, name: str) -> DataFrame:
+    """Give each pair the column ``name`` of its member and of its pivot.
+
+    One pivot may face a third of all texts, and bare pairs are too light for adaptive execution to notice. So a
+    pivot's pairs are dealt over as many lanes as there are tasks, and it travels once to each lane that has any.
+    """
+
+    def of(end: str) -> DataFrame:
+        return suspects.select(F.col("node").alias(end), F.col(name).alias(f"{name}_{end}"))
+
+    lane = F.pmod(F.xxhash64("a"), F.lit(parallelism(pairs.sparkSession)))
+    dealt = materialize(pairs.select("a", "b", lane.alias("lane")))
+    pivots = dealt.select("b", "lane").distinct().join(of("b"), "b")
+    return dealt.join(of("a"), "a").join(pivots.hint("merge"), ["b", "lane"]).drop("lane")
 
 
 def _keep_similar(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -258,9 +274,11 @@ def _keep_similar(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
         shared = len(first & second)
         return shared * below >= (len(first) + len(second) - shared) * above
 
+    # The pairs of a pivot arrive one after the other.
+    pivot_shingles = lru_cache(maxsize=1)(shingles)
     for batch in batches:
-        verdicts = map(is_similar, *(map(shingles, unpacked(batch[f"body_{end}"])) for end in "ab"))
-        yield batch.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
+        members, pivots = map(shingles, unpacked(batch["body_a"])), map(pivot_shingles, unpacked(batch["body_b"]))
+        yield batch.select(["a", "b"]).filter(pa.array(map(is_similar, members, pivots), pa.bool_()))
 
 
 def _least_hashes(texts: list[bytes], shingle_words: int, keep: int | None) -> pa.StructArray:

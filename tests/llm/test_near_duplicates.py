@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sporeprint.llm import near_duplicates
 from sporeprint.llm.components import connected_components
@@ -88,6 +89,16 @@ def test_a_large_group_and_a_common_passage_cost_few_comparisons(spark, monkeypa
     assert sum(compared) < 10 * 800
 
 
+def test_the_pairs_of_one_pivot_are_dealt_over_many_tasks_without_adaptive_execution(spark):
+    pairs = spark.range(1, 6401).selectExpr("id AS a", "0L AS b")
+    suspects = spark.range(6401).selectExpr("id AS node", "string(id) AS body")
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, SPLIT_JOINS | static):
+        rows = near_duplicates._with_both(pairs, suspects, "body").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.a, row.body_a, row.body_b) for row in rows) == [(a, str(a), "0") for a in range(1, 6401)]
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
+
+
 def test_contraction_joins_chains_and_hubs_that_no_task_holds(spark):
     nodes = random.Random(0).sample(range(-1000, 1000), 400)
     links = [*zip(nodes[:150], nodes[1:151]), *((nodes[200], node) for node in nodes[201:300])]
