@@ -14,6 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A hash table takes several times the size of its rows, and it shares an executor with batches of whole texts.
 BROADCAST_BYTES = 16 << 20
 
+_REPEATS_AT_ONCE = 1 << 16
+
 
 def or_empty(text: str | Column) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -61,6 +63,14 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column. Two steps keep the arrays short."""
+    count = F.col(times)
+    full_steps = F.array_repeat(F.lit(_REPEATS_AT_ONCE), F.floor(count / _REPEATS_AT_ONCE).cast("int"))
+    steps = rows.withColumn(times, F.explode(F.array_append(full_steps, (count % _REPEATS_AT_ONCE).cast("int"))))
+    return steps.withColumn(times, F.explode(F.array_repeat(F.lit(0), count))).drop(times)
+
+
 def attach_by_text(docs: DataFrame, text: str, per_text: DataFrame) -> tuple[DataFrame, str]:
     """Give every row the ``value`` that ``per_text`` holds for its text's ``digest``, or null.
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeprint.llm.columns import BROADCAST_BYTES, ascii_lower, or_empty, record
+from sporeprint.llm.columns import BROADCAST_BYTES, ascii_lower, or_empty, record, repeated
 from sporeprint.operators.joins import lookup, splittable_join
 from sporeprint.workspace import local_rows
 
@@ -49,15 +49,15 @@ def judge_urls(
     the edge of a word. ``||`` in front ties it to the start of the host or of a subdomain, and ``|`` at its end
     to the end of the URL.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Rows with the same id and URL give one row, null
-    ids included. Other columns of ``pages`` are not read.
+    A URL that is null or lacks ``://`` has an empty host and path. Every row gives one row, whether its id is
+    null or the whole row is repeated. Other columns of ``pages`` are not read.
     """
     host, path, rest = (F.regexp_extract(or_empty(url_column), _URL_PARTS, group) for group in (1, 2, 3))
     urls = pages.select(
         F.col(id_column).alias("id"), ascii_lower(host).alias("host"), path.alias("path"), rest.alias("rest")
     )
     subject = F.concat("host", "path", "rest")
-    tokens = F.array_union(F.split(ascii_lower(subject), "[^a-z0-9]+"), F.array(F.lit(_ANY_TOKEN)))
+    tokens = F.array_union(F.split(ascii_lower(subject), "[^a-z0-9]+"), F.array(F.lit(_ANY_TOKEN), F.lit(None)))
     url_tokens = urls.withColumn("token", F.explode(tokens))
 
     index = index_rules(compile_rules(rules), url_tokens.select("token"))
@@ -68,9 +68,12 @@ def judge_urls(
         choice = record(precedence=precedence, length=F.length(name), action=F.col("action"), name=F.col(name))
         return F.max(F.when(F.col("fits") & F.isnotnull(name), choice)).alias(name)
 
-    # A URL's row for the token that all URLs have keeps it in the result when no rule fits.
-    decided = tried.where(F.col("fits") | (F.col("token") == _ANY_TOKEN)).groupBy("id", "host", "path", "rest")
-    return decided.agg(best("rule", F.lit(True)), best("pattern", F.col("action") == "allow")).select(
+    # The null token meets no rule, so exactly one row of it stands for each page, whether or not any rule fits.
+    is_page = F.isnull("token")
+    decided = tried.where(F.col("fits") | is_page).groupBy("id", "host", "path", "rest").agg(
+        best("rule", F.lit(True)), best("pattern", F.col("action") == "allow"), F.count_if(is_page).alias("copies")
+    )
+    return repeated(decided, "copies").select(
         F.col("id").alias(id_column),
         "host",
         "path",

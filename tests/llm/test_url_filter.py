@@ -85,10 +85,16 @@ def test_exceptions_ties_and_broken_rules(spark):
     assert [row.verdict for row in rows] == ["block", "allow", "block", "allow"]
 
 
+def test_a_much_repeated_row_gets_as_many_verdicts_however_many_rules_fit(spark):
+    pages = spark.range(140_000).selectExpr("CAST(NULL AS long) AS page_id", "'x://a.net/casino' AS url")
+    rules = rule_table(spark, SITE_RULES, [("block", "asin"), ("block", "a*o"), ("block", "^casino^")])
+    assert judge_urls(pages, rules).groupBy("rule", "verdict").count().collect() == [("net/", "block", 140_000)]
+
+
 def test_awkward_rows(spark):
     rules = rule_table(spark, SITE_RULES, [("block", "a*a*a*a*a*b")])
     rows = [(1, "x://a.net/"), (1, "x://a.net/"), (None, None), (2, "x://" + "a" * 200_000)]
     result = judge_urls(with_clashing_columns(local_rows(spark, rows, PAGES)), rules).select("page_id", "verdict")
-    assert sorted(result.collect(), key=str) == [(1, "block"), (2, "allow"), (None, "allow")]
+    assert sorted(result.collect(), key=str) == [(1, "block"), (1, "block"), (2, "allow"), (None, "allow")]
     assert judged(spark, [], SITE_RULES) == []
     assert judged(spark, ["x://a.net/"])[0].verdict == "allow"
