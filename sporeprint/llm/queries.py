@@ -154,4 +154,5 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+    """A document without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
