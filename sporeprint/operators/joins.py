@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sporeprint.operators.partitioning import parallelism
 from sporeprint.workspace import materialize
 
 BROADCAST_BYTES = 64 << 20
 
+_ROWS_PER_LANE = 256
+_LANES_PER_TASK = 4
+
 
 def salted_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str, lanes: int = 16
@@ -25,6 +29,30 @@ def salted_join(
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The commonest values of a column, as ``key``, each with the number of ``lanes`` to deal its rows over.
+
+    There are no more of them than tasks, so they can be broadcast, and any other holds less than one task's share.
+    """
+    tasks = parallelism(rows.sparkSession)
+    counts = rows.groupBy(F.col(key).alias("key")).count().where(F.col("count") > _ROWS_PER_LANE)
+    lanes = F.least(F.ceil(F.col("count") / _ROWS_PER_LANE), F.lit(_LANES_PER_TASK * tasks)).cast("int")
+    return materialize(counts.orderBy(F.desc("count"), "key").limit(tasks).select("key", lanes.alias("lanes")))
+
+
+def hot_key_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`salted_join` for a table of any size: the facts are counted first, and only hot keys are salted.
+
+    This also splits a key whose rows are too light, or compress too well, for adaptive execution to notice. A fact's
+    partition picks its lane, which is the same in a retried task and parts even rows that are equal throughout.
+    """
+    lane = unused_name(facts, "_lane")
+    hot, lanes = F.broadcast(hot_keys(facts, key).toDF(key, lane)), F.coalesce(lane, F.lit(1))
+    dealt = facts.join(hot, key, "left").withColumn(lane, _one_of(lanes, F.spark_partition_id()))
+    repeated = table.join(hot, key, "left").withColumn(lane, _each_of(lanes))
+    return dealt.join(repeated, [key, lane], how).drop(lane)
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str], lanes: tuple[Column, Column]
 ) -> DataFrame:
@@ -79,7 +107,15 @@ def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame
     return firsts.select(first, F.explode(later).alias(second))
 
 
-def _one_of(lanes: int | Column, spread_by: str) -> Column:
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
+def _one_of(lanes: int | Column, spread_by: str | Column) -> Column:
     # Declared never null, the lane needs no null check, so an inner and an outer join can share one shuffle.
     return F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("int"), F.lit(0))
 

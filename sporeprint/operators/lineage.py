@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sporeprint.operators.joins import hot_key_join
 from sporeprint.workspace import materialize
 
 
@@ -19,7 +20,7 @@ def paths_from_root(nodes: DataFrame) -> DataFrame:
     n_arrived = None
     while True:
         above = climbed.toDF("parent", "upper_root", "upper_parent", "upper_path")
-        on_the_way = climbed.join(above, "parent").select(
+        on_the_way = hot_key_join(climbed.where(F.isnotnull("parent")), above, "parent").select(
             "id", "upper_root", "upper_parent", F.concat_ws("/", "upper_path", "path")
         )
         climbed = materialize(climbed.where(F.isnull("parent")).union(on_the_way))

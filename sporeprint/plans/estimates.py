@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sporeprint.operators.curation import CurationRules, usable_media, usable_sightings
 from sporeprint.operators.folders import labelled_files
-from sporeprint.operators.joins import name_pairs
+from sporeprint.operators.joins import hot_key_join, name_pairs
 from sporeprint.operators.logged_outputs import EPOCH_KEY, sample_scores
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.workspace import local_rows, materialize
@@ -62,7 +62,7 @@ def approx_photos_per_taxon(spark: SparkSession, data: Inputs, *, rules: Curatio
     ranks = ["species", "genus", "family"]
     sightings = usable_sightings(read_table(spark, data, "occurrences"), rules).select("gbif_id", *ranks).distinct()
     media = usable_media(read_table(spark, data, "multimedia"), rules)
-    photos = sightings.join(media.select("gbif_id", F.xxhash64("identifier").alias("photo")), "gbif_id")
+    photos = hot_key_join(media.select("gbif_id", F.xxhash64("identifier").alias("photo")), sightings, "gbif_id")
     lineages = photos.groupBy(ranks).agg(F.hll_sketch_agg("photo", _HLL_BITS).alias("sketch"))
     return (
         lineages.unpivot("sketch", ranks, "taxon_rank", "taxon")

@@ -21,6 +21,7 @@ from sporeprint.functions.formatting import (
 from sporeprint.functions.strict_json import class_labels
 from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau, Plateau
 from sporeprint.operators.epochs import replay, val_epochs, with_loss_patience
+from sporeprint.operators.joins import salted_join
 from sporeprint.operators.lineage import paths_from_root
 from sporeprint.operators.ranking import Series, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
@@ -120,7 +121,7 @@ def training_log_lines(spark: SparkSession, data: Inputs, output_dir: PathLike |
     rate = F.concat(F.lit("Current lr: "), shortest_digits(F.col("lr")))
     note = F.when(F.col("phase") == "train", rate).otherwise("")
     line = F.format_string(LOG_LINE, "epoch", "epochs", phase, *losses, phase, four_decimals(F.col("accuracy")), note)
-    logged = _train_and_val(spark, data).dropDuplicates(key).join(runs, "run_id")
+    logged = salted_join(_train_and_val(spark, data).dropDuplicates(key), runs, ["run_id"], spread_by="epoch")
     lines = materialize(logged.select(*key, line.alias("line")))
     name = F.concat("run_id", F.lit(".txt"))
     with new_version(folder / "logs") as version:
@@ -172,11 +173,8 @@ def best_runs_by_backbone(spark: SparkSession, data: Inputs) -> DataFrame:
 def class_label_lists(spark: SparkSession, data: Inputs) -> DataFrame:
     """Turn each run's label map into the ordered class list that a deployed model needs, or flag it as invalid."""
     lists = read_table(spark, data, "training_runs").withColumn("class_labels", class_labels(F.col("label_map")))
-    return lists.select(
-        "run_id", F.isnotnull("class_labels").alias("is_valid"), F.array_size(
-            "class_labels"
-        ).alias("n_classes"), "class_labels"
-    )
+    is_valid, n_classes = F.isnotnull("class_labels"), F.array_size("class_labels")
+    return lists.select("run_id", is_valid.alias("is_valid"), n_classes.alias("n_classes"), "class_labels")
 
 
 def _merit(accuracy: str) -> Column:
