@@ -252,20 +252,25 @@ def train_from_image_folder(
     val_split: str = "val",
     backbone: PathLike = COSINE,
     augmentation: Augmentation = "mirror",
+    genus_head: bool = False,
     recipe: Recipe = LINEAR,
 ) -> DataFrame:
     """The whole training run: from a labelled image folder to a saved species head on a frozen backbone.
 
     Files that do not decode are listed in the run's table ``undecodable``. Returns the val predictions.
+    ``genus_head`` trains a second head on the genera of the dataset's species file, and adds ``predicted_genus``.
     """
     model, extractor = load_backbone(spark, data, backbone)
     run = RunFolder(output_folder(spark, output_dir, "train_from_image_folder"), model)
     rows = _picture_rows(run, read_table(spark, data, "image_files"), dataset, val_split, extractor, augmentation)
-    samples, census = _select(run, rows, ["species"], recipe.max_classes)
+    if genus_head:
+        rows = _with_genus(run, rows, read_table(spark, data, "meta_files"), dataset)
+    samples, census = _select(run, rows, HEADS if genus_head else ["species"], recipe.max_classes)
     start = replace(Network.untrained(n_outputs(extractor), census.classes), backbone=model)
     (trained,) = _fit(run, samples, census, start, [recipe], "file_path", augmentation)
     saved = run.save_fit(trained, "species_head", dataset=dataset, backbone=model, augmentation=augmentation)
-    return _predict_val(samples, saved, "file_path", top5="species.top_names")
+    genus = {"predicted_genus": "genus.name"} if genus_head else {}
+    return _predict_val(samples, saved, "file_path", top5="species.top_names", **genus)
 
 
 def finetune_full_network(

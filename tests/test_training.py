@@ -15,8 +15,10 @@ from sporeprint.imaging.scaling import normalise
 from sporeprint.learning.backbone import VIEWS, extract_features, pretrained
 from sporeprint.learning.checkpoints import read_network
 from sporeprint.operators.folders import labelled_files
+from sporeprint.operators.species_meta import dataset_genera
 from sporeprint.plans import evaluation, runs, training
 from sporeprint.plans.species_meta_sql import META_ENTRIES
+from sporeprint.sources.catalog import read_table
 from tests.builders import bilinear, files, noise, png, read_rows, stored, table, tables_of, vector
 from tests.comparison import assert_same_rows, sql_rows
 
@@ -196,6 +198,15 @@ def val_accuracies(spark, data, folder, checkpoint_file):
     return row.n_samples, row.top_1_acc, row.top_5_acc
 
 
+def test_a_genus_head_can_be_trained_from_pictures_beside_the_species_head(spark, small, tmp_path):
+    rows = training.train_from_image_folder(spark, small, tmp_path, genus_head=True).collect()
+    genera = dict(dataset_genera(read_table(spark, small, "meta_files"), training.MAIN_DATASET).collect())
+    known = [row for row in rows if genera.get(row.species)]
+    assert np.mean([row.correct for row in rows]) > 0.75
+    assert np.mean([row.predicted_genus == genera[row.species] for row in known]) > 0.6
+    assert read_network(spark, run_folder(tmp_path, "cosine") / "species_head.parquet").classes["genus"]
+
+
 def test_a_head_trained_from_pictures_evaluates_alike_on_extracted_features(spark, tables, tmp_path):
     rows, run = training.train_from_image_folder(spark, tables, tmp_path).collect(), run_folder(tmp_path, "cosine")
     accuracy = np.mean([row.correct for row in rows])
