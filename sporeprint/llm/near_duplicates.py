@@ -104,7 +104,9 @@ def drop_near_duplicates(
     verdicts = _verdicts(docs, similarity, id_column, text_column).where("has_company AND value.n_shingles > 0")
     rows, name = attach_by_text(docs, text_column, verdicts)
     verdict = F.col(name)
-    leaders = rows.where(verdict["leads"] & F.col(id_column).eqNullSafe(verdict["component_id"]))
+    # A bare equality of ids would become a key of the join, and the two branches could not share its shuffle.
+    leads = verdict["leads"] & F.col(id_column).eqNullSafe(verdict["component_id"])
+    leaders = rows.where(F.coalesce(leads, F.lit(False)))
     one_each = leaders.withColumn(name, text_digest(text_column)).dropDuplicates([name])
     return rows.where(verdict.isNull()).drop(name).union(one_each.drop(name))
 
