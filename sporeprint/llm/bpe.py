@@ -24,7 +24,7 @@ from sporeprint.llm.batches import list_array, map_texts, offsets_of, packed, un
 from sporeprint.llm.columns import or_empty
 from sporeprint.llm.hashing import rolling_hash
 from sporeprint.llm.vocabulary import Vocabulary, ship_vocabulary
-from sporeprint.operators.joins import splittable_join
+from sporeprint.operators.joins import hot_keys, splittable_join
 from sporeprint.workspace import materialize
 
 # The start and the packed ids of some chunks of one text, in order.
@@ -58,7 +58,7 @@ def encode_texts(
     """
     vocabulary = ship_vocabulary(docs.sparkSession, tokenizer_file)
     texts = docs.select(F.col(id_column).alias("id"), or_empty(F.make_valid_utf8(text_column)).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("text"))
+    texts = _with_keys(texts)
     bodies = texts.select("id", "key", packed("text").alias("body"))
 
     cut = map_texts("text", _CHUNKS, lambda portion: _describe_chunks(portion, chunk_bytes))
@@ -133,6 +133,14 @@ def splice(
         yield _repair(vocabulary, text, draft, joins) if joins else draft, len(text) - sum(b - a for a, b in gaps)
 
 
+def _with_keys(texts: DataFrame) -> DataFrame:
+    """Copies share a ``key``, so that their chunks travel once. Many copies get several, to occupy many tasks."""
+    hashed = texts.withColumn("key", F.xxhash64("text"))
+    counted = hashed.join(F.broadcast(hot_keys(hashed, "key")), "key", "left")
+    lane = F.pmod(F.xxhash64("id"), F.coalesce("lanes", F.lit(1)))
+    return counted.select("id", "text", F.xxhash64("key", lane).alias("key"))
+
+
 def _reusable(vocabulary: Vocabulary, text: bytes, chunks: EncodedChunks) -> tuple[list, list[tuple[int, int]]]:
     """The ids of the chunks, and the gaps before, between and after them.
 

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sporeprint.operators.joins import lookup
+from sporeprint.operators.joins import hot_key_join, is_small, unused_name
+from sporeprint.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 # A hash table takes several times the size of its rows, and it shares an executor with batches of whole texts.
@@ -55,14 +56,6 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def unused_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def repeated(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column. Two steps keep the arrays short."""
     count = F.col(times)
@@ -75,9 +68,11 @@ def attach_by_text(docs: DataFrame, text: str, per_text: DataFrame) -> tuple[Dat
     """Give every row the ``value`` that ``per_text`` holds for its text's ``digest``, or null.
 
     Returns the rows and the name of the new column. The documents stay where they are if ``per_text`` is measured
-    to be small; otherwise they are shuffled, and adaptive execution splits the partition of a much-copied text.
+    to be small; otherwise they are shuffled, and the copies of a much-copied text are dealt over many tasks.
     """
     key, value = unused_name(docs, "digest"), unused_name(docs, "value")
-    table = per_text.select(F.col("digest").alias(key), F.col("value").alias(value))
-    joined = lookup(docs.withColumn(key, text_digest(text)), table, [key], "left", max_bytes=BROADCAST_BYTES)
-    return joined.drop(key), value
+    table = materialize(per_text.select(F.col("digest").alias(key), F.col("value").alias(value)))
+    keyed = docs.withColumn(key, text_digest(text))
+    if is_small(table, BROADCAST_BYTES):
+        return keyed.join(F.broadcast(table), key, "left").drop(key), value
+    return hot_key_join(keyed, table, key, "left").drop(key), value

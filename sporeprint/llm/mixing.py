@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sporeprint.functions.randomness import draw
-from sporeprint.llm.columns import record, unused_name, word_count
+from sporeprint.llm.columns import record, repeated, word_count
 from sporeprint.llm.flow import Membership, Source, capped_targets, route_words
+from sporeprint.operators.joins import unused_name
 from sporeprint.operators.ranking import Series
 from sporeprint.workspace import local_rows, materialize
 
@@ -53,8 +54,7 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix itself: every row, with all its columns, as often as it is taken. Nothing is shuffled."""
         copies = unused_name(self._docs, "copies")
-        rows = self._with_copies(self._docs, self._identity, copies)
-        return rows.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
+        return repeated(self._with_copies(self._docs, self._identity, copies), copies)
 
     def _with_copies(self, rows: DataFrame, identity: Column, name: str) -> DataFrame:
         # The selection has one row per membership, with the draws of one bucket.

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sporeprint.llm.columns import filled_lines, let, or_empty, record, unused_name, words
+from sporeprint.llm.columns import filled_lines, let, or_empty, record, words
 from sporeprint.llm.stop_words import ALL_STOP_WORDS
+from sporeprint.operators.joins import unused_name
 
 
 @dataclass(frozen=True)
