@@ -27,6 +27,13 @@ def portions(texts: Iterable[bytes], limit: int = PORTION_BYTES) -> Iterator[tup
             held, size, first = [], 0, first + len(held)
     if held:
         yield slice(first, first + len(held)), held
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the memory of the largest batch for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sporeprint.functions.randomness import scramble
-from sporeprint.llm.batches import list_array, map_texts, offsets_of, packed, unpacked_portions
+from sporeprint.llm.batches import list_array, map_texts, offsets_of, packed, release_freed_memory, unpacked_portions
 from sporeprint.llm.columns import or_empty
 from sporeprint.llm.hashing import rolling_hash
 from sporeprint.llm.vocabulary import Vocabulary, ship_vocabulary
@@ -83,6 +83,7 @@ def encode_texts(
             token_ids = list_array(np.concatenate(ids).astype(np.int32), map(len, ids))
             columns = {"id": rows["id"], "token_ids": token_ids, "reused_bytes": pa.array(reused)}
             yield pa.record_batch(columns | ({"decoded": _spelled(vocabulary(), ids)} if round_trip else {}))
+            release_freed_memory()
 
     added = "token_ids array<int>, reused_bytes long" + ", decoded string" * round_trip
     schema = StructType([texts.schema["id"], *StructType.fromDDL(added)])
