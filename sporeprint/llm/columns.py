@@ -64,15 +64,20 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     return steps.withColumn(times, F.explode(F.array_repeat(F.lit(0), count))).drop(times)
 
 
-def attach_by_text(docs: DataFrame, text: str, per_text: DataFrame) -> tuple[DataFrame, str]:
+def attach_by_text(
+    docs: DataFrame, text: str, per_text: DataFrame, may_match: Column | None = None
+) -> tuple[DataFrame, str]:
     """Give every row the ``value`` that ``per_text`` holds for its text's ``digest``, or null.
 
     Returns the rows and the name of the new column. The documents stay where they are if ``per_text`` is measured
     to be small; otherwise they are shuffled, and the copies of a much-copied text are dealt over many tasks.
+    ``may_match``, a condition that holds for every row that has a value, keeps all other rows out of that shuffle.
     """
     key, value = unused_name(docs, "digest"), unused_name(docs, "value")
     table = materialize(per_text.select(F.col("digest").alias(key), F.col("value").alias(value)))
     keyed = docs.withColumn(key, text_digest(text))
     if is_small(table, BROADCAST_BYTES):
         return keyed.join(F.broadcast(table), key, "left").drop(key), value
-    return hot_key_join(keyed, table, key, "left").drop(key), value
+    moves = F.lit(True) if may_match is None else F.coalesce(may_match, F.lit(False))
+    joined = hot_key_join(keyed.where(moves), table, key, "left").drop(key)
+    return joined.union(docs.where(~moves).withColumn(value, F.lit(None))), value

@@ -85,7 +85,7 @@ def find_credentials(
     finding = record(start=F.col("start"), rank=F.col("rank"), part=F.struct(*fields))
     per_text = _findings(docs, text_column, kinds, reach).groupBy("digest")
     listed = per_text.agg(F.sort_array(F.collect_list(finding))["part"].alias("value"))
-    rows, findings = attach_by_text(docs, text_column, listed)
+    rows, findings = attach_by_text(docs, text_column, listed, _is_suspicious(F.col(text_column), kinds))
     return rows.withColumn("findings", F.coalesce(findings, F.array())).drop(findings)
 
 
@@ -106,7 +106,8 @@ def redact_credentials(
     opens = F.coalesce(F.col("byte_start") > F.col("covered"), F.lit(True))
     gap = record(start=F.coalesce("covered", F.lit(0)), end=F.col("byte_start"))
     clean = record(gaps=F.sort_array(F.collect_list(F.when(opens, gap))), tail=F.max("byte_end"))
-    rows, name = attach_by_text(docs, text_column, parts.groupBy("digest").agg(clean.alias("value")))
+    text, per_text = F.col(text_column), parts.groupBy("digest").agg(clean.alias("value"))
+    rows, name = attach_by_text(docs, text_column, per_text, _is_suspicious(text, kinds))
 
     # Bytes are cut in constant time, whereas each cut of a string would count code points from its start.
     def masked(utf8: Column) -> Column:
@@ -114,7 +115,6 @@ def redact_credentials(
         pieces = F.array_append(gaps, F.substring(utf8, F.col(name)["tail"] + 1, F.length(utf8)))
         return F.array_join(pieces.cast("array<string>"), mask)
 
-    text = F.col(text_column)
     redacted = F.when(F.isnull(name), text).otherwise(let(text.cast("binary"), masked))
     return rows.withColumn(text_column, redacted).drop(name)
 
