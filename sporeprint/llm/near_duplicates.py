@@ -23,16 +23,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sporeprint.functions.randomness import scramble
 from sporeprint.llm.batches import list_array, map_texts, packed, unpacked, unpacked_portions
 from sporeprint.llm.columns import BROADCAST_BYTES, attach_by_text, let, record, text_digest
 from sporeprint.llm.components import connected_components
 from sporeprint.llm.hashing import Words, rolling_hash
-from sporeprint.operators.joins import lookup, splittable_join
+from sporeprint.operators.joins import is_small, splittable_join
 from sporeprint.operators.partitioning import parallelism
 from sporeprint.workspace import materialize
 
+_SKETCH = "n int, values array<long>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -114,7 +117,7 @@ def drop_near_duplicates(
 def sketch(text: str | Column, similarity: Similarity = Similarity()) -> Column:
     """A struct of ``n``, the number of distinct shingles of the whole text, and ``values``, their least hashes."""
     least = partial(_least_hashes, shingle_words=similarity.shingle_words, keep=similarity.sketch_size)
-    return map_texts(text, "n int, values array<long>", least)
+    return map_texts(text, _SKETCH, least)
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
@@ -131,10 +134,8 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
         return (rest >= similarity.least_shared) | similarity.reached(rest, n)
 
     lists = materialize(_shared_values(texts).where(may_be_first(F.col("rest"), F.col("n"))))
-    listed = texts.select("node", "digest").join(lists, "node", "left_semi")
-    found = lookup(rows.drop("id"), listed, ["digest"], max_bytes=BROADCAST_BYTES).dropDuplicates(["node"])
-    values = sketch("text", similarity)["values"].alias("values")
-    suspects = materialize(found.select("node", values, packed("text").alias("body")))
+    bodies = _bodies_of(texts.select("node", "digest").join(lists, "node", "left_semi"), rows)
+    suspects = materialize(_hashed(bodies, similarity, similarity.sketch_size, ["node", "body"]).drop("n"))
 
     labels = _connect(_with_long_lists_refined(lists, suspects, similarity), suspects, similarity)
     labelled = texts.drop("values").join(labels, "node", "left")
@@ -147,6 +148,29 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
     return led.select("digest", has_company.alias("has_company"), value.alias("value"))
 
 
+def _bodies_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each ``wanted`` node with its text as a packed ``body``.
+
+    Texts are packed and their copies folded before the shuffle, so a task sends a much-copied text only once.
+    """
+    wanted, body = materialize(wanted), packed("text").alias("body")
+    if is_small(wanted, BROADCAST_BYTES):
+        return rows.join(F.broadcast(wanted), "digest").select("node", body).dropDuplicates(["node"])
+    return rows.select("digest", body).dropDuplicates(["digest"]).join(wanted.hint("merge"), "digest").drop("digest")
+
+
+def _hashed(bodies: DataFrame, similarity: Similarity, keep: int | None, beside: list[str]) -> DataFrame:
+    """The columns ``beside``, the number ``n`` of each body's shingles, and their ``keep`` least hash ``values``."""
+
+    def hash_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in unpacked_portions(batches):
+            n, values = _least_hashes(texts, similarity.shingle_words, keep).flatten()
+            yield rows.select(beside).append_column("n", n).append_column("values", values)
+
+    schema = StructType([*bodies.select(beside).schema, *StructType.fromDDL(_SKETCH)])
+    return bodies.mapInArrow(hash_portions, schema)
+
+
 def _shared_values(sets: DataFrame) -> DataFrame:
     """The inverted lists with two members or more: ``value``, ``count``, ``node``, ``n`` and ``rest``.
 
@@ -165,15 +189,9 @@ def _with_long_lists_refined(lists: DataFrame, suspects: DataFrame, similarity:
     A sketch cannot tell a text that is 60 % boilerplate from one that is 90 %, but counts of all shingles can. In
     the result, ``rest`` bounds the overlap of whole sets, which rules out most members without any comparison.
     """
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in unpacked_portions(batches):
-            sets = _least_hashes(texts, similarity.shingle_words, keep=None)
-            yield pa.RecordBatch.from_struct_array(sets).append_column("node", rows["node"])
-
     is_long = F.col("count") > similarity.long_list
     crowded = suspects.select("node", "body").join(lists.where(is_long), "node", "left_semi")
-    refined = _shared_values(crowded.mapInArrow(whole_sets, "n int, values array<long>, node long"))
+    refined = _shared_values(_hashed(crowded, similarity, keep=None, beside=["node"]))
     refined = refined.where(similarity.reached(F.col("rest"), F.col("n"))).withColumn("value", F.xxhash64("value"))
     return materialize(lists.where(~is_long).withColumn("rest", F.col("n")).unionByName(refined).drop("count"))
 
