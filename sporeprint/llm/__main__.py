@@ -18,6 +18,9 @@ REPORTS = (
     queries.dedup_substrings,
     queries.mix_sources,
     queries.bpe_round_trip,
+    queries.audit_conversations,
+    queries.find_periodic_runs,
+    queries.shard_documents,
 )
 
 
@@ -25,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sporeprint.llm", description="Run one report on a corpus.")
     commands = parser.add_subparsers(required=True, metavar="<report>")
     for report in REPORTS:
-        command = commands.add_parser(report.__name__, help=report.__doc__.replace("``", ""))
+        command = commands.add_parser(report.__name__, help=report.__doc__.splitlines()[0].replace("``", ""))
         command.add_argument("--data", metavar="DIR", required=True, help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", required=True, help="new folder for the result, as Parquet")
         command.set_defaults(report=report)

@@ -30,6 +30,11 @@ def word_count(text: str | Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def single_spaced(text: str | Column) -> Column:
+    """The words, joined by one space."""
+    return F.trim(F.regexp_replace(or_empty(text), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 def filled_lines(text: str | Column) -> Column:
     """The lines that hold a word, unchanged."""
     return F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))

@@ -1,10 +1,11 @@
-"""Each operator applied with its usual settings to a whole table, as a report with one row per document or page.
+"""Each operator applied with its usual settings to a whole table, as a report with one row per item.
 
 Every function takes a folder of Parquet tables, at any path that Spark can read:
 
 * ``documents.parquet``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
 * ``labels.parquet``: ``doc_id``, ``quality`` (1 good, 0 bad), for some documents
 * ``pages.parquet``: ``page_id``, ``url``
+* ``conversations.parquet``: ``conv_id``, ``turn``, ``role``, ``text``
 
 Texts and token ids appear as SHA-256 digests, which keeps reports small and lets two runs be compared.
 """
@@ -18,14 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.llm.bpe import encode_texts
+from sporeprint.llm.columns import or_empty, single_spaced
+from sporeprint.llm.conversations import audit_repairs, repair_conversations
 from sporeprint.llm.credentials import KINDS, find_credentials
 from sporeprint.llm.flow import Source
 from sporeprint.llm.language_id import train_language_model
 from sporeprint.llm.mixing import plan_mix
 from sporeprint.llm.near_duplicates import group_near_duplicates
+from sporeprint.llm.periodic_runs import collapse_periodic_runs
 from sporeprint.llm.quality_model import QualityModel, train_quality_model
 from sporeprint.llm.quality_rules import BASE_RULES, apply_quality_rules
 from sporeprint.llm.repeats import remove_repeats
+from sporeprint.llm.sharding import assign_shards, stored_size
 from sporeprint.llm.url_filter import UNWANTED_PATTERNS, judge_urls, rule_table
 from sporeprint.workspace import local_rows
 
@@ -37,6 +42,8 @@ SITE_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 GOOD_SCORE = 0.5
+N_SHARDS = 40
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,8 +105,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses with all repeated passages, and a digest of the words that are left."""
     cut = remove_repeats(read_table(spark, folder, "documents"))
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
 def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +159,56 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def audit_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that repair it, and a digest of the repaired turns."""
+    return audit_repairs(repair_conversations(read_table(spark, folder, "conversations")))
+
+
+def find_periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's periodic runs: how many, the one that repeats most, and digests of all and of what is left."""
+    return periodic_run_report(read_documents(spark, folder))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """``find_periodic_runs`` for any documents. Of runs that repeat equally often, the first is named."""
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    collapsed = collapse_periodic_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced("text"), 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and slot along a Hilbert curve through language, source and length.
+
+    The ``law`` is that row counts are at most one apart, so there is no ``grown_shard``: one more shard moves all cuts.
+    Equal texts with equal metadata get consecutive places.
+    """
+    measures = stored_size("text").alias("size"), F.crc32(or_empty("text")).alias("text_crc32")
+    docs = read_table(spark, folder, "documents").select("doc_id", *measures, *SHARD_DIMENSIONS)
+    return assign_shards(docs, SHARD_DIMENSIONS, N_SHARDS, ties=("size", "text_crc32", "doc_id")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
