@@ -5,6 +5,8 @@ Unlike ``rand()``, they come out the same for any partitioning, any row order an
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +30,19 @@ def coin(purpose: str, seed: int, *identity: str) -> Column:
     return draw(purpose, seed, *identity) < 0
 
 
+def shuffled(place: str, count: int, purpose: str, seed: int) -> Column:
+    """Where a random permutation of the numbers below ``count`` sends the one in the column ``place``.
+
+    No row needs to know of any other: in each pass every number has a partner, and a coin that both can toss decides
+    whether they swap (Hoang, Morris and Rogaway, 2012).
+    """
+    source = random.Random(f"{purpose}:{seed}")
+    keys = ", ".join(f"{source.getrandbits(62)}L" for _ in range(2 * count.bit_length() + 8))
+    partner = f"pmod(key - number, {count}L)"
+    swap = f"(number, key) -> if(xxhash64(key, greatest(number, {partner})) < 0, {partner}, number)"
+    return F.expr(f"aggregate(array({keys}), bigint(`{place}`), {swap})")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """For draws inside tasks: a one-to-one map of unsigned 64-bit values in which every bit depends on all others."""
     values = (values ^ (values >> 30)) * np.uint64(_FIRST)

@@ -67,6 +67,11 @@ def pretrained(spark: SparkSession, data: Inputs, name: str) -> Network:
     return Network(dict(zip(BACKBONE_LAYERS, layers)), {}, name)
 
 
+def with_its_backbone(spark: SparkSession, data: Inputs, network: Network) -> Network:
+    """A checkpoint as a whole network. One that holds only heads is put on the pretrained backbone that it names."""
+    return network if has_backbone(network) else network.on_top_of(pretrained(spark, data, network.backbone))
+
+
 def frozen(network: Network) -> Backbone:
     """The backbone layers of a network as a feature extractor."""
     if not has_backbone(network):

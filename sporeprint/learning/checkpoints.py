@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.learning.network import Network
+from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import Location, PathLike, locate
 from sporeprint.workspace import output_folder
 
@@ -55,6 +56,15 @@ def read_network(spark: SparkSession, path: PathLike) -> Network:
     return networks.popitem()[1]
 
 
+def checkpoint_as_file(
+    spark: SparkSession, data: Inputs, table: str, name: str, file: PathLike | None, folder: Location
+) -> Location:
+    """``file`` if one is given; otherwise a copy, made in ``folder``, of the checkpoint ``name`` in a table."""
+    if file is not None:
+        return locate(spark, file)
+    return write_network(ship(read_table(spark, data, table), name)()[name], folder, name)
+
+
 def write_network(network: Network, folder: Location, name: str) -> Location:
     file = folder / f"{name}.parquet"
     with file.writer() as stream:

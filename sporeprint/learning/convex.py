@@ -1,7 +1,10 @@
-"""The linear head as a convex problem, solved by Spark ML."""
+"""Linear heads as convex problems, solved by Spark ML."""
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexerModel
@@ -9,24 +12,39 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from sporeprint.learning.network import Network
-from sporeprint.learning.shards import Census
+from sporeprint.learning.samples import Census
+from sporeprint.workspace import side_by_side
+
+
+class Solution(NamedTuple):
+    """``objectives`` holds each head's mean loss plus penalty, at the start and after every iteration."""
 
-# Every iteration is a pass over the samples; converging further takes many more and gains no accuracy.
-_TOLERANCE = 1e-3
+    network: Network
+    objectives: dict[str, list[float]]
 
 
-def fit_softmax(train: DataFrame, census: Census, n_features: int, max_iterations: int, penalty: float) -> Network:
-    """Fit the species head by L-BFGS on the mean cross-entropy of all ``train`` rows.
+def fit_softmax_heads(
+    train: DataFrame, census: Census, n_features: int, *, max_iterations: int, penalty: float, tolerance: float
+) -> Solution:
+    """Fit each head of the census by L-BFGS on the mean cross-entropy of all ``train`` rows.
 
-    ``penalty`` weighs the squared weights against the summed loss. It keeps them finite where few samples
-    separate the classes, and fades as the samples grow in number.
+    On frozen features the heads share no weight, so their own optima together are the optimum of their summed loss,
+    and they are fitted side by side. Every iteration is a pass over the samples, and a fit ends once one gains less
+    than the fraction ``tolerance``. ``penalty`` weighs the squared weights against the summed loss. It keeps them
+    finite where few samples separate the classes, and fades as the samples grow in number.
     """
-    names = census.classes["species"]
-    if len(names) == 1:
-        return Network.untrained(n_features, census.classes)
-    vectors = train.select("species", array_to_vector("features").alias("features"))
-    labelled = StringIndexerModel.from_labels(list(names), inputCol="species", outputCol="label").transform(vectors)
-    per_sample = penalty / census.n_train
-    solver = LogisticRegression(family="multinomial", maxIter=max_iterations, regParam=per_sample, tol=_TOLERANCE)
-    model = solver.fit(labelled)
-    return Network({"species": np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector])}, census.classes)
+
+    def solve(head: str) -> tuple[np.ndarray, list[float]]:
+        names = list(census.classes[head])
+        if len(names) == 1:
+            return np.zeros((n_features + 1, 1)), [0.0]
+        vectors = train.select(head, array_to_vector("features").alias("features"))
+        labelled = StringIndexerModel.from_labels(names, inputCol=head, outputCol="label").transform(vectors)
+        per_sample = penalty / census.n_train
+        solver = LogisticRegression(family="multinomial", maxIter=max_iterations, regParam=per_sample, tol=tolerance)
+        model = solver.fit(labelled)
+        return np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector]), model.summary.objectiveHistory
+
+    heads = list(census.classes)
+    layers, objectives = zip(*side_by_side(train.sparkSession, *(partial(solve, head) for head in heads)))
+    return Solution(Network(dict(zip(heads, layers)), census.classes), dict(zip(heads, objectives)))

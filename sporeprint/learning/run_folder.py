@@ -11,23 +11,27 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 
 from sporeprint.functions.formatting import LOG_LINE
+from sporeprint.learning.backbone import has_backbone, renamed_after_tuning
 from sporeprint.learning.checkpoints import write_network
-from sporeprint.learning.network import Network
-from sporeprint.learning.shards import Census
+from sporeprint.learning.network import BACKBONE_LAYERS, Network
+from sporeprint.learning.samples import Census
 from sporeprint.learning.trainer import Figures, Fit, Recipe
 from sporeprint.sources.locations import Location
 from sporeprint.workspace import log, report
 
 
 class RunFolder:
-    """A new folder ``<prefix>_<yyyyMMdd_HHmmss>``, named by the start time in UTC or the next free second."""
+    """A new folder ``<prefix>_<yyyyMMdd_HHmmss>``, named by the start time in UTC or the next free second.
 
-    def __init__(self, parent: Location, prefix: str) -> None:
+    The ``options`` are recorded with every checkpoint of the run.
+    """
+
+    def __init__(self, parent: Location, prefix: str, **options: object) -> None:
         started = datetime.now(timezone.utc)
         while (location := parent / f"{prefix}_{started:%Y%m%d_%H%M%S}").exists():
             started += timedelta(seconds=1)
         location.make_folder()
-        self.location = location
+        self.location, self._shared_options = location, options
         self._lines: list[str] = []
         self._options: dict[str, dict] = {}
 
@@ -46,17 +50,29 @@ class RunFolder:
 
     def save_network(self, network: Network, name: str, **options: object) -> Location:
         """Write the checkpoint ``<name>.parquet`` and its label maps, and enter its options in ``options.json``."""
-        self._options[name] = options
+        if name not in self._options:
+            self.log(f"> {name}: {network.n_parameters:,} parameters")
+        self._options[name] = self._shared_options | options
         (self.location / "options.json").write_json(self._options)
         for head, names in network.classes.items():
             file_name = "label_map.json" if head == "species" else f"{head}_label_map.json"
             (self.location / file_name).write_json({label: idx for idx, label in enumerate(names)})
-        self.log(f"> {name}: {network.n_parameters:,} parameters")
         return write_network(network, self.location, name)
 
-    def save_fit(self, fit: Fit, name: str, **options: object) -> Location:
-        """Save the best epoch's network and optimiser state, with the run's history."""
-        checkpoint = self.save_network(fit.network, name, **asdict(fit.recipe), **options)
+    def checkpoint(self, name: str) -> Location:
+        return self.location / f"{name}.parquet"
+
+    def save_best(self, fit: Fit) -> None:
+        """Save the best weights so far with their optimiser's state, so that a run that dies can be taken up again."""
+        is_tuned = fit.best_epoch and has_backbone(fit.network) and fit.recipe.frozen_layers < len(BACKBONE_LAYERS)
+        network = renamed_after_tuning(fit.network) if is_tuned else fit.network
+        self.save_network(network, fit.name, **asdict(fit.recipe), best_epoch=fit.best_epoch)
+        state, arrays = io.BytesIO(), dict(zip(("weights", "mean_square", "mean"), fit.descent.arrays))
+        np.savez(state, steps=fit.descent.steps, **arrays)
+        (self.location / f"{fit.name}_optimiser.npz").write_bytes(state.getvalue())
+
+    def close_fit(self, fit: Fit) -> None:
+        """Record a finished fit's history, its duration and the val accuracies of the weights that it kept."""
         minutes, seconds = divmod(round(fit.seconds), 60)
         self.log(f" >> Kept epoch {fit.best_epoch}; training took {minutes}m {seconds}s")
         curves = {
@@ -64,15 +80,9 @@ class RunFolder:
             for short, figure in (("acc", "accuracy"), ("loss", "loss"))
             for phase in ("train", "val")
         }
-        (self.location / f"{name}_history.json").write_json(curves)
-        if fit.descent is not None:
-            state = io.BytesIO()
-            arrays = dict(zip(("weights", "mean_square", "mean"), fit.descent.arrays))
-            np.savez(state, steps=fit.descent.steps, **arrays)
-            (self.location / f"{name}_optimiser.npz").write_bytes(state.getvalue())
+        (self.location / f"{fit.name}_history.json").write_json(curves)
         if fit.best_val is not None:
-            self.log_accuracies(name, fit.best_val.top_k)
-        return checkpoint
+            self.log_accuracies(fit.name, fit.best_val.top_k)
 
     def log_accuracies(self, name: str, top_k: Sequence[float]) -> None:
         line = "    ".join(f" >> top {k}: {accuracy:.4f}" for k, accuracy in enumerate(top_k, 1))

@@ -1,7 +1,10 @@
-"""The epoch loop: one Spark job per step, however many recipes are tried side by side.
+"""The epoch loop for the models that Spark ML lacks: those with dropout, a warm start or a trainable backbone.
 
-Tasks sum the gradients of their share of a batch, and Spark adds those sums up; the samples never leave the executors.
-A sample's batch, view and dropout follow from the seed, the epoch and its identity. The model therefore does not
+Every batch makes one update, so the steps grow with the samples, and an epoch reads each sample once. Spark deals the
+batches out (see ``samples``). A task takes its stint of them from the current weights, and the stints of a round are
+then averaged, which is local SGD (Stich, 2019). With one stint to a round that is plain mini-batch descent.
+
+A sample's batch, view and dropout follow from the recipe, the epoch and the sample's key. The model therefore does not
 depend on the number of cores or partitions, except by rounding.
 """
 
@@ -10,21 +13,21 @@ from __future__ import annotations
 import math
 import sys
 import time
-from collections.abc import Callable, Generator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import groupby
 from typing import Literal
 
 import numpy as np
 
 from sporeprint.functions.logits import TOP_K
-from sporeprint.functions.randomness import scramble
 from sporeprint.learning.network import HEADS, Network, label_ranks, log_softmax
-from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau
-from sporeprint.learning.shards import MAX_CLASSES, Block, Shards, Work
+from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau, Plateau
+from sporeprint.learning.samples import MAX_CLASSES, Piece, Samples, Schedule, Share
 from sporeprint.workspace import log
 
-_ROWS_AT_ONCE = 2048
+# A tally holds sums over samples: their number, each head's known labels and loss, and the hits within the top k.
+_TALLY = 1 + 2 * len(HEADS) + TOP_K
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,9 @@ class Recipe:
     """How to train.
 
     epochs: the most passes over the train samples.
-    batches: the steps of an epoch, each on a random share of the train samples; every step is a Spark job.
-    batch_size: if above 0, as many batches are made instead as it takes to average at most this many samples.
+    batch_size: the samples of one update; an epoch's last batch may be short. 0 makes all samples one batch.
+    local_steps: the most batches that a task takes before its weights are averaged with those of the other tasks.
+    replicas: the tasks that train at the same time; 0 takes the square root of all that an epoch needs.
     lr: the starting learning rate; the defaults suit 32 features, and a wider backbone wants a lower one.
     optimiser: how a gradient becomes a step.
     dropout: the share of hidden units, or else of the heads' features, that is silenced during training.
@@ -52,8 +56,9 @@ class Recipe:
     """
 
     epochs: int = 20
-    batches: int = 2
-    batch_size: int = 0
+    batch_size: int = 256
+    local_steps: int = 64
+    replicas: int = 0
     lr: float = 0.1
     optimiser: Literal["adam", "rmsprop"] = "adam"
     dropout: float = 0.0
@@ -70,6 +75,13 @@ class Recipe:
     max_classes: int = MAX_CLASSES
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.replicas) < 0 or self.local_steps < 1:
+            raise ValueError("batch_size and replicas cannot be negative, and local_steps must be at least 1")
+
+    def schedule(self, n_samples: int) -> Schedule:
+        return Schedule(n_samples, self.batch_size, self.local_steps, self.replicas, self.seed)
+
 
 @dataclass(frozen=True)
 class Figures:
@@ -109,6 +121,9 @@ class Descent:
     def starting_at(cls, weights: np.ndarray, optimiser: str) -> Descent:
         return cls(np.pad(weights[None], ((0, {"rmsprop": 1, "adam": 2}[optimiser]), (0, 0))))
 
+    def copy(self) -> Descent:
+        return Descent(self.arrays.copy(), self.steps)
+
     def step(self, gradient: np.ndarray, lr: float) -> None:
         """One step of Adam (Kingma and Ba, 2015), or of RMSprop if no mean is kept. Overwrites ``gradient``."""
         weights, mean_square, *mean = self.arrays
@@ -131,6 +146,7 @@ class Descent:
 class Fit:
     """A run's history and its best epoch so far, with that epoch's weights and val figures. Epoch 0 is the start."""
 
+    name: str
     recipe: Recipe
     network: Network
     descent: Descent | None = None
@@ -141,113 +157,149 @@ class Fit:
 
 
 def fit(
-    shards: Shards,
+    samples: Samples,
     start: Network,
-    recipes: Sequence[Recipe],
+    recipes: Mapping[str, Recipe],
     on_figures: Callable[[Recipe, Figures], None] = lambda recipe, figures: None,
+    on_best: Callable[[Fit], object] = lambda fit: None,
 ) -> list[Fit]:
-    """Train ``start`` once per recipe, and keep for each the epoch with the best val accuracy.
+    """Train ``start`` once per named recipe, in the same passes, and keep for each the epoch of best val accuracy.
 
-    ``on_figures`` hears of each phase as soon as it ends. Without val samples the last epoch is kept.
+    ``on_figures`` hears of each phase as soon as it ends, and ``on_best`` of the weights that would be kept so far,
+    before the next epoch begins. Without val samples the last epoch is kept.
     """
-    fits = [Fit(recipe, start) for recipe in recipes]
-    runs = (_epochs(each, shards.n_train, on_figures) for each in fits)
-    asked = {run: next(run) for run in runs}
-    while asked:
-        sums = iter(shards.total([work for works in asked.values() for work in works]))
-        for run, works in list(asked.items()):
-            try:
-                asked[run] = run.send([next(sums) for _ in works])
-            except StopIteration:
-                del asked[run]
-    return fits
-
-
-def _epochs(fit: Fit, n_train: int, on_figures: Callable[[Recipe, Figures], None]) -> Generator[list[Work], list, None]:
-    """Carry out one recipe. Yields the work of each Spark job that it needs, and is sent the sums."""
-    recipe, began = fit.recipe, time.monotonic()
-    n_batches = math.ceil(n_train / recipe.batch_size) if recipe.batch_size else recipe.batches
-    descent = Descent.starting_at(fit.network.flat(), recipe.optimiser)
-    network = fit.network.viewing(descent.arrays[0])
-    rule = AccuracyPlateau if recipe.monitor == "accuracy" else LossPlateau
-    plateau = rule(recipe.lr, recipe.patience, recipe.cooldown, recipe.min_delta, recipe.factor)
-    stop = EarlyStop(recipe.stop_patience, recipe.stop_min_delta)
-    checks = [partial(_measure, network, phase) for phase in ("val", "train")[: 1 + recipe.must_beat_start]]
-
-    def gradient(epoch: int, batch: int) -> Work:
-        return partial(_gradient, network, recipe, epoch, batch, n_batches)
-
-    def step(tally: np.ndarray, summed: np.ndarray) -> np.ndarray:
-        if n_samples := int(tally[0]):
-            descent.step(summed / n_samples, plateau.lr)
+    schedule, *others = {recipe.schedule(samples.n_train) for recipe in recipes.values()}
+    if others:
+        raise ValueError("Recipes that share their passes must agree in batch_size, local_steps, replicas and seed")
+    runs = [_Run(Fit(name, recipe, start), on_figures, on_best) for name, recipe in recipes.items()]
+    phases = ("val", "train") if any(recipe.must_beat_start for recipe in recipes.values()) else ("val",)
+    measured, running, epoch = [samples.plain(phase) for phase in phases], runs, 0
+    while running:
+        learners = [run.learner for run in running]
+        if epoch:
+            for run, tally in zip(running, _train_epoch(samples, epoch, schedule, learners)):
+                run.record(epoch, "train", tally)
+        for run, *tallies in zip(running, *(_measure(share, learners) for share in measured)):
+            run.judge(epoch, *tallies)
+        running, epoch = [run for run in running if epoch < run.fit.recipe.epochs and not run.stop.stopped], epoch + 1
+    return [run.fit for run in runs]
+
+
+@dataclass(frozen=True)
+class _Learner:
+    """What a task needs to take steps. ``shape`` gives the layers that the descent's weights fill."""
+
+    recipe: Recipe
+    shape: Network
+    descent: Descent
+    plateau: Plateau
+
+    @property
+    def network(self) -> Network:
+        return self.shape.viewing(self.descent.arrays[0])
+
+    def gradient(self, piece: Piece) -> tuple[np.ndarray, np.ndarray]:
+        """The tally and the summed gradient of some samples."""
+        network, tally, gradient = self.network, np.zeros(_TALLY), np.zeros_like(self.descent.arrays[0])
+        masks = network.dropout_masks(self.recipe.dropout, piece.draws)
+        outputs = network.activations(piece.inputs.astype(network.precision, copy=False), masks)
+        errors = _score(network, outputs[-1], piece.labels, tally)
+        network.backpropagate(outputs, masks, errors, network.viewing(gradient), self.recipe.frozen_layers)
+        return tally, gradient
+
+    def step(self, tally: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        self.descent.step(gradient / int(tally[0]), self.plateau.lr)
         return tally
 
-    def record(epoch: int, phase: str, tally: np.ndarray) -> Figures:
-        figures = Figures.of(epoch, phase, plateau.lr, tally)
-        log.info("epoch %d %s: loss %.4f, accuracy %.4f", epoch, phase, figures.loss, figures.accuracy)
-        fit.history.append(figures)
-        on_figures(recipe, figures)
+
+class _Run:
+    """One recipe's decisions between epochs: to cut the rate, to keep the weights, to stop."""
+
+    def __init__(self, fit: Fit, on_figures: Callable, on_best: Callable) -> None:
+        recipe, rule = fit.recipe, AccuracyPlateau if fit.recipe.monitor == "accuracy" else LossPlateau
+        plateau = rule(recipe.lr, recipe.patience, recipe.cooldown, recipe.min_delta, recipe.factor)
+        self.learner = _Learner(recipe, fit.network, Descent.starting_at(fit.network.flat(), recipe.optimiser), plateau)
+        self.fit, self.stop = fit, EarlyStop(recipe.stop_patience, recipe.stop_min_delta)
+        self._on_figures, self._on_best = on_figures, on_best
+        self._began, self._start_loss = time.monotonic(), math.nan
+
+    def record(self, epoch: int, phase: str, tally: np.ndarray) -> Figures:
+        figures = Figures.of(epoch, phase, self.learner.plateau.lr, tally)
+        if epoch:
+            log.info("epoch %d %s: loss %.4f, accuracy %.4f", epoch, phase, figures.loss, figures.accuracy)
+            self.fit.history.append(figures)
+            self._on_figures(self.fit.recipe, figures)
         return figures
 
-    first, (val_tally,), *at_start = yield [gradient(1, 0), *checks]
-    fit.best_val = Figures.of(0, "val", recipe.lr, val_tally) if val_tally[0] else None
-    for epoch in range(1, recipe.epochs + 1):
-        tally = step(*first)
-        for batch in range(1, n_batches):
-            (sums,) = yield [gradient(epoch, batch)]
-            tally = tally + step(*sums)
-        record(epoch, "train", tally)
-        # A gradient does not depend on the rate that validation decides, so the next epoch's first shares its job.
-        first, (val_tally,), *now = yield [gradient(epoch + 1, 0), *checks]
-        may_keep = np.isfinite(descent.arrays[0]).all() and (not now or _loss(*now[0]) < _loss(*at_start[0]))
-        val = record(epoch, "val", val_tally) if val_tally[0] else None
-        if val:
+    def judge(self, epoch: int, val_tally: np.ndarray, train_tally: np.ndarray | None = None) -> None:
+        fit, recipe = self.fit, self.fit.recipe
+        val = self.record(epoch, "val", val_tally) if val_tally[0] else None
+        may_keep = np.isfinite(self.learner.descent.arrays[0]).all()
+        if recipe.must_beat_start:
+            loss = Figures.of(epoch, "train", 0.0, train_tally).loss
+            self._start_loss = self._start_loss if epoch else loss
+            may_keep &= loss < self._start_loss
+        if val and epoch:
             if recipe.monitor != "none":
-                plateau.observe(val.loss if recipe.monitor == "loss" else val.accuracy)
-                stop.observe(-min(sys.float_info.max, val.loss) if recipe.monitor == "loss" else val.accuracy)
+                self.learner.plateau.observe(val.loss if recipe.monitor == "loss" else val.accuracy)
+                self.stop.observe(-min(sys.float_info.max, val.loss) if recipe.monitor == "loss" else val.accuracy)
             may_keep &= not fit.best_epoch or val.accuracy - recipe.stop_min_delta > fit.best_val.accuracy
-            may_keep &= not recipe.keep_before_stop or (val.accuracy > 0 and not stop.stopped)
+            may_keep &= not recipe.keep_before_stop or (val.accuracy > 0 and not self.stop.stopped)
+        fit.seconds = time.monotonic() - self._began
         if may_keep:
-            fit.descent, fit.best_epoch, fit.best_val = Descent(descent.arrays.copy(), descent.steps), epoch, val
-            fit.network = network.viewing(fit.descent.arrays[0])
-        if stop.stopped:
-            break
-    fit.seconds = time.monotonic() - began
+            fit.descent, fit.best_epoch, fit.best_val = self.learner.descent.copy(), epoch, val
+            fit.network = self.learner.shape.viewing(fit.descent.arrays[0])
+            self._on_best(fit)
+
+
+def _train_epoch(samples: Samples, epoch: int, schedule: Schedule, learners: Sequence[_Learner]) -> np.ndarray:
+    """Take the learners through an epoch, and return a tally for each."""
+    if schedule.batch_size:
+        return sum(_train_round(share, learners) for share in samples.rounds(epoch, schedule))
+
+    def gradients(pieces: Iterator[Piece]) -> Iterator[list[np.ndarray]]:
+        return ([part for learner in learners for part in learner.gradient(piece)] for piece in pieces)
+
+    sizes = [size for learner in learners for size in (_TALLY, learner.shape.n_parameters)]
+    sums = samples.as_one_batch(epoch, schedule.seed).add_up(gradients, sizes)
+    return np.array(list(map(_Learner.step, learners, sums[0::2], sums[1::2])))
 
 
-def _gradient(network: Network, recipe: Recipe, epoch: int, batch: int, n_batches: int, block: Block) -> tuple:
-    """The tally and the summed gradient of those samples of a block that belong to the batch."""
-    keys, inputs, labels = block.train
-    draws = scramble(keys ^ np.random.SeedSequence([recipe.seed, epoch]).generate_state(1, np.uint64))
-    tally, (total, gradient) = _new_tally(), np.zeros((2, network.n_parameters), network.precision)
-    for rows in _portions(np.flatnonzero(draws % n_batches == batch)):
-        shown = inputs[rows, (draws[rows] >> 56) % inputs.shape[1]].astype(network.precision, copy=False)
-        masks = network.dropout_masks(recipe.dropout, draws[rows])
-        outputs = network.activations(shown, masks)
-        errors = _score(network, outputs[-1], labels[rows], tally)
-        network.backpropagate(outputs, masks, errors, network.viewing(gradient), recipe.frozen_layers)
-        total += gradient
-    return tally, total
+def _train_round(share: Share, learners: Sequence[_Learner]) -> np.ndarray:
+    """Run each stint from the learners' present state, which the mean of all stints' outcomes then replaces."""
 
+    def outcomes(pieces: Iterator[Piece]) -> Iterator[list[np.ndarray]]:
+        for _, stint in groupby(pieces, lambda piece: piece.stint):
+            copies = [replace(learner, descent=learner.descent.copy()) for learner in learners]
+            tallies = [_train_batch(batch, copies) for _, batch in groupby(stint, lambda piece: piece.batch)]
+            yield [np.array([1, len(tallies)]), sum(tallies).ravel(), *(copy.descent.arrays.ravel() for copy in copies)]
 
-def _portions(rows: np.ndarray) -> list[np.ndarray]:
-    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+    sizes = [2, len(learners) * _TALLY, *(learner.descent.arrays.size for learner in learners)]
+    (n_stints, n_steps), tallies, *states = share.add_up(outcomes, sizes)
+    for learner, state in zip(learners, states):
+        learner.descent.arrays[:] = state.reshape(learner.descent.arrays.shape) / n_stints
+        learner.descent.steps += math.ceil(n_steps / n_stints)
+    return tallies.reshape(-1, _TALLY)
 
 
-def _loss(tally: np.ndarray) -> float:
-    return Figures.of(0, "train", 0.0, tally).loss
+def _train_batch(pieces: Iterable[Piece], learners: Sequence[_Learner]) -> np.ndarray:
+    sums = [(0, 0)] * len(learners)
+    for piece in pieces:
+        sums = [tuple(map(np.add, so_far, learner.gradient(piece))) for so_far, learner in zip(sums, learners)]
+    return np.array([learner.step(*total) for learner, total in zip(learners, sums)])
 
 
-def _new_tally() -> np.ndarray:
-    """Sums that add up over shards: samples, known labels and loss of each head, and hits within the top k."""
-    return np.zeros(1 + 2 * len(HEADS) + TOP_K)
+def _measure(share: Share, learners: Sequence[_Learner]) -> list[np.ndarray]:
+    networks = [learner.network for learner in learners]
 
+    def tallies(pieces: Iterator[Piece]) -> Iterator[np.ndarray]:
+        sums = np.zeros((len(networks), _TALLY))
+        for piece in pieces:
+            for network, tally in zip(networks, sums):
+                _score(network, network.activations(piece.inputs.astype(network.precision))[-1], piece.labels, tally)
+        yield sums
 
-def _measure(network: Network, phase: str, block: Block) -> tuple[np.ndarray]:
-    (_, inputs, labels), tally = getattr(block, phase), _new_tally()
-    for rows in _portions(np.arange(len(labels))):
-        _score(network, network.activations(inputs[rows, 0].astype(network.precision))[-1], labels[rows], tally)
-    return (tally,)
+    return share.add_up(tallies, [_TALLY] * len(networks))
 
 
 def _score(network: Network, features: np.ndarray, labels: np.ndarray, tally: np.ndarray) -> dict[str, np.ndarray]:

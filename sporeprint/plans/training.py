@@ -1,13 +1,14 @@
 """Training classifiers on stored features or straight from image folders.
 
 Every job leaves a run folder (see ``sporeprint.learning.run_folder``) in its output folder, and takes the
-predictions that it returns from the checkpoint it saved there. Val samples only steer the learning rate, stop
-the run and choose the epoch to keep.
+predictions that it returns from the checkpoint it saved there. The best weights are saved as soon as they are found.
+Val samples only steer the learning rate, stop the run and choose the epoch to keep.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,16 @@ from sporeprint.learning.backbone import (
     Extractor,
     backbone_input,
     extract_features,
-    has_backbone,
     load_backbone,
     n_outputs,
     pretrained,
-    renamed_after_tuning,
+    with_its_backbone,
 )
-from sporeprint.learning.checkpoints import read_network, ship, stored_at, write_network
-from sporeprint.learning.convex import fit_softmax
+from sporeprint.learning.checkpoints import checkpoint_as_file, read_network, stored_at
+from sporeprint.learning.convex import fit_softmax_heads
 from sporeprint.learning.network import BACKBONE_LAYERS, HEADS, Network
 from sporeprint.learning.run_folder import RunFolder
-from sporeprint.learning.shards import MAX_CLASSES, Census, sharded, take_census
+from sporeprint.learning.samples import MAX_CLASSES, Census, Samples, cached_samples, take_census
 from sporeprint.learning.trainer import Fit, Recipe, fit
 from sporeprint.operators.folders import class_folders, labelled_files, under
 from sporeprint.operators.joins import lookup
@@ -43,7 +43,7 @@ from sporeprint.operators.species_meta import dataset_genera, genus_labels, meta
 from sporeprint.plans.names import MAIN_BACKBONE, MAIN_CHECKPOINT, MAIN_DATASET, PHOTO_CHECKPOINT
 from sporeprint.plans.pixels import picture_files
 from sporeprint.sources.catalog import Inputs, read_table
-from sporeprint.sources.locations import Location, PathLike, locate
+from sporeprint.sources.locations import Location, PathLike
 from sporeprint.sources.tables import Table
 from sporeprint.workspace import local_rows, materialize, output_folder
 
@@ -61,12 +61,10 @@ __all__ = [
 ]
 
 LINEAR = Recipe()
-MULTITASK = Recipe(lr=0.05, stop_min_delta=0.002)
-FULL_BATCH = Recipe(batches=1, lr=0.005, monitor="none")
-SWEEP = Recipe(batches=4)
-RESUMED = Recipe(epochs=40, lr=0.05, stop_min_delta=0.002, must_beat_start=True)
+FULL_BATCH = Recipe(batch_size=0, lr=0.005, monitor="none")
+RESUMED = Recipe(epochs=40, lr=0.02, stop_min_delta=0.002, must_beat_start=True)
 PRETRAINING = Recipe(lr=0.03, dropout=0.2, frozen_layers=len(BACKBONE_LAYERS), keep_before_stop=True)
-FINE_TUNING = Recipe(epochs=40, lr=0.02, dropout=0.2, keep_before_stop=True)
+FINE_TUNING = Recipe(epochs=40, batch_size=512, lr=0.02, dropout=0.2, keep_before_stop=True)
 DENSE = Recipe(
     lr=0.001,
     optimiser="rmsprop",
@@ -84,15 +82,16 @@ def train_species_head(
     *,
     max_iterations: int = 50,
     penalty: float = 10.0,
+    tolerance: float = 1e-3,
     max_classes: int = MAX_CLASSES,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Fit the linear species head on frozen features with Spark ML, and predict the validation samples."""
-    run = RunFolder(output_folder(spark, output_dir, "train_species_head"), "species_head")
+    solver = {"max_iterations": max_iterations, "penalty": penalty, "tolerance": tolerance}
+    run = RunFolder(output_folder(spark, output_dir, "train_species_head"), "species_head", solver="l-bfgs", **solver)
     samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], max_classes)
     train = spread(samples.where(F.col("split") == "train"), "sample_id")
-    head = fit_softmax(train, census, n_features, max_iterations, penalty)
-    saved = run.save_network(head, "species_head", solver="l-bfgs", max_iterations=max_iterations, penalty=penalty)
+    saved = run.save_network(fit_softmax_heads(train, census, n_features, **solver).network, "species_head")
     measures = {"probability": "species.probability", "top5": "species.top_names", "rank": "species.rank"}
     predictions = materialize(_predict_val(samples, saved, "sample_id", **measures))
     if census.n_val:
@@ -106,19 +105,37 @@ def train_multitask_heads(
     output_dir: PathLike | None = None,
     *,
     dataset: str = MAIN_DATASET,
-    recipe: Recipe = MULTITASK,
+    max_iterations: int = 300,
+    penalty: float = 10.0,
+    tolerance: float = 1e-6,
+    max_classes: int = MAX_CLASSES,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train species and genus heads together on the sum of their losses, with genera from the dataset's file.
 
+    Spark ML fits both to convergence. The log has the two losses and their sum, and the history their course.
     Species without a genus are left out and listed in the run's table ``species_without_genus``.
     """
-    run = RunFolder(output_folder(spark, output_dir, "train_multitask_heads"), "multitask_heads")
+    solver = {"max_iterations": max_iterations, "penalty": penalty, "tolerance": tolerance}
+    folder = output_folder(spark, output_dir, "train_multitask_heads")
+    run = RunFolder(folder, "multitask_heads", dataset=dataset, solver="l-bfgs", **solver)
     rows = _with_genus(run, _feature_rows(spark, data, n_features), read_table(spark, data, "meta_files"), dataset)
     rows = rows.withColumn("used", F.col("used") & F.col("genus").isNotNull())
-    samples, census = _select(run, rows, HEADS, recipe.max_classes)
-    (trained,) = _fit(run, samples, census, Network.untrained(n_features, census.classes), [recipe])
-    return _predict_both(samples, run.save_fit(trained, "multitask_heads", dataset=dataset), "sample_id")
+    samples, census = _select(run, rows, HEADS, max_classes)
+    train = spread(samples.where(F.col("split") == "train"), "sample_id")
+    network, objectives = fit_softmax_heads(train, census, n_features, **solver)
+    saved = run.save_network(network, "multitask_heads")
+    (run.location / "multitask_heads_history.json").write_json(objectives)
+
+    losses = {f"{head}_loss": f"{head}.loss" for head in HEADS}
+    scored = score(samples, stored_at(saved), ["split"], rank="species.rank", **losses)
+    figures = scored.groupBy("split").agg(*map(F.avg, losses), *top_k_accuracies("rank")).fillna(math.nan)
+    for split, species, genus, *top_k in sorted(figures.collect()):
+        parts = f"Species Loss: {species:.4f}  Genus Loss: {genus:.4f}"
+        run.log(f" >> {split.title()} Loss: {species + genus:.4f}  {parts}")
+        if split == "val":
+            run.log_accuracies("multitask_heads", top_k)
+    return _predict_both(samples, saved, ["sample_id", *HEADS])
 
 
 def train_dense_head(
@@ -131,12 +148,12 @@ def train_dense_head(
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train the deeper head, with hidden layers and dropout, on frozen features and predict the validation samples."""
-    run = RunFolder(output_folder(spark, output_dir, "train_dense_head"), "dense_head")
+    run = RunFolder(output_folder(spark, output_dir, "train_dense_head"), "dense_head", hidden=list(hidden))
     samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], recipe.max_classes)
     start = Network.untrained(n_features, census.classes, hidden, recipe.seed)
-    (trained,) = _fit(run, samples, census, start, [recipe])
-    saved = run.save_fit(trained, "dense_head", hidden=list(hidden))
-    return _predict_val(samples, saved, "sample_id", probability="species.probability")
+    with cached_samples(samples, "sample_id", start) as cached:
+        _fit(run, cached, start, {"dense_head": recipe})
+    return _predict_val(samples, run.checkpoint("dense_head"), "sample_id", probability="species.probability")
 
 
 def train_head_full_batch(
@@ -155,8 +172,8 @@ def train_head_full_batch(
     run = RunFolder(output_folder(spark, output_dir, "train_head_full_batch"), "full_batch_head")
     samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], recipe.max_classes)
     start = Network.untrained(n_features, census.classes)
-    (trained,) = _fit(run, _known_to(start, samples), census, start, [recipe])
-    run.save_fit(trained, "full_batch_head")
+    with cached_samples(_known_to(start, samples), "sample_id", start) as cached:
+        (trained,) = _fit(run, cached, start, {"full_batch_head": recipe})
     history = [(each.epoch, each.phase, each.n_samples, each.loss, each.accuracy) for each in trained.history]
     return local_rows(spark, history, "epoch int, phase string, n_samples bigint, loss double, accuracy double")
 
@@ -167,17 +184,17 @@ def learning_rate_sweep(
     output_dir: PathLike | None = None,
     *,
     rates: Sequence[float] = (0.0005, 0.001, 0.005),
-    recipe: Recipe = SWEEP,
+    recipe: Recipe = LINEAR,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train the species head at several learning rates, in the same passes, and choose the best by val accuracy."""
     run = RunFolder(output_folder(spark, output_dir, "learning_rate_sweep"), "sweep")
     samples, census = _select(run, _feature_rows(spark, data, n_features), ["species"], recipe.max_classes)
     start = Network.untrained(n_features, census.classes)
-    fits = _fit(run, samples, census, start, [replace(recipe, lr=lr) for lr in rates])
+    with cached_samples(samples, "sample_id", start) as cached:
+        fits = _fit(run, cached, start, {f"trial_{trial}": replace(recipe, lr=lr) for trial, lr in enumerate(rates, 1)})
     trials = []
     for trial, trained in enumerate(fits, 1):
-        run.save_fit(trained, f"trial_{trial}")
         top_k = trained.best_val.top_k if trained.best_val else [None]
         trials.append((trial, trained.recipe.lr, census.n_val, trained.best_epoch, top_k[0], top_k[-1]))
     chosen = max(trials, key=lambda row: row[-2] or 0)
@@ -200,21 +217,19 @@ def resume_from_checkpoint(
     file, ``checkpoint`` is first copied from ``head_weights`` into the output folder. If no epoch lowers the loss
     on the train samples, the run is repeated at a tenth and at a hundredth of the rate, and then fails.
     """
-    if checkpoint_file is None:
-        stored = ship(read_table(spark, data, "head_weights"), checkpoint)()[checkpoint]
-        checkpoint_file = write_network(stored, output_folder(spark, output_dir, "resume_from_checkpoint"), checkpoint)
-    loaded_from = locate(spark, checkpoint_file)
+    folder = output_folder(spark, output_dir, "resume_from_checkpoint")
+    loaded_from = checkpoint_as_file(spark, data, "head_weights", checkpoint, checkpoint_file, folder)
     loaded = read_network(spark, loaded_from)
     start = loaded.only([*loaded.body, "species"])
-    run = RunFolder(loaded_from.parent, "tag")
+    run = RunFolder(loaded_from.parent, "tag", resumed_from=loaded_from.uri)
     rows = _known_to(start, _feature_rows(spark, data, start.n_inputs))
-    samples, census = _select(run, rows, ["species"], recipe.max_classes)
-    attempts = (_fit(run, samples, census, start, [replace(recipe, lr=recipe.lr / cut)])[0] for cut in (1, 10, 100))
-    trained = next((attempt for attempt in attempts if attempt.best_epoch), None)
-    if trained is None:
-        raise RuntimeError(f"No epoch lowered the train loss of {loaded_from.uri}, so nothing was saved")
-    saved = run.save_fit(trained, "resumed_head", resumed_from=loaded_from.uri)
+    samples, _ = _select(run, rows, ["species"], recipe.max_classes)
+    with cached_samples(samples, "sample_id", start) as cached:
+        recipes = ({"resumed_head": replace(recipe, lr=recipe.lr / cut)} for cut in (1, 10, 100))
+        if not any(_fit(run, cached, start, attempt)[0].best_epoch for attempt in recipes):
+            raise RuntimeError(f"No epoch lowered the train loss of {loaded_from.uri}, so nothing was saved")
 
+    saved = run.checkpoint("resumed_head")
     keep = ["sample_id", "split", "species"]
     old = {"start_predicted": "species.name", "start_loss": "species.loss"}
     before = score(samples, stored_at(loaded_from), [*keep, "features"], **old)
@@ -230,16 +245,17 @@ def extract_backbone_features(
     dataset: str | None = None,
     backbone: PathLike = MAIN_BACKBONE,
 ) -> DataFrame:
-    """Run a frozen backbone over every picture and store one feature vector each, null if it does not decode.
+    """Run a frozen backbone over every picture and store one feature vector each.
 
     ``backbone`` is a name in the table ``backbones``, an ONNX file, a fine-tuned checkpoint or ``cosine``. The table
     ``image_features`` that results is the input of head training, evaluation and prediction. It covers one
-    ``dataset``, or all.
+    ``dataset``, or all. Files that do not decode are listed in the table ``undecodable`` instead.
     """
     folder = output_folder(spark, output_dir, "extract_backbone_features")
     files, extractor = picture_files(spark, data), load_backbone(spark, data, backbone).extract
-    features = extract_features(files.where(under([dataset])) if dataset else files, extractor)
-    samples = features.select(F.xxhash64("file_path").alias("sample_id"), "*")
+    features = materialize(extract_features(files.where(under([dataset])) if dataset else files, extractor))
+    Table(spark, folder / "undecodable").replace(features.where("features IS NULL").select("file_path"))
+    samples = features.where("features IS NOT NULL").select(F.xxhash64("file_path").alias("sample_id"), "*")
     return Table(spark, folder / "image_features").replace(samples)
 
 
@@ -261,16 +277,17 @@ def train_from_image_folder(
     ``genus_head`` trains a second head on the genera of the dataset's species file, and adds ``predicted_genus``.
     """
     model, extractor = load_backbone(spark, data, backbone)
-    run = RunFolder(output_folder(spark, output_dir, "train_from_image_folder"), model)
+    folder = output_folder(spark, output_dir, "train_from_image_folder")
+    run = RunFolder(folder, model, dataset=dataset, backbone=model, augmentation=augmentation)
     rows = _picture_rows(run, read_table(spark, data, "image_files"), dataset, val_split, extractor, augmentation)
     if genus_head:
         rows = _with_genus(run, rows, read_table(spark, data, "meta_files"), dataset)
     samples, census = _select(run, rows, HEADS if genus_head else ["species"], recipe.max_classes)
     start = replace(Network.untrained(n_outputs(extractor), census.classes), backbone=model)
-    (trained,) = _fit(run, samples, census, start, [recipe], "file_path", augmentation)
-    saved = run.save_fit(trained, "species_head", dataset=dataset, backbone=model, augmentation=augmentation)
+    with cached_samples(samples, "file_path", start, len(VIEWS[augmentation])) as cached:
+        _fit(run, cached, start, {"species_head": recipe})
     genus = {"predicted_genus": "genus.name"} if genus_head else {}
-    return _predict_val(samples, saved, "file_path", top5="species.top_names", **genus)
+    return _predict_val(samples, run.checkpoint("species_head"), "file_path", top5="species.top_names", **genus)
 
 
 def finetune_full_network(
@@ -287,23 +304,23 @@ def finetune_full_network(
 ) -> DataFrame:
     """Fine-tune a pretrained backbone together with the heads that were trained on it, on augmented pictures.
 
-    The heads, whose classes stay as they are, come from ``checkpoint_file`` or else from ``checkpoint`` in the table
-    ``backbone_heads``. A picture adds no loss to a head that lacks its class. Returns every val picture's predictions.
+    The heads keep their classes, and a picture adds no loss to a head that lacks its class. The run goes to a folder
+    ``tag_<start time>`` beside ``checkpoint_file``, which stays as it is. Without a file, ``checkpoint`` is first
+    copied from ``backbone_heads`` into the output folder. Returns every val picture's predictions, before and after.
     """
-    if checkpoint_file is None:
-        start = ship(read_table(spark, data, "backbone_heads"), checkpoint)()[checkpoint]
-    else:
-        start = read_network(spark, checkpoint_file)
-    if not has_backbone(start):
-        start = start.on_top_of(pretrained(spark, data, start.backbone))
-    run = RunFolder(output_folder(spark, output_dir, "finetune_full_network"), start.backbone)
+    folder = output_folder(spark, output_dir, "finetune_full_network")
+    loaded_from = checkpoint_as_file(spark, data, "backbone_heads", checkpoint, checkpoint_file, folder)
+    start = with_its_backbone(spark, data, read_network(spark, loaded_from))
+    run = RunFolder(loaded_from.parent, "tag", resumed_from=loaded_from.uri, dataset=dataset, augmentation=augmentation)
     entries = read_table(spark, data, "image_files")
     rows = _picture_rows(run, entries, dataset, val_split, backbone_input(start), augmentation)
-    samples, census = _select(run, _with_genus(run, rows, _meta_files(spark, data), dataset), HEADS, recipe.max_classes)
-    (tuned,) = _fit(run, samples, census, start, [recipe], "file_path", augmentation)
-    tuned.network = renamed_after_tuning(tuned.network)
-    saved = run.save_fit(tuned, "finetune", dataset=dataset, augmentation=augmentation)
-    return _predict_both(samples, saved, "file_path")
+    samples, _ = _select(run, _with_genus(run, rows, _meta_files(spark, data), dataset), HEADS, recipe.max_classes)
+    with cached_samples(samples, "file_path", start, len(VIEWS[augmentation])) as cached:
+        _fit(run, cached, start, {"finetune": recipe})
+
+    val, keep = samples.where(F.col("split") == "val"), ["file_path", *HEADS]
+    before = score(val, lambda: {"start": start}, [*keep, "split", "features"], start_predicted="species.name")
+    return _predict_both(before, run.checkpoint("finetune"), [*keep, "start_predicted"])
 
 
 def train_two_stages(
@@ -325,19 +342,16 @@ def train_two_stages(
     rate and the val figures of every epoch and the accuracies of the weights that it kept.
     """
     body = pretrained(spark, data, backbone)
-    run = RunFolder(output_folder(spark, output_dir, "train_two_stages"), backbone)
+    folder = output_folder(spark, output_dir, "train_two_stages")
+    run = RunFolder(folder, backbone, dataset=dataset, backbone=backbone, augmentation=augmentation)
     entries, meta_files = read_table(spark, data, "image_files"), _meta_files(spark, data)
     rows = _picture_rows(run, entries, dataset, val_split, backbone_input(body), augmentation)
     samples, census = _select(run, _with_genus(run, rows, meta_files, dataset), HEADS, pretrain.max_classes)
     classes = _folder_classes(entries, meta_files, dataset, pretrain.max_classes)
     start = Network.untrained(body.layers[BACKBONE_LAYERS[-1]].shape[1], classes).on_top_of(body)
-    options = {"dataset": dataset, "backbone": backbone, "augmentation": augmentation}
-    with sharded(samples, "file_path", start, census, n_views=len(VIEWS[augmentation])) as shards:
-        (heads,) = fit(shards, start, [pretrain], run.log_figures)
-        run.save_fit(heads, "pretrain", **options)
-        (tuned,) = fit(shards, heads.network, [finetune], run.log_figures)
-    tuned.network = renamed_after_tuning(tuned.network)
-    run.save_fit(tuned, "finetune", **options)
+    with cached_samples(samples, "file_path", start, len(VIEWS[augmentation])) as cached:
+        (heads,) = _fit(run, cached, start, {"pretrain": pretrain})
+        (tuned,) = _fit(run, cached, heads.network, {"finetune": finetune})
 
     def summary(trained: Fit) -> tuple:
         train, val = ([each for each in trained.history if each.phase == phase] for phase in ("train", "val"))
@@ -408,17 +422,12 @@ def _select(run: RunFolder, rows: DataFrame, heads: Sequence[str], max_classes:
     return rows.where("used"), census
 
 
-def _fit(
-    run: RunFolder,
-    samples: DataFrame,
-    census: Census,
-    start: Network,
-    recipes: Sequence[Recipe],
-    key: str = "sample_id",
-    augmentation: Augmentation = "none",
-) -> list[Fit]:
-    with sharded(samples, key, start, census, n_views=len(VIEWS[augmentation])) as shards:
-        return fit(shards, start, recipes, run.log_figures)
+def _fit(run: RunFolder, samples: Samples, start: Network, recipes: Mapping[str, Recipe]) -> list[Fit]:
+    """Train, and leave each recipe's log, history and checkpoint in the run's folder, under the recipe's name."""
+    fits = fit(samples, start, recipes, run.log_figures, run.save_best)
+    for trained in fits:
+        run.close_fit(trained)
+    return fits
 
 
 def _predict_val(samples: DataFrame, checkpoint: Location, key: str, **measures: str) -> DataFrame:
@@ -427,7 +436,7 @@ def _predict_val(samples: DataFrame, checkpoint: Location, key: str, **measures:
     return scored.drop("checkpoint_name").withColumn("correct", F.col("predicted") == F.col("species"))
 
 
-def _predict_both(samples: DataFrame, checkpoint: Location, key: str) -> DataFrame:
+def _predict_both(samples: DataFrame, checkpoint: Location, keep: Sequence[str]) -> DataFrame:
     val = samples.where(F.col("split") == "val")
     guesses = {f"predicted_{head}": f"{head}.name" for head in HEADS}
-    return score(val, stored_at(checkpoint), [key, *HEADS], **guesses).drop("checkpoint_name")
+    return score(val, stored_at(checkpoint), keep, **guesses).drop("checkpoint_name")

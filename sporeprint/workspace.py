@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import reprlib
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -60,6 +61,17 @@ def output_folder(spark: SparkSession, output_dir: PathLike | None, job: str) ->
     return locate(spark, shared_folder(spark)) / f"{job}-{unique_name()}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """A new folder inside the shared one, which is made here and removed when the block ends."""
+    folder = output_folder(spark, None, purpose)
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder.filesystem.delete_dir(folder.path)
+
+
 def report(folder: Location, **figures: object) -> None:
     """Log a job's summary figures and keep them as ``report.json`` beside its outputs."""
     log.info("%s: %s", folder.uri, ", ".join(f"{name}={reprlib.repr(value)}" for name, value in figures.items()))

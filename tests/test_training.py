@@ -14,6 +14,7 @@ from sporeprint.imaging.codec import decode
 from sporeprint.imaging.scaling import normalise
 from sporeprint.learning.backbone import VIEWS, extract_features, pretrained
 from sporeprint.learning.checkpoints import read_network
+from sporeprint.learning.run_folder import RunFolder
 from sporeprint.operators.folders import labelled_files
 from sporeprint.operators.species_meta import dataset_genera
 from sporeprint.plans import evaluation, runs, training
@@ -105,6 +106,24 @@ def test_both_heads_beat_nearest_means(spark, small, tmp_path):
     assert genus > 0 and total == approx(species + genus, abs=2e-4)
 
 
+def test_both_heads_converge_to_the_optimum_on_any_number_of_tasks(spark, tmp_path):
+    points = np.random.default_rng(0).normal(size=(400, 32)).astype(np.float32)
+    labels = {"species": points[:, :4].argmax(axis=1), "genus": points[:, :4].argmax(axis=1) // 2}
+    rows = [{"split": "train", "species": "abcd"[i], "features": x} for i, x in zip(labels["species"], points.tolist())]
+    meta = json.dumps([{"species": species, "genus": genus} for species, genus in zip("abcd", "xxyy")])
+    data = tables_of(spark, image_features=rows, meta_files=[{"content": meta}])
+    inputs, variances = np.c_[points, np.ones(400)], np.append(points.var(axis=0, ddof=1), 0)
+    for tasks in (1, 9):
+        dealt = data | {"image_features": data["image_features"].repartition(tasks)}
+        training.train_multitask_heads(spark, dealt, tmp_path / str(tasks))
+        run = run_folder(tmp_path / str(tasks), "multitask_heads")
+        for head, weights in read_network(spark, run / "multitask_heads.parquet").layers.items():
+            errors = probabilities(inputs @ weights) - np.eye(weights.shape[1])[labels[head]]
+            assert np.abs(inputs.T @ errors + 10 * variances[:, None] * weights).max() / 400 < 1e-4
+            course = json_in(run, "multitask_heads_history")[head]
+            assert course == sorted(course, reverse=True) and len(course) < 300
+
+
 def test_full_batch_history_equals_textbook_adam(spark, tables, tmp_path):
     train = usable(tables, "train")
     names = sorted({row["species"] for row in train})
@@ -216,8 +235,11 @@ def test_a_head_trained_from_pictures_evaluates_alike_on_extracted_features(spar
     assert json_in(run, "report")["only_in_val"] == sorted(unknown)
 
     features = training.extract_backbone_features(spark, tables, tmp_path, backbone="cosine")
-    unread = features.where("features IS NULL AND dataset = 'photos_main' AND split <> 'test'").select("file_path")
-    assert_same_rows(stored(spark, run / "undecodable"), unread.collect())
+    unread = stored(spark, tmp_path / "undecodable")
+    assert features.where("size(features) = 32").count() == features.count()
+    assert features.count() + len(unread) == labelled_files(read_table(spark, tables, "image_files")).count()
+    of_the_run = [row for row in unread if row.file_path.startswith(("photos_main/train/", "photos_main/val/"))]
+    assert_same_rows(stored(spark, run / "undecodable"), of_the_run)
     (result,) = evaluation.evaluate_checkpoints(
         spark, {"*": tmp_path, "head_weights": run / "species_head.parquet"}
     ).collect()
@@ -263,10 +285,10 @@ def test_a_head_from_another_backbone_is_refused(spark, tiny):
 
 
 def test_fine_tuning_moves_the_backbone_and_gains_on_the_frozen_one(spark, small, tmp_path):
-    rows, run = training.finetune_full_network(spark, small, tmp_path).collect(), run_folder(tmp_path, "bb_main")
+    rows, run = training.finetune_full_network(spark, small, tmp_path).collect(), run_folder(tmp_path, "tag")
     before = evaluation.classify_image_folder(spark, small).where("dataset = 'photos_main' AND split = 'val'")
     before = before.where("predicted IS NOT NULL").collect()
-    assert sorted(row.file_path for row in rows) == sorted(row.file_path for row in before)
+    assert sorted((r.file_path, r.start_predicted) for r in rows) == sorted((r.file_path, r.predicted) for r in before)
     assert sum(row.predicted_species == row.species for row in rows) > sum(row.true_rank == 1 for row in before)
     tuned = read_network(spark, run / "finetune.parquet")
     for name, start in pretrained(spark, small, "bb_main").layers.items():
@@ -274,9 +296,27 @@ def test_fine_tuning_moves_the_backbone_and_gains_on_the_frozen_one(spark, small
     with pytest.raises(ValueError, match=f"not on {tuned.backbone}"):
         evaluation.classify_image_folder(spark, small, backbone=run / "finetune.parquet")
 
-    still = replace(training.FINE_TUNING, epochs=1, lr=0.0)
+    n_batches, options = -(-json_in(run, "report")["n_train"] // 512), json_in(run, "options")["finetune"]
+    assert np.load(run / "finetune_optimiser.npz")["steps"] == n_batches * options["best_epoch"]
+
+    still, loaded = replace(training.FINE_TUNING, epochs=1, lr=0.0), (run / "finetune.parquet").read_bytes()
     again = training.finetune_full_network(spark, small, checkpoint_file=run / "finetune.parquet", recipe=still)
-    assert_same_rows(again.collect(), rows)
+    assert_same_rows(again.collect(), [(*row[:3], row.predicted_species, *row[4:]) for row in rows])
+    assert (run_folder(run, "tag") / "finetune.parquet").exists() and (run / "finetune.parquet").read_bytes() == loaded
+
+
+def test_a_run_that_dies_leaves_its_best_weights(spark, tiny, tmp_path, monkeypatch):
+    def die_in_the_second_epoch(run, recipe, figures):
+        if figures.epoch == 2:
+            raise InterruptedError("crash made up for the test")
+
+    training.finetune_full_network(spark, tiny, tmp_path / "short", recipe=replace(training.FINE_TUNING, epochs=1))
+    monkeypatch.setattr(RunFolder, "log_figures", die_in_the_second_epoch)
+    with pytest.raises(InterruptedError):
+        training.finetune_full_network(spark, tiny, tmp_path / "dead")
+    short, dead = (run_folder(tmp_path / name, "tag") for name in ("short", "dead"))
+    assert json_in(dead, "options")["finetune"]["best_epoch"] == 1
+    assert pq.read_table(dead / "finetune.parquet") == pq.read_table(short / "finetune.parquet")
 
 
 def test_two_stages_follow_the_rules_and_their_checkpoints_reproduce_them(spark, small, tmp_path):
