@@ -82,13 +82,15 @@ class Series:
     """Groups whose rows are ordered by an integer ``step`` that is unique in each, such as the epochs of runs.
 
     Unless ``is_long``, no group exceeds one slice of steps and a plain window serves. Otherwise groups are cut
-    into slices; with 32-bit steps, neither a slice nor a group's list of slices exceeds 65,536 rows.
+    into slices; with 32-bit steps, neither a slice nor a group's list of slices exceeds 65,536 rows. Rows that
+    come in bounded slices already name the columns that order those as ``slices``; the step then counts inside a slice.
     """
 
     group: Sequence[str]
     step: str
     is_long: bool
     steps_per_slice: int = 1 << 16
+    slices: Sequence[str] = ()
 
     @classmethod
     def measured(cls, rows: DataFrame, group: Sequence[str], step: str) -> Series:
@@ -98,17 +100,25 @@ class Series:
 
     def running(self, rows: DataFrame, fold: Callable[[str], Column], **values: str | Column) -> DataFrame:
         """Add each named value, folded by ``F.sum``, ``F.min`` or ``F.max`` over the group's rows up to this one."""
+        return self._folded(rows, fold, values, Window.currentRow)
+
+    def preceding(self, rows: DataFrame, fold: Callable[[str], Column], **values: str | Column) -> DataFrame:
+        """Like :meth:`running` over the rows before this one, so null in a group's first row."""
+        return self._folded(rows, fold, values, -1)
+
+    def _folded(self, rows: DataFrame, fold: Callable, values: Mapping[str, str | Column], up_to: int) -> DataFrame:
         rows = rows.withColumns({name: F.col(v) if isinstance(v, str) else v for name, v in values.items()})
 
-        def folded(part: DataFrame, keys: Sequence[str], order: str, last_row: int) -> DataFrame:
-            frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
+        def folded(part: DataFrame, keys: Sequence[str], order: Sequence[str], last_row: int) -> DataFrame:
+            frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
             return part.withColumns({name: fold(name).over(frame) for name in values})
 
         if not self.is_long:
-            return folded(rows, self.group, self.step, Window.currentRow)
-        keys = [*self.group, "_slice"]
+            return folded(rows, self.group, [*self.slices, self.step], up_to)
+        slices = self.slices or ["_slice"]
+        keys = [*self.group, *slices]
         sliced = materialize(rows.withColumn("_slice", F.floor(F.col(self.step) / self.steps_per_slice)))
         summaries = sliced.groupBy(*keys).agg(*(fold(name).alias(name) for name in values))
         # Each slice gets a leading row, without a step, that stands for all the slices before it.
-        seeded = sliced.unionByName(folded(summaries, self.group, "_slice", -1), allowMissingColumns=True)
-        return folded(seeded, keys, self.step, Window.currentRow).where(F.isnotnull(self.step)).drop("_slice")
+        seeded = sliced.unionByName(folded(summaries, self.group, slices, -1), allowMissingColumns=True)
+        return folded(seeded, keys, [self.step], up_to).where(F.isnotnull(self.step)).drop("_slice")

@@ -10,8 +10,10 @@ from __future__ import annotations
 import csv
 import io
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ from sporeprint.functions.numbers import finite_number, whole_number
 from sporeprint.sources.locations import Location, PathLike, locate
 from sporeprint.sources.schemas import HEADER_ALIASES, require_columns
 from sporeprint.sources.tables import current_version, new_version
-from sporeprint.sources.tsv_records import Records
+from sporeprint.sources.tsv_records import QUOTED, read_records
 from sporeprint.workspace import local_rows
 
 _DIALECT = {
@@ -33,7 +35,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+# Skipping fewer unwanted columns than this costs more than splitting them.
+_LEAST_GAP = 8
+# The headers of more files than this are read by tasks.
+_FEW_FILES = 32
 
 # Columns of a curated list that the export holds as text but that mean numbers.
 NUMERIC_COLUMNS = {
@@ -60,7 +65,7 @@ def read_tsv(
     columns: Sequence[str],
     *,
     missing_markers: Sequence[str] = MISSING_MARKERS,
-    split_bytes: int = 32 << 20,
+    split_bytes: int = 64 << 20,
     max_record_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Read ``columns`` as text from a file or a folder of files, turning missing markers into null.
@@ -68,8 +73,9 @@ def read_tsv(
     Columns are found by name in each file's own header. ``line_no`` is the exception to text: it is a
     number, and files without such a column get their records' positions from 1, in order of file name.
 
-    A task reads about ``split_bytes``, or one compressed file; the rows do not depend on that. A quote that is never
-    closed is an error, and so is one that stays open over more than ``max_record_bytes``.
+    A task reads at most ``split_bytes``, or one compressed file; the rows do not depend on that. Only the stretches of
+    a record that hold the ``columns`` are split into values. A quote that is never closed is an error, and so is one
+    that stays open over more than ``max_record_bytes``.
     """
     location = current_version(locate(spark, path))
     if location.is_file():
@@ -84,18 +90,28 @@ def read_tsv(
     for header, files in layouts.items():
         require_columns(header, stored, (folder / min(files)).uri)
     sizes = {name: size for files in layouts.values() for name, size in files.items()}
-    records = Records(spark, folder, sizes, split_bytes, max_record_bytes)
+    records = read_records(spark, location, sizes, split_bytes, max_record_bytes)
 
-    def read_files(header: tuple[str, ...], files: dict[str, int]) -> DataFrame:
-        # As a generator's output the values are split once, wherever later filters and projections are moved.
-        split = records.of_files(set(files)).select("record_no", F.explode(F.array(_values("text"))).alias("values"))
-        named = split.select("record_no", *(F.get("values", header.index(name)).alias(name) for name in stored))
-        return named.withColumns({name: null_if_missing(name, missing_markers) for name in stored})
+    stretches = {header: _stretches(sorted(map(header.index, stored))) for header in layouts}
 
-    rows = reduce(DataFrame.unionByName, (read_files(*group) for group in layouts.items()))
+    def by_layout(of_layout: Callable[[tuple[str, ...]], Column]) -> Column:
+        usual, *others = sorted(layouts, key=lambda header: -len(layouts[header]))
+        chosen = of_layout(usual)
+        for header in others:
+            chosen = F.when(F.col("file").isin(*layouts[header]), of_layout(header)).otherwise(chosen)
+        return chosen
+
+    def value_of(name: str, header: tuple[str, ...]) -> Column:
+        return F.expr(f"get(values, {[header[place] for place in chain(*stretches[header])].index(name)})")
+
+    # As a generator's output the values are split once, wherever later filters and projections are moved.
+    values = F.explode(F.array(by_layout(lambda header: _values("text", stretches[header]))))
+    named = {name: by_layout(partial(value_of, name)) for name in stored}
+    rows = records.select("file", "record_no", values.alias("values")).withColumns(named)
+    rows = rows.withColumns({name: null_if_missing(name, missing_markers) for name in stored})
     if "line_no" in columns:
         rows = rows.withColumn("line_no", F.col("record_no" if count_lines else "line_no").cast("bigint"))
-    return rows.select(*columns)
+    return rows.select(*(f"`{name}`" for name in columns))
 
 
 def read_curated_list(spark: SparkSession, path: PathLike, columns: Sequence[str]) -> DataFrame:
@@ -114,32 +130,55 @@ def read_curated_list(spark: SparkSession, path: PathLike, columns: Sequence[str
     return typed.withColumn("n_unreadable", sum((F.isnull(name).cast("int") for name in numeric), F.lit(0)))
 
 
-def _values(record: str) -> Column:
-    """A record's values without their quotes. One that holds no quote needs only to be split at its tabs."""
+def _stretches(places: Sequence[int]) -> list[range]:
+    """Ranges of column numbers that cover these ascending ones, and leave out every wide gap."""
+    stretches = [range(0)]
+    for place in places:
+        if place - stretches[-1].stop < _LEAST_GAP:
+            stretches[-1] = range(stretches[-1].start, place + 1)
+        else:
+            stretches.append(range(place, place + 1))
+    return [stretch for stretch in stretches if stretch] or [range(1)]
+
+
+def _values(record: str, stretches: Sequence[range]) -> Column:
+    """A record's values in these stretches, without their quotes. One that holds no quote is simply cut at its tabs."""
+    padded = F.concat(record, F.repeat(F.lit("\t"), stretches[-1].stop))
+
+    def cut(stretch: range) -> Column:
+        head = F.substring_index(padded, "\t", stretch.stop)
+        return F.split(F.substring_index(head, "\t", -len(stretch)) if stretch.start else head, "\t")
 
     def unquoted(field: Column) -> Column:
-        inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", group) for group in (1, 2))
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({QUOTED})"(.*)', group) for group in (1, 2))
         plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), plain).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"((?:{_QUOTED})?+[^\t]*+)\t"), 1)
-    return F.when(F.col(record).contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, "\t"))
+    fields = F.regexp_extract_all(padded, F.lit(rf'((?:"{QUOTED}")?+[^\t]*+)\t'), 1)
+    wanted = F.filter(fields, lambda _, place: reduce(or_, (place.between(each[0], each[-1]) for each in stretches)))
+    plain = F.concat(*map(cut, stretches)) if stretches[-1].start else F.split(record, "\t", stretches[-1].stop + 1)
+    return F.when(F.col(record).contains('"'), F.transform(wanted, unquoted)).otherwise(plain)
 
 
 def _sizes_by_header(spark: SparkSession, folder: Location, names: Sequence[str]) -> dict[tuple, dict[str, int]]:
     """The sizes of the files, grouped by their column names. Each task reports every header that it meets once."""
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = defaultdict(list)
-        for file in (folder / name for batch in batches for name in batch["name"].to_pylist()):
+    def inspect(some: Iterable[str]) -> dict[tuple, dict[str, int]]:
+        found = defaultdict(dict)
+        for file in (folder / name for name in some):
             if header := tuple(HEADER_ALIASES.get(title, title) for title in _header_of(file)):
-                found[header].append({"name": file.name, "size": file.filesystem.get_file_info(file.path).size})
-        return (pa.record_batch({"header": [list(header)], "files": [files]}) for header, files in found.items())
+                found[header][file.name] = file.filesystem.get_file_info(file.path).size
+        return found
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for header, sizes in inspect(name for batch in batches for name in batch["name"].to_pylist()).items():
+            yield pa.record_batch({"header": [list(header)], "names": [list(sizes)], "sizes": [list(sizes.values())]})
 
+    if len(names) <= _FEW_FILES:
+        return inspect(names)
     listed, layouts = local_rows(spark, [(name,) for name in names], "name string"), defaultdict(dict)
-    schema = "header array<string>, files array<struct<name: string, size: long>>"
-    for header, files in listed.mapInArrow(inspect, schema).collect():
-        layouts[tuple(header)].update(map(tuple, files))
+    for row in listed.mapInArrow(in_task, "header array<string>, names array<string>, sizes array<long>").collect():
+        layouts[tuple(row.header)].update(zip(row.names, row.sizes))
     return layouts
 
 

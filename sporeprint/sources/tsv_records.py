@@ -1,152 +1,167 @@
-"""Cutting tab-separated files into whole records, in parallel, although quoted values may run over several lines.
+"""Whole records from Spark's text scan of tab-separated files, although quoted values may run over several lines.
 
-Spark's own reader must either give a whole file to one task or take every line break for the end of a record. Here a
-first pass notes for each byte range how it ends, both if it starts inside a quoted value and if it does not. Chaining
-these notes tells each range of the second pass where its first record starts and what its number is. Nothing is
-shuffled, and the records are the same however the files are cut.
+Spark's CSV reader must either give a whole file to one task or take every line break for the end of a record. Here a
+first scan notes what each line does to an open or a closed quote, in one bit per line, and windows over these notes
+carry the state from split to split. A line that is a whole record then stays where it lies. Only the lines of longer
+records are shuffled, to be joined up. The records are the same however the files are cut, and no Python runs.
 """
 
 from __future__ import annotations
 
-import codecs
-import io
-import math
-import re
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from sporeprint.operators.ranking import Series
 from sporeprint.sources.locations import Location
-from sporeprint.workspace import local_rows
+from sporeprint.workspace import local_rows, materialize
+
+QUOTED = r'(?:[^"]++|"")*+'
+BROADCAST_ROWS = 1_000_000
 
-_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
-_BATCH_BYTES = 4 << 20
-_QUOTED = rb'(?:[^"]++|"")*+'
 # Any number of whole values, and then a quoted one that is still open where the line ends.
-_LEAVES_QUOTE_OPEN = re.compile(rb'(?:(?:"%b"|(?!"))[^\t]*+\t)*+"%b\Z' % (_QUOTED, _QUOTED))
-_CONTINUES_QUOTE = re.compile(rb'%b(?:\Z|"(?:\t|\r?\n|\Z))' % _QUOTED)
+_LEAVES_QUOTE_OPEN = rf'\A(?:(?:"{QUOTED}"|(?!"))[^\t]*+\t)*+"{QUOTED}\z'
+_CONTINUES_QUOTE = rf'\A{QUOTED}(?:\z|"(?:\t|\r?\z))'
+_SPLIT = ("file", "start")
+# The notes on up to this many splits are so few that one task carries the state through all of them.
+_SPLITS_PER_TASK = 32
 
 
 class UnclosedQuoteError(ValueError):
     """A value starts with a double quote that nothing closes, and would swallow the rows after it."""
 
 
-class _Range(NamedTuple):
-    """The lines that start from byte ``start`` up to ``end``; records are numbered through all files from 1."""
-
-    name: str
-    start: int
-    end: int
-    starts_in_quote: bool = False
-    records_before: int = 0
-
-
-_RANGE = "name string, start long, end long, starts_in_quote boolean, records_before long"
-
-
-class Records:
-    """The records of the files in a folder, given with their sizes. Empty lines are no records."""
-
-    def __init__(
-        self, spark: SparkSession, folder: Location, sizes: dict[str, int], split_bytes: int, max_record_bytes: int
-    ) -> None:
-        self._spark, self._sizes, self._split_bytes = spark, sizes, split_bytes
-        self._read = partial(_read_range, folder, max_record_bytes)
-        ranges = [
-            _Range(name, start, start + step)
-            for name, size in sorted(sizes.items())
-            for step in [1 << 62 if name.endswith(_COMPRESSED) else split_bytes]
-            for start in range(0, size, step)
-        ]
-        schema = "name string, start long, ends_in_quote array<boolean>, n_records array<long>"
-        notes = {row[:2]: row[2:] for row in self._map(ranges, partial(_scout_range, folder), schema).collect()}
-        self._ranges, in_quote, n_records = [], False, 0
-        for each in ranges:
-            self._ranges.append(each._replace(starts_in_quote=in_quote, records_before=n_records))
-            in_quote, more = (outcomes[in_quote] for outcomes in notes[each.name, each.start])
-            n_records += more - (each.start == 0)
-            if in_quote and each.end >= sizes[each.name]:
-                raise UnclosedQuoteError(f"{(folder / each.name).uri} ends inside a quoted value")
-
-    def of_files(self, names: set[str]) -> DataFrame:
-        """``record_no`` and ``text`` of every record after the headers of some of the files."""
-        ranges = [each for each in self._ranges if each.name in names]
-        rows = self._map(ranges, self._read, "record_no long, text binary")
-        return rows.selectExpr("record_no", "make_valid_utf8(string(text)) AS text")
-
-    def _map(self, ranges: Sequence[_Range], function: Callable, schema: str) -> DataFrame:
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (made for batch in batches for row in batch.to_pylist() for made in function(_Range(**row)))
-
-        n_bytes = sum(min(each.end, self._sizes[each.name]) - each.start for each in ranges)
-        tasks, listed = math.ceil(n_bytes / self._split_bytes), local_rows(self._spark, ranges, _RANGE)
-        if tasks > self._spark.sparkContext.defaultParallelism:
-            listed = listed.repartition(tasks)
-        return listed.mapInArrow(apply, schema)
-
-
-def _scout_range(folder: Location, part: _Range) -> Iterator[pa.RecordBatch]:
-    """How the range ends and how many records start in it, if it starts outside a quoted value and if inside."""
-    in_quote, n_records = [False, True], [0, 0]
-    for position, line in _lines(folder / part.name, part.start):
-        if position >= part.end:
-            break
-        for case in (0, 1):
-            n_records[case] += not in_quote[case] and line not in (b"\n", b"\r\n")
-            in_quote[case] = _ends_in_quote(line, in_quote[case])
-    note = {"name": part.name, "start": part.start, "ends_in_quote": in_quote, "n_records": n_records}
-    yield pa.RecordBatch.from_pylist([note])
-
-
-def _read_range(folder: Location, max_record_bytes: int, part: _Range) -> Iterator[pa.RecordBatch]:
-    records, done = _records(folder / part.name, part, max_record_bytes), part.records_before
-    if part.start == 0:
-        next(records)
-    while True:
-        texts, n_bytes = [], 0
-        while n_bytes < _BATCH_BYTES and (text := next(records, None)) is not None:
-            texts.append(text)
-            n_bytes += len(text)
-        if not texts:
-            return
-        yield pa.record_batch({"record_no": range(done + 1, done + len(texts) + 1), "text": texts})
-        done += len(texts)
-
-
-def _records(file: Location, part: _Range, max_record_bytes: int) -> Iterator[bytes]:
-    """The records that start in a range, without their line ends. The last one is read on beyond the range."""
-    lines, in_quote = _lines(file, part.start), part.starts_in_quote
-    for position, line in lines:
-        if position >= part.end:
-            return
-        if in_quote:
-            in_quote = _ends_in_quote(line, in_quote)
-        elif line not in (b"\n", b"\r\n"):
-            record = bytearray(line)
-            while in_quote := _ends_in_quote(line, in_quote):
-                _, line = next(lines)
-                record += line
-                if len(record) > max_record_bytes or not _CONTINUES_QUOTE.match(line):
-                    raise UnclosedQuoteError(f"The record at byte {position} of {file.uri} has an unclosed quote")
-            yield bytes(record[:-2] if record.endswith(b"\r\n") else record.removesuffix(b"\n"))
-
-
-def _ends_in_quote(line: bytes, starts_in_quote: bool) -> bool:
-    return _LEAVES_QUOTE_OPEN.match(b'"' * starts_in_quote + line) is not None if b'"' in line else starts_in_quote
-
-
-def _lines(file: Location, start: int) -> Iterator[tuple[int, bytes]]:
-    """Each line that starts at byte ``start`` or later, with its position."""
-    opened = file.filesystem.open_input_file if start else file.filesystem.open_input_stream
-    with io.BufferedReader(opened(file.path), 1 << 20) as stream:
-        if start:
-            position = stream.seek(start - 1) + len(stream.readline())
-        else:
-            position = len(first := stream.readline())
-            yield 0, first.removeprefix(codecs.BOM_UTF8)
-        for line in stream:
-            yield position, line
-            position += len(line)
+def read_records(
+    spark: SparkSession, source: Location, sizes: Mapping[str, int], split_bytes: int, max_record_bytes: int
+) -> DataFrame:
+    """``file``, ``record_no`` and ``text`` of every record after the headers of a file or of the files in a folder.
+
+    ``sizes`` names the files that have a header. Records count from 1 through all files; empty lines are no records.
+    """
+    lines = _lines(spark, source, split_bytes)
+    groups = materialize(_with_state(_notes(lines), is_long=sum(sizes.values()) > _SPLITS_PER_TASK * split_bytes))
+    is_marked = F.expr("(skipped | joined | skipped_before) != 0")
+    n_files, n_splits, n_marked, has_long_records, unclosed = groups.agg(
+        F.count_if(F.col("is_last") & (F.col("start") == 0)),
+        F.count_if("is_last"),
+        F.count_if(is_marked),
+        F.bool_or(F.col("joined") != 0),
+        F.bool_or(F.col("is_last") & (F.col("open_after") < 0)),
+    ).first()
+    if n_files < len(sizes):
+        raise FileNotFoundError(f"Spark's text scan passes over some of {source.uri}, such as names that start with _")
+    if unclosed:
+        _require_closed_files(groups, source)
+
+    def bounded(table: DataFrame, n_rows: int) -> DataFrame:
+        return F.broadcast(table) if n_rows <= BROADCAST_ROWS else table.hint("merge")
+
+    marks = groups.where(is_marked).select("first_id", "group", "skipped", "skipped_before", "joined", "open_before")
+    n_skipped = "coalesce(skipped_before + bit_count(shiftleft(skipped, 63 - bit)), 0)"
+    numbered = (
+        lines.select("id", "group", "bit", "value")
+        .join(bounded(_splits(groups), n_splits), F.expr("id >> 33 = task AND id >= first_id AND id <= last_id"))
+        .join(bounded(marks, n_marked), ["first_id", "group"], "left")
+        .selectExpr("*", f"id + shift - {n_skipped} AS record_no", "getbit(joined, bit) <=> 1 AS is_fragment")
+        .where("record_no > header_no")
+    )
+    records = numbered.where("NOT is_fragment").select("file", "record_no", "value")
+    if has_long_records:
+        records = records.union(_joined_up(numbered.where("is_fragment"), max_record_bytes))
+    without_return = r"if(endswith(value, '\r'), string(substr(binary(value), 1, octet_length(value) - 1)), value)"
+    return records.selectExpr("file", "record_no", f"{without_return} AS text")
+
+
+def _lines(spark: SparkSession, source: Location, split_bytes: int) -> DataFrame:
+    """Each line with its split and an ``id`` that every scan gives it alike, which is a ``bit`` of a ``group`` of 64.
+
+    Spark cuts files by the settings of the session that opened them, and else by the executors alive at the time. So
+    a session of their own opens them, whose settings nothing changes. The empty union hands them back to the caller's.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    own.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    storage_settings = {name: value for name, value in spark.conf.getAll.items() if not name.startswith("spark.")}
+    scanned = own.read.options(**storage_settings).text(source.pattern, lineSep="\n")
+    lines = scanned.select("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id(), "*")
+    none = local_rows(spark, [], "file string, start long, id long, value string")
+    return none.union(lines).selectExpr("*", "id >> 6 AS group", "int(id & 63) AS bit")
+
+
+def _notes(lines: DataFrame) -> DataFrame:
+    """Masks with a bit per line of each group: the lines that are ``present``, and those that are ``blank``.
+
+    ``opens`` marks the lines after which a quote is open if none is as the group begins. If one is, the opposite
+    holds, up to the first line that ends alike either way; ``settled`` marks the lines from that one on.
+    """
+    has_quote = """contains(value, '"')"""
+    flags = lines.selectExpr(
+        *_SPLIT,
+        "id",
+        "group",
+        "shiftleft(1L, bit) AS line",
+        r"value IN ('', '\r') AS blank",
+        f"""if({has_quote}, int(value RLIKE r'{_LEAVES_QUOTE_OPEN}')
+            + 2 * int('"' || value RLIKE r'{_LEAVES_QUOTE_OPEN}'), 2) AS open_after""",
+    )
+    masks = {"present": "true", "blank": "blank", "opens": "open_after IN (1, 3)", "settled": "open_after IN (0, 3)"}
+    notes = flags.groupBy(*_SPLIT, "group").agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        *(F.expr(f"bit_or(if({condition}, line, 0L)) AS {name}") for name, condition in masks.items()),
+    )
+    # Each step doubles the number of earlier lines that a bit takes into account.
+    composed = """aggregate(array(1, 2, 4, 8, 16, 32), (opens, settled), (so_far, step) -> named_struct(
+        'opens', so_far.opens ^ (~so_far.settled & shiftleft(so_far.opens, step)),
+        'settled', so_far.settled | shiftleft(so_far.settled, step))) AS composed"""
+    kept, name = ("start", "group", "first_id", "last_id", "present", "blank"), "url_decode(replace(file, '+', '%2B'))"
+    return notes.selectExpr(f"{name} AS file", *kept, composed).select("file", *kept, "composed.*")
+
+
+def _with_state(notes: DataFrame, is_long: bool) -> DataFrame:
+    """The lines before and after which a quote is open, those ``skipped`` by the count of records, and those that are
+    ``joined`` with others. A group begins in a quote if an odd number of groups open one, from the last settled one on.
+    """
+    in_order, in_split = Series([], "group", is_long, slices=_SPLIT), "PARTITION BY file, start ORDER BY group"
+    flipped = in_order.preceding(notes, F.sum, flips=F.expr("int(opens < 0)")).fillna(0, ["flips"])
+    carried = in_order.preceding(flipped, F.max, forgotten=F.expr("if(settled < 0, flips, 0)"))
+    return (
+        carried.selectExpr("*", "(flips - coalesce(forgotten, 0)) % 2 AS begins_open")
+        .selectExpr("*", "opens ^ (~settled & -begins_open) AS open_after")
+        .selectExpr("*", "shiftleft(open_after, 1) | begins_open AS open_before")
+        .selectExpr("*", "(open_before | blank) & present AS skipped", "(open_before | open_after) & present AS joined")
+        .selectExpr(
+            *(*_SPLIT, "group", "last_id", "open_before", "open_after", "skipped", "joined"),
+            f"min(first_id) OVER ({in_split}) AS first_id",
+            f"sum(bit_count(skipped)) OVER ({in_split}) - bit_count(skipped) AS skipped_before",
+            f"lead(group) OVER ({in_split}) IS NULL AS is_last",
+        )
+    )
+
+
+def _splits(groups: DataFrame) -> DataFrame:
+    """Each split's ids, the ``shift`` from them to record numbers, and the number at which its file's header stands."""
+    n_records = "last_id - first_id + 1 - skipped_before - bit_count(skipped) - int(start = 0)"
+    counted = groups.where("is_last").selectExpr("*", f"{n_records} AS n_records")
+    return counted.selectExpr("*", "sum(n_records) OVER (ORDER BY file, start) - n_records AS n_before").selectExpr(
+        *(*_SPLIT, "first_id >> 33 AS task", "first_id", "last_id"),
+        "n_before - first_id + int(start > 0) AS shift",
+        "min(n_before) OVER (PARTITION BY file) AS header_no",
+    )
+
+
+def _require_closed_files(groups: DataFrame, source: Location) -> None:
+    endings = groups.where("is_last").groupBy("file").agg(F.max_by("open_after", "start").alias("open_after"))
+    if name := endings.where("open_after < 0").agg(F.min("file")).first()[0]:
+        raise UnclosedQuoteError(f"{name} at {source.uri} ends inside a quoted value")
+
+
+def _joined_up(fragments: DataFrame, max_record_bytes: int) -> DataFrame:
+    """A record is measured before it is gathered, so a runaway quote fails instead of filling an executor."""
+    n_bytes = F.sum(F.octet_length("value") + 1).over(Window.partitionBy("record_no"))
+    is_sound = F.expr("getbit(open_before, bit) = 0") | F.col("value").rlike(_CONTINUES_QUOTE)
+    complaint = F.format_string("Record %s, in %s, has an unclosed quote", "record_no", "file")
+    checked = F.when(is_sound & (n_bytes <= max_record_bytes), F.col("value")).otherwise(F.raise_error(complaint))
+    lines = F.sort_array(F.collect_list(F.struct("start", "id", "checked")))["checked"]
+    return fragments.withColumn("checked", checked).groupBy("file", "record_no").agg(F.array_join(lines, "\n"))
