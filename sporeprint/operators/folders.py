@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,7 @@ from sporeprint.workspace import materialize
 
 SEGMENTS = ("dataset", "split", "label", "file_name")
 FILE_COLUMNS = ("file_path", "modified_at", "content")
+FOLDER_PARTITIONS = ("in_dataset", "in_split")
 
 _IN_CLASS_FOLDER = r"^[^/]+/[^/]+/[^/.][^/]*/"
 _IMAGE_FILE = _IN_CLASS_FOLDER + r"[^/.][^/]*\z"
@@ -56,6 +57,28 @@ def under(folders: Iterable[str]) -> Column:
     return reduce(or_, (F.col("file_path").startswith(f"{folder}/") for folder in folders), F.lit(False))
 
 
+def within(entries: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The entries under any of the folders. Of a partitioned table, only those folders' partitions are opened."""
+
+    def holds(folder: str) -> Column:
+        parts = zip(FOLDER_PARTITIONS, folder.split("/"))
+        return reduce(and_, (F.col(name) == partition_value(F.lit(segment)) for name, segment in parts))
+
+    rows = entries.where(under(folders))
+    return rows.where(reduce(or_, map(holds, folders), F.lit(False))) if _is_partitioned(entries) else rows
+
+
+def files_of_split(entries: DataFrame, split: str) -> DataFrame:
+    """The :func:`labelled_files` of one split of all datasets, which likewise opens no other partition."""
+    files = labelled_files(entries).where(F.col("split") == split)
+    return files.where(F.col("in_split") == partition_value(F.lit(split))) if _is_partitioned(entries) else files
+
+
+def partition_value(folder_name: Column) -> Column:
+    """A name in a form that every file system takes. Two names may share one, which only costs pruning."""
+    return F.regexp_replace(F.left(folder_name, F.lit(64)), r"[^A-Za-z0-9.-]|\A\z", "_")
+
+
 def labelled_files(entries: DataFrame) -> DataFrame:
     """The image files, with their path segments as columns. Hidden files, hidden labels and strays are left out."""
     return _with_segments(entries.where(F.col("file_path").rlike(_IMAGE_FILE)))
@@ -135,11 +158,15 @@ def with_new_splits(entries: DataFrame, sampling: Sampling) -> DataFrame:
 
 
 def apply_moves(decided: DataFrame) -> DataFrame:
-    """The entries of :func:`with_new_splits` under their new paths; a moved file replaces a test file there."""
+    """The entries of :func:`with_new_splits` under their new paths; a moved file replaces a test file there.
+
+    ``source_path`` says where each file first lay, and so tells a moved file from the one that it replaced.
+    """
     in_test = decided.where(F.col("is_image") & (F.col("new_split") == "test") & (F.col("class_moved") > 0))
     replaced = in_test.groupBy(F.col("new_path").alias("file_path")).count().where("count > 1").select("file_path")
     kept = lookup(decided, replaced, ["file_path"], "left_anti")
-    return kept.select(F.col("new_path").alias("file_path"), "modified_at", "content")
+    source_path = F.col("source_path" if "source_path" in kept.columns else "file_path").alias("source_path")
+    return kept.select(F.col("new_path").alias("file_path"), "modified_at", "content", source_path)
 
 
 def newest_copies(files: DataFrame) -> DataFrame:
@@ -163,6 +190,10 @@ def listing_digest(entries: DataFrame) -> str:
     return f"{count}x{mixed}"
 
 
+def _is_partitioned(entries: DataFrame) -> bool:
+    return set(FOLDER_PARTITIONS) <= set(entries.columns)
+
+
 def _with_segments(entries: DataFrame) -> DataFrame:
     segments = (f"split_part(file_path, '/', {place}) AS {name}" for place, name in enumerate(SEGMENTS, 1))
     return entries.selectExpr("*", *segments)

@@ -56,14 +56,15 @@ def hot_key_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner
 def grid_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str], lanes: tuple[Column, Column]
 ) -> DataFrame:
-    """An inner join in which a key may be hot on either side, for streams, where adaptive execution cannot help.
+    """An inner join in which a key may be hot on either side, so that a few light rows can make a great many pairs.
 
     ``lanes`` gives each side's number of lanes as an expression of the key. A side is dealt over its lanes by its row
     id and repeated for each of the other side's, so that every pair of rows meets in exactly one cell of the grid.
     """
     left = left.withColumn("_row", _one_of(lanes[0], row_ids[0])).withColumn("_column", _each_of(lanes[1]))
     right = right.withColumn("_column", _one_of(lanes[1], row_ids[1])).withColumn("_row", _each_of(lanes[0]))
-    return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
+    cell, tasks = [*on, "_row", "_column"], parallelism(left.sparkSession)
+    return left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).drop("_row", "_column")
 
 
 def splittable_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -96,6 +97,19 @@ def lookup(
     return facts.join(broadcast_if_small(materialize(table), max_bytes), list(on), how)
 
 
+def probably_among(facts: DataFrame, keys: DataFrame, key: str, n_words: int = 1 << 21) -> DataFrame:
+    """The heavy ``facts`` whose ``key`` is among any number of ``keys``, and some others, without moving a fact.
+
+    The keys are folded into a blocked Bloom filter of at most ``n_words`` rows, which is broadcast. The default lets
+    one stranger in fifty pass at ten million keys; with more keys it lets more pass, but it never loses a fact.
+    """
+    word, mask = (unused_name(facts, name) for name in ("_word", "_mask"))
+    place = F.pmod(F.xxhash64(key), F.lit(n_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`) & 63)" for seed in range(3)))
+    words = materialize(keys.groupBy(place.alias(word)).agg(F.bit_or(bits).alias(mask)))
+    return facts.join(F.broadcast(words), (place == F.col(word)) & (F.col(mask).bitwiseAND(bits) == bits), "left_semi")
+
+
 def name_pairs(rows: DataFrame, name: str, first: str, second: str) -> DataFrame:
     """The rows of a comparison table: every two distinct values of ``name``, the lower one as ``first``.
 

@@ -14,13 +14,14 @@ from sporeprint.operators.folders import (
     apply_moves,
     class_folders,
     dataset_names,
+    files_of_split,
     labelled_files,
     listing_digest,
     newest_copies,
     pick_files,
     species_labels,
-    under,
     with_new_splits,
+    within,
 )
 from sporeprint.operators.joins import salted_join, splittable_join
 from sporeprint.operators.partitioning import spread
@@ -32,6 +33,7 @@ from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.documents import write_json_objects
 from sporeprint.sources.image_tree import write_image_tree
 from sporeprint.sources.locations import PathLike
+from sporeprint.sources.picture_table import PictureTable
 from sporeprint.sources.tables import Table, new_version
 from sporeprint.workspace import materialize, output_folder, side_by_side
 
@@ -61,11 +63,12 @@ def split_train_test(
     The quota is a fixed number, not a proportion, so a small class gets no test files. The moves are applied to
     the working copy ``image_files``, and ``class_sizes`` reports the outcome. A second run on the same input starts
     from that copy and moves nothing. Changed input is split anew; a class that has only grown keeps its test files.
+    Either way, only those partitions of the copy are written whose files differ.
     """
     folder = output_folder(spark, output_dir, "split_train_test")
-    source, working_copy = read_table(spark, data, "image_files"), Table(spark, folder / "image_files")
+    source, working_copy = read_table(spark, data, "image_files"), PictureTable(spark, folder / "image_files")
     origin = listing_digest(source)
-    decided = with_new_splits(working_copy.read() if working_copy.has_load(origin) else source, sampling)
+    decided = with_new_splits(working_copy.read() if working_copy.origin == origin else source, sampling)
     moved = working_copy.replace(apply_moves(decided), origin)
     Table(spark, folder / "class_sizes").replace(class_folders(moved).drop("n_bytes"))
     return decided.where("is_image").select(
@@ -84,26 +87,27 @@ def merge_earlier_datasets(
     """Combine datasets into one that holds each photo once per class, in its newest copy.
 
     The table ``image_files`` receives the combined dataset under ``name``. If it exists, new photos are added
-    and older copies replaced, so datasets can be merged in any order or twice. The result lists the combined
-    dataset; ``n_copies`` counts a photo's files in the datasets of this run.
+    and older copies replaced, so datasets can be merged in any order or twice, and only partitions that change are
+    written. The result lists the combined dataset; ``n_copies`` counts a photo's files in the datasets of this run.
     """
-    combined = Table(spark, output_folder(spark, output_dir, "merge_earlier_datasets") / "image_files")
-    sources = read_table(spark, data, "image_files").where(under(dataset_names(datasets)))
+    combined = PictureTable(spark, output_folder(spark, output_dir, "merge_earlier_datasets") / "image_files")
+    sources = within(read_table(spark, data, "image_files"), dataset_names(datasets))
     copies = sources.select(*FILE_COLUMNS, F.col("file_path").alias("source_path"), F.lit(1).alias("n_copies"))
     if combined.exists():
-        copies = copies.unionByName(combined.read().withColumn("n_copies", F.lit(0)))
+        copies = copies.union(combined.read().withColumn("n_copies", F.lit(0)).select(copies.columns))
     winners = newest_copies(labelled_files(copies))
     file_path = F.concat_ws("/", F.lit(name), "split", "label", "file_name")
-    stored = combined.replace(winners.withColumn("file_path", file_path).select(copies.columns))
-    return labelled_files(stored).select(
-        "label", "file_name", "split", "source_path", F.md5("content").alias("content_md5"), "n_copies"
-    )
+    stored = combined.replace(winners.withColumn("file_path", file_path).select(*FILE_COLUMNS, "source_path"))
+    photo = ["label", "file_name"]
+    listed = labelled_files(stored).select(*photo, "split", "source_path", F.md5("content").alias("content_md5"))
+    counts = labelled_files(sources).groupBy(photo).agg(F.count("*").alias("n_copies"))
+    return listed.join(counts, photo, "left").fillna(0, ["n_copies"])
 
 
 def export_example_images(spark: SparkSession, data: Inputs, output_dir: PathLike | None = None) -> DataFrame:
     """Copy each species' first train file to ``examples/<dataset>/<species>.jpg``; a rerun replaces them all."""
     folder = output_folder(spark, output_dir, "export_example_images")
-    train = labelled_files(read_table(spark, data, "image_files")).where(F.col("split") == "train")
+    train = files_of_split(read_table(spark, data, "image_files"), "train")
     firsts = train.groupBy("dataset", "label").agg(F.min("file_path").alias("file_path")).select("file_path")
     examples = materialize(pick_files(train, firsts))
     example_name = F.concat("label", F.lit(".jpg"))
@@ -139,7 +143,8 @@ def sample_preview_images(
 ) -> DataFrame:
     """Draw a few random labelled pictures from one split of each dataset, for a visual check."""
     drawn = _draw_previews(read_table(spark, data, "image_files"), split, n_pictures, seed)
-    return with_picture_size(drawn, "content", keep=["dataset", "slot", "pool_size", "file_path", "label"])
+    sized = with_picture_size(drawn, "content", keep=["dataset", "slot", "pool_size", "file_path", "label"])
+    return sized.drop("is_oversized")
 
 
 def preview_sheets(
@@ -326,7 +331,7 @@ def epoch_batches(
 
 def _draw_previews(entries: DataFrame, split: str, n_pictures: int, seed: int) -> DataFrame:
     """The drawn files with ``slot`` and ``pool_size``. The draw looks at paths only; content is picked up after."""
-    pool = labelled_files(entries).where(F.col("split") == split)
+    pool = files_of_split(entries, split)
     order = [draw("preview", seed, "file_path"), "file_path"]
     drawn = first_rows(pool.select("dataset", "file_path"), ["dataset"], order, n_pictures, "slot")
     pool_sizes = pool.groupBy("dataset").agg(F.count("*").alias("pool_size"))

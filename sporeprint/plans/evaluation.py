@@ -17,6 +17,7 @@ from sporeprint.operators.species_meta import dataset_genera
 from sporeprint.plans.names import MAIN_CHECKPOINT, MAIN_DATASET, PHOTO_CHECKPOINT
 from sporeprint.plans.pixels import picture_files
 from sporeprint.sources.catalog import Inputs, read_table
+from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.documents import write_text_files
 from sporeprint.sources.locations import PathLike, locate
 from sporeprint.sources.tables import Table
@@ -119,7 +120,7 @@ def classify_image_folder(
     }
     writes = (partial(Table(spark, folder / table).replace, rows) for table, rows in reports.items())
     entries = side_by_side(spark, *writes)[0].withColumn("evaluated_at", F.current_timestamp())
-    Table(spark, log_folder / f"{checkpoint}_evaluation_log").append(entries)
+    ChangeLog(spark, log_folder / f"{checkpoint}_evaluation_log").write(entries)
     return predictions
 
 
@@ -148,7 +149,7 @@ def evaluate_checkpoints(spark: SparkSession, data: Inputs, output_dir: PathLike
         order=["checkpoint_name"],
         line=F.to_json(accuracies, {"ignoreNullFields": "false"}),
     )
-    Table(spark, folder / "evaluation_log").append(results.withColumn("evaluated_at", F.current_timestamp()))
+    ChangeLog(spark, folder / "evaluation_log").write(results.withColumn("evaluated_at", F.current_timestamp()))
     return results
 
 

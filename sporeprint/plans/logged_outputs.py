@@ -31,7 +31,7 @@ def epoch_summary(spark: SparkSession, data: Inputs, output_dir: PathLike | None
     """Compute each epoch's species, genus and total loss and its accuracy, as plain means over its samples.
 
     New and changed rows are added to the ``ChangeLog`` ``metrics``, keyed by run, epoch and phase. A rerun thus adds
-    none twice, and a new run leaves the files of the others alone.
+    none twice, and a new run leaves the files of the others alone, even while they are being added.
     """
     folder = output_folder(spark, output_dir, "epoch_summary")
     n_samples, species_loss = F.count_if("scorable"), F.avg("species_loss")
@@ -54,7 +54,7 @@ def epoch_summary(spark: SparkSession, data: Inputs, output_dir: PathLike | None
         row = F.struct(*(F.col(name).cast("float" if kind == "double" else kind) for name, kind in summary.dtypes))
         changed = summary.withColumn("row", row).join(stored.select(row.alias("row")), "row", "left_anti").drop("row")
     if stored is None or not changed.isEmpty():
-        metrics.write(changed, metrics.next_batch)
+        metrics.write(changed)
     return summary
 
 

@@ -14,12 +14,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sporeprint.sources.listing import LISTINGS, LOAD, WRITE_OPTIONS, Listing
 from sporeprint.sources.locations import Location, PathLike, locate, unique_name
 
 _POINTER = "_CURRENT"
-_LOAD = "load_id"
-# Pictures hardly ever repeat, so looking them up in a dictionary would only slow the writer down.
-_WRITE_OPTIONS = {"parquet.enable.dictionary#content": "false", "parquet.enable.dictionary#body": "false"}
 
 
 def current_version(output: Location) -> Location:
@@ -40,7 +38,7 @@ def new_version(output: Location) -> Iterator[Location]:
 
 def holds_parquet(location: Location) -> bool:
     """Whether a file or folder is Parquet, by its name or else by the names of the files in it."""
-    if location.name.endswith(".parquet"):
+    if location.name.endswith(".parquet") or LISTINGS in location.entries():
         return True
     visible = (name for name in location.entries() if not name.startswith(("_", ".")))
     return any(holds_parquet(location / name) for name in visible if "=" in name or name.endswith(".parquet"))
@@ -58,26 +56,24 @@ class Table:
         return (self.location / _POINTER).exists()
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
+        """The rows as of now, also of a plain Parquet folder or one with a listing; later writes do not change them."""
+        if (listing := Listing(self.spark, self.location)).exists():
+            return listing.read(listing.current()).drop(LOAD)
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(current_version(self.location).pattern).drop(_LOAD)
+        return reader.parquet(current_version(self.location).pattern).drop(LOAD)
 
-    def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
         with new_version(self.location) as version:
-            self._write(rows, version, label)
+            self._write(rows, version)
         return self.read()
 
-    def append(self, rows: DataFrame, label: str = "more") -> None:
+    def append(self, rows: DataFrame) -> None:
         if self.exists():
-            self._write(rows, current_version(self.location), label)
+            self._write(rows, current_version(self.location))
         else:
-            self.replace(rows, label)
+            self.replace(rows)
 
-    def has_load(self, label: str) -> bool:
-        """Whether a write with this label was begun since the table was last replaced."""
-        return any(name.startswith(f"{_LOAD}={label}-") for name in current_version(self.location).entries())
-
-    def _write(self, rows: DataFrame, version: Location, label: str) -> None:
-        rows.write.options(**_WRITE_OPTIONS).parquet((version / f"{_LOAD}={label}-{unique_name()}").uri)
+    def _write(self, rows: DataFrame, version: Location) -> None:
+        rows.write.options(**WRITE_OPTIONS).parquet((version / f"{LOAD}={unique_name()}").uri)
         self._schema = rows.schema

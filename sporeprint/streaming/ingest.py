@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.functions.randomness import draw
 from sporeprint.operators.curation import CurationRules, species_counts, usable_media, usable_sightings
 from sporeprint.operators.folders import Sampling
-from sporeprint.operators.joins import broadcast_if_small, grid_join
+from sporeprint.operators.joins import broadcast_if_small
 from sporeprint.operators.ranking import first_rows, keep_first
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.locations import PathLike
 from sporeprint.sources.tables import Table
-from sporeprint.streaming.runner import Pace, append_to, feed, first_arrivals, read_stream
+from sporeprint.streaming.joining import new_pairs
+from sporeprint.streaming.runner import Pace, feed, first_arrivals, read_stream
 from sporeprint.workspace import materialize, output_folder
 
 __all__ = [
@@ -28,7 +26,6 @@ __all__ = [
     "stream_species_counts",
 ]
 
-_HOT_ROWS, _MAX_HOT_SIGHTINGS = 1000, 1000
 _ID_RANGES = 4096
 
 
@@ -52,34 +49,27 @@ def stream_join_media(
     data: Inputs,
     output_dir: PathLike | None = None,
     *,
-    lanes: int = 64,
-    hot_sightings: Sequence[int] = (),
     pace: Pace = Pace(),
     rules: CurationRules = CurationRules(),
 ) -> DataFrame:
     """Attach photo URLs to sightings while both exports arrive, whichever comes first, into the table ``pairs``.
 
-    The rows of a hot sighting are dealt over ``lanes`` state partitions; all others are held once. Hot are those
-    with very many rows in the files at hand at the first start, and the ``hot_sightings`` that are expected later.
-    The state depends on that choice, so it is kept in ``lanes.json`` and restarts follow it.
+    Every row is held once, in the table ``arrived``, and waits there for partners however late they come. A sighting
+    with very many rows is dealt over many tasks from the micro-batch on in which it becomes one (see ``joining``).
     """
     folder = output_folder(spark, output_dir, "stream_join_media")
-    sides = ("occurrences", "multimedia")
-    if not (folder / "lanes.json").exists():
-        hot = {side: sorted({*hot_sightings, *_crowded_sightings(read_table(spark, data, side))}) for side in sides}
-        (folder / "lanes.json").write_json({"lanes": lanes, **hot})
-    layout = json.loads((folder / "lanes.json").read_text())
+    sides = ("line_no", "species", "split"), ("media_line_no", "identifier")
+    sightings = usable_sightings(read_stream(spark, data, "occurrences", pace), rules).select("gbif_id", *sides[0])
+    media = usable_media(read_stream(spark, data, "multimedia", pace), rules)
+    arrived = ChangeLog(spark, folder / "arrived", ["gbif_id", "line_no", "media_line_no"], rows_change=False)
 
-    def lanes_of(side: str) -> Column:
-        return F.when(F.col("gbif_id").isin(layout[side]), layout["lanes"]).otherwise(1)
+    def pair_up(batch: DataFrame, batch_id: int) -> DataFrame:
+        return new_pairs(batch, batch_id, arrived, "gbif_id", sides, pace.compact_every).selectExpr(
+            "line_no", "media_line_no", "gbif_id", "species", "split", "identifier", "md5(identifier) AS unique_id"
+        )
 
-    sightings = usable_sightings(read_stream(spark, data, "occurrences", pace), rules)
-    media = usable_media(read_stream(spark, data, "multimedia", pace), rules)
-    labels = sightings.select("line_no", "gbif_id", "species", "split")
-    pairs = grid_join(labels, media, ["gbif_id"], ("line_no", "media_line_no"), tuple(map(lanes_of, sides))).select(
-        "line_no", "media_line_no", "gbif_id", "species", "split", "identifier", F.md5("identifier").alias("unique_id")
-    )
-    return append_to(pairs, folder / "pairs", pace)
+    both = sightings.unionByName(media, allowMissingColumns=True)
+    return feed(both, ChangeLog(spark, folder / "pairs"), pace, pair_up)
 
 
 def stream_species_counts(
@@ -158,10 +148,3 @@ def stream_crawl_progress(
     )
     folder = output_folder(spark, output_dir, "stream_crawl_progress")
     return feed(hours, ChangeLog(spark, folder / "progress", ["hour_start"]), pace)
-
-
-def _crowded_sightings(rows: DataFrame) -> list[int]:
-    if rows.isStreaming:
-        return []
-    crowded = rows.where("gbif_id IS NOT NULL").groupBy("gbif_id").count().where(F.col("count") >= _HOT_ROWS)
-    return [row.gbif_id for row in crowded.orderBy(F.desc("count"), "gbif_id").limit(_MAX_HOT_SIGHTINGS).collect()]

@@ -40,6 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, which is far smaller for many narrow rows and is read by column."""
+    path = f"{shared_folder(rows.sparkSession)}/rows-{unique_name()}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that the last tasks of one leave no executors idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,8 +1,11 @@
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from sporeprint.operators.folders import file_inventory
@@ -11,7 +14,8 @@ from sporeprint.sources.catalog import read_table
 from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.documents import write_json_objects
 from sporeprint.sources.image_tree import read_image_tree, write_image_tree
-from sporeprint.sources.locations import locate
+from sporeprint.sources.listing import Listing
+from sporeprint.sources.locations import Location, locate
 from sporeprint.sources.tables import Table
 from sporeprint.workspace import output_folder, shared_folder
 from tests.builders import files, table
@@ -50,6 +54,43 @@ def test_a_change_log_keeps_few_folders_and_the_latest_row_of_each_key(spark, tm
     assert sorted(log.read().collect()) == [(key, min(key, 9)) for key in range(11)]
 
 
+def test_writers_that_run_and_merge_at_the_same_time_lose_nothing(spark, tmp_path):
+    def write(writer):
+        for number in range(writer, 12, 4):
+            ChangeLog(spark, tmp_path).write(spark.range(number, number + 1, 1, 1), merge_every=3)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    assert ids(ChangeLog(spark, tmp_path).read()) == list(range(12)) and len(ChangeLog(spark, tmp_path).folders) <= 6
+
+
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["hard_link", "hadoop_rename"])
+def test_a_writer_that_is_overtaken_changes_the_newer_listing(spark, tmp_path, is_mounted):
+    filesystem = LocalFileSystem() if is_mounted else SubTreeFileSystem("/", LocalFileSystem())
+    listing = Listing(spark, Location(tmp_path.as_uri(), filesystem, str(tmp_path)[not is_mounted :]))
+
+    def slowly(seen):
+        if not seen["folders"]:
+            listing.update(lambda _: {"folders": ["fast"]})
+        return {"folders": [*seen["folders"], "slow"]}
+
+    assert listing.update(slowly) == listing.current() == {"folders": ["fast", "slow"]}
+    assert sorted(file.name for file in (tmp_path / "_listings").iterdir()) == ["1.json", "2.json"]
+
+
+def test_each_number_of_a_listing_goes_to_one_writer(spark, tmp_path):
+    listing, start = Listing(spark, locate(spark, tmp_path)), Barrier(8)
+
+    def add(writer):
+        start.wait()
+        for number in range(writer, 200, 8):
+            listing.update(lambda seen, number=number: {"folders": [*seen["folders"], number]})
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(add, range(8)))
+    assert sorted(listing.current()["folders"]) == list(range(200))
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="head_weights"):
         read_table(spark, tmp_path, "head_weights")

@@ -14,7 +14,7 @@ from sporeprint.functions.missing import MISSING_MARKERS
 from sporeprint.operators.folders import Sampling
 from sporeprint.plans.curation_sql import CURATION_STEPS
 from sporeprint.sources.change_log import ChangeLog
-from sporeprint.sources.locations import Location
+from sporeprint.sources.listing import Listing
 from sporeprint.streaming import ingest, ingest_sql, monitoring, monitoring_sql
 from sporeprint.streaming.runner import Pace
 from tests.builders import save_tables, table, tables_of
@@ -43,16 +43,16 @@ class Arrivals:
 
 def crash_after_writing(monkeypatch, run):
     """Let the next micro-batch die twice: before its written rows are listed, and before Spark records it as done."""
-    write_json = Location.write_json
+    update = Listing.update
     for lists_rows in (False, True):
 
         def die(self, value, lists_rows=lists_rows):
             if lists_rows:
-                write_json(self, value)
+                update(self, value)
             raise InterruptedError("crash made up for the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash made up"):
-            patch.setattr(Location, "write_json", die)
+            patch.setattr(Listing, "update", die)
             run()
 
 
@@ -101,6 +101,33 @@ def test_a_hot_sighting_is_joined_in_many_tasks_and_others_are_held_once(spark,
     assert hot[1] == 3000 and hot[2] < 800 and cold == (2, 10, 10)
 
 
+@pytest.mark.parametrize("side", ["multimedia", "occurrences"])
+def test_a_sighting_that_turns_hot_later_is_spread_and_restarts_stay_exact(spark, tmp_path, monkeypatch, side):
+    sent = {"occurrences": [], "multimedia": []}
+
+    def deliver(name, ids):
+        rows = [{"line_no": n, "gbif_id": i, "identifier": "u"} for n, i in enumerate(ids, len(sent[name]))]
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(table(spark, name, rows).toArrow(), tmp_path / name / f"{len(sent[name])}.parquet")
+        sent[name] += ids
+
+    def run():
+        return ingest.stream_join_media(spark, tmp_path, tmp_path / "out")
+
+    for name in sent:
+        deliver(name, [1, 2, 7**20])
+    assert run().count() == 3
+    deliver(side, [1] * 3000 + [2, 3])
+    crash_after_writing(monkeypatch, run)
+    assert run().count() == 3004
+    deliver(next(name for name in sent if name != side), [1, 3, 7**20])
+    pairs = run()
+    sightings, media = (list(enumerate(ids)) for ids in sent.values())
+    expected = [(line, media_line) for line, i in sightings for media_line, j in media if i == j]
+    assert sorted(pairs.select("line_no", "media_line_no").collect()) == expected
+    assert pairs.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 1500
+
+
 def test_each_url_is_emitted_once_from_its_first_batch(spark, small, tmp_path, monkeypatch):
     arrivals, out = Arrivals(small, tmp_path, ["multimedia"]), tmp_path / "out"
     arrivals.deliver(0)
