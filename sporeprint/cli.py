@@ -14,6 +14,7 @@ from sporeprint.plans import (
     crawl,
     curation,
     datasets,
+    deployment,
     estimates,
     evaluation,
     logged_outputs,
@@ -37,13 +38,14 @@ _AREAS = (
     pixels,
     training,
     evaluation,
+    deployment,
     logged_outputs,
     runs,
     estimates,
     ingest,
     monitoring,
 )
-_FETCHING = ("workers", "pause", "timeout", "expects_jpeg")
+_FETCHING = ("workers", "pause", "timeout", "max_bytes", "retries", "back_off", "max_back_off")
 JOBS = {name: getattr(area, name) for area in _AREAS for name in area.__all__}
 
 

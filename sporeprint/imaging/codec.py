@@ -1,12 +1,12 @@
-"""Bytes to pixels and back.
+"""Bytes to pixels and back, inside tasks.
 
-Plain PNG (8 bits, gray, RGB or RGBA, not interlaced) needs nothing but zlib. Other pictures, such as JPEG,
-are read only where Pillow is installed. Bytes that cannot be read give None, never an error.
+Plain PNG (8 bits, gray, RGB or RGBA, not interlaced) needs nothing but zlib; other kinds of PNG are read only where
+Pillow is installed. A JPEG arrives as the bitmap that the JVM made of it (see ``jpeg``). Bytes that cannot be read give
+None, never an error. So does an oversized picture, since a few kilobytes can stand for more pixels than a task holds.
 """
 
 from __future__ import annotations
 
-import importlib.util
 import io
 import struct
 import zlib
@@ -14,11 +14,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_JPEG_START = b"\xff\xd8\xff"
+MAX_PIXELS = 1 << 26
+MAX_SIDE = 1 << 15
+PNG_START = b"\x89PNG\r\n\x1a\n"
+BITMAP_START = b"bitmap\n"
+# Width, height and channels.
+BITMAP_HEADER, BITMAP_HEADER_BYTES = ">III", 12
+
 _HEADER = ">IIBBBBB"
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
 _SUB, _UP, _AVERAGE, _PAETH = range(1, 5)
+# Deflate grows data at most about a thousandfold, so this many bytes come to no more than four megabytes.
+_INFLATED_AT_ONCE = 4096
 
 
 class Picture(NamedTuple):
@@ -37,51 +44,88 @@ class Picture(NamedTuple):
 
 
 def decode(content: bytes | None) -> Picture | None:
-    found = _unpack(content)
-    if not isinstance(found, _Filtered):
-        return found
-    pixels, channels = _unfilter(*found), found.residuals.shape[2]
-    return Picture(pixels.repeat(3, axis=2) if channels == 1 else pixels[:, :, :3], channels)
+    size = _declared_size(content)
+    if size is None or is_oversized(content):
+        return None
+    if content.startswith(BITMAP_START):
+        values = np.frombuffer(content, np.uint8, offset=len(BITMAP_START) + BITMAP_HEADER_BYTES)
+        return _as_rgb(values.reshape(*size[::-1], -1))
+    if (png := _PlainPng.parse(content)) is None:
+        return _decode_with_pillow(content)
+    lines = np.empty((png.height, png.stride), np.uint8)
+    if not png.inflate(lines.reshape(-1)):
+        return None
+    return _as_rgb(_unfilter(lines[:, 1:].reshape(png.height, png.width, -1), lines[:, 0].tobytes()))
 
 
 def picture_size(content: bytes | None) -> tuple[int, int] | None:
-    """Width and height of bytes that would decode. Undoing the row filters cannot fail, so it is left out."""
-    found = _unpack(content)
-    return found and found[0].shape[1::-1]
+    """Width and height of bytes that would decode, found in a few megabytes. Undoing row filters cannot fail."""
+    size = _declared_size(content)
+    if size is None or is_oversized(content):
+        return None
+    if content.startswith(BITMAP_START):
+        return size
+    png = _PlainPng.parse(content)
+    return size if (png.inflate() if png else _decode_with_pillow(content)) else None
 
 
-def reads_jpeg() -> bool:
-    return importlib.util.find_spec("PIL") is not None
+def is_oversized(content: bytes | None) -> bool:
+    width, height = _declared_size(content) or (0, 0)
+    return width * height > MAX_PIXELS or max(width, height) > MAX_SIDE
 
 
-class _Filtered(NamedTuple):
-    """A PNG's pixels as differences from a prediction, and each row's kind of prediction."""
+def to_bitmap(rgb: np.ndarray) -> bytes:
+    """Pixels as the JVM's encoder takes them."""
+    height, width, channels = rgb.shape
+    return struct.pack(BITMAP_HEADER, width, height, channels) + rgb.tobytes()
 
-    residuals: np.ndarray
-    filters: bytes
 
+class _PlainPng(NamedTuple):
+    width: int
+    height: int
+    stride: int
+    compressed: bytes
 
-def _unpack(content: bytes | None) -> Picture | _Filtered | None:
-    if content and content.startswith(_JPEG_START):
-        return _decode_with_pillow(content)
-    chunks = _png_chunks(content or b"")
-    if not chunks or chunks[0][0] != b"IHDR" or len(chunks[0][1]) != struct.calcsize(_HEADER):
-        return None
-    width, height, depth, colour_type, *methods = struct.unpack(_HEADER, chunks[0][1])
-    channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
-    if depth != 8 or channels is None or any(methods):
-        return _decode_with_pillow(content)
-    stride = 1 + width * channels
-    inflater = zlib.decompressobj()
-    try:
-        lines = inflater.decompress(b"".join(data for kind, data in chunks if kind == b"IDAT"), height * stride + 1)
-    except (zlib.error, OverflowError):
-        return None
-    filters = lines[::stride]
-    if not (width and height and inflater.eof and len(lines) == height * stride and max(filters) <= _PAETH):
-        return None
-    rows = np.frombuffer(lines, np.uint8).reshape(height, stride)
-    return _Filtered(rows[:, 1:].reshape(height, width, channels), filters)
+    @classmethod
+    def parse(cls, content: bytes) -> _PlainPng | None:
+        chunks = _png_chunks(content)
+        if not chunks or chunks[0][0] != b"IHDR" or len(chunks[0][1]) != struct.calcsize(_HEADER):
+            return None
+        width, height, depth, colour_type, *methods = struct.unpack(_HEADER, chunks[0][1])
+        channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
+        if not (width and height and channels) or depth != 8 or any(methods):
+            return None
+        return cls(width, height, 1 + width * channels, b"".join(data for kind, data in chunks if kind == b"IDAT"))
+
+    def inflate(self, into: np.ndarray | None = None) -> bool:
+        """Whether the data are exactly the picture's rows, each with a known filter. They are kept only ``into``."""
+        inflater, done, total = zlib.decompressobj(), 0, self.height * self.stride
+        for start in range(0, len(self.compressed), _INFLATED_AT_ONCE):
+            try:
+                piece = inflater.decompress(self.compressed[start : start + _INFLATED_AT_ONCE])
+            except zlib.error:
+                return False
+            if done + len(piece) > total or max(piece[-done % self.stride :: self.stride], default=0) > _PAETH:
+                return False
+            if into is not None:
+                into[done : done + len(piece)] = np.frombuffer(piece, np.uint8)
+            done += len(piece)
+            if inflater.eof:
+                break
+        return inflater.eof and done == total
+
+
+def _declared_size(content: bytes | None) -> tuple[int, int] | None:
+    """Both forms state width and height near their start."""
+    for start, offset in ((PNG_START, len(PNG_START) + 8), (BITMAP_START, len(BITMAP_START))):
+        if content and content.startswith(start) and len(content) >= offset + 8:
+            return struct.unpack_from(">II", content, offset)
+    return None
+
+
+def _as_rgb(pixels: np.ndarray) -> Picture:
+    channels = pixels.shape[2]
+    return Picture(pixels[:, :, :1].repeat(3, axis=2) if channels < 3 else pixels[:, :, :3], channels)
 
 
 def encode_png(rgb: np.ndarray) -> bytes:
@@ -93,16 +137,14 @@ def encode_png(rgb: np.ndarray) -> bytes:
     lines[0, 1:] = rows[0]
     np.subtract(rows[1:], rows[:-1], out=lines[1:, 1:])
     chunks = (b"IHDR" + struct.pack(_HEADER, width, height, 8, 2, 0, 0, 0), b"IDAT" + zlib.compress(lines, 1), b"IEND")
-    return _SIGNATURE + b"".join(
+    return PNG_START + b"".join(
         struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks
     )
 
 
 def _png_chunks(content: bytes) -> list[tuple[bytes, bytes]] | None:
     """Kind and data of each chunk; None unless every checksum is right and the closing chunk is there."""
-    if not content.startswith(_SIGNATURE):
-        return None
-    chunks, start = [], len(_SIGNATURE)
+    chunks, start = [], len(PNG_START)
     while not chunks or chunks[-1][0] != b"IEND":
         end = start + 8 + int.from_bytes(content[start : start + 4], "big")
         chunk = content[start + 4 : end]

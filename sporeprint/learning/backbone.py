@@ -14,12 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeprint.imaging.codec import decode
+from sporeprint.imaging.codec import Picture
 from sporeprint.imaging.geometry import Resizer, orient
 from sporeprint.imaging.scaling import normalise
 from sporeprint.learning.checkpoints import read_network
 from sporeprint.learning.network import BACKBONE_LAYERS, Network
-from sporeprint.operators.pictures import flat_map_rows
+from sporeprint.operators.pictures import map_files
 from sporeprint.sources.catalog import Inputs, read_table
 from sporeprint.sources.locations import Location, PathLike, locate
 
@@ -27,6 +27,7 @@ Extractor = Callable[[np.ndarray], np.ndarray]
 Augmentation = Literal["none", "mirror", "mirror_and_turn"]
 
 N_FEATURES = 32
+INPUT_SIDE = 224
 COSINE = "cosine"
 # The equally likely ways to show a train picture: mirrored left-right, mirrored top-bottom, and its quarter turns.
 VIEWS = {
@@ -35,7 +36,6 @@ VIEWS = {
     "mirror_and_turn": list(product((False, True), (False, True), (0, 1))),
 }
 
-_INPUT_SIDE = 224
 _COSINE_GRID = 12
 
 
@@ -99,7 +99,7 @@ def _named_by_content(stem: str, content: bytes | memoryview) -> str:
 
 def _grid_means(grid_size: int) -> Extractor:
     """The means of equal squares of the resized, normalised picture, by channel, row and column."""
-    resizer = Resizer(_INPUT_SIDE // grid_size * grid_size)
+    resizer = Resizer(INPUT_SIDE // grid_size * grid_size)
     return lambda rgb: normalise(resizer.to_grid(rgb, grid_size)).transpose(2, 0, 1).ravel()
 
 
@@ -121,7 +121,7 @@ class OnnxBackbone:
     Each task reads the model from shared storage and runs it on its one core.
     """
 
-    def __init__(self, model: Location, default_side: int = _INPUT_SIDE) -> None:
+    def __init__(self, model: Location, default_side: int = INPUT_SIDE) -> None:
         if not model.is_file():
             raise FileNotFoundError(f"No ONNX model at {model.uri}")
         self.model, self.default_side = model, default_side
@@ -134,16 +134,21 @@ class OnnxBackbone:
         return self._session.run(None, {self._input: tensor})[0].ravel()
 
     def _open(self) -> None:
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(self.model.read_bytes(), options, ["CPUExecutionProvider"])
+        self._session = open_onnx(self.model)
         declared = self._session.get_inputs()[0]
         self._input = declared.name
         self._resizer = Resizer(declared.shape[-1] if isinstance(declared.shape[-1], int) else self.default_side)
 
 
+def open_onnx(model: Location):
+    """An ONNX Runtime session for a task's one core."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(model.read_bytes(), options, ["CPUExecutionProvider"])
+
+
 def n_outputs(extractor: Extractor) -> int:
     """How many features the extractor gives, found by trying it on a single black pixel."""
     return copy.copy(extractor)(np.zeros((1, 1, 3), np.uint8)).size
@@ -155,10 +160,10 @@ def extract_features(files: DataFrame, extractor: Extractor, augmentation: Augme
     A train picture gets the features of all its ``VIEWS`` under the ``augmentation``, end to end.
     """
 
-    def features_of(content: bytes | None, split: str) -> Iterator[tuple]:
-        picture, views = decode(content), VIEWS[augmentation if split == "train" else "none"]
+    def features_of(picture: Picture | None, split: str) -> Iterator[tuple]:
+        views = VIEWS[augmentation if split == "train" else "none"]
         vectors = picture and [extractor(orient(picture.rgb, *view)) for view in views]
         yield (vectors and np.concatenate(vectors, dtype=np.float32),)
 
     labelled, keep = files.withColumnRenamed("label", "species"), ["file_path", "dataset", "split", "species"]
-    return flat_map_rows(labelled, features_of, "features array<float>", using=["content", "split"], keep=keep)
+    return map_files(labelled, features_of, "features array<float>", using=["split"], keep=keep)

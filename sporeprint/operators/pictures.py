@@ -7,6 +7,7 @@ reduces in one step, and hands results back in small batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sporeprint.functions.randomness import coin, draw_below
-from sporeprint.imaging.codec import Picture, decode, encode_png, picture_size
+from sporeprint.imaging.codec import Picture, decode, encode_png, is_oversized, picture_size, to_bitmap
 from sporeprint.imaging.geometry import Resizer, orient
+from sporeprint.imaging.jpeg import QUALITY, as_jpeg, opened
 from sporeprint.imaging.scaling import denormalise, normalise, to_device, to_signed
 
 RowsOf = Callable[..., Iterable[tuple]]
+StoredForm = Literal["jpeg", "png"]
 
 _BYTES_PER_BATCH = 8 << 20
 _TENSOR = "height int, width int, tensor array<double>"
@@ -60,25 +63,37 @@ def flat_map_rows(
     return rows.select(*dict.fromkeys([*keep, *using])).mapInArrow(apply, schema)
 
 
-def map_pictures(
+def map_files(
     files: DataFrame, rows_of: RowsOf, added: str, *, keep: Sequence[str] = ("file_path",), using: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`flat_map_rows` with ``rows_of(picture, *using)`` over the rows whose ``content`` decodes."""
+    """:func:`flat_map_rows` with ``rows_of(picture, *using)``. The picture is None unless ``content`` decodes."""
 
     def of_content(content: bytes | None, *others: object) -> Iterable[tuple]:
-        picture = decode(content)
+        return rows_of(decode(content), *others)
+
+    readable = files.withColumn("_opened", opened(files.sparkSession, "content"))
+    return flat_map_rows(readable, of_content, added, using=["_opened", *using], keep=keep)
+
+
+def map_pictures(
+    files: DataFrame, rows_of: RowsOf, added: str, *, keep: Sequence[str] = ("file_path",), using: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`map_files` over only those rows whose ``content`` decodes."""
+
+    def if_decoded(picture: Picture | None, *others: object) -> Iterable[tuple]:
         return () if picture is None else rows_of(picture, *others)
 
-    return flat_map_rows(files, of_content, added, using=["content", *using], keep=keep)
+    return map_files(files, if_decoded, added, keep=keep, using=using)
 
 
 def with_picture_size(rows: DataFrame, content: str, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with ``width`` and ``height``, both null where the bytes do not decode."""
+    """The ``keep`` columns with ``width`` and ``height``, null where the bytes do not decode, and ``is_oversized``."""
 
     def size_of(body: bytes | None) -> Iterator[tuple]:
-        yield picture_size(body) or (None, None)
+        yield *(picture_size(body) or (None, None)), is_oversized(body)
 
-    return flat_map_rows(rows, size_of, "width int, height int", using=[content], keep=keep)
+    readable = rows.withColumn("_opened", opened(rows.sparkSession, content, size_only=True))
+    return flat_map_rows(readable, size_of, "width int, height int, is_oversized boolean", using=["_opened"], keep=keep)
 
 
 def resized_pixels(files: DataFrame, size: int = 256) -> DataFrame:
@@ -87,14 +102,28 @@ def resized_pixels(files: DataFrame, size: int = 256) -> DataFrame:
     return map_pictures(files, lambda picture: [(resizer.to_bytes(picture.rgb).tobytes(),)], "rgb binary")
 
 
-def stored_pictures(files: DataFrame, size: int = 256, key: str = "file_path") -> DataFrame:
-    """``content``: each picture as a dataset stores it, a ``size`` x ``size`` RGB PNG."""
-    resizer = Resizer(size)
+def stored_pictures(files: DataFrame, size: int = 256, form: StoredForm = "jpeg", key: str = "file_path") -> DataFrame:
+    """``content``: each picture as a dataset stores it, ``size`` x ``size`` RGB, as a JPEG or as a lossless PNG."""
+    resizer, encode = Resizer(size), {"jpeg": to_bitmap, "png": encode_png}[form]
+    made = map_pictures(files, lambda picture: [(encode(resizer.to_bytes(picture.rgb)),)], "content binary", keep=[key])
+    return made.withColumn("content", as_jpeg(files.sparkSession, "content")) if form == "jpeg" else made
+
+
+def jpegs_with_error(files: DataFrame, size: int, quality: int = QUALITY) -> DataFrame:
+    """Like :func:`stored_pictures`, with ``modified_at`` and ``mean_error``: how far each JPEG is from its pixels.
+
+    A JPEG is decoded again while the pixels that it was made of are still at hand, so that no picture is shuffled.
+    """
+    resizer, keep = Resizer(size), ["file_path", "modified_at"]
 
-    def encoded(picture: Picture) -> Iterator[tuple]:
-        yield (encode_png(resizer.to_bytes(picture.rgb)),)
+    def error(decoded: Picture, bitmap: bytes) -> Iterator[tuple]:
+        after = decoded.rgb.ravel()
+        before = np.frombuffer(bitmap, np.uint8)[-after.size :]
+        yield (int((np.maximum(before, after) - np.minimum(before, after)).sum(dtype=np.uint64)) / after.size,)
 
-    return map_pictures(files, encoded, "content binary", keep=[key])
+    resized = map_pictures(files, lambda each: [(to_bitmap(resizer.to_bytes(each.rgb)),)], "bitmap binary", keep=keep)
+    encoded = resized.withColumn("content", as_jpeg(files.sparkSession, "bitmap", quality))
+    return map_pictures(encoded, error, "mean_error double", keep=[*keep, "content"], using=["bitmap"])
 
 
 def contact_sheets(drawn: DataFrame, per_side: int, size: int) -> DataFrame:
@@ -109,8 +138,8 @@ def contact_sheets(drawn: DataFrame, per_side: int, size: int) -> DataFrame:
         content = encode_png(sheet.reshape(per_side * size, per_side * size, 3))
         return pa.table({"dataset": files["dataset"][:1], "labels": [files["label"].to_pylist()], "content": [content]})
 
-    tiles = drawn.select("dataset", "slot", "label", "content").groupBy("dataset")
-    return tiles.applyInArrow(tiled, "dataset string, labels array<string>, content binary")
+    tiles = drawn.select("dataset", "slot", "label", opened(drawn.sparkSession, "content").alias("content"))
+    return tiles.groupBy("dataset").applyInArrow(tiled, "dataset string, labels array<string>, content binary")
 
 
 def with_augmentation(files: DataFrame, seed: int, epoch: int) -> DataFrame:

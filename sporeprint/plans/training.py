@@ -35,7 +35,7 @@ from sporeprint.learning.network import BACKBONE_LAYERS, HEADS, Network
 from sporeprint.learning.run_folder import RunFolder
 from sporeprint.learning.samples import MAX_CLASSES, Census, Samples, cached_samples, take_census
 from sporeprint.learning.trainer import Fit, Recipe, fit
-from sporeprint.operators.folders import class_folders, labelled_files, under
+from sporeprint.operators.folders import class_folders, labelled_files, within
 from sporeprint.operators.joins import lookup
 from sporeprint.operators.partitioning import spread
 from sporeprint.operators.scoring import score
@@ -252,8 +252,8 @@ def extract_backbone_features(
     ``dataset``, or all. Files that do not decode are listed in the table ``undecodable`` instead.
     """
     folder = output_folder(spark, output_dir, "extract_backbone_features")
-    files, extractor = picture_files(spark, data), load_backbone(spark, data, backbone).extract
-    features = materialize(extract_features(files.where(under([dataset])) if dataset else files, extractor))
+    files, extractor = picture_files(spark, data, dataset), load_backbone(spark, data, backbone).extract
+    features = materialize(extract_features(files, extractor))
     Table(spark, folder / "undecodable").replace(features.where("features IS NULL").select("file_path"))
     samples = features.where("features IS NOT NULL").select(F.xxhash64("file_path").alias("sample_id"), "*")
     return Table(spark, folder / "image_features").replace(samples)
@@ -378,7 +378,7 @@ def _picture_rows(
     run: RunFolder, entries: DataFrame, dataset: str, val_split: str, extractor: Extractor, augmentation: Augmentation
 ) -> DataFrame:
     """Like :func:`_feature_rows`, from a dataset's pictures, each of which is decoded only once."""
-    files = labelled_files(spread(entries.where(under([f"{dataset}/train", f"{dataset}/{val_split}"])), "file_path"))
+    files = labelled_files(spread(within(entries, [f"{dataset}/train", f"{dataset}/{val_split}"]), "file_path"))
     rows = materialize(extract_features(files, extractor, augmentation)).replace(val_split, "val", ["split"])
     Table(rows.sparkSession, run.location / "undecodable").replace(rows.where("features IS NULL").select("file_path"))
     return rows.withColumn("used", all_finite("features"))
@@ -394,7 +394,7 @@ def _meta_files(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def _folder_classes(entries: DataFrame, meta_files: DataFrame, dataset: str, max_classes: int) -> dict[str, list[str]]:
     """The classes of each head as ``index_image_dataset`` numbers them, so empty class folders count."""
-    species = class_folders(entries.where(under([f"{dataset}/train"]))).select("label")
+    species = class_folders(within(entries, [f"{dataset}/train"])).select("label")
     genera = genus_labels(meta_entries(meta_files.where(F.col("dataset") == dataset))).select("genus")
     names = [sorted(row[0] for row in table.limit(max_classes + 1).collect()) for table in (species, genera)]
     if max(map(len, names)) > max_classes:

@@ -1,4 +1,4 @@
-import io
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sporeprint.imaging import codec
-from sporeprint.imaging.codec import decode, encode_png, picture_size
+from sporeprint.imaging.codec import decode, encode_png, is_oversized, picture_size
 from sporeprint.imaging.geometry import Resizer
 from sporeprint.imaging.scaling import denormalise, normalise
 from tests.builders import bilinear, noise, png, png_of, resized_bytes
@@ -65,12 +65,22 @@ def test_invalid_content_gives_none(content):
     assert decode(content) is None
 
 
-def test_jpeg_decodes_where_pillow_is_installed():
-    image = pytest.importorskip("PIL.Image")
-    file = io.BytesIO()
-    image.new("L", (5, 3), 200).save(file, "JPEG")
-    picture = decode(file.getvalue())
-    assert (picture.width, picture.height, picture.source_channels) == (5, 3, 1)
+def test_a_huge_picture_is_checked_in_pieces_and_an_oversized_one_is_not_unpacked():
+    # Made-up black pictures, which compress a thousandfold.
+    huge, oversized = (png_of(side, side, 0, zlib.compress(bytes(side * (side + 1)))) for side in (8000, 8200))
+    tracemalloc.start()
+    try:
+        assert (picture_size(huge), is_oversized(huge)) == ((8000, 8000), False)
+        assert (picture_size(oversized), decode(oversized), is_oversized(oversized)) == (None, None, True)
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+    assert is_oversized(png_of(1, 40_000, 0, zlib.compress(bytes(80_000))))
+
+
+def test_a_picture_that_spans_many_pieces_decodes():
+    pixels = noise(90, 70)
+    np.testing.assert_array_equal(decode(png(pixels, range(5))).rgb, pixels)
 
 
 @settings(deadline=None)
