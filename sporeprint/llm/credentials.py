@@ -28,6 +28,8 @@ class Kind:
     """The leftmost, non-overlapping matches of ``pattern``, less those in which ``confirm`` finds nothing.
 
     ``clue`` is a much cheaper pattern that occurs in every text with such a match, and spares most texts the search.
+    ``lead`` matches a start of each match that only gives context and is no part of it. ``alone`` lets a kind that is
+    not strong be reported without a partner.
     """
 
     name: str
@@ -36,11 +38,18 @@ class Kind:
     pattern: str
     clue: str = ""
     confirm: str = ""
+    lead: str = ""
+    alone: bool = False
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
+_IS = r"""["']?\x20*[:=]\x20*"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 _SECRET_IS = rf"(?i:password|passwd|secret|token|api_?key){_IS}"
+_ASSIGN = rf"""{_SECRET_IS}["']?{_VALUE}"""
+_WHOLE_VALUE = r"""(?:"(?:[^"\\\n]++|\\.)*+|'(?:[^'\\\n]++|\\.)*+|\S++)"""
+# Six characters or more, of which ``assign`` leaves out something other than the punctuation after a bare value.
+_BEYOND_ASSIGN = rf"""(?s)\A{_SECRET_IS}+(?:["'](?=.{{6}}){_VALUE}*+.|(?!["'])(?=.{{6}}){_VALUE}*+[,;)\]}}"']*+.)"""
+_URL_USER, _URL_LOGIN = r"://[^\s:/]*+:", r"[^\s/]+(?=@)"
 _PASSWORD_NAMES = "passphrase|password|passwd|pass|pwd|secret|(?:access|secret)_?key"
 _MIXED = r"\A(?=.*[a-z])(?=.*[A-Z]).*\d"
 # A search is fastest if its first character rarely fits, so these clues start late in a match and look back.
@@ -49,20 +58,21 @@ _SERVICE = r"\b(?:amqps?|ldaps?|mongodb|mysql|postgres|postgresql|rediss?|s3|s?f
 
 
 def _setting(names: str) -> str:
-    return rf"""(?<![A-Za-z])(?i:{names}){_IS}[^\s"',;&]{{3,}}"""
+    return rf"""(?<![A-Za-z])(?i:{names}){_IS}(?:"[^"\n]{{3,}}|'[^'\n]{{3,}}|[^\s"',;&]{{3,}})"""
 
 
 KINDS = (
-    Kind("assign", SECRET, True, rf"{_SECRET_IS}{_VALUE}+", _SECRET_WORD, confirm=rf"\A{_SECRET_IS}{_VALUE}{{6}}"),
+    Kind("assign", SECRET, True, rf"{_ASSIGN}+", _SECRET_WORD, confirm=rf"\A{_ASSIGN}{{6}}"),
     Kind("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", SECRET, True, r"[0-9a-f]{24,}"),
+    Kind("whole_value", SECRET, False, _SECRET_IS + _WHOLE_VALUE, _SECRET_WORD, confirm=_BEYOND_ASSIGN, alone=True),
     Kind("password", SECRET, False, _setting(_PASSWORD_NAMES), _SECRET_WORD),
     Kind("base64", SECRET, False, r"(?<![\w+/])[A-Za-z0-9+/]{40}(?![\w+/])", _DIGIT_IN_LONG_RUN, confirm=_MIXED),
-    Kind("url_password", SECRET, False, r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{1,128}(?=@)", "://"),
+    Kind("url_password", SECRET, False, _URL_USER + _URL_LOGIN, "://", lead=_URL_USER),
     Kind("user", IDENTIFIER, False, _setting("user_?name|user|uid|login|account|client_?id")),
-    Kind("url_user", IDENTIFIER, False, r"(?<=://)[^\s:/@]{1,64}(?=:[^\s/@]{1,128}@)"),
+    Kind("url_user", IDENTIFIER, False, rf"://[^\s:/]++(?=:{_URL_LOGIN})", lead="://"),
     Kind("host", ENDPOINT, False, _setting("host_?name|host|server|endpoint")),
-    Kind("url_host", ENDPOINT, False, r"(?<=@)(?<=://[^\s/@]{1,193}@)[\w.:-]+"),
+    Kind("url_host", ENDPOINT, False, rf"://{_URL_LOGIN}@[\w.:-]+", lead=r"(?s:.*)@"),
     Kind("service", ENDPOINT, False, rf"""{_SERVICE}[^\s"'<>@]++(?!@)"""),
 )
 
@@ -79,7 +89,8 @@ def find_credentials(
     ``partners``, the roles of the complementary parts at most ``reach`` code points away in the same scope. A secret
     and an identifier are complementary, and so are a secret and an endpoint, unless they overlap.
 
-    A null or empty text has no findings. Every row stays, repeated or not, and a column ``findings`` is replaced.
+    A null or empty text has no findings. Every row stays, repeated or not, and a column ``findings`` is replaced;
+    no rows give no rows. Parts and texts may have any length; a text with a secret takes some twenty times its size.
     """
     fields = ("start", "end", "kind", "role", "strong", "partners")
     finding = record(start=F.col("start"), rank=F.col("rank"), part=F.struct(*fields))
@@ -99,7 +110,8 @@ def redact_credentials(
 ) -> DataFrame:
     """Put ``mask`` in the place of whatever ``find_credentials`` finds, once for parts that overlap or touch.
 
-    All rows, all other columns and all texts without findings, null ones too, stay as they are.
+    An assigned secret is masked up to its closing quote, or else up to the next white space. All rows, all other
+    columns and all texts without findings, null ones too, stay as they are, and no rows give no rows.
     """
     earlier = Window.partitionBy("digest").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     parts = _findings(docs, text_column, kinds, reach).withColumn("covered", F.max("byte_end").over(earlier))
@@ -135,7 +147,8 @@ def _findings(docs: DataFrame, text_column: str, kinds: Sequence[Kind], reach: i
     pairs = near.join(other, [*together, complementary, gap.between(0, reach)], "left")
     partners = F.sort_array(F.collect_set("other.role")).alias("partners")
     linked = pairs.groupBy(*(f"near.{name}" for name in parts.columns)).agg(partners)
-    return linked.where(F.col("strong") | (F.size("partners") > 0))
+    needs_no_partner = F.col("kind").isin([kind.name for kind in kinds if kind.strong or kind.alone])
+    return linked.where(needs_no_partner | (F.size("partners") > 0))
 
 
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
@@ -167,14 +180,15 @@ def _matches(kind: Kind, rank: int) -> Column:
     """Spark gives no offsets of matches, so each notes its ``step``: the way from the last match's end to its own."""
 
     def described(match: Column, gap: Column) -> Column:
+        part = F.regexp_replace(match, rf"\A(?:{kind.lead})", "") if kind.lead else match
         about = record(
             kind=F.lit(kind.name),
             rank=F.lit(rank),
             role=F.lit(kind.role).cast("string"),
             strong=F.lit(kind.strong),
             confirmed=match.rlike(kind.confirm),
-            length=F.length(match),
-            bytes=F.octet_length(match),
+            length=F.length(part),
+            bytes=F.octet_length(part),
             step=F.length(gap) + F.length(match),
             byte_step=F.octet_length(gap) + F.octet_length(match),
         )

@@ -3,7 +3,7 @@
 import random
 import re
 
-from sporeprint.llm.credentials import find_credentials, redact_credentials
+from sporeprint.llm.credentials import KINDS, find_credentials, redact_credentials
 from sporeprint.llm.queries import scan_secrets
 from tests.comparison import plan_of
 from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, sha256, stored
@@ -71,6 +71,59 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
     assert [finding.partners for finding in found[8]] == [["secret"], ["secret"], ["endpoint", "identifier"]]
 
 
+def linked_by_all_pairs(text, reach):
+    """Each reported part's start, end, kind and partner roles, from trying every part with every other."""
+    scope_ends = [found.start() for found in re.finditer(r"\n[ \t]*(-{3,}|\[[^][\n]{1,80}])?[ \t\r]*(?=\n)", text)]
+    parts = sorted(
+        (found.start() + re.match(kind.lead, found[0]).end(), rank, found.end(), kind)
+        for rank, kind in enumerate(KINDS)
+        for found in re.finditer(kind.pattern, text, re.ASCII)
+        if re.search(kind.confirm, found[0], re.ASCII)
+    )
+    for start, _, end, kind in parts:
+        partners = {
+            other.role
+            for other_start, _, other_end, other in parts
+            if (kind.role == "secret") != (other.role == "secret")
+            and 0 <= max(other_start - end, start - other_end) <= reach
+            and not any(min(start, other_start) < at <= max(start, other_start) for at in scope_ends)
+        }
+        if partners or kind.strong or kind.alone:
+            yield start, end, kind.name, sorted(partners)
+
+
+def test_linking_equals_trying_all_pairs_on_random_texts(spark):
+    draw = random.Random(1)
+    pieces = [ACCESS, BASE64, HEX, "user=ann", "pwd='a b'", "host: db.example", "redis://cache.example", "token=a!cdef"]
+    pieces += ["ftp://ann:p@ss@files.example", "\n", "\n---\n", "\n[other]\n", "é🍄", "x" * 15, "y" * 45]
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(400)]
+    found = [[(*f[:3], f.partners) for f in findings] for findings in found_in(spark, texts, reach=30)]
+    assert found == [list(linked_by_all_pairs(text, 30)) for text in texts]
+    assert len({finding[2] for findings in found for finding in findings}) >= len(KINDS) - 1
+
+
+def test_the_parts_of_a_url_may_have_any_length(spark):
+    logins = [("ann", "p" * 129), ("u" * 300, "p:@" * 1000), ("", "p" * 200_000)]
+    texts = [f"postgres://{user}:{password}@db.example/shop" for user, password in logins]
+    for text, login, findings in zip(texts, logins, found_in(spark, texts)):
+        assert [text[f.start : f.end] for f in findings] == [*filter(None, login), "db.example"]
+
+
+def test_redaction_leaves_nothing_of_an_assigned_value(spark):
+    expected = {
+        'password = "Summer!2024#madeup" ok': '*" ok',
+        'password = "ab!cdefghij"': '*"',
+        "secret: 'made up \\' phrase', ok": "*', ok",
+        "API_KEY=made$up&key; ok": "* ok",
+        'token="never closed\nok': "*\nok",
+        'user=ann pwd="two words" ok': '* *" ok',
+        "f(token=madeup12), ok": "f(*), ok",
+        "The token: none, really.": "The token: none, really.",
+    }
+    rows = sorted(redact_credentials(documents(spark, expected), mask="*").collect())
+    assert [row.text for row in rows] == list(expected.values())
+
+
 def test_a_dump_of_thousands_of_credentials_is_found_whole(spark):
     (findings,) = found_in(spark, ["user=ann pwd=abc\n" * 4000])
     assert len(findings) == 8000 and findings[-1].end == 17 * 4000 - 1
