@@ -30,6 +30,12 @@ def word_count(text: str | Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its word number ``count``; null if the count is."""
+    pattern = F.concat(F.lit(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{"), count.cast("string"), F.lit("}+"))
+    return F.regexp_substr(text, pattern)
+
+
 def single_spaced(text: str | Column) -> Column:
     """The words, joined by one space."""
     return F.trim(F.regexp_replace(or_empty(text), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sporeprint.functions.randomness import draw
-from sporeprint.llm.columns import record, repeated, word_count
+from sporeprint.llm.columns import first_words, record, repeated, word_count
 from sporeprint.llm.flow import Membership, Source, capped_targets, route_words
 from sporeprint.operators.joins import unused_name
 from sporeprint.operators.ranking import Series
@@ -42,28 +42,39 @@ class Mix:
     targets: dict[Source, float]
     routes: dict[Source, Counter[Membership]]
     _docs: DataFrame
+    _text_column: str
     _identity: Column
     _sized: DataFrame
     _selection: DataFrame
 
     def counts(self) -> DataFrame:
-        """One row per document, without reading texts again: ``id``, ``source``, ``size``, ``copies`` and ``taken``."""
-        rows = self._with_copies(self._sized, F.struct("membership", "draw"), "copies")
-        return rows.select("id", "source", "size", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        """One row per document, without reading texts again: ``id``, ``source``, ``size`` and the words ``taken``.
+
+        These are so many whole ``copies``, and the first ``part_words`` of one more.
+        """
+        rows = self._with_share(self._sized, F.struct("membership", "draw"), "share")
+        return rows.selectExpr("id", "source", "size", "share.*", "size * share.copies + share.part_words AS taken")
 
     def documents(self) -> DataFrame:
         """The mix itself: every row, with all its columns, as often as it is taken. Nothing is shuffled."""
-        copies = unused_name(self._docs, "copies")
-        return repeated(self._with_copies(self._docs, self._identity, copies), copies)
-
-    def _with_copies(self, rows: DataFrame, identity: Column, name: str) -> DataFrame:
+        share, times, words = (unused_name(self._docs, name) for name in ("share", "times", "words"))
+        text, part_words = F.col(self._text_column), F.col(share)["part_words"]
+        whole = record(times=F.col(share)["copies"], words=F.lit(None))
+        part = record(times=(part_words > 0).cast("int"), words=F.when(part_words > 0, part_words))
+        rows = self._with_share(self._docs, self._identity, share)
+        rows = rows.select("*", F.inline(F.array(whole, part)).alias(times, words))
+        rows = rows.withColumn(self._text_column, F.coalesce(first_words(text, F.col(words)), text))
+        return repeated(rows.drop(share, words), times)
+
+    def _with_share(self, rows: DataFrame, identity: Column, name: str) -> DataFrame:
         # The selection has one row per membership, with the draws of one bucket.
         choice = F.col(name)
         selection = F.broadcast(self._selection.select(F.struct("*").alias(name)))
         joined = rows.join(selection, identity["membership"] == choice["membership"])
         before_edge = F.pmod(identity["draw"], choice["n_buckets"]) < choice["edge"]
         once_more = F.coalesce(before_edge | F.array_contains(choice["draws"], identity["draw"]), F.lit(False))
-        return joined.withColumn(name, choice["passes"] + once_more.cast("int"))
+        part_words = F.when(identity["draw"] == choice["part"]["draw"], choice["part"]["words"]).otherwise(0)
+        return joined.withColumn(name, record(copies=choice["passes"] + once_more.cast("int"), part_words=part_words))
 
 
 def plan_mix(
@@ -72,6 +83,7 @@ def plan_mix(
     *,
     share: float = 1.0,
     max_passes: int = 3,
+    tolerance: float = 0.01,
     seed: int = 0,
     max_memberships: int = 20_000,
     id_column: str = "doc_id",
@@ -85,9 +97,12 @@ def plan_mix(
     with ``None`` last; a source without a weight gives nothing. Sources that cannot reach their target stop at
     ``max_passes`` times their size, and the others make up for them by weight.
 
-    Documents are taken whole, so a group may miss its amount by half of its shortest document that could still be
-    added. A null or empty text has size 0, and a group without words gives nothing. Rows of a group that share an
-    id, or all have none, are taken equally often. The result depends on the seed and the rows, not on their order.
+    Documents are taken whole where that comes within the fraction ``tolerance`` of a group's amount. Otherwise one
+    document of the group also gives its first words, as many as are still lacking.
+
+    A null or empty text has size 0, a group without words gives nothing, and no rows give an empty mix. Ids may be null
+    or repeated; rows of a group that are equal in id and text fare alike, and so share such a part evenly. Texts of any
+    length are only counted, in a few times their size. The result depends on the seed and the rows, not on their order.
     One total per membership leaves the executors; more than ``max_memberships`` are refused.
     """
     names = F.col(source_column)
@@ -95,7 +110,8 @@ def plan_mix(
         names = F.when(F.size(names) > 0, F.sort_array(F.array_distinct(names))).otherwise(F.array(F.lit(None)))
     else:
         names = F.array(names)
-    identity = record(membership=F.to_json(names.cast("array<string>")), draw=draw("mix", seed, id_column))
+    lot = draw("mix", seed, id_column, text_column)
+    identity = record(membership=F.to_json(names.cast("array<string>")), draw=lot)
     measured = {"id": F.col(id_column), "source": F.col(source_column), "size": word_count(text_column)}
     measured |= {name: identity[name] for name in ("membership", "draw")}
     sized = materialize(docs.select(*(value.alias(name) for name, value in measured.items())))
@@ -117,15 +133,17 @@ def plan_mix(
     for supply in routes.values():
         amounts.update(supply)
     orders = [
-        (key, *divmod(amounts[tuple(json.loads(key))], max(size, 1)), n_docs // _DOCS_PER_BUCKET + 1)
+        (key, *divmod(amount, max(size, 1)), int(tolerance * amount), n_docs // _DOCS_PER_BUCKET + 1)
         for key, size, n_docs in groups
+        for amount in [amounts[tuple(json.loads(key))]]
     ]
-    return Mix(source_sizes, targets, routes, docs, identity, sized, _select(sized, orders))
+    return Mix(source_sizes, targets, routes, docs, text_column, identity, sized, _select(sized, orders))
 
 
-def _select(sized: DataFrame, orders: Sequence[tuple[str, int, int, int]]) -> DataFrame:
+def _select(sized: DataFrame, orders: Sequence[tuple]) -> DataFrame:
     """Choose the documents for each group's remainder: whole random buckets up to an ``edge``, and some of that one."""
-    table = local_rows(sized.sparkSession, orders, "membership string, passes int, remainder long, n_buckets long")
+    columns = "membership string, passes int, remainder long, slack long, n_buckets long"
+    table = local_rows(sized.sparkSession, orders, columns)
     dealt = sized.join(F.broadcast(table.where("remainder > 0")), "membership")
     dealt = dealt.withColumn("bucket", F.pmod("draw", "n_buckets"))
     buckets = dealt.groupBy("membership", "remainder", "bucket").agg(F.sum("size").alias("words"))
@@ -134,27 +152,31 @@ def _select(sized: DataFrame, orders: Sequence[tuple[str, int, int, int]]) -> Da
     room = F.col("remainder") - F.col("reached") + F.col("words")
     edges = reached.where((room >= 0) & (room < F.col("words"))).select("membership", "bucket", room.alias("room"))
 
-    on_edge = dealt.join(F.broadcast(edges), ["membership", "bucket"])
-    units = on_edge.groupBy("membership", "bucket", "room", "draw").agg(F.sum("size").alias("size"))
-    listed = units.groupBy("membership", "bucket", "room").agg(
-        F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("units")
-    )
-    chosen = listed.select("membership", F.col("bucket").alias("edge"), _first_fit("units", "room").alias("draws"))
-    return materialize(table.join(chosen, "membership", "left"))
+    on_edge, edge = dealt.join(F.broadcast(edges), ["membership", "bucket"]), ["membership", "bucket", "room", "slack"]
+    units = on_edge.groupBy(*edge, "draw").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+    listed = units.groupBy(edge).agg(F.sort_array(F.collect_list(F.struct("draw", "size", "n_rows"))).alias("units"))
+    chosen = listed.select("membership", F.col("bucket").alias("edge"), _first_fit("units", "room").alias("fit"))
+    return materialize(table.join(chosen.select("membership", "edge", "fit.*"), "membership", "left"))
 
 
 def _first_fit(units: str, room: str) -> Column:
-    """Take every document that still fits, in seeded order, and then the shortest other one if that comes nearer."""
+    """Take every document that still fits, in seeded order. The shortest other one then fills the room that is left:
+    whole or not at all if that misses by no more than the ``slack``, and otherwise in ``part``.
+    """
 
     def consider(state: Column, unit: Column) -> Column:
         taken = record(room=state["room"] - unit["size"], draws=F.array_append(state["draws"], unit["draw"]))
-        shortest = F.least(state["spare"], record(size=unit["size"], draw=unit["draw"]))
+        shortest = F.least(state["spare"], record(size=unit["size"], draw=unit["draw"], n_rows=unit["n_rows"]))
         fits = unit["size"] <= state["room"]
         return F.when(fits, taken.withField("spare", state["spare"])).otherwise(state.withField("spare", shortest))
 
     def finish(state: Column) -> Column:
-        nearer = state["spare"]["size"] < 2 * state["room"]
-        return F.when(nearer, F.array_append(state["draws"], state["spare"]["draw"])).otherwise(state["draws"])
-
-    state_type = "struct<room: long, draws: array<long>, spare: struct<size: long, draw: long>>"
+        spare, lack = state["spare"], state["room"]
+        excess = spare["size"] - lack
+        is_near = F.least(lack, excess) <= F.col("slack")
+        with_spare = F.when(is_near & (excess < lack), F.array_append(state["draws"], spare["draw"]))
+        part = record(draw=spare["draw"], words=F.round(lack / spare["n_rows"]).cast("long"))
+        return record(draws=with_spare.otherwise(state["draws"]), part=F.when(~is_near, part))
+
+    state_type = "struct<room: long, draws: array<long>, spare: struct<size: long, draw: long, n_rows: long>>"
     return F.aggregate(units, F.struct(room, F.array(), F.lit(None)).cast(state_type), consider, finish)

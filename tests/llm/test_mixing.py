@@ -6,31 +6,74 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from sporeprint.functions.randomness import draw
 from sporeprint.llm.flow import capped_targets, route_words
 from sporeprint.llm.mixing import plan_mix
 from sporeprint.llm.queries import mix_sources, source_weights
 from sporeprint.llm.queries_sql import DOCUMENT_AND_SOURCE_SIZES
 from sporeprint.workspace import local_rows
 from tests.comparison import assert_matches_sql, plan_of
-from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, stored, table
+from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, prose, stored, table, words_of
 
 GROUPS = [group for size in (1, 2, 3) for group in combinations("abc", size)]
 
 
-def test_every_source_comes_near_its_target(spark, tables):
-    result = mix_sources(spark, tables)
-    assert_matches_sql(result.select("doc_id", "size", "source_size"), tables, DOCUMENT_AND_SOURCE_SIZES)
-    rows, taken, targets = by_id(result), Counter(), {}
-    for doc in stored(tables):
+def assert_targets_are_met(spark, folder):
+    result = mix_sources(spark, folder)
+    assert_matches_sql(result.select("doc_id", "size", "source_size"), folder, DOCUMENT_AND_SOURCE_SIZES)
+    rows, taken, in_part, targets = by_id(result), Counter(), Counter(), {}
+    for doc in stored(folder):
         row = rows[doc["doc_id"]]
-        assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
+        assert 0 <= row.taken <= 3 * row.size
         taken[doc["source"]] += row.taken
+        in_part[doc["source"]] += row.taken != row.copies * row.size
         targets[doc["source"]] = row.target
-    assert taken == pytest.approx(targets, rel=0.03)
+    assert taken == pytest.approx(targets, rel=0.0105) and max(in_part.values()) <= 1
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows.values()))
+    return targets
+
+
+def test_every_source_comes_near_its_target(spark, tables):
+    targets = assert_targets_are_met(spark, tables)
     assert targets["src1"] == pytest.approx(2 * targets["src10"])
 
 
+def test_sources_of_few_documents_come_near_their_targets_too(spark, tiny):
+    assert_targets_are_met(spark, tiny)
+
+
+def test_a_source_of_one_long_document_gives_its_first_words(spark):
+    book = " " + prose(3000, "book").replace(" the ", "\nthe  ")
+    mix = plan_mix(table(spark, [(1, book, "en", "a"), (2, prose(1500, "web"), "en", "b")]), {"a": 1, "b": 3})
+    assert sorted(mix.counts().select("id", "copies", "taken").collect()) == [(1, 0, 1125), (2, 2, 3375)]
+    rows = sorted(mix.documents().collect())
+    assert [len(words_of(row.text)) for row in rows] == [1125, 375, 1500, 1500] and book.startswith(rows[0].text)
+
+
+def test_null_ids_and_equal_rows_reach_their_targets(spark):
+    rows = [(None, prose(20 + number % 50, number), "en", "abc"[number % 3]) for number in range(900)]
+    mix = plan_mix(table(spark, rows + [(7, prose(200, "copied"), "en", "d")] * 300), source_weights)
+    taken = Counter()
+    for row in mix.documents().collect():
+        taken[row.source] += len(words_of(row.text))
+    assert taken == dict(mix.counts().groupBy("source").sum("taken").collect()) == pytest.approx(mix.targets, rel=0.01)
+
+
+def test_the_selection_equals_a_plain_walk_in_seeded_order(spark):
+    docs = documents(spark, ["w " * (1 + number % 90) for number in range(1000)])
+    lots = docs.select(draw("mix", 0, "doc_id", "text"), "doc_id").collect()
+    mix, n_buckets = plan_mix(docs, {"web": 1}, share=0.37, tolerance=0), 1000 // 128 + 1
+    room, edge, expected, passed_over = round(mix.targets["web"]), n_buckets, Counter(), []
+    for bucket, lot, doc_id in sorted((lot % n_buckets, lot, doc_id) for lot, doc_id in lots):
+        if bucket <= edge and (size := 1 + doc_id % 90) <= room:
+            expected[doc_id], room = size, room - size
+        elif bucket <= edge:
+            edge = bucket
+            passed_over.append((size, lot, doc_id))
+    expected[min(passed_over)[2]] = room
+    assert +Counter(dict(mix.counts().select("id", "taken").collect())) == +expected
+
+
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above():
     weights = {"a": 5, "b": 2, "c": 1, None: 1, "empty": 5}
     caps = {"a": 10, "b": 30, "c": 900, None: 900, "empty": 0, "unweighted": 50}
