@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeprint.llm.columns import BROADCAST_BYTES, ascii_lower, or_empty, record, repeated
-from sporeprint.operators.joins import lookup, splittable_join
-from sporeprint.workspace import local_rows
+from sporeprint.operators.joins import hot_key_join, is_small, probably_among, splittable_join
+from sporeprint.workspace import local_rows, materialize
 
 # Words that mark gambling, adult, drug-selling, advertising and link-farm sites.
 UNWANTED_WORDS = ("adult", "ads", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
@@ -50,27 +50,27 @@ def judge_urls(
     to the end of the URL.
 
     A URL that is null or lacks ``://`` has an empty host and path. Every row gives one row, whether its id is
-    null or the whole row is repeated. Other columns of ``pages`` are not read.
+    null or the whole row is repeated. Other columns of ``pages`` are not read, and no pages give no rows. A URL may
+    have any length; each of its candidate rules takes about one pass over it.
     """
     host, path, rest = (F.regexp_extract(or_empty(url_column), _URL_PARTS, group) for group in (1, 2, 3))
     urls = pages.select(
         F.col(id_column).alias("id"), ascii_lower(host).alias("host"), path.alias("path"), rest.alias("rest")
     )
     subject = F.concat("host", "path", "rest")
-    tokens = F.array_union(F.split(ascii_lower(subject), "[^a-z0-9]+"), F.array(F.lit(_ANY_TOKEN), F.lit(None)))
+    tokens = F.array_union(F.split(ascii_lower(subject), "[^a-z0-9]+"), F.array(F.lit(_ANY_TOKEN)))
     url_tokens = urls.withColumn("token", F.explode(tokens))
 
-    index = index_rules(compile_rules(rules), url_tokens.select("token"))
-    candidates = lookup(url_tokens, index, ["token"], "left", max_bytes=BROADCAST_BYTES)
-    tried = candidates.withColumn("fits", F.regexp_like(subject, "regex"))
+    index = materialize(index_rules(compile_rules(rules), url_tokens.select("token")))
+    fitting = with_candidate_rules(url_tokens, index).where(F.regexp_like(subject, "regex"))
 
     def best(name: str, precedence: Column) -> Column:
         choice = record(precedence=precedence, length=F.length(name), action=F.col("action"), name=F.col(name))
-        return F.max(F.when(F.col("fits") & F.isnotnull(name), choice)).alias(name)
+        return F.max(F.when(F.isnotnull(name), choice)).alias(name)
 
-    # The null token meets no rule, so exactly one row of it stands for each page, whether or not any rule fits.
+    # One row without a token stands for each page, whether or not any rule fits.
     is_page = F.isnull("token")
-    decided = tried.where(F.col("fits") | is_page).groupBy("id", "host", "path", "rest").agg(
+    decided = fitting.unionByName(urls, allowMissingColumns=True).groupBy("id", "host", "path", "rest").agg(
         best("rule", F.lit(True)), best("pattern", F.col("action") == "allow"), F.count_if(is_page).alias("copies")
     )
     return repeated(decided, "copies").select(
@@ -104,12 +104,22 @@ def compile_rules(rules: DataFrame) -> DataFrame:
 def index_rules(compiled: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """One row per rule, with the ``token`` of it that is rarest in ``url_tokens``; of equally rare, the longest."""
     choices = compiled.withColumn("token", F.explode_outer("tokens")).fillna({"token": _ANY_TOKEN})
-    met = lookup(url_tokens, choices.select("token").distinct(), ["token"], "left_semi", max_bytes=BROADCAST_BYTES)
+    met = probably_among(url_tokens, choices, "token")
     counted = splittable_join(choices, met.groupBy("token").count(), ["token"], "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return counted.groupBy("action", "rule", "pattern", "regex").agg(F.min_by("token", rarity).alias("token"))
 
 
+def with_candidate_rules(url_tokens: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair each URL's tokens with the rules filed under them.
+
+    If the rules are too many to broadcast, the tokens without any are left behind, and the commonest ones are salted.
+    """
+    if is_small(index, BROADCAST_BYTES):
+        return url_tokens.join(F.broadcast(index), "token")
+    return hot_key_join(probably_among(url_tokens, index, "token"), index, "token")
+
+
 def _quoted(literal: Column, special: str = r"[\\.\[\]{}()+?$|*^]") -> Column:
     return F.regexp_replace(literal, special, r"\\$0")
 

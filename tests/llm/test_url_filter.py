@@ -1,14 +1,17 @@
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from sporeprint.llm import url_filter
 from sporeprint.llm.__main__ import main
 from sporeprint.llm.queries import SITE_RULES, filter_urls
 from sporeprint.llm.queries_sql import SITE_RULE_OF_EACH_PAGE
 from sporeprint.llm.url_filter import UNWANTED_PATTERNS, compile_rules, index_rules, judge_urls, rule_table
 from sporeprint.workspace import local_rows
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, settings
 from tests.llm.corpora import with_clashing_columns
 
 PAGES = "page_id long, url string"
@@ -71,6 +74,34 @@ def test_the_index_loses_no_match_of_random_patterns(spark):
     assert [row.pattern for row in rows] == [max(fits, key=lambda p: (len(p), p), default=None) for fits in fitting]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffled"])
+def test_random_site_rules_equal_trying_each_on_every_url(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(url_filter, "BROADCAST_BYTES", broadcast_bytes)
+    draw = random.Random(2)
+
+    def some_site(most):
+        host, path = (draw.choices(["a", "ab", "b-a", "é", "c1"], k=draw.randint(least, most)) for least in (1, 0))
+        return ".".join(host), "/".join(["", *path]) + draw.choice(["", "/"])
+
+    rules = {(draw.choice(["allow", "block"]), *some_site(2)) for _ in range(60)}
+    sites = [some_site(3) for _ in range(400)]
+    rows = judged(spark, [f"http://{host}{path}?a.b/" for host, path in sites], rules)
+    for row, (host, path) in zip(rows, sites, strict=True):
+        fits = [(len(h + p), act, h + p) for act, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        assert (row.verdict, row.rule) == max(fits, default=(0, "allow", None))[1:]
+    assert 40 < sum(row.rule is not None for row in rows) < 400
+
+
+def test_a_token_of_every_url_is_spread_without_broadcast_or_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "BROADCAST_BYTES", 0)
+    tokens = spark.range(0, 16_000, 1, 32).selectExpr("id", "explode(array('', 'www', string(id))) AS token")
+    index = local_rows(spark, [("", "track"), ("7", "/7/")], "token string, pattern string")
+    static = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "32"}
+    with settings(spark, {f"spark.sql.{name}": value for name, value in static.items()}):
+        tasks = Counter(url_filter.with_candidate_rules(tokens, index).select(F.spark_partition_id()).collect())
+    assert tasks.total() == 16_001 and max(tasks.values()) < 16_000 / 4
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     rules = rule_table(spark, [("block", "shop.example.com", "/")], [("block", "/com/ban*"), ("block", "track")])
     seen = local_rows(spark, [("com",)] * 5 + [("example",)] * 3 + [("shop",)], "token string")
