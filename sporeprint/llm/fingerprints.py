@@ -5,20 +5,26 @@ digests and the XOR of their checksums. Subtracting two tables cancels all share
 with a single digest gives it away, and taking that digest out of its other cells frees more (Goodrich and
 Mitzenmacher, 2011; Eppstein and others, 2011). So the table's size depends on the difference, not on the documents.
 
-A paragraph is a line with a word in it; the order and repeats of paragraphs do not count. Sketching and peeling are
-expressions of Spark's array functions, so they shuffle nothing, run no Python and look at no other row or column.
+A paragraph is a line with a word in it, or whatever a function such as ``line_pieces`` cuts a text into; their order
+and repeats do not count. Sketching and peeling are expressions of Spark's array functions, so they shuffle nothing, run
+no Python and look at no other row or column. A text takes a few times its size, and a kilobyte for each paragraph.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sporeprint.llm.columns import BROADCAST_BYTES, filled_lines, let, record
+from sporeprint.llm.columns import BROADCAST_BYTES, filled_lines, let, record, words
 from sporeprint.operators.joins import lookup
 from sporeprint.workspace import materialize
 
+Paragraphs = Callable[[str | Column], Column]
+
 WIDTH = 16
+LONG_LINE_BYTES, PIECE_WORDS = 1024, 64
 
 _HASHES = 3
 _PEELING_ROUNDS = 32
@@ -28,11 +34,29 @@ _STATE = f"struct<cells: array<{_CELL}>, first: array<long>, second: array<long>
 _OUTCOME = "struct<only_first: array<long>, only_second: array<long>, likeness: double, width: long, complete: boolean>"
 
 
-def paragraph_digests(text: str | Column) -> Column:
-    return F.array_distinct(F.transform(filled_lines(text), lambda paragraph: F.xxhash64(paragraph)))
+def line_pieces(text: str | Column) -> Column:
+    """Paragraphs for texts that may lack line breaks: the lines, with the long ones and the first cut into pieces.
+
+    A piece ends at a word whose checksum is low enough, so an edit leaves the cuts before it, and most after it, where
+    they were. The chance falls from word to word to one in ``PIECE_WORDS``, so that even a short text has several.
+    """
+
+    def marked(word: Column, place: Column) -> Column:
+        ends_piece = F.crc32(word) * F.least(place + 1, F.lit(PIECE_WORDS)) < 1 << 32
+        return F.concat(word, F.when(ends_piece, "\n").otherwise(" "))
+
+    def pieces(line: Column, number: Column) -> Column:
+        cut = filled_lines(F.array_join(F.transform(words(line), marked), ""))
+        return F.when((number == 0) | (F.octet_length(line) > LONG_LINE_BYTES), cut).otherwise(F.array(line))
+
+    return F.flatten(F.transform(filled_lines(text), pieces))
+
+
+def paragraph_digests(text: str | Column, paragraphs: Paragraphs = filled_lines) -> Column:
+    return F.array_distinct(F.transform(paragraphs(text), lambda paragraph: F.xxhash64(paragraph)))
 
 
-def fingerprint(text: str | Column, width: int = WIDTH) -> Column:
+def fingerprint(text: str | Column, width: int = WIDTH, paragraphs: Paragraphs = filled_lines) -> Column:
     """The whole text's table of 3 x ``width`` cells as a string; enough for some 1.5 x ``width`` differences.
 
     It gives the width, a slash, and the cells in use as ``cell:count:digests:checksums`` in hex. A text that is
@@ -42,7 +66,7 @@ def fingerprint(text: str | Column, width: int = WIDTH) -> Column:
     def spelled(cell: Column) -> Column:
         return F.concat_ws(":", *(F.hex(cell[field]) for field in ("cell", "count", "digests", "checksums")))
 
-    cells = _summed(_entries(paragraph_digests(text), 1, F.lit(width)))
+    cells = _summed(_entries(paragraph_digests(text, paragraphs), 1, F.lit(width)))
     return F.concat(F.lit(f"{width}/"), F.array_join(F.transform(cells, spelled), ","))
 
 
@@ -56,13 +80,19 @@ def difference(first: str | Column, second: str | Column) -> Column:
     return _peeled(F.concat(_parsed(first, 1), _parsed(second, -1)), _width_of(first))
 
 
-def reconcile(first: str | Column, second: str | Column, first_text: str | Column, second_text: str | Column) -> Column:
+def reconcile(
+    first: str | Column,
+    second: str | Column,
+    first_text: str | Column,
+    second_text: str | Column,
+    paragraphs: Paragraphs = filled_lines,
+) -> Column:
     """Like ``difference``, but where peeling fails, the texts are sketched again, four times wider each time."""
-    width = _width_of(first)
+    width, signed_texts = _width_of(first), ((first_text, 1), (second_text, -1))
 
     def attempt(tried: Column) -> Column:
         stored = F.concat(_parsed(first, 1), _parsed(second, -1))
-        anew = (_entries(paragraph_digests(text), sign, tried) for text, sign in ((first_text, 1), (second_text, -1)))
+        anew = (_entries(paragraph_digests(text, paragraphs), sign, tried) for text, sign in signed_texts)
         return _peeled(F.when(tried == width, stored).otherwise(F.concat(*anew)), tried)
 
     def unless_complete(last: Column, _: Column) -> Column:
@@ -72,12 +102,19 @@ def reconcile(first: str | Column, second: str | Column, first_text: str | Colum
 
 
 def compare_snapshots(
-    old: DataFrame, new: DataFrame, *, width: int = WIDTH, id_column: str = "doc_id", text_column: str = "text"
+    old: DataFrame,
+    new: DataFrame,
+    *,
+    width: int = WIDTH,
+    paragraphs: Paragraphs = filled_lines,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The id and the fields of ``difference``, always complete, for each document that is in both snapshots.
 
     Only fingerprints are shuffled, and the texts of those documents that changed too much for them. Null ids match
-    nothing. Of several texts under one id, the same one is used on every run. Other columns are not read.
+    nothing. Of several texts under one id, the same one is used on every run. Other columns are not read, and an
+    empty snapshot gives no rows.
     """
     snapshots = [rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) for rows in (old, new)]
 
@@ -85,12 +122,13 @@ def compare_snapshots(
         first, second = (side.groupBy("id").agg(F.min_by(value, F.xxhash64("text"))) for side in sides)
         return first.toDF("id", "first").join(second.toDF("id", "second"), "id")
 
-    prints = side_by_side([side.withColumn("print", fingerprint("text", width)) for side in snapshots], F.col("print"))
+    printed = [side.withColumn("print", fingerprint("text", width, paragraphs)) for side in snapshots]
+    prints = side_by_side(printed, F.col("print"))
     compared = materialize(prints.select("id", difference("first", "second").alias("found")))
     failed = compared.where("NOT found.complete").select("id")
     texts = [lookup(side, failed, ["id"], "left_semi", max_bytes=BROADCAST_BYTES) for side in snapshots]
-    wider = (fingerprint(name, width * _GROWTH) for name in ("first", "second"))
-    found = reconcile(*wider, "first", "second").alias("found")
+    wider = (fingerprint(name, width * _GROWTH, paragraphs) for name in ("first", "second"))
+    found = reconcile(*wider, "first", "second", paragraphs).alias("found")
     retried = side_by_side(texts, F.col("text")).select("id", found)
     return compared.where("found.complete").union(retried).select(F.col("id").alias(id_column), "found.*")
 
