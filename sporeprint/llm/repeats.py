@@ -4,41 +4,47 @@ Every window of ``min_words`` words picks as its anchor the short run of words i
 (winnowing: Schleimer, Wilkerson and Aiken, 2003). Neighbouring windows mostly pick the same run, so anchors are few,
 and equal windows always do, so no repeat is missed. Places that share an anchor are the seeds. They are compared word
 by word in both directions, and the matches that are long enough are merged into maximal repeats.
+
+The seeds of a common anchor are dealt over many tasks, and all are extended against the same one of them. Where a seed
+parts from that pivot, it goes on under a longer anchor, which ends in the word that differs. Its equals part at the
+same word, so the groups break up quickly, and no pair of seeds is ever listed.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sporeprint.functions.randomness import scramble
-from sporeprint.llm.batches import packed, unpacked_portions
-from sporeprint.llm.columns import text_digest
+from sporeprint.llm.batches import as_bytes, list_array, map_texts, packed, portions, unpacked_portions
+from sporeprint.llm.columns import attach_by_text, or_empty, text_digest
 from sporeprint.llm.hashing import Words, rolling_hash
 from sporeprint.operators.joins import splittable_join
+from sporeprint.workspace import as_table
 
 Batches = Iterator[pa.RecordBatch]
 
 _INT = pa.int32()
 _SPAN = {"start": _INT, "end": _INT}
-# Places count words. The windows that picked an anchor start from ``first`` to ``last``.
-_ANCHORS = pa.schema({"anchor": pa.int64(), "digest": pa.binary(), "at": _INT, "first": _INT, "last": _INT})
-_CONTEXTS = pa.schema({"anchor": pa.int64(), "digest": pa.binary(), "at": _INT, "first": _INT, "words": pa.binary()})
-_WINDOWS = pa.schema({"window": pa.binary(), "digest": pa.binary(), "starts": pa.list_(_INT)})
-_MATCHES = pa.schema({"digest": pa.binary(), **_SPAN})
+# Places count words. The windows that picked the anchor ``at`` some place together cover a span.
+_ANCHOR = {"anchor": pa.int64(), "at": _INT, **_SPAN}
+_WINNOWED = "array<struct<anchor: long, at: int, start: int, end: int>>"
+# A seed with the ``words`` of its span or, without them, a match.
+_FOUND = pa.schema({**_ANCHOR, "digest": pa.binary(), "words": pa.binary()})
+_SEEDS = pa.schema([*_FOUND, ("lanes", _INT), ("is_pivot", pa.bool_()), ("twins", pa.list_(_INT))])
 _CUT = pa.schema(
     {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "repeats": pa.list_(pa.struct(_SPAN))}
 )
-_GROUPS_AT_ONCE = 512
+_GROUPS_AT_ONCE = 128
 
 
 def remove_repeats(
@@ -46,7 +52,7 @@ def remove_repeats(
     *,
     min_words: int = 35,
     anchor_words: int = 8,
-    max_group: int = 32,
+    max_group: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -56,156 +62,172 @@ def remove_repeats(
     remaining ``text`` with its own spacing, ``n_words``, ``n_removed`` and ``repeats``, the maximal removed runs as
     ``start`` and ``end`` (words from 0, end exclusive).
 
-    ``anchor_words`` and ``max_group`` change the work, never the result. The seeds of one anchor meet in one task
-    only up to ``max_group``. Those of a commoner anchor are each extended to the whole windows that picked it, and
-    these are matched by 128-bit digests, which takes only counting and so can be spread over any number of tasks.
+    ``anchor_words`` and ``max_group``, about the most seeds that are extended in one place, change the work and never
+    the result.
 
     A null text gives the empty one. Every row gives one row, whether its id is null or repeated, and a repeated row
-    is a copy like any other. Other columns are not read.
+    is a copy like any other. Other columns are not read, and no rows give no rows. A text is winnowed whole, in some
+    twenty times its size.
     """
-    if not 1 <= anchor_words <= min_words:
-        raise ValueError("anchor_words must lie between 1 and min_words.")
-    rows = docs.select(
-        F.col(id_column).alias("id"), text_digest(text_column).alias("digest"), packed(text_column).alias("body")
-    )
-    # This is the only shuffle of texts. Every later step takes all its columns, so that Spark reuses it.
-    texts = rows.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.first("id").alias("id"), F.first("body").alias("body")
-    )
-    matches = _find_matches(texts, min_words, anchor_words, max_group)
-    spans = matches.groupBy("digest").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    marked = texts.join(spans.withColumn("spans", F.flatten("spans")), "digest", "left")
-
-    def cut(some: DataFrame) -> DataFrame:
-        schema = from_arrow_schema(_CUT).add(texts.schema["digest"]).add(texts.schema["id"])
-        return some.mapInArrow(partial(_cut_texts, min_words=min_words), schema)
-
-    copied = splittable_join(rows.select("id", "digest"), cut(marked.where("copies > 1")).drop("id"), ["digest"])
-    return cut(marked.where("copies = 1")).unionByName(copied).select(F.col("id").alias(id_column), *_CUT.names)
-
-
-def _find_matches(texts: DataFrame, min_words: int, anchor_words: int, max_group: int) -> DataFrame:
-    """Runs of words (``digest``, ``start``, ``end``) that together cover all repeats among the distinct texts."""
-    winnow = partial(_winnow, min_words=min_words, anchor_words=anchor_words)
-    anchors = texts.mapInArrow(winnow, from_arrow_schema(_ANCHORS))
-    shared = anchors.groupBy("anchor").count().where("count > 1")
-    seed = F.struct("anchor", "at", "first", "last")
-    is_common = F.col("count") > max_group
-    seeds = splittable_join(anchors, shared, ["anchor"]).groupBy("digest").agg(
-        F.collect_list(F.when(~is_common, seed)).alias("rare"), F.collect_list(F.when(is_common, seed)).alias("common")
-    )
-
-    def around(kind: str, function: Callable[..., Batches], schema: pa.Schema) -> DataFrame:
-        seeded = texts.join(seeds.where(F.size(kind) > 0), "digest")
-        return seeded.mapInArrow(partial(function, min_words=min_words), from_arrow_schema(schema))
-
-    contexts = around("rare", _cut_contexts, _CONTEXTS).groupBy("anchor")
-    groups = contexts.agg(F.collect_list(F.struct("digest", "at", "first", "words")).alias("seeds")).select("seeds")
-    extended = groups.mapInArrow(partial(_extend_groups, min_words=min_words), from_arrow_schema(_MATCHES))
-
-    windows = around("common", _digest_windows, _WINDOWS)
-    twice = windows.groupBy("window").agg(F.sum(F.size("starts")).alias("count")).where("count > 1")
-    counted = splittable_join(windows, twice, ["window"]).select("digest", F.explode("starts").alias("start"))
-    return extended.unionByName(counted.withColumn("end", F.col("start") + min_words))
-
-
-def _winnow(batches: Batches, min_words: int, anchor_words: int) -> Batches:
-    for rows, texts in unpacked_portions(batches):
-        words = Words(texts)
-        starts = words.window_starts(min_words)
-        if not len(starts):
-            continue
-        runs = scramble(rolling_hash(words.hashes(), anchor_words))
-        # With the place in its low half, the least key is the leftmost of the least hashes.
-        least, covered = (runs >> 32 << 32) | np.arange(len(runs), dtype=np.uint64), 1
-        while step := min(covered, min_words - anchor_words + 1 - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        picks = least[starts].astype(np.uint32).astype(np.int64)
-        changes = np.flatnonzero(np.diff(picks)) + 1
-        firsts, lasts = np.append(0, changes), np.append(changes, len(picks)) - 1
-        at = picks[firsts]
-        owners = words.owners[at]
-        places = [(place - words.firsts[owners]).astype(np.int32) for place in (at, starts[firsts], starts[lasts])]
-        yield pa.record_batch([runs[at].view(np.int64), rows["digest"].take(owners), *places], _ANCHORS)
-
-
-def _cut_contexts(batches: Batches, min_words: int) -> Batches:
-    """Each rare seed with the words of all the windows that picked it."""
+    if not 1 <= anchor_words <= min_words or max_group < 1:
+        raise ValueError("anchor_words must lie between 1 and min_words, and a group needs a seed.")
+    rows = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
+    matches = _find_matches(rows.withColumn("digest", text_digest("text")), min_words, anchor_words, max_group)
+    spans = matches.groupBy("digest").agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("value"))
+    marked, name = attach_by_text(rows, "text", spans)
+    cut = marked.withColumnRenamed(name, "spans").mapInArrow(_cut_texts, from_arrow_schema(_CUT).add(rows.schema["id"]))
+    return cut.select(F.col("id").alias(id_column), *_CUT.names)
+
+
+def _find_matches(rows: DataFrame, min_words: int, anchor_words: int, max_group: int) -> DataFrame:
+    """Runs of words (``digest``, ``start``, ``end``) that together cover all repeats."""
+    winnowed = map_texts("text", _WINNOWED, partial(_winnow, min_words=min_words, anchor_words=anchor_words))
+    distinct = rows.select("digest", winnowed.alias("anchors")).groupBy("digest")
+    texts = as_table(distinct.agg(F.count("*").alias("copies"), F.first("anchors").alias("anchors")))
+    copied = texts.where("copies > 1 AND size(anchors) > 0")
+    matches = copied.selectExpr("digest", "0 AS start", "array_max(anchors.end) AS end")
+
+    shared = _with_groups(texts.select("digest", F.inline("anchors")), max_group)
+    wanted = shared.groupBy("digest").agg(F.collect_list(F.struct(*_ANCHOR, "lanes", "is_pivot")).alias("seeds"))
+    bodies = rows.select("digest", packed("text").alias("body")).dropDuplicates(["digest"])
+    seeds = bodies.join(wanted.hint("merge"), "digest").mapInArrow(_cut_seeds, from_arrow_schema(_SEEDS))
+    while True:
+        found = as_table(_extended(seeds, min_words))
+        matches = matches.union(found.where("words IS NULL").select(matches.columns))
+        if (lengthened := found.where("words IS NOT NULL")).isEmpty():
+            return matches
+        seeds = _with_groups(lengthened, max_group).withColumn("twins", F.lit(None).cast("array<int>"))
+
+
+def _with_groups(seeds: DataFrame, max_group: int) -> DataFrame:
+    """The seeds whose anchor occurs elsewhere too, with the number of its ``lanes``. One of each ``is_pivot``."""
+    lot = F.xxhash64("digest", "at", "start")
+    groups = seeds.groupBy("anchor").agg(F.count("*").alias("count"), F.min(lot).alias("lot")).where("count > 1")
+    roles = {"lanes": F.ceil(F.col("count") / max_group).cast("int"), "is_pivot": lot == F.col("lot")}
+    return splittable_join(seeds, groups, ["anchor"]).withColumns(roles)
+
+
+def _extended(seeds: DataFrame, min_words: int) -> DataFrame:
+    """Extend each lane's seeds against their pivot, which travels to all its lanes."""
+    own_lane = F.array(F.pmod(F.hash("digest", "at"), "lanes"))
+    lanes = F.when(F.col("is_pivot"), F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(own_lane)
+    dealt = seeds.select("*", F.posexplode(lanes).alias("trip", "lane"))
+    dealt = dealt.withColumn("twins", F.when(F.col("trip") == 0, F.col("twins")))
+    listed = F.collect_list(F.struct("digest", "at", "start", "words", "is_pivot", "twins")).alias("seeds")
+    groups = dealt.groupBy("anchor", "lanes", "lane").agg(listed)
+    return groups.mapInArrow(partial(_extend_groups, min_words=min_words), from_arrow_schema(_FOUND))
+
+
+def _winnow(texts: list[bytes], min_words: int, anchor_words: int) -> pa.ListArray:
+    words = Words(texts)
+    starts = words.window_starts(min_words)
+    if not len(starts):
+        return pa.array([[]] * len(texts), pa.list_(pa.struct(_ANCHOR)))
+    runs = scramble(rolling_hash(words.hashes(), anchor_words))
+    # With the place in its low half, the least key is the leftmost of the least hashes.
+    least, covered = (runs >> 32 << 32) | np.arange(len(runs), dtype=np.uint64), 1
+    while step := min(covered, min_words - anchor_words + 1 - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    picks = least[starts].astype(np.uint32).astype(np.int64)
+    changes = np.flatnonzero(np.diff(picks)) + 1
+    firsts, lasts = np.append(0, changes), np.append(changes, len(picks)) - 1
+    at = picks[firsts]
+    owners = words.owners[at]
+    places = (np.array([at, starts[firsts], starts[lasts] + min_words]) - words.firsts[owners]).astype(np.int32)
+    anchors = pa.StructArray.from_arrays([runs[at].view(np.int64), *places], list(_ANCHOR))
+    return list_array(anchors, np.bincount(owners, minlength=len(texts)))
+
+
+def _cut_seeds(batches: Batches) -> Batches:
+    """Each seed with its words. Of those that are alike within one text, the first stands for its ``twins``."""
     for rows, texts in unpacked_portions(batches):
-        words = Words(texts)
-        anchor, at, first, last = rows["rare"].flatten().flatten()
-        owners = np.repeat(np.arange(len(texts)), rows["rare"].value_lengths().to_numpy())
-        starts = words.starts[words.firsts[owners] + first.to_numpy()].tolist()
-        ends = words.ends[words.firsts[owners] + last.to_numpy() + min_words - 1].tolist()
-        contexts = [words.buffer[start:end] for start, end in zip(starts, ends)]
-        yield pa.record_batch([anchor, rows["digest"].take(owners), at, first, contexts], _CONTEXTS)
-
-
-def _digest_windows(batches: Batches, min_words: int) -> Batches:
-    """The windows that picked a common seed, each once per text with all its starts."""
-    for rows, texts in unpacked_portions(batches):
-        found = defaultdict(list)
-        for digest, text, seeds in zip(rows["digest"].to_pylist(), texts, rows["common"]):
-            words, (_, _, firsts, lasts) = text.split(), seeds.values.flatten()
-            for first, last in zip(firsts.to_numpy().tolist(), lasts.to_numpy().tolist()):
-                for start in range(first, last + 1):
-                    window = hashlib.blake2b(b" ".join(words[start : start + min_words]), digest_size=16).digest()
-                    found[window, digest].append(start)
-        yield _batch([(*key, starts) for key, starts in found.items()], _WINDOWS)
+        words, seeds = Words(texts), {}
+        owners = np.repeat(np.arange(len(texts)), rows["seeds"].value_lengths().to_numpy())
+        fields = [field.to_numpy(zero_copy_only=False) for field in rows["seeds"].flatten().flatten()]
+        cuts = words.starts[words.firsts[owners] + fields[2]], words.ends[words.firsts[owners] + fields[3] - 1]
+        columns = rows["digest"].take(owners).to_pylist(), *(values.tolist() for values in (*fields, *cuts))
+        for digest, anchor, at, start, end, lanes, is_pivot, a, b in zip(*columns):
+            alike = digest, at - start, is_pivot, words.buffer[a:b]
+            if alike in seeds:
+                seeds[alike][-1].append(start)
+            else:
+                seeds[alike] = anchor, at, start, end, digest, alike[-1], lanes, is_pivot, []
+        yield _batch(list(seeds.values()), _SEEDS)
 
 
 class _Seed(NamedTuple):
+    """The words around an anchor, read outwards from its first one."""
+
     digest: bytes
     at: int
     backwards: list[bytes]
     forwards: list[bytes]
 
-    @classmethod
-    def of(cls, digest: bytes, at: int, first: int, words: bytes) -> _Seed:
-        split = words.split()
-        return cls(digest, at, split[: at - first][::-1], split[at - first :])
+    def match(self, left: int, right: int) -> tuple:
+        return None, None, self.at - left, self.at + right, self.digest, None
+
+    def under(self, anchor: int) -> tuple:
+        words = b" ".join([*reversed(self.backwards), *self.forwards])
+        return anchor, self.at, self.at - len(self.backwards), self.at + len(self.forwards), self.digest, words
 
 
 def _extend_groups(batches: Batches, min_words: int) -> Batches:
     for batch in batches:
         for first in range(0, len(batch), _GROUPS_AT_ONCE):
-            groups = batch["seeds"][first : first + _GROUPS_AT_ONCE].to_pylist()
-            matches = {match for group in groups for match in _extend([_Seed.of(**s) for s in group], min_words)}
-            yield _batch(list(matches), _MATCHES)
-
-
-def _extend(seeds: list[_Seed], min_words: int) -> Iterator[tuple[bytes, int, int]]:
-    """Extend all seeds against one of them. Those that match it throughout have nothing to add; the rest go again."""
-    while len(seeds) > 1:
-        (pivot, *others), seeds = seeds, []
+            groups = batch[first : first + _GROUPS_AT_ONCE].to_pylist()
+            yield _batch([row for group in groups for row in dict.fromkeys(_extend_group(group, min_words))], _FOUND)
+
+
+def _extend_group(group: dict, min_words: int) -> Iterator[tuple]:
+    """The matches in one lane. Seeds that part from the pivot are finished here only if there is no other lane."""
+    seeds = []
+    for row in sorted(group["seeds"], key=lambda row: not row["is_pivot"]):
+        words, n_before = row["words"].split(), row["at"] - row["start"]
+        seeds.append(_Seed(row["digest"], row["at"], words[:n_before][::-1], words[n_before:]))
+        for start in (row["start"], *row["twins"]) if row["twins"] else ():
+            yield seeds[-1]._replace(at=start).match(0, len(words))
+    waiting = [seeds]
+    while waiting:
+        (pivot, *others), parted = waiting.pop(), defaultdict(list)
         for seed in others:
             left, right = _agreement(pivot.backwards, seed.backwards), _agreement(pivot.forwards, seed.forwards)
             if left + right >= min_words:
-                yield pivot.digest, pivot.at - left, pivot.at + right
-                yield seed.digest, seed.at - left, seed.at + right
-            if left + right < len(seed.backwards) + len(seed.forwards):
-                seeds.append(seed)
+                yield from (pivot.match(left, right), seed.match(left, right))
+            for difference, rest in _beyond(seed, left, right, min_words):
+                parted[difference].append(rest)
+        for difference, alike in parted.items():
+            if group["lanes"] > 1:
+                longer = xxhash.xxh3_64_intdigest(b"%d %b" % (group["anchor"], difference)) - (1 << 63)
+                yield from (seed.under(longer) for seed in alike)
+            elif len(alike) > 1:
+                waiting.append(alike)
 
 
 def _agreement(first: list[bytes], second: list[bytes]) -> int:
     return next((place for place, (a, b) in enumerate(zip(first, second)) if a != b), min(len(first), len(second)))
 
 
-def _cut_texts(batches: Batches, min_words: int) -> Batches:
-    for rows, texts in unpacked_portions(batches):
+def _beyond(seed: _Seed, left: int, right: int, min_words: int) -> Iterator[tuple[bytes, _Seed]]:
+    """The seed cut down to the windows that hold its first differing word on the left, and else on the right."""
+    if left < len(seed.backwards):
+        yield b"-%d %b" % (left, seed.backwards[left]), seed._replace(forwards=seed.forwards[: min_words - left - 1])
+    if right < len(seed.forwards):
+        backwards = seed.backwards[: min(left, min_words - right - 1)]
+        if len(backwards) + len(seed.forwards) >= min_words:
+            yield b"+%d %b" % (right, seed.forwards[right]), seed._replace(backwards=backwards)
+
+
+def _cut_texts(batches: Batches) -> Batches:
+    for rows, texts in ((batch[some], texts) for batch in batches for some, texts in portions(as_bytes(batch["text"]))):
         words, results = Words(texts), []
-        for row, (text, copies, listed) in enumerate(zip(texts, rows["copies"].to_pylist(), rows["spans"])):
-            n_words = int(words.counts[row])
-            if copies > 1 and n_words >= min_words:
-                repeats = [(0, n_words)]
-            else:
-                repeats = _maximal(listed.values.to_numpy().reshape(-1, 2)) if listed.is_valid else []
+        for row, (text, listed) in enumerate(zip(texts, rows["spans"])):
+            repeats = _maximal(listed.values.to_numpy().reshape(-1, 2)) if listed.is_valid else []
             if repeats:
                 starts = words.starts[words.firsts[row] : words.firsts[row + 1]] - words.text_starts[row]
                 cuts = [0, *np.append(starts, len(text))[np.ravel(repeats)].tolist(), len(text)]
                 text = b"".join(text[start:end] for start, end in zip(cuts[0::2], cuts[1::2]))
-            results.append((text.decode(errors="replace"), n_words, sum(b - a for a, b in repeats), repeats))
-        yield _batch(results, _CUT).append_column("digest", rows["digest"]).append_column("id", rows["id"])
+            results.append((text.decode(errors="replace"), words.counts[row], sum(b - a for a, b in repeats), repeats))
+        yield _batch(results, _CUT).append_column("id", rows["id"])
 
 
 def _maximal(spans: np.ndarray) -> list[tuple[int, int]]:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from sporeprint.llm import repeats
 from sporeprint.llm.queries import dedup_substrings
 from sporeprint.llm.queries_sql import WORDS_OUTSIDE_REPEATS
 from sporeprint.llm.repeats import remove_repeats
@@ -23,7 +24,7 @@ def test_the_result_matches_the_sql(spark, tables):
 
 
 @pytest.mark.parametrize(("anchor_words", "max_group"), [(3, 100_000), (3, 1), (6, 8), (9, 3)])
-def test_dense_repeats_match_counting_on_either_path(spark, anchor_words, max_group):
+def test_dense_repeats_match_counting_in_groups_of_any_size(spark, anchor_words, max_group):
     draw = random.Random(anchor_words)
     texts = [" ".join(draw.choices("abc", [5, 3, 2], k=draw.randrange(60))) for _ in range(120)]
     with settings(spark, SPLIT_JOINS):
@@ -33,6 +34,23 @@ def test_dense_repeats_match_counting_on_either_path(spark, anchor_words, max_gr
     assert 0.2 < sum(row.n_removed for row in rows) / sum(row.n_words for row in rows) < 0.9
 
 
+def test_the_seeds_of_a_common_phrase_are_extended_in_bounded_groups(spark, monkeypatch):
+    phrase, extend = prose(30, "phrase"), repeats._extend_group
+
+    def bounded(group, min_words):
+        if len(group["seeds"]) > 100:
+            raise MemoryError("too many seeds in one place")
+        return extend(group, min_words)
+
+    bounded.__module__ = repeats.__name__
+    monkeypatch.setattr(repeats, "_extend_group", bounded)
+    texts = [f"own{i} {prose(3, i % 700)} {phrase} {prose(3, i % 11)} end{i}" for i in range(1500)]
+    texts += [f"first {texts[5][5:]}", "la " * 20_000]
+    rows = sorted(remove_repeats(documents(spark, texts), max_group=50).collect())
+    assert [words_of(row.text) for row in rows] == kept_by_counting(texts, 35)
+    assert rows[5].n_removed and 0 < sum(row.n_removed == 0 for row in rows)
+
+
 def test_repeats_are_maximal_and_other_text_keeps_its_spacing(spark):
     long, exact, short = prose(80, "long"), prose(35, "exact"), prose(34, "short")
     texts = [
