@@ -8,16 +8,18 @@
 
 Only groups are wanted, so a list is never expanded into all its pairs: its members are compared with a few pivots at
 a time, and texts that are connected already are not compared again. Thousands of near copies cost a few links each.
+No pair is compared twice, and pairs are compared block against block, so a text travels once per block, not per pair.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
 from itertools import accumulate, count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sporeprint.functions.randomness import scramble
-from sporeprint.llm.batches import list_array, map_texts, packed, unpacked, unpacked_portions
-from sporeprint.llm.columns import BROADCAST_BYTES, attach_by_text, let, record, text_digest
+from sporeprint.llm.batches import list_array, map_texts, packed, portions, unpacked, unpacked_portions
+from sporeprint.llm.columns import BROADCAST_BYTES, attach_by_text, record, text_digest
 from sporeprint.llm.components import connected_components
 from sporeprint.llm.hashing import Words, rolling_hash
-from sporeprint.operators.joins import is_small, splittable_join
-from sporeprint.operators.partitioning import parallelism
+from sporeprint.operators.joins import hot_key_join, is_small, splittable_join
+from sporeprint.operators.partitioning import parallelism, together_by
 from sporeprint.workspace import materialize
 
 _SKETCH = "n int, values array<long>"
+_BLOCK_TEXTS = 128
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,8 @@ def group_near_duplicates(
 
     A text that is null or has no word has no shingles and is linked with nothing. Every row stays. Null ids come
     last. Should several texts of a group carry its least id, one of them is kept, the same on every run, in all the
-    rows that repeat that id and text. Columns that have the name of an added one are replaced.
+    rows that repeat that id and text. Columns that have the name of an added one are replaced, and no rows give no
+    rows. Texts are compared whole, which takes some 200 bytes a word.
     """
     rows, name = attach_by_text(docs, text_column, _verdicts(docs, similarity, id_column, text_column))
     verdict, own_id = F.col(name), F.col(id_column)
@@ -203,10 +207,13 @@ def _connect(lists: DataFrame, suspects: DataFrame, similarity: Similarity) -> D
     A list is finished when all its members are in one component. The first pivot is the most typical member; later
     ones are drawn from outside the list's largest component, many times more in each turn.
     """
-    lists, links = lists.withColumn("label", F.col("node")), None
+    lists, links, compared = lists.withColumn("label", F.col("node")), None, None
     for turn in count():
         members = materialize(_with_pivots(lists, similarity, turn))
-        found = _confirmed(_candidates(members, similarity), suspects, similarity)
+        pairs = _candidates(members, similarity)
+        pairs = materialize(pairs if compared is None else pairs.join(compared, ["low", "high"], "left_anti"))
+        compared = pairs if compared is None else compared.union(pairs)
+        found = _confirmed(pairs.select("a", "b"), suspects, similarity)
         links = materialize(found if links is None else found.union(links))
         labels = connected_components(links)
         waiting = members.where("NOT is_pivot AND NOT is_last_turn").select("value", "node", "n", "rest")
@@ -252,53 +259,97 @@ def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
     ends = F.least("member.node", "pivot.node").alias("low"), F.greatest("member.node", "pivot.node").alias("high")
     apart = pairs.where((F.col("member.label") != F.col("pivot.label")) & possible)
     member = F.when(F.col("low") == F.col("b"), F.col("high")).otherwise(F.col("low"))
-    return apart.groupBy(*ends).agg(F.min("pivot.node").alias("b")).select(member.alias("a"), "b")
+    return apart.groupBy(*ends).agg(F.min("pivot.node").alias("b")).withColumn("a", member)
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    def estimate_suffices(union: Column) -> Column:
-        shared = F.size(F.array_intersect(F.array_intersect(union, "values_a"), "values_b"))
-        return let(shared, lambda found: (found >= similarity.least_shared) | similarity.reached(found, F.size(union)))
+    """The stored pairs that pass the estimate from their sketches and then the comparison of their texts."""
+    (above, below), k, least_shared = similarity.ratio, similarity.sketch_size, similarity.least_shared
 
-    union_sketch = F.slice(F.sort_array(F.array_union("values_a", "values_b")), 1, similarity.sketch_size)
-    likely = _with_both(pairs, suspects, "values").where(let(union_sketch, estimate_suffices))
-    keep_similar = partial(_keep_similar, similarity=similarity)
-    return _with_both(likely, suspects, "body").mapInArrow(keep_similar, "a long, b long")
+    def sketches(values: pa.Array) -> Iterator[np.ndarray]:
+        return (sketch.values.to_numpy() for sketch in values)
 
+    def estimate_suffices(first: np.ndarray, second: np.ndarray) -> bool:
+        twins = _shared_places(first, second)
+        shared = np.count_nonzero(twins - np.arange(len(twins)) < k)
+        return shared >= least_shared or shared * below >= min(len(first) + len(second) - len(twins), k) * above
 
-def _with_both(pairs: DataFrame, suspects: DataFrame, name: str) -> DataFrame:
-    """Give each pair the column ``name`` of its member and of its pivot.
+    def shingled(bodies: pa.Array) -> Iterator[_Shingles]:
+        # A member meets its pivots one after the other, and most blocks have a single pivot.
+        spelled = lru_cache(maxsize=3)(partial(_spelled_shingles, shingle_words=similarity.shingle_words))
+        for _, texts in portions(unpacked(bodies)):
+            hashes = sketches(_least_hashes(texts, similarity.shingle_words, keep=None).field("values"))
+            yield from (_Shingles(values, partial(spelled, text)) for values, text in zip(hashes, texts))
 
-    One pivot may face a third of all texts, and bare pairs are too light for adaptive execution to notice. So a
-    pivot's pairs are dealt over as many lanes as there are tasks, and it travels once to each lane that has any.
-    """
+    def is_similar(first: _Shingles, second: _Shingles) -> bool:
+        def suffices(shared: int, *sets: Sized) -> bool:
+            return shared * below >= (sum(map(len, sets)) - shared) * above
+
+        if not suffices(len(_shared_places(first.hashes, second.hashes)), first.hashes, second.hashes):
+            return False
+        return suffices(len(first.spelled() & second.spelled()), first.spelled(), second.spelled())
 
-    def of(end: str) -> DataFrame:
-        return suspects.select(F.col("node").alias(end), F.col(name).alias(f"{name}_{end}"))
+    likely = _sifted(_gathered(_in_cells(pairs), suspects, "values"), sketches, estimate_suffices)
+    return _sifted(_gathered(likely, suspects, "body"), shingled, is_similar).drop("cell")
 
-    lane = F.pmod(F.xxhash64("a"), F.lit(parallelism(pairs.sparkSession)))
-    dealt = materialize(pairs.select("a", "b", lane.alias("lane")))
-    pivots = dealt.select("b", "lane").distinct().join(of("b"), "b")
-    return dealt.join(of("a"), "a").join(pivots.hint("merge"), ["b", "lane"]).drop("lane")
 
+class _Shingles(NamedTuple):
+    """A text's shingles as sorted hashes, which reject a pair quickly, and as the words that confirm one."""
 
-def _keep_similar(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Compare the shingles themselves, not their hashes."""
-    above, below = similarity.ratio
+    hashes: np.ndarray
+    spelled: Callable[[], set]
 
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[place:] for place in range(min(similarity.shingle_words, len(words))))))
 
-    def is_similar(first: set, second: set) -> bool:
-        shared = len(first & second)
-        return shared * below >= (len(first) + len(second) - shared) * above
+def _in_cells(pairs: DataFrame) -> DataFrame:
+    """Add the ``cell`` in which a pair is compared: a block of pivots, and a lane of their members.
 
-    # The pairs of a pivot arrive one after the other.
-    pivot_shingles = lru_cache(maxsize=1)(shingles)
-    for batch in batches:
-        members, pivots = map(shingles, unpacked(batch["body_a"])), map(pivot_shingles, unpacked(batch["body_b"]))
-        yield batch.select(["a", "b"]).filter(pa.array(map(is_similar, members, pivots), pa.bool_()))
+    Pivots with the same least partner mostly face the same members, so they fill blocks together. One pivot may face a
+    third of all texts, and then has as many lanes as there are tasks.
+    """
+    pivots = pairs.groupBy("b").agg(F.min(F.least("a", "b")).alias("family"), F.count("*").alias("n_members"))
+    n_lanes = F.least(F.ceil(F.max("n_members") / _BLOCK_TEXTS), F.lit(parallelism(pairs.sparkSession)))
+    families = pivots.groupBy("family").agg(F.ceil(F.count("*") / _BLOCK_TEXTS).alias("blocks"), n_lanes.alias("lanes"))
+    block, lane = F.pmod(F.xxhash64("b"), "blocks"), F.pmod(F.xxhash64("a"), "lanes")
+    placed = hot_key_join(pairs, splittable_join(pivots, families, ["family"]), "b")
+    return placed.select(F.xxhash64("family", block, lane).alias("cell"), "a", "b")
+
+
+def _gathered(pairs: DataFrame, suspects: DataFrame, name: str) -> DataFrame:
+    """Each cell's nodes with their column ``name`` as ``item``: first its pivots, then its members with theirs."""
+    ends = F.array(record(node=F.col("a"), pivot=F.col("b")), record(node=F.col("b"), pivot=F.lit(None)))
+    roles = pairs.select("cell", F.inline(ends)).groupBy("cell", "node", F.isnotnull("pivot").alias("is_member"))
+    items = suspects.select("node", F.col(name).alias("item")).hint("merge")
+    visits = roles.agg(F.collect_list("pivot").alias("pivots")).join(items, "node")
+    return together_by(visits, "cell", parallelism(pairs.sparkSession)).sortWithinPartitions("cell", "is_member")
+
+
+def _sifted(visits: DataFrame, opened: Callable[[pa.Array], Iterable], passes: Callable[..., bool]) -> DataFrame:
+    """The pairs that pass. A task holds the pivots of one cell, and its members stream by."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = {}, None
+        for batch in batches:
+            columns, kept = (batch[name].to_pylist() for name in ("cell", "node", "pivots")), []
+            for item, cell, node, pivots in zip(opened(batch["item"]), *columns):
+                if cell != current:
+                    held, current = {}, cell
+                if not pivots:
+                    held[node] = item
+                kept += [(cell, node, pivot) for pivot in pivots if passes(item, held[pivot])]
+            yield pa.record_batch(list(np.array(kept, np.int64).reshape(-1, 3).T), ["cell", "a", "b"])
+
+    return visits.mapInArrow(sift, "cell long, a long, b long")
+
+
+def _shared_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Where the values that two sorted sets share stand when all values of both are merged."""
+    merged = np.sort(np.concatenate([first, second]), kind="stable")
+    return np.flatnonzero(merged[1:] == merged[:-1])
+
+
+def _spelled_shingles(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
+    words = text.lower().split()
+    return set(zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
 
 
 def _least_hashes(texts: list[bytes], shingle_words: int, keep: int | None) -> pa.StructArray:

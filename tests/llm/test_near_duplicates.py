@@ -94,11 +94,33 @@ def test_the_pairs_of_one_pivot_are_dealt_over_many_tasks_without_adaptive_execu
     suspects = spark.range(6401).selectExpr("id AS node", "string(id) AS body")
     static = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings(spark, SPLIT_JOINS | static):
-        rows = near_duplicates._with_both(pairs, suspects, "body").withColumn("task", F.spark_partition_id()).collect()
-    assert sorted((row.a, row.body_a, row.body_b) for row in rows) == [(a, str(a), "0") for a in range(1, 6401)]
+        visits = near_duplicates._gathered(near_duplicates._in_cells(pairs), suspects, "body")
+        rows = visits.withColumn("task", F.spark_partition_id()).collect()
+    pivots = {row.cell: row.item for row in rows if not row.is_member}
+    met = sorted((row.node, row.item, pivots[row.cell]) for row in rows if row.pivots == [0])
+    assert met == [(a, str(a), "0") for a in range(1, 6401)]
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
 
 
+def test_a_family_from_one_template_compares_no_pair_twice_and_moves_no_text_per_pair(spark, monkeypatch):
+    draw, template, compared, moves = random.Random(0), prose(200, "template"), [], []
+    confirmed, sifted = near_duplicates._confirmed, near_duplicates._sifted
+
+    def noting_pairs(pairs, *others):
+        compared.extend(frozenset(pair) for pair in pairs.collect())
+        return confirmed(pairs, *others)
+
+    def noting_moves(visits, *others):
+        moves.append(visits.count())
+        return sifted(visits, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", noting_pairs)
+    monkeypatch.setattr(near_duplicates, "_sifted", noting_moves)
+    texts = [edited(template, 4, draw) for _ in range(900)]
+    assert grouped(spark, texts) == by_all_pairs(dict(enumerate(texts)))
+    assert len(set(compared)) == len(compared) > 15 * sum(moves[1::2])
+
+
 def test_contraction_joins_chains_and_hubs_that_no_task_holds(spark):
     nodes = random.Random(0).sample(range(-1000, 1000), 400)
     links = [*zip(nodes[:150], nodes[1:151]), *((nodes[200], node) for node in nodes[201:300])]
