@@ -4,12 +4,14 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables (see
 ``sporeprint.llm.queries``). All but the last return the columns that they were given, further ones included, whatever
-their names. A null text counts as an empty one, any other column may be null, and no rows give no rows.
+their names. A null text counts as an empty one, any other column may be null, and no rows give no rows. Texts are
+never cut short to fit; a task needs up to some thirty times the size of the longest.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from sporeprint.llm.credentials import redact_credentials
 from sporeprint.llm.mixing import plan_mix
 from sporeprint.llm.near_duplicates import drop_near_duplicates
-from sporeprint.llm.queries import GOOD_SCORE, learn_quality, read_documents, source_weights, tokenize
+from sporeprint.llm.queries import GOOD_SCORE, learn_quality, read_documents, read_table, source_weights, tokenize
 from sporeprint.session import build_session
-from sporeprint.sources.locations import unique_name
+from sporeprint.sources.locations import locate, unique_name
 from sporeprint.workspace import shared_folder
 
 
@@ -35,12 +37,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask leaked credentials and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return redact_credentials(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
+    return _recounted(redact_credentials(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat rows until the sources have their weights. Repeats keep their id; null is a source too."""
-    return plan_mix(docs, source_weights).documents()
+    """Thin out and repeat rows until the sources have their weights. Repeats keep their id; null is a source too.
+
+    A source that whole documents cannot bring near its target also gives the first words of one more.
+    """
+    return _recounted(plan_mix(docs, source_weights).documents())
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,21 +65,42 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
-    Each result is written as Parquet and read back for the next stage: in ``output_dir``, which must not hold an
-    earlier run, or else in a new folder under ``spark.checkpoint.dir``.
+    Each result is written as Parquet and read back for the next stage: in ``output_dir``, or else in a new folder under
+    ``spark.checkpoint.dir``. Run again with the same ``output_dir`` on unchanged tables, it skips the stages that an
+    earlier run finished. Every attempt at a stage has a folder of its own, so a broken one is never read.
     """
-    folder = output_dir or f"{shared_folder(spark)}/corpus-{unique_name()}"
-    docs = read_documents(spark, sf_dir)
+    folder = locate(spark, output_dir).uri if output_dir else f"{shared_folder(spark)}/corpus-{unique_name()}"
+    docs, origin = read_documents(spark, sf_dir), _version_of_tables(spark, sf_dir) if output_dir else ""
     for number, (name, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/{number}_{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        prefix = f"{number}_{name}-{hashlib.sha256(origin.encode()).hexdigest()[:12]}-"
+        origin = output_dir and _finished(spark, folder, prefix)
+        if not origin:
+            origin = prefix + unique_name()
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{origin}")
+        docs = spark.read.parquet(f"{folder}/{origin}")
     return docs
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
+
+
+def _version_of_tables(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes with the name, size or time of any input file."""
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+    documents, labels = (read_table(spark, sf_dir, name).select(stamp) for name in ("documents", "labels"))
+    return str(documents.union(labels).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
+def _finished(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    results = locate(spark, folder)
+    attempts = (name for name in results.entries() if name.startswith(prefix))
+    return next((name for name in attempts if (results / name / "_SUCCESS").exists()), None)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and tokenize a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage; a rerun goes on where the last stopped")
     arguments = parser.parse_args()
     run(build_session(), arguments.tables, arguments.output)
