@@ -54,7 +54,8 @@ def encode_texts(
     what ``decode_tokens`` would give, without sending the ids to a second Python worker.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row gives one row,
-    whether its id is null or repeated. Other columns are not read.
+    whether its id is null or repeated. Other columns are not read, and no rows give no rows. A text is encoded whole,
+    in some thirty times its size.
     """
     vocabulary = ship_vocabulary(docs.sparkSession, tokenizer_file)
     texts = docs.select(F.col(id_column).alias("id"), or_empty(F.make_valid_utf8(text_column)).alias("text"))
@@ -135,10 +136,13 @@ def splice(
 
 
 def _with_keys(texts: DataFrame) -> DataFrame:
-    """Copies share a ``key``, so that their chunks travel once. Many copies get several, to occupy many tasks."""
+    """Copies share a ``key``, so that their chunks travel once. Many copies get several, to occupy many tasks.
+
+    A row's partition parts even the rows of one id. Should two scans disagree on it, less is reused and no id changes.
+    """
     hashed = texts.withColumn("key", F.xxhash64("text"))
     counted = hashed.join(F.broadcast(hot_keys(hashed, "key")), "key", "left")
-    lane = F.pmod(F.xxhash64("id"), F.coalesce("lanes", F.lit(1)))
+    lane = F.pmod(F.xxhash64("id", F.spark_partition_id()), F.coalesce("lanes", F.lit(1)))
     return counted.select("id", "text", F.xxhash64("key", lane).alias("key"))
 
 

@@ -48,7 +48,7 @@ class LanguageModel:
 
         A guess is ambiguous if its score leads the runner-up's by less than ``min_lead``; of tied languages the
         first by name wins. A text that is null or has no letter is ``und`` with score 0, and ambiguous. So is
-        every text if no language was learned.
+        every text if no language was learned. No other column is read, and a text takes some thirty times its size.
         """
         lettered = F.when(F.regexp_like(text, F.lit(_LETTER)), F.coalesce(text))
         return map_texts(lettered, _GUESS, lambda texts: self._guesses(texts, min_lead))
@@ -96,6 +96,7 @@ def train_language_model(
 
     Allow some hundred texts per language. Only their n-gram counts leave the executors. Rows without a language or
     without a letter teach nothing, repeated rows count once, and no rows give a model that knows no language.
+    Other columns are not read.
     """
     labelled = docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))

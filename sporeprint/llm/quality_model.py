@@ -47,7 +47,10 @@ class QualityModel:
     model: AdditiveModel
 
     def score(self, text: str | Column) -> Column:
-        """The chance, from 0 to 1, that a text is good, from the whole text alone. Null scores as the empty text."""
+        """The chance, from 0 to 1, that a text is good, from the whole text alone. Null scores as the empty text.
+
+        No other column is read, and a text takes some twenty times its size.
+        """
         return map_texts(text, "double", lambda texts: pa.array(self.model.probabilities(text_features(texts))))
 
     def weakest_point(self, text: str | Column) -> Column:
@@ -74,7 +77,7 @@ def train_quality_model(
 
     Only the statistics of the sample leave the executors, and no text is shuffled. Other labels, null ones and those
     without a document are ignored. An id with several labels counts once with their mean, and an id with several
-    texts with one of them, the same on every run. Without any label, every text scores 0.5.
+    texts with one of them, the same on every run. Without any label, every text scores 0.5. Other columns are not read.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("double").alias("label"))

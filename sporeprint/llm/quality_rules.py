@@ -69,7 +69,8 @@ def apply_quality_rules(
       ``n_ellipsis_lines``
 
     All are 0 for a null or empty text. Every row is judged alone and stays, repeated or not. Columns that have the
-    name of an added one are replaced. The default stop words suit English, German, French and Spanish.
+    name of an added one are replaced. The default stop words suit English, German, French and Spanish. No rows give
+    no rows. A text is measured whole, which takes some 300 bytes a word.
     """
     known = _measures(stop_words)
     used = list(dict.fromkeys(name for rule in rules for name in (rule.count, rule.per) if name))

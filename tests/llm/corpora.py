@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 
 import pyarrow.parquet as pq
 
@@ -55,6 +56,19 @@ def stored(folder, name="documents"):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def with_changed_rows(folder, copy, name, change):
+    """A copy of a folder's documents and labels, in which ``change`` gives new values for each row of one table."""
+    for each in ("documents", "labels"):
+        rows = pq.read_table(f"{folder}/{each}.parquet")
+        changed = [row | change(row) if each == name else row for row in rows.to_pylist()]
+        pq.write_table(rows.from_pylist(changed, rows.schema), copy / f"{each}.parquet")
+    return str(copy)
+
+
+def fold_of(doc_id, n_folds):
+    return zlib.crc32(str(doc_id).encode()) % n_folds
+
+
 def by_id(result, key="doc_id"):
     return {row[key]: row for row in result.collect()}
 

@@ -1,10 +1,12 @@
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sporeprint.workspace import local_rows
-from tests.llm.corpora import awkward, documents, sha256, stored
+from sporeprint.workspace import local_rows, materialize
+from tests.llm.corpora import awkward, documents, prose, sha256, stored, table, with_clashing_columns, words_of
 
 
 def run_stages(spark, tables, folder):
@@ -39,3 +41,51 @@ def test_awkward_and_empty_tables_pass_all_stages(spark, tmp_path, is_empty):
     assert all(result.columns == docs.columns for result in passed)
     assert [result.count() for result in passed[:3]] == ([0, 0, 0] if is_empty else [12, 11, 11])
     assert encoded.count() == passed[-1].count()
+
+
+def test_each_stage_decides_on_awkward_rows_as_it_says(spark, tiny):
+    good = {label["doc_id"] for label in stored(tiny, "labels") if label["quality"] == 1}
+    a, b, c = sorted((doc["text"] for doc in stored(tiny) if doc["doc_id"] in good), key=len)[20:23]
+    # The junk and the password are made up for the test.
+    junk, leak = "BUY $$$ NOW !!! " * 40, f'{c} password = "made!up pass"'
+    rows = [(None, a, None, None), (None, b, "en", "web"), (3, leak, "en", "web"), (3, leak, "en", "web")]
+    docs = with_clashing_columns(table(spark, [*rows, (4, junk, "en", "web")]))
+    classify, deduplicate, redact, mix, encode = (stage for _, stage in corpus_pipeline.STAGES)
+
+    def applied(stage, docs):
+        result = materialize(stage(spark, docs, tiny))
+        assert result.columns == docs.columns
+        return result, Counter(row.text for row in result.collect())
+
+    docs, texts = applied(classify, docs)
+    assert texts == {a: 1, b: 1, leak: 2}
+    docs, texts = applied(deduplicate, docs.union(with_clashing_columns(table(spark, [(5, None, None, None)] * 2))))
+    assert texts == {a: 1, b: 1, leak: 1, None: 2}
+    docs, texts = applied(redact, docs)
+    assert texts == {a: 1, b: 1, f'{c} [REDACTED]"': 1, None: 2}
+    mixed, taken, total = applied(mix, docs)[0], Counter(), sum(len(words_of(text)) for text in texts)
+    for row in mixed.collect():
+        taken[row.source] += len(words_of(row.text))
+        assert row.n_chars == len(row.text or "")
+    assert taken == pytest.approx({"web": total * 5 / 7, None: total * 2 / 7}, rel=0.02)
+    decoded = Counter(row.decoded_sha256 for row in encode(spark, mixed, tiny).collect())
+    assert decoded == Counter(sha256(row.text or "") for row in mixed.collect())
+
+
+def test_a_rerun_skips_finished_stages_unless_the_tables_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, folder):
+        calls.append(docs.first().lang)
+        failure = F.raise_error("crash made up for the test") if len(calls) == 2 else F.lit("+")
+        return docs.withColumn("lang", F.concat("lang", failure))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    documents(spark, [prose(9, 1)]).write.parquet(str(tmp_path / "documents.parquet"))
+    local_rows(spark, [(0, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "stages"))
+    with pytest.raises(Exception, match="crash made up"):
+        run()
+    assert run().collect() == run().collect() and calls == ["en", "en+", "en+", "en++"]
+    documents(spark, [prose(9, 2)]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    assert run().count() == 2 and calls[4:] == ["en", "en+", "en++"]

@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import combinations
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sporeprint.llm.language_id import LanguageModel, codewords, train_language_model
 from sporeprint.llm.queries import identify_languages
-from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, stored, table
+from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, fold_of, stored, table, with_changed_rows
 
 ALPHABETS = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop", "ee": "абвг", "ff": "αβγδ", "gg": "aeim"}
 
@@ -39,6 +40,30 @@ def test_held_out_documents_get_their_language(spark, tables):
     assert all(0 <= got.score <= 1 and (row["text"] or got.lang_pred == "und") for row, got in rows)
 
 
+def test_held_out_languages_and_all_sources_change_no_prediction(spark, tiny, tmp_path):
+    def mislabelled(row):
+        return {"source": "other"} | ({"lang": "xx"} if fold_of(row["doc_id"], 4) == 2 else {})
+
+    rows = by_id(identify_languages(spark, tiny))
+    assert all(row.held_out == (fold_of(key, 4) == 2) for key, row in rows.items())
+    assert by_id(identify_languages(spark, with_changed_rows(tiny, tmp_path, "documents", mislabelled))) == rows
+
+
+def test_guesses_equal_adding_up_n_grams_one_by_one(spark, model):
+    texts = [f"{made_up(a, 0, 1)}, {made_up(b, 0, 1).upper()}!" for a, b in combinations(ALPHABETS, 2)]
+    for text, guess in zip(texts, guesses(model, documents(spark, texts)), strict=True):
+        letters = " " + "".join(letter if letter.isalpha() else " " for letter in text.lower())
+        grams = [f"{letters}   ".encode()[at : at + n] for at in range(len(letters.encode())) for n in (1, 2, 3, 4)]
+        buckets = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 16 for gram in grams]
+        margins = [sum(weights[bucket] for bucket in buckets) / math.sqrt(len(grams)) for weights in model.weights]
+        odds = {
+            lang: math.prod((1 + math.exp(-bit * margin)) ** -weight for bit, weight, margin in zip(*rows, margins))
+            for lang, *rows in zip(model.languages, model.codewords, model.trust)
+        }
+        best = max(odds, key=odds.get)
+        assert guess[:2] == (best, pytest.approx(odds[best] / sum(odds.values()), rel=1e-4))
+
+
 def test_seven_languages_are_told_apart_in_any_case(spark, model):
     found = guesses(model, documents(spark, [made_up(lang, "new").upper() for lang in ALPHABETS]))
     assert [(guess.lang, guess.ambiguous) for guess in found] == [(lang, False) for lang in ALPHABETS]

@@ -1,11 +1,16 @@
+import math
+import re
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from sporeprint.llm.additive_model import fit_additive_model
 from sporeprint.llm.quality_model import FEATURES, text_features, train_quality_model
-from sporeprint.llm.queries import score_quality
+from sporeprint.llm.queries import learn_quality, score_quality
+from sporeprint.llm.stop_words import ALL_STOP_WORDS
 from sporeprint.workspace import local_rows
-from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, prose, stored
+from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, fold_of, prose, stored, with_changed_rows
 
 LABELS = "doc_id long, quality int"
 
@@ -18,6 +23,40 @@ def test_held_out_documents_get_their_label(spark, tables):
         assert np.mean([row.predicted == quality for row in marked if row.held_out]) > 0.93
 
 
+def test_held_out_labels_change_no_score(spark, tiny, tmp_path):
+    def reversed_if_held_out(row):
+        return {"quality": 1 - row["quality"]} if fold_of(row["doc_id"], 3) == 1 else {}
+
+    rows = by_id(score_quality(spark, tiny))
+    assert all(row.held_out == (fold_of(key, 3) == 1) for key, row in rows.items())
+    assert by_id(score_quality(spark, with_changed_rows(tiny, tmp_path, "labels", reversed_if_held_out))) == rows
+
+
+def plain_features(text):
+    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
+    phrases, n = list(zip(words, words[1:], words[2:])), max(len(words), 1)
+    kinds = (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[.,;:?]", rb"[!#$%&*+/<=>@\\^_`{|}~]", rb"[\x80-\xff]")
+    return [
+        *(len(re.findall(kind, text)) / max(sum(map(len, words)), 1) for kind in kinds),
+        np.log1p(len(words)),
+        sum(map(len, words)) / n,
+        np.log1p(len(words) / max(len(lines), 1)),
+        sum(len(word) == 1 for word in words) / n,
+        sum(word.decode() in ALL_STOP_WORDS for word in words) / n,
+        sum(a == b for a, b in pairwise(words)) / n,
+        1 - (len(words) - len(set(words))) / n,
+        (len(phrases) - len(set(phrases))) / n,
+        (len(lines) - len(set(lines))) / max(len(lines), 1),
+    ]
+
+
+def test_scores_equal_the_tables_entries_for_plainly_counted_features(spark, tiny):
+    model, rows = learn_quality(spark, tiny).model, by_id(score_quality(spark, tiny))
+    for doc in stored(tiny):
+        entries = model.contributions(np.array([plain_features(doc["text"].encode())]))
+        assert rows[doc["doc_id"]].score == pytest.approx(1 / (1 + math.exp(-model.intercept - entries.sum())))
+
+
 def test_pairs_learn_what_no_single_feature_shows():
     features = np.random.default_rng(0).random((4000, 4))
     labels = ((features[:, 1] > 0.5) ^ (features[:, 3] > 0.5)).astype(float)

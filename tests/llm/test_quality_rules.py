@@ -1,10 +1,12 @@
+import random
 import re
 
 import pytest
 
-from sporeprint.llm.quality_rules import Rule, apply_quality_rules
+from sporeprint.llm.quality_rules import RULES, Rule, apply_quality_rules
 from sporeprint.llm.queries import check_quality_rules, read_table
 from sporeprint.llm.queries_sql import BASE_QUALITY_MEASURES
+from sporeprint.llm.stop_words import ALL_STOP_WORDS
 from tests.comparison import assert_matches_sql, plan_of
 from tests.llm.corpora import AWKWARD_ROWS, awkward, by_id, documents, prose, stored, words_of
 
@@ -19,6 +21,37 @@ def test_measures_match_the_sql_and_verdicts_the_labels(spark, tables):
     assert sum(right) / len(right) > 0.99
 
 
+def plain_measures(text):
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    phrases = list(zip(words, words[1:], words[2:]))
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_letterless_words": sum(not any(map(str.isalpha, word)) for word in words),
+        "n_stop_words": sum(word[0].lower() + word[1:] in ALL_STOP_WORDS for word in words),
+        "n_symbols": sum(character in "#*$%&|<>" for character in text),
+        "n_capitals": sum(map(str.isupper, text)),
+        "n_repeat_words": len({at + k for at, each in enumerate(phrases) if phrases.count(each) > 1 for k in range(3)}),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_bullet_lines": sum(line.lstrip(" ")[:2] in ("- ", "* ", "• ") for line in lines),
+        "n_ellipsis_lines": sum(line.rstrip(" ").endswith("...") or line.endswith("…") for line in lines),
+    }
+
+
+def test_all_measures_and_verdicts_equal_plain_counting_on_random_texts(spark):
+    draw = random.Random(0)
+    pieces = [*prose(12, 0).split(), "the", "The", "ÉTÉ", "🍄", "42", "<b>", "\n", "\n- ", "...\n", "…\n", "\t"]
+    texts = [" ".join(draw.choices(draw.sample(pieces, 9), k=draw.randrange(120))) for _ in range(300)]
+    rows = apply_quality_rules(documents(spark, texts)).collect()
+    for row in rows:
+        counts = plain_measures(row.text)
+        values = {rule: counts[rule.count] / per for rule in RULES if (per := counts.get(rule.per, 1))}
+        failed = [rule.name for rule, x in values.items() if not (rule.at_least or 0) <= x <= (rule.at_most or x)]
+        assert {name: row[name] for name in counts} == counts and (row.failed_rules, row.kept) == (failed, not failed)
+    assert 0 < sum(row.kept for row in rows) < len(rows)
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     # Junk that is made up for the test.
     good, lines = prose(100, "good"), [prose(10, number) for number in range(10)]
