@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sporeprint.functions.randomness import scramble
-from sporeprint.llm.batches import as_bytes, list_array, map_texts, packed, portions, unpacked_portions
-from sporeprint.llm.columns import attach_by_text, or_empty, text_digest
+from sporeprint.llm.batches import list_array, map_texts, packed, unpacked_portions
+from sporeprint.llm.columns import text_digest
 from sporeprint.llm.hashing import Words, rolling_hash
-from sporeprint.operators.joins import splittable_join
+from sporeprint.operators.joins import hot_key_join, splittable_join
 from sporeprint.workspace import as_table
 
 Batches = Iterator[pa.RecordBatch]
@@ -71,11 +71,12 @@ def remove_repeats(
     """
     if not 1 <= anchor_words <= min_words or max_group < 1:
         raise ValueError("anchor_words must lie between 1 and min_words, and a group needs a seed.")
-    rows = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-    matches = _find_matches(rows.withColumn("digest", text_digest("text")), min_words, anchor_words, max_group)
-    spans = matches.groupBy("digest").agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("value"))
-    marked, name = attach_by_text(rows, "text", spans)
-    cut = marked.withColumnRenamed(name, "spans").mapInArrow(_cut_texts, from_arrow_schema(_CUT).add(rows.schema["id"]))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = rows.withColumns({"digest": text_digest("text"), "body": packed("text")})
+    matches = _find_matches(rows, min_words, anchor_words, max_group)
+    spans = matches.groupBy("digest").agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("spans"))
+    marked = hot_key_join(rows.drop("text"), spans.hint("merge"), "digest", "left")
+    cut = marked.mapInArrow(_cut_texts, from_arrow_schema(_CUT).add(rows.schema["id"]))
     return cut.select(F.col("id").alias(id_column), *_CUT.names)
 
 
@@ -89,7 +90,7 @@ def _find_matches(rows: DataFrame, min_words: int, anchor_words: int, max_group:
 
     shared = _with_groups(texts.select("digest", F.inline("anchors")), max_group)
     wanted = shared.groupBy("digest").agg(F.collect_list(F.struct(*_ANCHOR, "lanes", "is_pivot")).alias("seeds"))
-    bodies = rows.select("digest", packed("text").alias("body")).dropDuplicates(["digest"])
+    bodies = rows.select("digest", "body").dropDuplicates(["digest"])
     seeds = bodies.join(wanted.hint("merge"), "digest").mapInArrow(_cut_seeds, from_arrow_schema(_SEEDS))
     while True:
         found = as_table(_extended(seeds, min_words))
@@ -163,9 +164,6 @@ class _Seed(NamedTuple):
     backwards: list[bytes]
     forwards: list[bytes]
 
-    def match(self, left: int, right: int) -> tuple:
-        return None, None, self.at - left, self.at + right, self.digest, None
-
     def under(self, anchor: int) -> tuple:
         words = b" ".join([*reversed(self.backwards), *self.forwards])
         return anchor, self.at, self.at - len(self.backwards), self.at + len(self.forwards), self.digest, words
@@ -175,24 +173,25 @@ def _extend_groups(batches: Batches, min_words: int) -> Batches:
     for batch in batches:
         for first in range(0, len(batch), _GROUPS_AT_ONCE):
             groups = batch[first : first + _GROUPS_AT_ONCE].to_pylist()
-            yield _batch([row for group in groups for row in dict.fromkeys(_extend_group(group, min_words))], _FOUND)
+            yield _batch([row for group in groups for row in _extend_group(group, min_words)], _FOUND)
 
 
 def _extend_group(group: dict, min_words: int) -> Iterator[tuple]:
     """The matches in one lane. Seeds that part from the pivot are finished here only if there is no other lane."""
-    seeds = []
+    seeds, reach = [], defaultdict(lambda: (0, 0))
     for row in sorted(group["seeds"], key=lambda row: not row["is_pivot"]):
         words, n_before = row["words"].split(), row["at"] - row["start"]
         seeds.append(_Seed(row["digest"], row["at"], words[:n_before][::-1], words[n_before:]))
         for start in (row["start"], *row["twins"]) if row["twins"] else ():
-            yield seeds[-1]._replace(at=start).match(0, len(words))
+            reach[row["digest"], start + n_before] = n_before, len(words) - n_before
     waiting = [seeds]
     while waiting:
         (pivot, *others), parted = waiting.pop(), defaultdict(list)
         for seed in others:
             left, right = _agreement(pivot.backwards, seed.backwards), _agreement(pivot.forwards, seed.forwards)
-            if left + right >= min_words:
-                yield from (pivot.match(left, right), seed.match(left, right))
+            # All matches of a seed hold its anchor, so together they are one run.
+            for place in (pivot[:2], seed[:2]) if left + right >= min_words else ():
+                reach[place] = max(reach[place][0], left), max(reach[place][1], right)
             for difference, rest in _beyond(seed, left, right, min_words):
                 parted[difference].append(rest)
         for difference, alike in parted.items():
@@ -201,6 +200,7 @@ def _extend_group(group: dict, min_words: int) -> Iterator[tuple]:
                 yield from (seed.under(longer) for seed in alike)
             elif len(alike) > 1:
                 waiting.append(alike)
+    yield from ((None, None, at - left, at + right, digest, None) for (digest, at), (left, right) in reach.items())
 
 
 def _agreement(first: list[bytes], second: list[bytes]) -> int:
@@ -218,7 +218,7 @@ def _beyond(seed: _Seed, left: int, right: int, min_words: int) -> Iterator[tupl
 
 
 def _cut_texts(batches: Batches) -> Batches:
-    for rows, texts in ((batch[some], texts) for batch in batches for some, texts in portions(as_bytes(batch["text"]))):
+    for rows, texts in unpacked_portions(batches):
         words, results = Words(texts), []
         for row, (text, listed) in enumerate(zip(texts, rows["spans"])):
             repeats = _maximal(listed.values.to_numpy().reshape(-1, 2)) if listed.is_valid else []
