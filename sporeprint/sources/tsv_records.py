@@ -63,12 +63,12 @@ def read_records(
         lines.select("id", "group", "bit", "value")
         .join(bounded(_splits(groups), n_splits), F.expr("id >> 33 = task AND id >= first_id AND id <= last_id"))
         .join(bounded(marks, n_marked), ["first_id", "group"], "left")
-        .selectExpr("*", f"id + shift - {n_skipped} AS record_no", "getbit(joined, bit) <=> 1 AS is_fragment")
+        .selectExpr("*", f"id + shift - {n_skipped} AS record_no")
         .where("record_no > header_no")
     )
-    records = numbered.where("NOT is_fragment").select("file", "record_no", "value")
+    records = numbered.where("NOT getbit(joined | skipped, bit) <=> 1").select("file", "record_no", "value")
     if has_long_records:
-        records = records.union(_joined_up(numbered.where("is_fragment"), max_record_bytes))
+        records = records.union(_joined_up(numbered.where("getbit(joined, bit) = 1"), max_record_bytes))
     without_return = r"if(endswith(value, '\r'), string(substr(binary(value), 1, octet_length(value) - 1)), value)"
     return records.selectExpr("file", "record_no", f"{without_return} AS text")
 
