@@ -208,7 +208,8 @@ class _Learner:
         return tally, gradient
 
     def step(self, tally: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        self.descent.step(gradient / int(tally[0]), self.plateau.lr)
+        """All samples weigh the same, so the few of a short last batch cannot undo the epoch."""
+        self.descent.step(gradient / (self.recipe.batch_size or int(tally[0])), self.plateau.lr)
         return tally
 
 
