@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression triples the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every class that generated code names is first asked of the driver.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
