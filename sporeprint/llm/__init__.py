@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filter, deduplicate, redact, mix and tokenize.
+"""Preparing a text corpus for language-model training: filter, repair, deduplicate, redact, mix, tokenize, shard.
 
 Each module holds one operator on DataFrames; ``queries`` applies them to a folder of tables. Nothing else in the
 library depends on this package.
