@@ -8,13 +8,13 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import lru_cache
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +23,7 @@ class Location:
     """A file or folder on a mounted file system, HDFS or an object store."""
 
     uri: str
-    filesystem: FileSystem = field(compare=False, repr=False)
+    filesystem: FileSystem | _ThroughSpark = field(compare=False, repr=False)
     path: str = field(repr=False)
 
     def __truediv__(self, relative: str) -> Location:
@@ -110,7 +110,42 @@ def locate(spark: SparkSession, where: PathLike) -> Location:
             raise ValueError(f"{uri!r} must be an absolute path or a URI on {default}")
     if uri.startswith("file:"):
         return Location(uri, LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/"))
-    return Location(uri, *FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri)))
+    try:
+        return Location(uri, *FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri)))
+    except (pa.ArrowException, OSError):
+        return Location(uri, _ThroughSpark(spark), uri)
+
+
+class _ThroughSpark:
+    """Just enough of a file system to find Parquet tables on storage that Spark can open and PyArrow cannot."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+
+    def get_file_info(self, where: str | FileSelector) -> FileInfo | list[FileInfo]:
+        storage, path = self._open(where.base_dir if isinstance(where, FileSelector) else where)
+        if isinstance(where, FileSelector):
+            return [self._described(status) for status in storage.listStatus(path)]
+        if not storage.exists(path):
+            return FileInfo(where, FileType.NotFound)
+        return self._described(storage.getFileStatus(path))
+
+    def open_input_stream(self, where: str, compression: None = None) -> pa.NativeFile:
+        storage, path = self._open(where)
+        with closing(storage.open(path)) as stream:
+            return pa.BufferReader(bytes(stream.readAllBytes()))
+
+    def create_dir(self, where: str) -> None:
+        raise OSError(f"Tables can be read from {where}, but loose files need storage that PyArrow can open")
+
+    def _open(self, uri: str) -> tuple:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(uri)
+        return path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()), path
+
+    @staticmethod
+    def _described(status) -> FileInfo:
+        kind = FileType.File if status.isFile() else FileType.Directory
+        return FileInfo(status.getPath().toString(), kind, size=status.getLen())
 
 
 def unique_name() -> str:

@@ -91,6 +91,14 @@ def test_each_number_of_a_listing_goes_to_one_writer(spark, tmp_path):
     assert sorted(listing.current()["folders"]) == list(range(200))
 
 
+def test_tables_are_found_on_storage_that_only_spark_can_open(spark, tmp_path):
+    Table(spark, tmp_path / "versioned").replace(spark.range(3))
+    spark.range(2).write.parquet(str(tmp_path / "plain.parquet"))
+    with settings(spark, {"fs.viewfs.mounttable.store.link./tables": tmp_path.as_uri()}):
+        found = [ids(read_table(spark, "viewfs://store/tables", name)) for name in ("versioned", "plain")]
+    assert found == [[0, 1, 2], [0, 1]]
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="head_weights"):
         read_table(spark, tmp_path, "head_weights")
