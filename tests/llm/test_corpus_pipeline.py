@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sporeprint.llm.mixing import plan_mix
+from sporeprint.llm.queries import source_weights
 from sporeprint.workspace import local_rows, materialize
 from tests.llm.corpora import awkward, documents, prose, sha256, stored, table, with_clashing_columns, words_of
 
@@ -27,7 +29,12 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small, tmp_pa
     changed = {row.doc_id for row in redacted if row.text != docs[row.doc_id]["text"]}
     assert changed and changed == {row.doc_id for row in distinct if 'token = "' in row.text}
     assert all("token =" not in row.text and row.n_chars == len(row.text) for row in redacted)
-    assert set(mixed) < set(redacted) and max(Counter(mixed).values()) == 3
+    whole, parts = {row.doc_id: row for row in redacted}, set(mixed) - set(redacted)
+    assert set(mixed) - parts < set(redacted) and max(Counter(row.doc_id for row in mixed).values()) == 3
+    assert all(whole[row.doc_id].text.startswith(row.text) and row.n_chars == len(row.text) for row in parts)
+    assert len({row.source for row in parts}) == len(parts)
+    taken = Counter(row.source for row in mixed for _ in words_of(row.text))
+    assert taken == pytest.approx(plan_mix(results[2], source_weights).targets, rel=0.0105)
     decoded = Counter((row.doc_id, row.decoded_sha256) for row in encoded)
     assert decoded == Counter((row.doc_id, sha256(row.text)) for row in mixed)
 
