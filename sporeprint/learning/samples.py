@@ -124,6 +124,7 @@ class Schedule:
     batch_size: int
     local_steps: int
     replicas: int
+    all_views: bool
     seed: int
 
     @property
@@ -157,11 +158,12 @@ class Samples:
         inputs = f"slice(features, 1, {self.n_inputs}) AS inputs"
         return Share(rows.selectExpr("0 AS stint", "0 AS batch", "0L AS draw", inputs, "labels"), n_tasks)
 
-    def as_one_batch(self, epoch: int, seed: int) -> Share:
-        """The train samples where they lie, each with its draw and its view for the epoch."""
+    def as_one_batch(self, epoch: int, schedule: Schedule) -> Share:
+        """The train samples where they lie, each with its draw for the epoch, and in one view or in all."""
         view = f"int(shiftrightunsigned(draw, 56) % {self.n_views})"
-        inputs = f"slice(features, {view} * {self.n_inputs} + 1, {self.n_inputs}) AS inputs"
-        drawn = self.splits["train"].rows.withColumn("draw", draw(f"epoch {epoch}", seed, "place"))
+        one_view = f"slice(features, {view} * {self.n_inputs} + 1, {self.n_inputs})"
+        inputs = f"{'features' if schedule.all_views else one_view} AS inputs"
+        drawn = self.splits["train"].rows.withColumn("draw", draw(f"epoch {epoch}", schedule.seed, "place"))
         shown = drawn.selectExpr("place", "0 AS stint", "0 AS batch", "draw", inputs, "labels")
         return Share(shown, self.splits["train"].n_tasks)
 
@@ -171,7 +173,7 @@ class Samples:
         Several rounds are stored as the partitions of a table, so that each of them reads only its own rows.
         """
         position = shuffled("place", self.n_train, f"epoch {epoch}", schedule.seed)
-        placed = self.as_one_batch(epoch, schedule.seed).rows.withColumn("place", position)
+        placed = self.as_one_batch(epoch, schedule).rows.withColumn("place", position)
         batched = placed.withColumn("batch", F.expr(f"place DIV {schedule.batch_size}"))
         dealt = batched.withColumn("stint", F.expr(f"int(batch * {schedule.n_stints} DIV {schedule.n_batches})"))
         stints = dealt.repartitionById(schedule.n_stints, "stint")

@@ -38,6 +38,7 @@ class Recipe:
     batch_size: the samples of one update; an epoch's last batch may be short. 0 makes all samples one batch.
     local_steps: the most batches that a task takes before its weights are averaged with those of the other tasks.
     replicas: the tasks that train at the same time; 0 takes the square root of all that an epoch needs.
+    all_views: average each sample over all its orientations instead of drawing one, which is steadier and slower.
     lr: the starting learning rate; the defaults suit 32 features, and a wider backbone wants a lower one.
     optimiser: how a gradient becomes a step.
     dropout: the share of hidden units, or else of the heads' features, that is silenced during training.
@@ -59,6 +60,7 @@ class Recipe:
     batch_size: int = 256
     local_steps: int = 64
     replicas: int = 0
+    all_views: bool = False
     lr: float = 0.1
     optimiser: Literal["adam", "rmsprop"] = "adam"
     dropout: float = 0.0
@@ -80,7 +82,7 @@ class Recipe:
             raise ValueError("batch_size and replicas cannot be negative, and local_steps must be at least 1")
 
     def schedule(self, n_samples: int) -> Schedule:
-        return Schedule(n_samples, self.batch_size, self.local_steps, self.replicas, self.seed)
+        return Schedule(n_samples, self.batch_size, self.local_steps, self.replicas, self.all_views, self.seed)
 
 
 @dataclass(frozen=True)
@@ -170,7 +172,7 @@ def fit(
     """
     schedule, *others = {recipe.schedule(samples.n_train) for recipe in recipes.values()}
     if others:
-        raise ValueError("Recipes that share their passes must agree in batch_size, local_steps, replicas and seed")
+        raise ValueError("Recipes that share their passes must agree in all that goes into their schedule")
     runs = [_Run(Fit(name, recipe, start), on_figures, on_best) for name, recipe in recipes.items()]
     phases = ("val", "train") if any(recipe.must_beat_start for recipe in recipes.values()) else ("val",)
     measured, running, epoch = [samples.plain(phase) for phase in phases], runs, 0
@@ -199,13 +201,15 @@ class _Learner:
         return self.shape.viewing(self.descent.arrays[0])
 
     def gradient(self, piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-        """The tally and the summed gradient of some samples."""
+        """The tally and the summed gradient of some samples. One that comes in several views counts once."""
         network, tally, gradient = self.network, np.zeros(_TALLY), np.zeros_like(self.descent.arrays[0])
-        masks = network.dropout_masks(self.recipe.dropout, piece.draws)
-        outputs = network.activations(piece.inputs.astype(network.precision, copy=False), masks)
-        errors = _score(network, outputs[-1], piece.labels, tally)
+        inputs = piece.inputs.reshape(-1, network.n_inputs).astype(network.precision, copy=False)
+        n_views = len(inputs) // len(piece.inputs)
+        masks = network.dropout_masks(self.recipe.dropout, piece.draws.repeat(n_views))
+        outputs = network.activations(inputs, masks)
+        errors = _score(network, outputs[-1], piece.labels.repeat(n_views, axis=0), tally)
         network.backpropagate(outputs, masks, errors, network.viewing(gradient), self.recipe.frozen_layers)
-        return tally, gradient
+        return tally / n_views, gradient / n_views
 
     def step(self, tally: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """All samples weigh the same, so the few of a short last batch cannot undo the epoch."""
@@ -262,7 +266,7 @@ def _train_epoch(samples: Samples, epoch: int, schedule: Schedule, learners: Seq
         return ([part for learner in learners for part in learner.gradient(piece)] for piece in pieces)
 
     sizes = [size for learner in learners for size in (_TALLY, learner.shape.n_parameters)]
-    sums = samples.as_one_batch(epoch, schedule.seed).add_up(gradients, sizes)
+    sums = samples.as_one_batch(epoch, schedule).add_up(gradients, sizes)
     return np.array(list(map(_Learner.step, learners, sums[0::2], sums[1::2])))
 
 

@@ -61,6 +61,8 @@ __all__ = [
 ]
 
 LINEAR = Recipe()
+# Under a frozen backbone the features of every orientation are stored anyway.
+FROM_PICTURES = Recipe(all_views=True)
 FULL_BATCH = Recipe(batch_size=0, lr=0.005, monitor="none")
 RESUMED = Recipe(epochs=40, lr=0.02, stop_min_delta=0.002, must_beat_start=True)
 PRETRAINING = Recipe(lr=0.03, dropout=0.2, frozen_layers=len(BACKBONE_LAYERS), keep_before_stop=True)
@@ -269,7 +271,7 @@ def train_from_image_folder(
     backbone: PathLike = COSINE,
     augmentation: Augmentation = "mirror",
     genus_head: bool = False,
-    recipe: Recipe = LINEAR,
+    recipe: Recipe = FROM_PICTURES,
 ) -> DataFrame:
     """The whole training run: from a labelled image folder to a saved species head on a frozen backbone.
 
