@@ -26,8 +26,9 @@ from sporeprint.learning.rules import AccuracyPlateau, EarlyStop, LossPlateau, P
 from sporeprint.learning.samples import MAX_CLASSES, Piece, Samples, Schedule, Share
 from sporeprint.workspace import log
 
-# A tally holds sums over samples: their number, each head's known labels and loss, and the hits within the top k.
-_TALLY = 1 + 2 * len(HEADS) + TOP_K
+# A tally holds sums over samples: their number, each head's known labels and loss, the right genera, and the species
+# within the top k.
+_TALLY = 2 + 2 * len(HEADS) + TOP_K
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,7 @@ class Recipe:
     factor: what a cut multiplies the learning rate by.
     must_beat_start: keep only an epoch whose loss on the train samples is below that of the starting weights.
     keep_before_stop: never keep the epoch that stops the run, nor one without a single right val sample.
+    best_per_head: where the heads share no layer, keep the genus head from the epoch of its own best val accuracy.
     max_classes: refuse samples with more classes, since the weights of all classes travel to every task.
     seed: decides initial weights, shuffles, dropout and flips.
     """
@@ -74,6 +76,7 @@ class Recipe:
     factor: float = 0.25
     must_beat_start: bool = False
     keep_before_stop: bool = False
+    best_per_head: bool = False
     max_classes: int = MAX_CLASSES
     seed: int = 42
 
@@ -95,13 +98,15 @@ class Figures:
     n_samples: int
     species_loss: float
     genus_loss: float
+    genus_accuracy: float
     top_k: Sequence[float]
 
     @classmethod
     def of(cls, epoch: int, phase: str, lr: float, tally: np.ndarray) -> Figures:
         n_samples, n_species, species_loss, n_genus, genus_loss, *hits = tally.tolist()
         losses = species_loss / n_species if n_species else math.nan, genus_loss / n_genus if n_genus else 0.0
-        return cls(epoch, phase, lr, int(n_samples), *losses, [count / n_samples for count in hits])
+        genus_accuracy, *top_k = (count / n_samples for count in hits)
+        return cls(epoch, phase, lr, int(n_samples), *losses, genus_accuracy, top_k)
 
     @property
     def loss(self) -> float:
@@ -227,6 +232,10 @@ class _Run:
         self.fit, self.stop = fit, EarlyStop(recipe.stop_patience, recipe.stop_min_delta)
         self._on_figures, self._on_best = on_figures, on_best
         self._began, self._start_loss = time.monotonic(), math.nan
+        # Marks the weights that are kept from another epoch than the species head's.
+        self._apart, self._best_genus = np.zeros(fit.network.n_parameters, bool), -math.inf
+        if recipe.best_per_head and "genus" in fit.network.heads and not fit.network.body:
+            fit.network.viewing(self._apart).layers["genus"][:] = True
 
     def record(self, epoch: int, phase: str, tally: np.ndarray) -> Figures:
         figures = Figures.of(epoch, phase, self.learner.plateau.lr, tally)
@@ -251,8 +260,15 @@ class _Run:
             may_keep &= not fit.best_epoch or val.accuracy - recipe.stop_min_delta > fit.best_val.accuracy
             may_keep &= not recipe.keep_before_stop or (val.accuracy > 0 and not self.stop.stopped)
         fit.seconds = time.monotonic() - self._began
-        if may_keep:
-            fit.descent, fit.best_epoch, fit.best_val = self.learner.descent.copy(), epoch, val
+        improved = np.full(len(self._apart), may_keep)
+        if val and fit.descent:
+            improved[self._apart] = val.genus_accuracy > self._best_genus
+            self._best_genus = max(self._best_genus, val.genus_accuracy)
+        if improved.any():
+            fit.descent = fit.descent or self.learner.descent.copy()
+            np.copyto(fit.descent.arrays, self.learner.descent.arrays, where=improved)
+            if may_keep:
+                fit.descent.steps, fit.best_epoch, fit.best_val = self.learner.descent.steps, epoch, val
             fit.network = self.learner.shape.viewing(fit.descent.arrays[0])
             self._on_best(fit)
 
@@ -317,6 +333,8 @@ def _score(network: Network, features: np.ndarray, labels: np.ndarray, tally: np
         tally[1 + 2 * i : 3 + 2 * i] += len(known), -log_probabilities[known, truth[known]].sum()
         if head == "species":
             tally[-TOP_K:] += np.bincount(label_ranks(logits, truth)[known] - 1, minlength=TOP_K)[:TOP_K].cumsum()
+        else:
+            tally[-TOP_K - 1] += np.count_nonzero(logits.argmax(axis=1) == truth)
         errors[head] = np.exp(log_probabilities)
         errors[head][known, truth[known]] -= 1
         errors[head][truth < 0] = 0

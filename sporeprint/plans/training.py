@@ -62,7 +62,7 @@ __all__ = [
 
 LINEAR = Recipe()
 # Under a frozen backbone the features of every orientation are stored anyway.
-FROM_PICTURES = Recipe(all_views=True)
+FROM_PICTURES = Recipe(all_views=True, best_per_head=True)
 FULL_BATCH = Recipe(batch_size=0, lr=0.005, monitor="none")
 RESUMED = Recipe(epochs=40, lr=0.02, stop_min_delta=0.002, must_beat_start=True)
 PRETRAINING = Recipe(lr=0.03, dropout=0.2, frozen_layers=len(BACKBONE_LAYERS), keep_before_stop=True)
