@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sporeprint.llm.batches import list_array, map_texts, offsets_of
@@ -87,6 +87,7 @@ def train_language_model(
     docs: DataFrame,
     *,
     sample_size: int = 4000,
+    sample_bytes: int = 256 << 20,
     epochs: int = 1,
     seed: int = 0,
     text_column: str = "text",
@@ -94,14 +95,15 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the bit classifiers on at most ``sample_size`` distinct whole texts, about equally many per language.
 
-    Allow some hundred texts per language. Only their n-gram counts leave the executors. Rows without a language or
-    without a letter teach nothing, repeated rows count once, and no rows give a model that knows no language.
-    Other columns are not read.
+    Allow some hundred texts per language. Only their n-gram counts leave the executors, up to half a megabyte for a
+    long text. The sample ends early where these could exceed ``sample_bytes``, but keeps each language's first text.
+    Rows without a language or without a letter teach nothing, repeated rows count once, and no rows give a model that
+    knows no language. Other columns are not read.
     """
     labelled = docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     counted = map_texts("text", "buckets array<int>, values array<float>", _gram_vectors)
-    sample = _balanced_sample(labelled, sample_size, seed).select("place", "lang", counted.alias("grams"))
+    sample = _fitting_into(_balanced_sample(labelled, sample_size, seed), sample_bytes).withColumn("grams", counted)
     table = sample.select("place", "lang", "grams.*").toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
 
     languages, classes = np.unique(np.array(table["lang"].to_pylist(), object), return_inverse=True)
@@ -140,6 +142,14 @@ def _balanced_sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
     return chosen.orderBy("place", "lang").limit(size)
 
 
+def _fitting_into(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """A byte of text starts one n-gram of each length, and a bucket that is used takes eight bytes."""
+    n_bytes = 8 * F.least(_LONGEST_GRAM * (F.octet_length("text").cast("long") + 1), F.lit(1 << _BUCKET_BITS))
+    in_order = Window.orderBy("place", "lang")
+    is_first = F.row_number().over(in_order.partitionBy("lang")) == 1
+    return sample.withColumn("fits", is_first | (F.sum(n_bytes).over(in_order) <= max_bytes)).where("fits")
+
+
 class _Grams:
     """The byte n-grams of some texts' lower-case letters. Row i of ``bounds`` gives the positions of text i."""
 

@@ -115,3 +115,14 @@ def test_one_language_or_none(spark):
     assert [guess[:2] for guess in guesses(train_language_model(docs), docs)] == [("en", 1.0), ("und", 0.0)]
     assert [guess.lang for guess in guesses(train_language_model(nothing), docs)] == ["und", "und"]
     assert guesses(train_language_model(nothing), nothing) == []
+
+
+def test_long_texts_end_the_sample_early_but_cost_no_language(spark, lessons):
+    def buckets_learned(model):
+        return np.count_nonzero(model.weights.any(axis=0))
+
+    one_each, some, whole = (train_language_model(lessons, sample_bytes=bound) for bound in (0, 300_000, 1 << 30))
+    assert one_each.languages == some.languages == whole.languages == tuple(ALPHABETS)
+    assert buckets_learned(one_each) < buckets_learned(some) < buckets_learned(whole)
+    unseen = documents(spark, [made_up(lang, "unseen") for lang in ALPHABETS])
+    assert [guess.lang for guess in guesses(some, unseen)] == list(ALPHABETS)
