@@ -62,11 +62,16 @@ def fingerprint(text: str | Column, width: int = WIDTH, paragraphs: Paragraphs =
     It gives the width, a slash, and the cells in use as ``cell:count:digests:checksums`` in hex. A text that is
     null, empty or blank uses no cell.
     """
+    return sketch(paragraph_digests(text, paragraphs), width)
+
+
+def sketch(digests: str | Column, width: int = WIDTH) -> Column:
+    """The ``fingerprint`` of the text that has these ``paragraph_digests``."""
 
     def spelled(cell: Column) -> Column:
         return F.concat_ws(":", *(F.hex(cell[field]) for field in ("cell", "count", "digests", "checksums")))
 
-    cells = _summed(_entries(paragraph_digests(text, paragraphs), 1, F.lit(width)))
+    cells = _summed(_entries(digests, 1, F.lit(width)))
     return F.concat(F.lit(f"{width}/"), F.array_join(F.transform(cells, spelled), ","))
 
 
@@ -81,24 +86,24 @@ def difference(first: str | Column, second: str | Column) -> Column:
 
 
 def reconcile(
-    first: str | Column,
-    second: str | Column,
-    first_text: str | Column,
-    second_text: str | Column,
-    paragraphs: Paragraphs = filled_lines,
+    first: str | Column, second: str | Column, first_digests: str | Column, second_digests: str | Column
 ) -> Column:
-    """Like ``difference``, but where peeling fails, the texts are sketched again, four times wider each time."""
-    width, signed_texts = _width_of(first), ((first_text, 1), (second_text, -1))
+    """Like ``difference``, but where peeling fails, the texts are sketched again, four times wider each time.
+
+    Only these retries read the texts' ``paragraph_digests``. Pass the expression if few pairs will need one, and a
+    column if many will, so that no text is cut into paragraphs twice.
+    """
+    width = _width_of(first)
 
     def attempt(tried: Column) -> Column:
         stored = F.concat(_parsed(first, 1), _parsed(second, -1))
-        anew = (_entries(paragraph_digests(text, paragraphs), sign, tried) for text, sign in signed_texts)
-        return _peeled(F.when(tried == width, stored).otherwise(F.concat(*anew)), tried)
+        anew = F.concat(_entries(first_digests, 1, tried), _entries(second_digests, -1, tried))
+        return _peeled(F.when(tried == width, stored).otherwise(anew), tried)
 
-    def unless_complete(last: Column, _: Column) -> Column:
-        return F.when(last["complete"], last).otherwise(let(F.coalesce(last["width"] * _GROWTH, width), attempt))
+    def next_attempt(last: Column) -> Column:
+        return let(F.coalesce(last["width"] * _GROWTH, width), attempt)
 
-    return F.aggregate(_times(_ATTEMPTS), F.lit(None).cast(_OUTCOME), unless_complete)
+    return _until("complete", F.lit(None).cast(_OUTCOME), next_attempt, _ATTEMPTS)
 
 
 def compare_snapshots(
@@ -112,36 +117,45 @@ def compare_snapshots(
 ) -> DataFrame:
     """The id and the fields of ``difference``, always complete, for each document that is in both snapshots.
 
-    Only fingerprints are shuffled, and the texts of those documents that changed too much for them. Null ids match
-    nothing. Of several texts under one id, the same one is used on every run. Other columns are not read, and an
-    empty snapshot gives no rows.
+    No text is shuffled: only fingerprints, and the digests of those documents that changed too much for them. Null
+    ids match nothing. Of several texts under one id, the same one is used on every run. Other columns are not read,
+    and an empty snapshot gives no rows.
     """
     snapshots = [rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) for rows in (old, new)]
 
     def side_by_side(sides: list[DataFrame], value: Column) -> DataFrame:
-        first, second = (side.groupBy("id").agg(F.min_by(value, F.xxhash64("text"))) for side in sides)
+        valued = (side.select("id", value.alias("value"), F.xxhash64("text").alias("draw")) for side in sides)
+        first, second = (side.groupBy("id").agg(F.min_by("value", "draw")) for side in valued)
         return first.toDF("id", "first").join(second.toDF("id", "second"), "id")
 
-    printed = [side.withColumn("print", fingerprint("text", width, paragraphs)) for side in snapshots]
-    prints = side_by_side(printed, F.col("print"))
+    prints = side_by_side(snapshots, fingerprint("text", width, paragraphs))
     compared = materialize(prints.select("id", difference("first", "second").alias("found")))
     failed = compared.where("NOT found.complete").select("id")
     texts = [lookup(side, failed, ["id"], "left_semi", max_bytes=BROADCAST_BYTES) for side in snapshots]
-    wider = (fingerprint(name, width * _GROWTH, paragraphs) for name in ("first", "second"))
-    found = reconcile(*wider, "first", "second", paragraphs).alias("found")
-    retried = side_by_side(texts, F.col("text")).select("id", found)
+    wider = (sketch(name, width * _GROWTH) for name in ("first", "second"))
+    found = reconcile(*wider, "first", "second").alias("found")
+    retried = side_by_side(texts, paragraph_digests("text", paragraphs)).select("id", found)
     return compared.where("found.complete").union(retried).select(F.col("id").alias(id_column), "found.*")
 
 
-def _times(count: int) -> Column:
-    return F.array_repeat(F.lit(0), count)
+def _until(flag: str, start: Column, step: Callable[[Column], Column], max_steps: int) -> Column:
+    """Apply ``step`` to a struct until its field ``flag`` is set; ``max_steps`` is a multiple of four.
+
+    A fold cannot stop early, and copies its state at every element. A fold of folds skips the idle steps by quarters.
+    """
+
+    def fold(first: Column, times: int, advance: Callable[[Column], Column]) -> Column:
+        turns = F.array_repeat(F.lit(0), times)
+        return F.aggregate(turns, first, lambda state, _: F.when(state[flag], state).otherwise(advance(state)))
+
+    return fold(start, 4, lambda state: fold(state, max_steps // 4, step))
 
 
 def _checksum(digest: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(digest), 32)
 
 
-def _entries(digests: Column, count: int, width: Column) -> Column:
+def _entries(digests: str | Column, count: int, width: Column) -> Column:
     """What adding each digest ``count`` times contributes to its three cells."""
 
     def of_digest(digest: Column) -> Column:
@@ -198,17 +212,18 @@ def _peeled(entries: Column, width: Column) -> Column:
         lone = F.filter(cells, lambda c: (c["count"] == count) & (c["checksums"] == _checksum(c["digests"])))
         return F.array_distinct(lone["digests"])
 
-    def peel(state: Column, _: Column) -> Column:
+    def peel(state: Column) -> Column:
         def take_out(lone: Column) -> Column:
+            stuck = F.size(F.flatten(lone)).eqNullSafe(0)
+            rest = _summed(F.concat(state["cells"], _entries(lone[0], -1, width), _entries(lone[1], 1, width)))
             return record(
-                cells=_summed(F.concat(state["cells"], _entries(lone[0], -1, width), _entries(lone[1], 1, width))),
+                cells=F.when(stuck, state["cells"]).otherwise(rest),
                 first=F.concat(state["first"], lone[0]),
                 second=F.concat(state["second"], lone[1]),
-                stuck=F.size(F.flatten(lone)).eqNullSafe(0),
+                stuck=stuck,
             )
 
-        lone = F.array(lone_digests(state["cells"], 1), lone_digests(state["cells"], -1))
-        return F.when(state["stuck"], state).otherwise(let(lone, take_out))
+        return let(F.array(lone_digests(state["cells"], 1), lone_digests(state["cells"], -1)), take_out)
 
     def decode(held: Column) -> Column:
         both_sizes = F.aggregate(held["count"], F.lit(0.0), lambda total, count: total + F.abs(count)) / _HASHES
@@ -221,6 +236,6 @@ def _peeled(entries: Column, width: Column) -> Column:
             return record(**lists, likeness=F.when(complete, likeness), width=width, complete=complete).cast(_OUTCOME)
 
         start = record(cells=_summed(held), first=F.array(), second=F.array(), stuck=F.lit(False))
-        return F.aggregate(_times(_PEELING_ROUNDS), start.cast(_STATE), peel, outcome)
+        return let(_until("stuck", start.cast(_STATE), peel, _PEELING_ROUNDS), outcome)
 
     return let(entries, decode)
