@@ -155,13 +155,16 @@ def _checksum(digest: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(digest), 32)
 
 
+def _cells_of(digest: Column, width: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(F.lit(part), digest), width) * _HASHES + part for part in range(_HASHES)]
+
+
 def _entries(digests: str | Column, count: int, width: Column) -> Column:
     """What adding each digest ``count`` times contributes to its three cells."""
 
     def of_digest(digest: Column) -> Column:
         rest = {"count": F.lit(count).cast("long"), "digests": digest, "checksums": _checksum(digest)}
-        cells = (F.pmod(F.xxhash64(F.lit(part), digest), width) * _HASHES + part for part in range(_HASHES))
-        return F.array(*(record(cell=cell, **rest) for cell in cells))
+        return F.array(*(record(cell=cell, **rest) for cell in _cells_of(digest, width)))
 
     return F.flatten(F.transform(digests, of_digest))
 
@@ -201,29 +204,80 @@ def _summed(entries: Column) -> Column:
 
         return let(F.filter(F.transform(ordered, if_first), lambda place: place.isNotNull()), totals)
 
-    cells = let(F.sort_array(entries), by_runs)
-    return F.filter(cells, lambda cell: (cell["count"] != 0) | (cell["digests"] != 0) | (cell["checksums"] != 0))
+    return F.filter(let(F.sort_array(entries), by_runs), _is_in_use)
+
+
+def _is_in_use(cell: Column) -> Column:
+    return (cell["count"] != 0) | (cell["digests"] != 0) | (cell["checksums"] != 0)
+
+
+def _is_lone(cell: Column, *counts: int) -> Column:
+    return cell["count"].isin(*counts) & (cell["checksums"] == _checksum(cell["digests"]))
+
+
+def _without(cells: Column, lone: Column, width: Column) -> Column:
+    """The sorted ``cells`` after taking out ``lone``: a list of the first table's digests and one of the second's.
+
+    Only numbers are sorted: a cell in the upper half, and in the lower a digest's place in ``lone``, or 0 for the cell
+    itself. So each cell is followed by the digests that it loses.
+    """
+
+    def tag_of(key: Column) -> Column:
+        return key.bitwiseAND((1 << 32) - 1).cast("int")
+
+    def keys_of(digests: Column, side: Column) -> Column:
+        def of_digest(digest: Column, number: Column) -> Column:
+            tag = 2 * number + side + 1
+            return F.array(*(F.shiftleft(cell, 32) + tag for cell in _cells_of(digest, width)))
+
+        return F.flatten(F.transform(digests, of_digest))
+
+    def by_runs(keys: Column) -> Column:
+        def take_out(total: Column, place: Column) -> Column:
+            tag = tag_of(keys[place]) - 1
+            side = tag.bitwiseAND(1)
+            digest = lone[side][F.shiftright(tag, 1)]
+            less = record(
+                cell=total["cell"],
+                count=total["count"] + (2 * side - 1),
+                digests=total["digests"].bitwiseXOR(digest),
+                checksums=total["checksums"].bitwiseXOR(_checksum(digest)),
+            )
+            return F.when(F.shiftright(keys[place], 32) == total["cell"], less).otherwise(total)
+
+        def lessened(starts: Column) -> Column:
+            def of_run(start: Column, run: Column) -> Column:
+                cell, last = cells[run], F.coalesce(F.get(starts, run + 1), F.size(keys)) - 1
+                return F.when(start == last, cell).otherwise(F.aggregate(F.sequence(start + 1, last), cell, take_out))
+
+            return F.transform(starts, of_run)
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(keys) - 1), lambda place: tag_of(keys[place]) == 0), lessened)
+
+    own_keys = F.transform(cells, lambda cell: F.shiftleft(cell["cell"], 32))
+    return F.filter(let(F.sort_array(F.concat(own_keys, F.flatten(F.transform(lone, keys_of)))), by_runs), _is_in_use)
 
 
 def _peeled(entries: Column, width: Column) -> Column:
     """Decode the first table's entries together with the negated ones of the second."""
 
     def lone_digests(cells: Column, count: int) -> Column:
-        lone = F.filter(cells, lambda c: (c["count"] == count) & (c["checksums"] == _checksum(c["digests"])))
-        return F.array_distinct(lone["digests"])
+        return F.array_distinct(F.filter(cells, lambda cell: _is_lone(cell, count))["digests"])
 
     def peel(state: Column) -> Column:
-        def take_out(lone: Column) -> Column:
-            stuck = F.size(F.flatten(lone)).eqNullSafe(0)
-            rest = _summed(F.concat(state["cells"], _entries(lone[0], -1, width), _entries(lone[1], 1, width)))
+        # A lone cell is empty once its digest is out, so only the mixed ones are worked on.
+        def take_out(found: Column) -> Column:
+            lone, mixed = found["lone"], found["mixed"]
+            stuck = (F.size(mixed) == 0) | (F.size(mixed) == F.size(state["cells"]))
             return record(
-                cells=F.when(stuck, state["cells"]).otherwise(rest),
+                cells=F.when(stuck, mixed).otherwise(_without(mixed, lone, width)),
                 first=F.concat(state["first"], lone[0]),
                 second=F.concat(state["second"], lone[1]),
                 stuck=stuck,
             )
 
-        return let(F.array(lone_digests(state["cells"], 1), lone_digests(state["cells"], -1)), take_out)
+        lone = F.array(lone_digests(state["cells"], 1), lone_digests(state["cells"], -1))
+        return let(record(lone=lone, mixed=F.filter(state["cells"], lambda cell: ~_is_lone(cell, 1, -1))), take_out)
 
     def decode(held: Column) -> Column:
         both_sizes = F.aggregate(held["count"], F.lit(0.0), lambda total, count: total + F.abs(count)) / _HASHES
