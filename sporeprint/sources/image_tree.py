@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def _with_descendants(top: Location, batches: Iterator[pa.RecordBatch], depths:
 def _children(top: Location, folders: list[str]) -> Iterator[pa.RecordBatch]:
     rows = []
     for folder in folders:
-        for info in top.filesystem.get_file_info(FileSelector(f"{top.path}/{folder}".rstrip("/"))):
+        for info in _listed(top.filesystem, f"{top.path}/{folder}".rstrip("/")):
             if info.type in (FileType.File, FileType.Directory):
                 path = folder + info.base_name + ("" if info.is_file else "/")
                 rows.append({"file_path": path, "modified_at": (info.mtime_ns or 0) // 1000, "size": info.size})
@@ -90,3 +91,12 @@ def _children(top: Location, folders: list[str]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist(rows, _LISTING)
                 rows = []
     yield pa.RecordBatch.from_pylist(rows, _LISTING)
+
+
+def _listed(filesystem: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """A mounted folder is read entry by entry, so a class of any size fits a task. Other storage lists only whole."""
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(FileSelector(folder))

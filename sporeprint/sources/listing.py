@@ -35,13 +35,13 @@ class Listing:
         return not self.location.is_file() and self._file(1).exists()
 
     def current(self) -> dict:
-        return self._content(self._last_number())
+        return self.content(self.last_number())
 
     def update(self, change: Callable[[dict], dict | None]) -> dict:
         """Publish ``change(listing)``, unless it is None. If another writer is first, theirs is changed instead."""
         while True:
-            number = self._last_number()
-            listing = self._content(number)
+            number = self.last_number()
+            listing = self.content(number)
             changed = change(listing)
             if changed is None or self._claim(number + 1, changed):
                 return changed or listing
@@ -52,24 +52,24 @@ class Listing:
         reader = self.spark.read.schema(StructType.fromJson(listing["schema"]).add(LOAD, "string"))
         return reader.option("basePath", self.location.uri).parquet(*paths)
 
-    def _file(self, number: int) -> Location:
-        return self.location / f"{LISTINGS}/{number}.json"
-
-    def _content(self, number: int) -> dict:
+    def content(self, number: int) -> dict:
         return json.loads(self._file(number).read_text()) if number else {"folders": []}
 
-    def _last_number(self) -> int:
+    def last_number(self) -> int:
         """Found by bisection, since a stream leaves a file for every micro-batch."""
         beyond = next(1 << power for power in count() if not self._file(1 << power).exists())
         return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self._file(number).exists())
 
+    def _file(self, number: int) -> Location:
+        return self.location / f"{LISTINGS}/{number}.json"
+
     def _claim(self, number: int, listing: dict) -> bool:
         """Give a finished draft its name unless that is taken: by a hard link, or else by Hadoop's rename."""
-        file = self._file(number)
+        file, is_mounted = self._file(number), isinstance(self.location.filesystem, LocalFileSystem)
         draft = file.parent / f".{uuid.uuid4().hex}.json"
         draft.write_json(listing)
         try:
-            if isinstance(file.filesystem, LocalFileSystem):
+            if is_mounted:
                 os.link(draft.path, file.path)
             else:
                 source, target = (self.spark._jvm.org.apache.hadoop.fs.Path(each.uri) for each in (draft, file))
@@ -77,9 +77,10 @@ class Listing:
                     raise OSError(f"Could not publish {file.uri}")
             return True
         except Exception:
-            if file.exists():
-                return False
-            raise
+            if not file.exists():
+                raise
+            # Over a network a claim can go through although its answer is lost. Repeating it would list rows twice.
+            return os.path.samefile(draft.path, file.path) if is_mounted else not draft.exists()
         finally:
             if draft.exists():
                 draft.filesystem.delete_file(draft.path)

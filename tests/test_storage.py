@@ -1,5 +1,6 @@
 import hashlib
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from sporeprint.operators.folders import file_inventory
-from sporeprint.sources import locations
+from sporeprint.sources import image_tree, locations
 from sporeprint.sources.catalog import read_table
 from sporeprint.sources.change_log import ChangeLog
 from sporeprint.sources.documents import write_json_objects
@@ -78,6 +79,19 @@ def test_a_writer_that_is_overtaken_changes_the_newer_listing(spark, tmp_path, i
     assert sorted(file.name for file in (tmp_path / "_listings").iterdir()) == ["1.json", "2.json"]
 
 
+def test_a_claim_whose_answer_is_lost_is_not_made_twice(spark, tmp_path, monkeypatch):
+    listing, link = Listing(spark, locate(spark, tmp_path)), os.link
+
+    def unanswered(draft, name):
+        monkeypatch.undo()
+        link(draft, name)
+        raise TimeoutError
+
+    monkeypatch.setattr(os, "link", unanswered)
+    listing.update(lambda seen: {"folders": [*seen["folders"], "once"]})
+    assert listing.current() == {"folders": ["once"]}
+
+
 def test_each_number_of_a_listing_goes_to_one_writer(spark, tmp_path):
     listing, start = Listing(spark, locate(spark, tmp_path)), Barrier(8)
 
@@ -138,6 +152,21 @@ def test_a_folder_tree_keeps_awkward_names_and_empty_things(spark, tmp_path):
     )
 
 
+def test_a_mounted_class_folder_is_listed_a_batch_at_a_time(tmp_path, monkeypatch):
+    looked_up = []
+
+    class Watched(LocalFileSystem):
+        def get_file_info(self, path):
+            looked_up.append(path)
+            return super().get_file_info(path)
+
+    for number in range(10):
+        (tmp_path / f"{number}.jpg").touch()
+    monkeypatch.setattr(image_tree, "_ROWS_PER_BATCH", 4)
+    batches = image_tree._children(Location(tmp_path.as_uri(), Watched(), str(tmp_path)), [""])
+    assert [(len(batch), len(looked_up)) for batch in batches] == [(4, 4), (4, 8), (2, 10)]
+
+
 def test_default_outputs_are_distinct_and_in_the_shared_folder(spark):
     first, second = (output_folder(spark, None, "job") for _ in range(2))
     assert first != second
