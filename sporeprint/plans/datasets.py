@@ -67,9 +67,9 @@ def split_train_test(
     """
     folder = output_folder(spark, output_dir, "split_train_test")
     source, working_copy = read_table(spark, data, "image_files"), PictureTable(spark, folder / "image_files")
-    origin = listing_digest(source)
-    decided = with_new_splits(working_copy.read() if working_copy.origin == origin else source, sampling)
-    moved = working_copy.replace(apply_moves(decided), origin)
+    origin, version = listing_digest(source), working_copy.version
+    decided = with_new_splits(working_copy.read(version) if working_copy.origin == origin else source, sampling)
+    moved = working_copy.replace(apply_moves(decided), origin, based_on=version)
     Table(spark, folder / "class_sizes").replace(class_folders(moved).drop("n_bytes"))
     return decided.where("is_image").select(
         "file_path", "dataset", "label", F.col("split").alias("old_split"), "class_moved", "new_split", "new_path"
@@ -93,11 +93,12 @@ def merge_earlier_datasets(
     combined = PictureTable(spark, output_folder(spark, output_dir, "merge_earlier_datasets") / "image_files")
     sources = within(read_table(spark, data, "image_files"), dataset_names(datasets))
     copies = sources.select(*FILE_COLUMNS, F.col("file_path").alias("source_path"), F.lit(1).alias("n_copies"))
-    if combined.exists():
-        copies = copies.union(combined.read().withColumn("n_copies", F.lit(0)).select(copies.columns))
+    if version := combined.version:
+        copies = copies.union(combined.read(version).withColumn("n_copies", F.lit(0)).select(copies.columns))
     winners = newest_copies(labelled_files(copies))
     file_path = F.concat_ws("/", F.lit(name), "split", "label", "file_name")
-    stored = combined.replace(winners.withColumn("file_path", file_path).select(*FILE_COLUMNS, "source_path"))
+    renamed = winners.withColumn("file_path", file_path).select(*FILE_COLUMNS, "source_path")
+    stored = combined.replace(renamed, based_on=version)
     photo = ["label", "file_name"]
     listed = labelled_files(stored).select(*photo, "split", "source_path", F.md5("content").alias("content_md5"))
     counts = labelled_files(sources).groupBy(photo).agg(F.count("*").alias("n_copies"))

@@ -7,7 +7,7 @@ import pytest
 from sporeprint.operators.folders import Sampling, files_of_split, within
 from sporeprint.plans import datasets
 from sporeprint.sources.catalog import read_table
-from sporeprint.sources.picture_table import PictureTable
+from sporeprint.sources.picture_table import PictureTable, ReplacedMeanwhileError
 from tests.builders import NOON, files, table, tables_of
 
 
@@ -57,6 +57,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert pictures.read().count() == 2
 
 
+def test_pictures_that_are_appended_during_a_rewrite_stay(spark, tmp_path):
+    pictures = PictureTable(spark, tmp_path)
+    pictures.append(table(spark, "image_files", class_files({"d/train/a": 2})))
+    version = pictures.version
+    moved = pictures.read(version).replace("d/train/a/1.jpg", "d/test/a/1.jpg")
+    PictureTable(spark, tmp_path).append(table(spark, "image_files", class_files({"d/train/b": 1})))
+    paths = [row.file_path for row in pictures.replace(moved, based_on=version).collect()]
+    assert sorted(paths) == ["d/test/a/1.jpg", "d/train/a/0.jpg", "d/train/b/0.jpg"]
+
+
+@pytest.mark.parametrize("first", [{"d/train/a": 2}, {"d/train/a": 1, "d/val/a": 1}], ids=["changed", "added"])
+def test_the_later_of_two_overlapping_rewrites_fails_instead_of_undoing_the_other(spark, tmp_path, first):
+    pictures = PictureTable(spark, tmp_path)
+    stale = pictures.replace(table(spark, "image_files", class_files({"d/train/a": 1})))
+    PictureTable(spark, tmp_path).replace(table(spark, "image_files", class_files(first)))
+    with pytest.raises(ReplacedMeanwhileError):
+        pictures.replace(stale, based_on=1)
+    assert (pictures.version, pictures.read().count()) == (2, 2)
+
+
 def test_a_reader_of_one_split_opens_no_other_partition(spark, tmp_path):
     folders = ["007/train/a", "007/val/a", "é x/train/a", "è x/train/a", "n" * 300 + "/train/a"]
     rows = class_files(dict.fromkeys(folders, 1)) + files(["stray", "007/stray", "007//x", "007/val/empty/"])
