@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 
@@ -54,6 +55,17 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def as_cluster(spark, shared):
+    """The local session reports a cluster's master, and the plain path ``shared`` as its ``spark.checkpoint.dir``."""
+    with (
+        patch.object(spark.sparkContext, "master", "yarn"),
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": str(shared)}),
+    ):
+        yield
+
+
 def _spark_type(kind):
     return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind.lower())
 
