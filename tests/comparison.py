@@ -1,6 +1,7 @@
 """Comparing a job's result with its SQL."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -66,6 +67,15 @@ def as_cluster(spark, shared):
         yield
 
 
+@contextmanager
+def on_remote_storage(spark, folder):
+    """A new session whose ``spark.checkpoint.dir`` is ``folder``, under a URI that only that session can open."""
+    session, store = spark.newSession(), uuid.uuid4().hex
+    session.conf.set(f"fs.viewfs.mounttable.{store}.link./shared", folder.as_uri())
+    with as_cluster(session, f"viewfs://{store}/shared"):
+        yield session
+
+
 def _spark_type(kind):
     return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind.lower())
 

@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+import pickle
 from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
 from types import SimpleNamespace
@@ -20,7 +21,7 @@ from sporeprint.sources.locations import Location, locate
 from sporeprint.sources.tables import Table
 from sporeprint.workspace import output_folder, shared_folder
 from tests.builders import files, table
-from tests.comparison import settings
+from tests.comparison import on_remote_storage, settings
 
 
 def ids(rows):
@@ -113,6 +114,17 @@ def test_tables_are_found_on_storage_that_only_spark_can_open(spark, tmp_path):
     assert found == [[0, 1, 2], [0, 1]]
 
 
+def test_a_table_is_replaced_on_storage_that_only_spark_can_open(spark, tmp_path):
+    with on_remote_storage(spark, tmp_path) as session:
+        stored = Table(session, f"{shared_folder(session)}/numbers")
+        assert ids(stored.replace(session.range(3))) == [0, 1, 2]
+        assert ids(stored.replace(stored.read().where("id > 0"))) == [1, 2]
+        with pytest.raises(OSError, match="storage that PyArrow can open"):
+            pickle.dumps(stored.location)
+    assert ids(Table(spark, tmp_path / "numbers").read()) == [1, 2]
+    assert not list(tmp_path.rglob("*.draft*"))
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="head_weights"):
         read_table(spark, tmp_path, "head_weights")
