@@ -80,6 +80,19 @@ def test_a_writer_that_is_overtaken_changes_the_newer_listing(spark, tmp_path, i
     assert sorted(file.name for file in (tmp_path / "_listings").iterdir()) == ["1.json", "2.json"]
 
 
+def test_an_overtaken_writer_loses_nothing_on_storage_that_only_spark_can_open(spark, tmp_path):
+    def slowly(seen):
+        if not seen["folders"]:
+            listing.update(lambda _: {"folders": ["fast"]})
+        return {"folders": [*seen["folders"], "slow"]}
+
+    with on_remote_storage(spark, tmp_path) as session:
+        session.conf.set("fs.viewfs.impl.disable.cache", "true")
+        listing = Listing(session, locate(session, shared_folder(session)))
+        assert listing.update(slowly) == listing.current() == {"folders": ["fast", "slow"]}
+    assert sorted(file.name for file in (tmp_path / "_listings").glob("*.json")) == ["1.json", "2.json"]
+
+
 def test_a_claim_whose_answer_is_lost_is_not_made_twice(spark, tmp_path, monkeypatch):
     listing, link = Listing(spark, locate(spark, tmp_path)), os.link
 
