@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sporeprint.operators.partitioning import together_by
-from sporeprint.sources.locations import Location
+from sporeprint.sources.locations import Location, unique_name
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -107,5 +108,32 @@ def _write_documents(
     pieces = rows.select(name.alias("name"), F.struct(*order).alias("place"), piece.cast("binary").alias("piece"))
     if expected is not None:
         pieces = pieces.unionByName(expected.select(name.alias("name")), allowMissingColumns=True)
-    in_order = together_by(pieces, "name").sortWithinPartitions("name", "place").drop("place")
-    in_order.mapInArrow(write, "name string").collect()
+    if folder.opens_in_tasks:
+        in_order = together_by(pieces, "name").sortWithinPartitions("name", "place").drop("place")
+        in_order.mapInArrow(write, "name string").collect()
+    else:
+        _write_as_partitions(pieces, folder, frame)
+
+
+def _write_as_partitions(pieces: DataFrame, folder: Location, frame: tuple[str, str, str]) -> None:
+    """The same files by way of Spark's text writer: each is the one part file of a partition, and is then renamed."""
+    opening, separator, closing = frame
+    in_file = Window.partitionBy("name").orderBy(F.isnull("piece"), "place")
+    is_first, is_last = F.col("line_no") == 1, F.isnull(F.lead("piece").over(in_file))
+    # The writer ends each line itself.
+    ending = F.when(is_last, closing.removesuffix("\n")).otherwise(separator.removesuffix("\n"))
+    line = F.concat_ws("", F.when(is_first, opening), F.col("piece").cast("string"), ending)
+    lines = pieces.withColumn("line_no", F.row_number().over(in_file)).withColumn("line", line)
+    in_order = lines.where(is_first | F.isnotnull("piece")).sortWithinPartitions("name", "line_no")
+    drafts = folder / f"_drafts-{unique_name()}"
+    drafts.make_folder()
+    try:
+        writer = in_order.select("name", "line").write.mode("append").option("maxRecordsPerFile", 0)
+        writer.partitionBy("name").text(drafts.uri, compression="none")
+        for partition in (drafts / entry for entry in drafts.entries() if entry.startswith("name=")):
+            [part] = (partition / entry for entry in partition.entries() if entry.startswith("part-"))
+            file = folder / unquote(partition.name.removeprefix("name="))
+            file.parent.make_folder()
+            folder.filesystem.move(part.path, file.path)
+    finally:
+        drafts.filesystem.delete_dir(drafts.path)

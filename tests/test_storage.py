@@ -14,7 +14,7 @@ from sporeprint.operators.folders import file_inventory
 from sporeprint.sources import image_tree, locations
 from sporeprint.sources.catalog import read_table
 from sporeprint.sources.change_log import ChangeLog
-from sporeprint.sources.documents import write_json_objects
+from sporeprint.sources.documents import write_json_arrays, write_json_objects, write_text_files
 from sporeprint.sources.image_tree import read_image_tree, write_image_tree
 from sporeprint.sources.listing import Listing
 from sporeprint.sources.locations import Location, locate
@@ -157,6 +157,26 @@ def test_a_document_may_span_many_arrow_batches(spark, tmp_path):
     assert list(json.loads((tmp_path / "1.json").read_text()).items()) == [(f'k"\n{i}', i) for i in range(1, 500, 2)]
 
 
+def test_documents_have_the_same_bytes_on_storage_that_only_spark_can_open(spark, tmp_path):
+    def write(session, folder, n_rows):
+        rows = session.range(n_rows).selectExpr("id % 2 AS file", "-id AS place", "concat('k\"\\né', id) AS key")
+        name, every = F.concat(F.lit("sub/a+b %41=[c]"), "file"), session.range(3).toDF("file")
+        write_json_objects(rows, folder / "objects", name=name, order=["place"], key="key", value="place")
+        write_json_arrays(rows, folder / "arrays", name=name, order=["place"], record=F.struct("key"), expected=every)
+        write_text_files(rows, folder / "texts", name=name, order=["place"], line=F.expr("if(place < -2, key, null)"))
+
+    def contents(folder):
+        found = (file for file in folder.rglob("*") if file.is_file() and file.suffix != ".crc")
+        return {file.relative_to(folder): file.read_bytes() for file in found}
+
+    write(spark, locate(spark, tmp_path / "mounted"), 50)
+    with on_remote_storage(spark, tmp_path) as session:
+        session.conf.set("spark.sql.files.maxRecordsPerFile", "7")
+        for n_rows in (2, 50):
+            write(session, locate(session, shared_folder(session)) / "remote", n_rows)
+    assert contents(tmp_path / "remote") == contents(tmp_path / "mounted") and len(contents(tmp_path / "remote")) == 7
+
+
 def test_a_folder_tree_keeps_awkward_names_and_empty_things(spark, tmp_path):
     contents = {
         "d/train/a b+c%20é/x:1 [2].jpg.gz": b"1",
