@@ -8,6 +8,8 @@ from unittest.mock import patch
 
 import duckdb
 
+from sporeprint.operators import pictures
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
 
 
@@ -76,6 +78,15 @@ def on_remote_storage(spark, folder):
         yield session
 
 
+@contextmanager
+def picture_rows_below(max_bytes):
+    """No picture operator that is called in the block may hand a larger row to Python."""
+    with patch.object(pictures, "flat_map_rows", wraps=pictures.flat_map_rows) as watched:
+        yield
+    handed = [call.args[0].select(call.kwargs["using"]).toArrow() for call in watched.call_args_list]
+    assert max(rows.slice(i, 1).nbytes for rows in handed for i in range(len(rows))) < max_bytes
+
+
 def _spark_type(kind):
     return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind.lower())
 
