@@ -1,10 +1,14 @@
 """Pictures that are too large to travel as one row. All of them are made up."""
 
+import tracemalloc
+
 import numpy as np
 
+from sporeprint.imaging.codec import decode
+from sporeprint.imaging.geometry import Resizer
 from sporeprint.operators import pictures
-from sporeprint.plans import pixels
-from tests.builders import files, noise, png, table, tables_of
+from sporeprint.plans import crawl, pixels
+from tests.builders import files, noise, png, resized_bytes, stored, table, tables_of
 from tests.comparison import assert_same_rows, picture_rows_below
 from tests.jpeg_files import jpeg_of_blocks, pixels_of_blocks
 
@@ -34,3 +38,31 @@ def test_the_pieces_of_neighbouring_files_do_not_mix(spark):
     assert [(path, rgb is not None) for path, rgb in rows] == 2 * [(path, path in expected) for path in contents]
     for path, rgb in (row for row in rows if row.rgb):
         np.testing.assert_allclose(np.frombuffer(rgb, np.uint8), expected[path].ravel(), atol=int(path == "colour"))
+
+
+def test_a_crawl_checks_and_stores_a_photo_without_a_large_row(spark, tmp_path):
+    # The second body is cut off on purpose, at the right end of its last rows.
+    bodies = {"whole": PHOTO, "cut": PHOTO[:-9]}
+    data = tables_of(
+        spark,
+        occurrences=[{"gbif_id": 1}],
+        multimedia=[{"gbif_id": 1, "identifier": url} for url in bodies],
+        photo_responses=[{"url": url, "body": body} for url, body in bodies.items()],
+    )
+    with picture_rows_below(500_000):
+        rows = crawl.crawl_new_dataset(spark, data, tmp_path, form="png").collect()
+    assert sorted((row.identifier, row.outcome) for row in rows) == [("cut", "decode_failed"), ("whole", "saved")]
+    (content,) = (row.content for row in stored(spark, tmp_path / "image_files") if row.content)
+    np.testing.assert_array_equal(decode(content).rgb, resized_bytes(RGB, 256))
+
+
+def test_shrinking_a_photo_does_not_copy_it():
+    resizer = Resizer(8)
+    tracemalloc.start()
+    try:
+        resized = resizer.to_bytes(RGB)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < RGB.nbytes / 2
+    np.testing.assert_array_equal(resized, resized_bytes(RGB, 8))
