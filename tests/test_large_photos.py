@@ -66,3 +66,21 @@ def test_shrinking_a_photo_does_not_copy_it():
         tracemalloc.stop()
     assert peak < RGB.nbytes / 2
     np.testing.assert_array_equal(resized, resized_bytes(RGB, 8))
+
+
+def test_previews_in_bands_are_those_of_the_whole_pictures(spark):
+    # The centre lies in the first row of a band, in the last, or in the only one. All share a path; two are equal.
+    sources = [noise(*shape) for shape in ((256, 128), (255, 128), (255, 128), (3, 20_000), (1, 1))]
+    source = table(spark, "image_files", [{"file_path": "p", "content": png(rgb)} for rgb in sources])
+    tensors = pictures.device_input(source, in_bands=True)
+    with picture_rows_below(500_000):
+        summaries = pictures.preview_summaries(tensors).collect()
+    expected, clipped = [], []
+    for values in (rgb / 255 * STDS / 0.226 for rgb in sources):
+        (height, width, _), preview = values.shape, values.clip(0, 1)
+        centre = preview[height // 2, width // 2]
+        expected.append(("p", height, width, preview.mean(), int((values > 1).sum()), *centre))
+        clipped.append(preview.ravel())
+    assert_same_rows(summaries, expected)
+    parts = sorted(pictures.previews(tensors).select("picture_no", "top", "preview").collect())
+    np.testing.assert_allclose(np.concatenate([part.preview for part in parts]), np.concatenate(clipped), atol=1e-12)
